@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from rankdrift.functions import ColumnOrName, as_column
 
@@ -21,6 +22,11 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def finite_numbers(schema: StructType) -> dict[str, Column]:
+    """Replacements, for ``withColumns``, that apply :func:`finite` to each double column."""
+    return {field.name: finite(field.name) for field in schema if field.dataType == DoubleType()}
+
+
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """A quotient that is null for a missing side or a zero divisor."""
     return finite(F.try_divide(numerator, denominator))

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,8 @@ def coin_return_clusters(
     days: int = charts.PROFILE_DAYS,
 ) -> DataFrame:
     """Group all coins by k-means on their standardized returns, whatever their declared category."""
-    profiles = checkpoint(charts.return_profiles(PRICE_CHARTS.read(spark, data_dir), last_day, days))
+    profiles = charts.return_profiles(PRICE_CHARTS.read(spark, data_dir), last_day, days)
+    profiles = checkpoint(profiles.select("coin_id", array_to_vector("profile").alias("profile")))
     if profiles.isEmpty():
         assigned = profiles.withColumn("prediction", F.lit(0))
     else:

@@ -20,7 +20,7 @@ _NO_DAY = -(2**31)
 
 def day_range(key: Sequence[str], first: int, last: int) -> WindowSpec:
     """A key's rows from ``first`` to ``last`` calendar days away; negative is earlier."""
-    return Window.partitionBy(*key).orderBy("day").rangeBetween(first, last)
+    return Window.partitionBy(*key).orderBy(F.unix_date("day")).rangeBetween(first, last)
 
 
 def days_away(value: ColumnOrName, key: Sequence[str], days: int) -> Column:
