@@ -23,8 +23,11 @@ class SharedPath:
 
     def count(self, pattern: str) -> int:
         """How many entries of this folder match a glob pattern."""
-        file_system, path = (self / pattern)._resolve()
-        return len(file_system.globStatus(path) or ())
+        return len(self._matches(pattern))
+
+    def names(self, pattern: str) -> list[str]:
+        """The names of this folder's entries that match a glob pattern, in order."""
+        return sorted(entry.getPath().getName() for entry in self._matches(pattern))
 
     def read_text(self) -> str:
         file_system, path = self._resolve()
@@ -46,6 +49,10 @@ class SharedPath:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(self.location)
 
+    def _matches(self, pattern: str):
+        file_system, path = (self / pattern)._resolve()
+        return file_system.globStatus(path) or ()
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

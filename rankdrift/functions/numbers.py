@@ -22,6 +22,14 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def finite_values(numbers: ColumnOrName) -> Column:
+    """A map with :func:`finite` applied to its values. Only maps that need it are rebuilt."""
+    values = F.map_values(numbers)
+    is_faulty = (F.array_max(values) >= math.inf) | (F.array_min(values) == -math.inf)
+    repaired = F.transform_values(numbers, lambda _, value: finite(value))
+    return F.when(is_faulty, repaired).otherwise(as_column(numbers))
+
+
 def finite_numbers(schema: StructType) -> dict[str, Column]:
     """Replacements, for ``withColumns``, that apply :func:`finite` to each double column."""
     return {field.name: finite(field.name) for field in schema if field.dataType == DoubleType()}

@@ -15,7 +15,7 @@ from rankdrift.jobs.document_loads import MARKET_HISTORIES
 from rankdrift.operators.joins import attach
 from rankdrift.operators.latest import at_latest_time
 from rankdrift.operators.reshape import stack
-from rankdrift.plans.histories import FETCH_ORDER, current_histories
+from rankdrift.plans.histories import FETCH_ORDER, read_histories
 from rankdrift.plans.listings import FIGURES, largest_coins, read_listings
 from rankdrift.plans.market import defi_rows, share_rows, totals_rows
 from rankdrift.plans.protocols import SNAPSHOT, read_protocols, records
@@ -41,7 +41,7 @@ def protocol_history_export(
     fetches = TVL_HISTORIES.read(spark, data_dir)
     newest = at_latest_time(read_protocols(spark, data_dir), SNAPSHOT)
     current = newest.select("id", "name", "slug", F.col("native_tvl").alias("tvl"), "mcap").distinct()
-    rows = current.join(current_histories(fetches), "slug", "left").select(
+    rows = current.join(read_histories(spark, data_dir), "slug", "left").select(
         *current.columns,
         F.col("history.date").alias("date_history"),
         F.transform("history.total_liquidity_usd", finite).alias("tvl_history"),

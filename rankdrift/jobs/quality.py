@@ -1,5 +1,7 @@
 """A staging area in which snapshots are checked before they are published."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from rankdrift.functions.numbers import finite
 from rankdrift.jobs.protocol_loads import is_no_integer
 from rankdrift.operators.joins import attach
 from rankdrift.operators.reshape import stack
-from rankdrift.plans.protocols import SNAPSHOT
-from rankdrift.runtime import cached, in_parallel
+from rankdrift.plans.protocols import SNAPSHOT, tvl_on
+from rankdrift.runtime import checkpoint, in_parallel
 from rankdrift.sinks.parquet import ParquetWarehouse
 from rankdrift.sinks.table import Table
 from rankdrift.sinks.warehouse import Load
@@ -18,9 +20,13 @@ from rankdrift.sources.feeds import PROTOCOL_SNAPSHOTS
 MIN_SHARE_OF_PREVIOUS = 0.5
 
 STAGED_SNAPSHOTS = Table(
-    "staged_snapshots", PROTOCOL_SNAPSHOTS.schema, delivery=("id", SNAPSHOT), timed_by=SNAPSHOT
+    "staged_snapshots",
+    PROTOCOL_SNAPSHOTS.schema,
+    delivery=PROTOCOL_SNAPSHOTS.key,
+    timed_by=SNAPSHOT,
+    in_arrival_order=True,
 )
-PUBLISHED_SNAPSHOTS = Table("published_snapshots", PROTOCOL_SNAPSHOTS.schema, timed_by=SNAPSHOT)
+PUBLISHED_SNAPSHOTS = replace(STAGED_SNAPSHOTS, name="published_snapshots")
 QUALITY_FAULTS = Table(
     "quality_faults",
     "id STRING, ingestion_time TIMESTAMP, failed_checks ARRAY<STRING>",
@@ -39,7 +45,7 @@ def row_faults() -> dict[str, Column]:
     """The checks on a raw row, each true where it fails and never null."""
 
     def is_unpriced(chain: Column) -> Column:
-        return chain.isNotNull() & finite(F.try_element_at("chain_tvls", chain)).isNull()
+        return chain.isNotNull() & tvl_on(chain).isNull()
 
     return {
         "bad_id": is_no_integer("id"),
@@ -60,20 +66,23 @@ def stage_and_check(load: Load, raw: DataFrame) -> None:
     new = warehouse.unseen(STAGED_SNAPSHOTS, raw)
     earlier_report = warehouse.read(QUALITY_REPORT)
 
-    with cached(new.withColumns(faults).groupBy("id", SNAPSHOT, *faults).count()) as checked:
-        failed = F.array_compact(F.array(*(F.when(F.col(name), name) for name in faults)))
-        faulty = checked.where(F.greatest(*faults)).withColumn("failed_checks", failed)
-        counts = checked.groupBy(SNAPSHOT).agg(
-            F.count("*").alias("protocols"),
-            F.sum(F.col("count") - 1).alias("repeated_rows"),
-            *(F.count_if(name).alias(name) for name in faults),
-        )
-        staged, reported, _ = in_parallel(
-            raw.sparkSession,
-            lambda: load.append(STAGED_SNAPSHOTS, new),
-            lambda: load.replace(QUALITY_REPORT, _with_verdicts(counts, earlier_report)),
-            lambda: load.append(QUALITY_FAULTS, faulty),
-        )
+    staged, checked = in_parallel(
+        raw.sparkSession,
+        lambda: load.append(STAGED_SNAPSHOTS, new),
+        lambda: checkpoint(new.withColumns(faults).groupBy("id", SNAPSHOT, *faults).count()),
+    )
+    failed = F.array_compact(F.array(*(F.when(F.col(name), name) for name in faults)))
+    faulty = checked.where(F.greatest(*faults)).withColumn("failed_checks", failed)
+    counts = checked.groupBy(SNAPSHOT).agg(
+        F.count("*").alias("protocols"),
+        F.sum(F.col("count") - 1).alias("repeated_rows"),
+        *(F.count_if(name).alias(name) for name in faults),
+    )
+    reported, _ = in_parallel(
+        raw.sparkSession,
+        lambda: load.replace(QUALITY_REPORT, _with_verdicts(counts, earlier_report)),
+        lambda: load.append(QUALITY_FAULTS, faulty),
+    )
 
     report = warehouse.read_batch(QUALITY_REPORT, reported)
     if days := PUBLISHED_SNAPSHOTS.days_of(report.subtract(earlier_report)):

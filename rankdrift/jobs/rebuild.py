@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankdrift.plans.protocols import SNAPSHOT, read_protocols, records
+from rankdrift.plans.protocols import SNAPSHOT, read_protocols
 from rankdrift.plans.ranks import TVL_IN_CATEGORY, rank_protocols
 from rankdrift.runtime import checkpoint
 from rankdrift.sinks.parquet import ParquetWarehouse
@@ -44,7 +44,7 @@ def correct_table(
 
 def rank_history(protocols: DataFrame) -> DataFrame:
     """Each cleaned protocol's TVL rank in its category, in every snapshot."""
-    return rank_protocols(records(protocols, "category", "native_tvl"), [TVL_IN_CATEGORY])
+    return rank_protocols(protocols, ["category", "native_tvl"], [TVL_IN_CATEGORY])
 
 
 def rebuild_rank_history(

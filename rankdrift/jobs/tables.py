@@ -62,6 +62,7 @@ CLEAN_PROTOCOLS = Table(
     audit_note STRING, gecko_id STRING, cmc_id STRING, category STRING, chains ARRAY<STRING>,
     slug STRING, native_tvl DOUBLE, chain_tvls STRING, change_1d DOUBLE, change_7d DOUBLE,
     staking DOUBLE, fdv DOUBLE, mcap DOUBLE, mcap_nativetvl DOUBLE, ingestion_time TIMESTAMP""",
+    in_arrival_order=True,
     **_PER_PROTOCOL,
 )
 

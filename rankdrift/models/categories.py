@@ -1,64 +1,42 @@
-"""Suggesting a category from a protocol's description.
+"""Suggesting a category from a protocol's description."""
 
-The model is multinomial naive Bayes over each text's distinct words. It is itself a table, so
-neither the vocabulary nor the number of categories has to fit one machine.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankdrift.operators.joins import attach
 from rankdrift.operators.latest import latest_per_key
 from rankdrift.plans.protocols import SNAPSHOT
 from rankdrift.runtime import checkpoint
 from rankdrift.sources.feeds import PROTOCOL_SNAPSHOTS
 
-SMOOTHING = 1.0
-HELD_OUT_ID_ENDINGS = ("0", "5")
-
-
-def _words() -> Column:
-    """One row per distinct word. Every text also has the empty word, so it meets every category."""
-    words = F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.explode(F.array_union(words, F.array(F.lit("")))).alias("word")
+# Words are hashed into this many features, so the model doesn't grow with the vocabulary.
+WORD_FEATURES = 2**15
+WORD_PATTERN = r"[\p{L}\p{N}]+"
 
-
-def _points(log_odds: Column) -> Column:
-    """Whole numbers add up alike in any order, so equal texts get equal scores."""
-    return F.rint(log_odds * 1e6).cast("bigint")
+HELD_OUT_ID_ENDINGS = ("0", "5")
 
 
-def train(labelled: DataFrame) -> DataFrame:
-    """From ``description`` and ``category``, the points that each word gives each category.
+def with_predicted_category(unseen: DataFrame, training: DataFrame) -> DataFrame:
+    """Add the ``predicted_category`` of each ``description``; null if there is no training row.
 
-    The empty word's ``points`` are the category's prior, and its ``cost`` is charged once for
-    each known word of a text.
+    The model is complement naive Bayes (Rennie et al., 2003) over each text's distinct words,
+    which unlike the plain form doesn't favour the large categories. It is trained by counting, so
+    it comes out the same however the rows are partitioned.
     """
-    counts = checkpoint(labelled.select("category", _words()).groupBy("category", "word").count())
-    is_word = F.col("word") != ""
-    vocabulary = counts.agg(F.count_distinct("word")).scalar()
-    volumes = counts.groupBy("category").agg(F.sum("count").alias("volume"))
-    evidence = F.when(is_word, F.log1p(F.col("count") / SMOOTHING)).otherwise(F.log("count"))
-    cost = F.when(~is_word, F.log(F.col("volume") / SMOOTHING + vocabulary))
-    return attach(counts, volumes, ["category"]).select(
-        "word", "category", _points(evidence).alias("points"), _points(cost).alias("cost")
-    )
-
-
-def predict(model: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``predicted_category`` of each ``id`` and ``description``; an empty model gives none."""
-    vocabulary = model.select("word").distinct()
-    words = attach(texts.select("id", _words()), vocabulary, ["word"], "left_semi")
-    lengths = words.groupBy("id").agg(F.count_if(F.col("word") != "").alias("known_words"))
-    scores = (
-        attach(words, model, ["word"], "inner")
-        .groupBy("id", "category")
-        .agg(F.sum("points").alias("points"), F.max("cost").alias("cost"))
-        .join(lengths, "id")
-    )
-    score = F.col("points") - F.col("cost") * F.col("known_words")
-    best = F.max(F.struct(score, "category"))["category"]
-    return scores.groupBy("id").agg(best.alias("predicted_category"))
+    if training.isEmpty():
+        return unseen.withColumn("predicted_category", F.lit(None).cast("string"))
+    words = F.regexp_extract_all(F.lower("description"), F.lit(WORD_PATTERN), 0)
+    labels = StringIndexer(inputCol="category", outputCol="label").fit(training)
+    stages = [
+        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True),
+        NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol=""),
+        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
+    ]
+    model = Pipeline(stages=stages).fit(labels.transform(training).withColumn("words", words))
+    predicted = model.transform(unseen.withColumn("words", words))
+    return predicted.select(*unseen.columns, "predicted_category")
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +46,8 @@ def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     suggestions can be trusted.
     """
     raw = PROTOCOL_SNAPSHOTS.read(spark, data_dir).select("id", SNAPSHOT, "category", "description")
-    described = checkpoint(latest_per_key(raw, ["id"], [SNAPSHOT]).where(F.isnotnull("description")))
+    newest = latest_per_key(raw, ["id"], [SNAPSHOT])
+    described = checkpoint(newest.where(F.isnotnull("description")))
     trains = F.isnotnull("category") & ~F.right("id", F.lit(1)).isin(*HELD_OUT_ID_ENDINGS)
-    unseen = described.where(~trains)
-    predictions = predict(checkpoint(train(described.where(trains))), unseen)
-    return unseen.select("id", "category").join(predictions, "id", "left")
+    predicted = with_predicted_category(described.where(~trains), described.where(trains))
+    return predicted.select("id", "category", "predicted_category")

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankdrift.operators.series import day_range
-
 MOMENTUM_DAYS = (3, 7, 14, 28)
 MOMENTUM = [f"momentum_{days}d" for days in MOMENTUM_DAYS]
 
@@ -18,13 +16,21 @@ def clipped(value: Column, bound: float) -> Column:
 
 
 def with_momentum(series: DataFrame, key: str, value: str) -> DataFrame:
-    """Add the mean daily log growth over several trailing periods, 0 where none is known."""
+    """Add the mean daily log growth over the last few observed days; unknown growth counts as 0.
+
+    Each mean is a difference of running sums, so a longer period costs no more than a short one.
+    """
     history = Window.partitionBy(key).orderBy("day")
-    level = F.log(value)
-    move = (level - F.lag(level).over(history)) / F.datediff("day", F.lag("day").over(history))
-    moves = series.withColumn("move", move).withColumn("move", clipped(F.col("move"), MAX_DAILY_MOVE))
+    growth = F.log(value) - F.log(F.lag(value).over(history))
+    move = growth / F.datediff("day", F.lag("day").over(history))
+    usual_move = F.coalesce(clipped(F.col("move"), MAX_DAILY_MOVE), F.lit(0.0))
     means = {
-        name: F.coalesce(F.avg("move").over(day_range([key], 1 - days, 0)), F.lit(0.0))
+        name: (F.col("trend") - F.lag("trend", days, 0.0).over(history)) / days
         for name, days in zip(MOMENTUM, MOMENTUM_DAYS)
     }
-    return moves.withColumns(means).drop("move")
+    return (
+        series.withColumn("move", move)
+        .withColumn("trend", F.sum(usual_move).over(history))
+        .withColumns(means)
+        .drop("move", "trend")
+    )

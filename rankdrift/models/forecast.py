@@ -11,9 +11,8 @@ from rankdrift.functions.numbers import finite
 from rankdrift.models.features import MOMENTUM, clipped, with_momentum
 from rankdrift.operators.series import days_away
 from rankdrift.plans.charts import STUDY_END
-from rankdrift.plans.histories import daily_tvl, history_points
+from rankdrift.plans.histories import daily_tvl, history_points, read_histories
 from rankdrift.runtime import checkpoint
-from rankdrift.sources.feeds import TVL_HISTORIES
 
 # Log growth beyond this is a collapse or a fault; limiting it keeps least squares on the trend.
 MAX_GROWTH = 0.5
@@ -28,7 +27,7 @@ def tvl_forecast(
     the cutoff. Without anything to learn from, the forecast is the last value.
     """
     horizon = timedelta(days=horizon_days)
-    points = history_points(TVL_HISTORIES.read(spark, data_dir)).where(F.col("tvl") > 0)
+    points = history_points(read_histories(spark, data_dir)).where(F.col("tvl") > 0)
     series = daily_tvl(points).where(F.col("day") <= cutoff + horizon)
     examples = checkpoint(
         with_momentum(series.select("slug", "day", "tvl"), "slug", "tvl")

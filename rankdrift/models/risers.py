@@ -12,7 +12,7 @@ from rankdrift.operators.joins import attach
 from rankdrift.operators.latest import last_of_day
 from rankdrift.operators.series import days_away
 from rankdrift.plans.charts import STUDY_END
-from rankdrift.plans.protocols import SNAPSHOT, read_protocols, records
+from rankdrift.plans.protocols import SNAPSHOT, read_protocols
 from rankdrift.plans.ranks import TVL_IN_CATEGORY, rank_protocols
 from rankdrift.runtime import checkpoint
 
@@ -30,11 +30,13 @@ def rank_riser_prediction(
     """
     rank = TVL_IN_CATEGORY.name
     closing = last_of_day(read_protocols(spark, data_dir), SNAPSHOT)
-    rows = records(closing, "day", "category", "native_tvl", *REPORTED_CHANGES)
-    ranked = rank_protocols(rows.dropna(subset=["category", "native_tvl"]), [TVL_IN_CATEGORY])
+    rated = closing.dropna(subset=["category", "native_tvl"])
+    columns = ["day", "category", "native_tvl", *REPORTED_CHANGES]
+    ranked = rank_protocols(rated, columns, [TVL_IN_CATEGORY])
+    changes = {name: clipped(F.col(name), bound) for name, bound in REPORTED_CHANGES.items()}
     days = checkpoint(
         with_momentum(ranked, "id", "native_tvl")
-        .withColumns({name: clipped(F.col(name), bound) for name, bound in REPORTED_CHANGES.items()})
+        .withColumns(changes)
         .fillna(0.0, list(REPORTED_CHANGES))
         .withColumn("rose", days_away(rank, ["id", "category"], horizon_days) < F.col(rank))
     )

@@ -1,72 +1,63 @@
 """Joins whose keys may be hot: a lookup of group summaries, and an as-of join."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankdrift.functions.times import SECONDS_PER_HOUR, earlier_by, time_slot
-from rankdrift.operators.sizing import fits_broadcast, is_small
-from rankdrift.runtime import checkpoint
+from rankdrift.functions.times import earlier_by, time_slot
+from rankdrift.operators.sizing import checkpoint_if_large
+
+# The span that an as-of join looks back over is cut into this many slots.
+_SLOTS_PER_TOLERANCE = 4
 
 
 def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many ``rows`` to a ``summary`` that has one row per key.
+    """Join many ``rows`` to a ``summary`` that has few rows per key.
 
     Spark estimates an aggregate from the size of its input, and so would shuffle all ``rows`` on
-    a few hot keys before it finds the summary to be tiny. Large input therefore has its summary
-    computed and measured first. If that is too big to broadcast, both sides are shuffled and
-    adaptive execution splits the hot keys.
+    a few hot keys before it finds the summary to be tiny. A summary of large input is therefore
+    stored first. Spark broadcasts it if its stored size is within the broadcast threshold; beyond
+    that, both sides are shuffled and adaptive execution splits the hot keys.
     """
-    if not is_small(rows):
-        summary = checkpoint(summary)
-        if fits_broadcast(summary):
-            summary = F.broadcast(summary)
-    return rows.join(summary, list(on), how)
+    return rows.join(checkpoint_if_large(summary), list(on), how)
 
 
 def points_in_force(
-    moments: DataFrame, points: DataFrame, *, key: str, at: str, time: str, tolerance: timedelta
+    points: DataFrame, runs: DataFrame, *, key: str, time: str, at: str, tolerance: timedelta
 ) -> DataFrame:
-    """For each distinct ``key`` and ``at`` of ``moments``, the key's latest point up to then.
+    """Each key's latest point up to each distinct time ``at`` of ``runs``.
 
-    A point is in force from its ``time`` for as long as ``tolerance``; moments without one give
-    no row. Of several points at one time the greatest wins, compared by their other columns from
-    left to right. The result has ``key``, ``at`` and the point's columns.
+    A point is in force from its ``time`` for as long as ``tolerance``. Of several points at one
+    time the greatest wins, compared by their other columns from left to right.
 
-    Moments and points are merged into one timeline instead of being joined on a range, so the
-    work is linear. The timeline is settled hour by hour first: the window over a whole key then
-    sees one point per hour, however many the key has.
+    Each point is offered to the few runs that follow it within the tolerance, and an aggregation
+    with a partial phase keeps the latest. No key's timeline is sorted, so a hot key costs no more
+    than any other.
     """
-    values = [name for name in points.columns if name not in (key, time)]
-    earliest = moments.agg(earlier_by(F.min(at), tolerance)).scalar()
-    offered = points.where(F.col(time) >= earliest).select(
-        key, F.col(time).alias(at), F.struct(time, *values).alias("point")
-    )
-    asked = moments.select(key, at, F.lit(True).alias("asked"))
-    timeline = (
-        offered.unionByName(asked, allowMissingColumns=True)
-        .where(F.col(key).isNotNull())
-        .groupBy(key, at)
-        .agg(F.max("point").alias("point"), F.max("asked").alias("asked"))
-    )
-    hour = Window.partitionBy(key, "hour").orderBy(at)
-    thinned = (
-        timeline.withColumn("hour", time_slot(at, SECONDS_PER_HOUR))
-        .withColumns({"point": F.max("point").over(hour), "following": F.lead(at).over(hour)})
-        .where(F.col("asked") | F.col("following").isNull())
-    )
+    slot_seconds = max(1, math.ceil(tolerance.total_seconds() / _SLOTS_PER_TOLERANCE))
+    oldest = earlier_by(at, tolerance)
+    reach = F.sequence(time_slot(oldest, slot_seconds), time_slot(at, slot_seconds))
+    slots = runs.select(at).distinct().withColumn("_slot", F.explode(reach))
+    slotted = points.withColumn("_slot", time_slot(time, slot_seconds))
+    point = F.struct(time, *(name for name in points.columns if name not in (key, time)))
     return (
-        thinned.withColumn("point", F.max("point").over(Window.partitionBy(key).orderBy(at)))
-        .where(F.col("asked") & (F.col("point")[time] >= earlier_by(at, tolerance)))
+        attach(slotted, slots, ["_slot"], "inner")
+        .where(F.col(time).between(oldest, F.col(at)))
+        .groupBy(key, at)
+        .agg(F.max(point).alias("point"))
         .select(key, at, "point.*")
     )
 
 
 def asof_join(
-    rows: DataFrame, points: DataFrame, *, key: str, at: str, time: str, tolerance: timedelta
+    rows: DataFrame, points: DataFrame, *, key: str, time: str, at: str, tolerance: timedelta
 ) -> DataFrame:
-    """Give every row the columns of its point in force, or nulls; see :func:`points_in_force`."""
-    found = points_in_force(rows, points, key=key, at=at, time=time, tolerance=tolerance)
-    return attach(rows, found, [key, at])
+    """Give each distinct row the columns of its point in force, or nulls.
+
+    ``at`` is the time of the run that a row stems from; see :func:`points_in_force`.
+    """
+    found = points_in_force(points, rows, key=key, time=time, at=at, tolerance=tolerance)
+    return attach(rows.distinct(), found, [key, at])

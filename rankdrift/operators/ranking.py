@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rankdrift.functions import ColumnOrName
 from rankdrift.functions.numbers import total
 from rankdrift.operators.joins import attach
-from rankdrift.operators.sizing import TASK_ROWS, group_sizes, is_small, limit
+from rankdrift.operators.sizing import TASK_ROWS, hot_segments, is_small, limit
 from rankdrift.runtime import checkpoint
 
 MAX_BANDS = 200_000
@@ -43,55 +43,88 @@ class Total:
     metric: str
 
 
+Measure = Ranking | Total
+
+
 def rank_segments(
     rows: DataFrame,
-    measures: Sequence[Ranking | Total],
+    measures: Sequence[Measure],
     *,
     scope: str,
     key: Sequence[str],
     ordinal: bool = False,
+    repeats: bool = False,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Add a column for each measure. ``key`` must identify a row within its ``scope``.
+    """Add a column for each measure; a null segment gives nulls.
 
-    Ranks are dense: ties share one, and a null metric has none. With ``ordinal`` the rows are
-    numbered 1 to n instead, null metrics last and ties by ``key``. A null segment gives nulls.
+    All measures of a segment share one shuffle while none of its groups is hot. Otherwise the
+    groups are cut into ranges of values that are ranked apart; see :func:`_banded_ranks`.
 
-    All measures of a segment share one shuffle while its largest group fits a task. Beyond that
-    the groups are cut into ranges of values that are ranked apart; see :func:`_banded_ranks`.
+    Args:
+        key: The columns that identify a row within its ``scope``.
+        ordinal: Number the rows 1 to n, null metrics last and ties by ``key``. By default ranks
+            are dense: ties share one, and a null metric has none.
+        repeats: Whether ``rows`` may hold exact copies, of which one is to be kept.
+        sized_by: Rows with the same groups that are cheaper to count than ``rows``.
     """
     segments = list(dict.fromkeys(measure.segment for measure in measures))
-    sizes = {} if is_small(rows) else group_sizes(rows, scope, segments)
-    task_rows = limit(rows, TASK_ROWS)
-    hot = {segment: size for segment, (largest, size) in sizes.items() if largest > task_rows}
+    hot = hot_segments(rows if sized_by is None else sized_by, scope, segments)
+    if hot and repeats:
+        # The copies may be what makes a group hot. Each task drops its own before the shuffle.
+        unique = checkpoint(rows.dropDuplicates([scope, *key]))
+        return rank_segments(unique, measures, scope=scope, key=key, ordinal=ordinal)
 
     result = rows
     for segment in segments:
         own = [measure for measure in measures if measure.segment == segment]
         if segment not in hot:
-            # Rows without a segment are no group, so they are scattered, not sorted together.
-            result = result.withColumn("_scatter", F.when(F.isnull(segment), F.hash(*key)))
-            result = result.withColumns({m.name: _windowed(m, scope, key, ordinal) for m in own})
+            result = _windowed(result, own, scope, key, ordinal, repeats and result is rows)
         elif sums := [total(m.metric).alias(m.name) for m in own if isinstance(m, Total)]:
             result = attach(result, rows.groupBy(scope, segment).agg(*sums), [scope, segment])
 
     if split := [m for m in measures if isinstance(m, Ranking) and m.segment in hot]:
-        needed = math.ceil(sum(hot[ranking.segment] for ranking in split) / task_rows)
+        needed = math.ceil(sum(hot[ranking.segment] for ranking in split) / limit(rows, TASK_ROWS))
         bands = min(max(needed, rows.sparkSession.sparkContext.defaultParallelism), MAX_BANDS)
         ranks = _banded_ranks(rows, split, scope, key, ordinal, bands)
-        result = result.join(ranks, [scope, *key], "left")
+        result = result.join(ranks.hint("merge"), [scope, *key], "left")
     return result.select(*rows.columns, *(measure.name for measure in measures))
 
 
-def _windowed(measure: Ranking | Total, scope: str, key: Sequence[str], ordinal: bool) -> Column:
-    grouped = F.col(measure.segment).isNotNull()
-    group = Window.partitionBy(scope, measure.segment, "_scatter")
-    if isinstance(measure, Total):
-        return F.when(grouped, total(measure.metric, group))
-    if ordinal:
-        rank = F.row_number().over(group.orderBy(measure.order, *key))
-        return F.when(grouped, rank.cast("bigint"))
-    rank = F.dense_rank().over(group.orderBy(measure.order))
-    return F.when(grouped & F.col(measure.metric).isNotNull(), rank.cast("bigint"))
+def _windowed(
+    rows: DataFrame,
+    measures: Sequence[Measure],
+    scope: str,
+    key: Sequence[str],
+    ordinal: bool,
+    repeats: bool,
+) -> DataFrame:
+    """Add the measures of one segment with a single shuffle and one sort per ranking."""
+    segment = measures[0].segment
+    grouped = F.isnotnull(segment)
+    # Rows without a segment are no group, so they are scattered, not sorted together.
+    rows = rows.withColumn("_scatter", F.when(~grouped, F.hash(*key)))
+    group = Window.partitionBy(scope, segment, "_scatter")
+    first_order = [measure.order for measure in measures if isinstance(measure, Ranking)][:1]
+
+    if repeats:
+        # The first sort brings copies together, so they need no shuffle of their own.
+        identity = F.struct(*key)
+        is_copy = identity.eqNullSafe(F.lag(identity).over(group.orderBy(*first_order, *key)))
+        rows = rows.withColumn("_copy", is_copy).where(~F.col("_copy"))
+
+    def column(measure: Measure) -> Column:
+        if isinstance(measure, Total):
+            frame = (Window.unboundedPreceding, Window.unboundedFollowing)
+            whole_group = group.orderBy(*first_order).rowsBetween(*frame)
+            return F.when(grouped, total(measure.metric, whole_group))
+        if ordinal:
+            rank = F.row_number().over(group.orderBy(measure.order, *key))
+            return F.when(grouped, rank.cast("bigint"))
+        rank = F.dense_rank().over(group.orderBy(measure.order))
+        return F.when(grouped & F.isnotnull(measure.metric), rank.cast("bigint"))
+
+    return rows.withColumns({measure.name: column(measure) for measure in measures})
 
 
 def _banded_ranks(
@@ -178,18 +211,24 @@ def top_rows(
     return kept.withColumn(position, F.col(position).cast("bigint"))
 
 
-def top_ranked(rows: DataFrame, ranking: Ranking, count: int, *, scope: str) -> DataFrame:
-    """The rows whose dense rank is at most ``count``, with that rank. All ties are kept.
+def top_ranked(
+    rows: DataFrame, ranking: Ranking, count: int, *, scope: str, key: Sequence[str]
+) -> DataFrame:
+    """The distinct rows whose dense rank is at most ``count``, with that rank. Ties are kept.
 
-    On large input only distinct values are ranked, so a mass of ties never meets in one task.
+    A row can only be among a group's best if it is among the best of its own task, so little is
+    shuffled. On large input even those contenders are counted first, as they may all tie.
     """
-    group = [scope, ranking.segment]
-    rated = rows.where(F.col(ranking.segment).isNotNull() & F.col(ranking.metric).isNotNull())
+
+    def best(candidates: DataFrame, *within: str) -> DataFrame:
+        group = Window.partitionBy(scope, ranking.segment, *within).orderBy(ranking.order)
+        return candidates.withColumn(ranking.name, F.dense_rank().over(group)).where(rank <= count)
+
+    rank = F.col(ranking.name)
+    rated = rows.where(F.isnotnull(ranking.segment) & F.isnotnull(ranking.metric))
     if is_small(rows):
-        rank = F.dense_rank().over(Window.partitionBy(*group).orderBy(ranking.order))
-        kept = rated.withColumn(ranking.name, rank).where(F.col(ranking.name) <= count)
-    else:
-        values = rated.select(*group, ranking.metric).distinct()
-        best = top_rows(values, group, [ranking.order], count, ranking.name)
-        kept = attach(rated, best, [*group, ranking.metric], "inner")
-    return kept.select(*rows.columns, F.col(ranking.name).cast("bigint"))
+        return best(rated).withColumn(ranking.name, rank.cast("bigint")).distinct()
+    per_task = best(rated.withColumn("_task", F.spark_partition_id()), "_task")
+    contenders = checkpoint(per_task.select(rows.columns))
+    ranked = rank_segments(contenders, [ranking], scope=scope, key=key, repeats=True)
+    return ranked.where(rank <= count)

@@ -6,8 +6,8 @@ Both plans give the same rows. The limits are session settings:
     Input up to this size cannot hold a group worth splitting, so it is not even counted.
 ``spark.rankdrift.taskRows``
     The most rows of one group that a single task is asked to sort or hold.
-``spark.rankdrift.broadcastBytes``
-    The largest measured size of a table that is broadcast.
+``spark.rankdrift.unpartitionedBytes``
+    A write that reads no more than this is not worth a shuffle into partition folders.
 """
 
 from collections.abc import Sequence
@@ -15,36 +15,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankdrift.runtime import checkpoint
+
 SMALL_INPUT_BYTES = "spark.rankdrift.smallInputBytes"
 TASK_ROWS = "spark.rankdrift.taskRows"
-BROADCAST_BYTES = "spark.rankdrift.broadcastBytes"
+UNPARTITIONED_BYTES = "spark.rankdrift.unpartitionedBytes"
 
-DEFAULT_LIMITS = {SMALL_INPUT_BYTES: 128 * 2**20, TASK_ROWS: 2_000_000, BROADCAST_BYTES: 64 * 2**20}
+DEFAULT_LIMITS = {SMALL_INPUT_BYTES: 16 * 2**20, TASK_ROWS: 1_000_000, UNPARTITIONED_BYTES: 2**30}
 
 
 def limit(rows: DataFrame, setting: str) -> int:
+    """The value of one of the settings above in the session of ``rows``."""
     return int(rows.sparkSession.conf.get(setting, str(DEFAULT_LIMITS[setting])))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` reads is small. Uses file sizes and runs no job."""
+def is_small(rows: DataFrame, setting: str = SMALL_INPUT_BYTES) -> bool:
+    """Whether all that ``rows`` reads is within a limit. Uses file sizes and runs no job."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
-    return sum(sizes) <= limit(rows, SMALL_INPUT_BYTES)
+    return sum(sizes) <= limit(rows, setting)
+
 
+def checkpoint_if_large(rows: DataFrame) -> DataFrame:
+    """Store rows that several steps will read, unless computing them again costs less."""
+    return rows if is_small(rows) else checkpoint(rows)
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` as JSON text, which is longer than their binary form."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= limit(rows, BROADCAST_BYTES)
 
+def hot_segments(rows: DataFrame, scope: str, segments: Sequence[str]) -> dict[str, int]:
+    """The segment columns that have a hot group within a scope, each with its rows in all groups.
 
-def group_sizes(rows: DataFrame, scope: str, segments: Sequence[str]) -> dict[str, tuple[int, int]]:
-    """For each segment column, the rows in its largest group within a scope, and in all groups."""
-    memberships = rows.select(
-        scope, F.posexplode(F.array(*(F.col(name).cast("string") for name in segments)))
-    )
-    groups = memberships.where(F.col("col").isNotNull()).groupBy(scope, "pos", "col").count()
+    A group is hot if it is too large for a task, or if it fills a tenth of one and holds over a
+    quarter of all rows, so that the other tasks would wait for it.
+    """
+    if is_small(rows):
+        return {}
+    names = F.array(*(F.col(name).cast("string") for name in segments))
+    memberships = rows.select(scope, F.posexplode(names)).where(F.isnotnull("col"))
+    groups = memberships.groupBy(scope, "pos", "col").count()
     sizes = groups.groupBy("pos").agg(F.max("count"), F.sum("count")).take(len(segments))
-    found = {segments[position]: (largest, size) for position, largest, size in sizes}
-    return {name: found.get(name, (0, 0)) for name in segments}
+    task_rows = limit(rows, TASK_ROWS)
+    return {
+        segments[position]: size
+        for position, largest, size in sizes
+        if largest > min(task_rows, max(task_rows / 10, size / 4))
+    }

@@ -1,5 +1,6 @@
 """The provider's own TVL histories, which reach back before the snapshots began."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,43 +11,44 @@ from rankdrift.functions.times import from_epoch_seconds, utc_day
 from rankdrift.operators.joins import asof_join
 from rankdrift.operators.latest import latest_per_key
 from rankdrift.operators.ranking import Ranking, Total, rank_segments
-from rankdrift.plans.protocols import SNAPSHOT, read_protocols, records
+from rankdrift.operators.sizing import checkpoint_if_large
+from rankdrift.plans.protocols import SNAPSHOT, read_protocols
 from rankdrift.sources.feeds import TVL_HISTORIES
 
 # Fetch ids don't follow time; they only break ties.
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 
 
-def current_histories(fetches: DataFrame) -> DataFrame:
+def read_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slug's ``history`` from its latest successful fetch, which restates all earlier ones."""
-    succeeded = fetches.where(F.isnotnull("tvl")).withColumnRenamed("tvl", "history")
-    latest = latest_per_key(succeeded.select("slug", *FETCH_ORDER, "history"), ["slug"], FETCH_ORDER)
-    return latest.select("slug", "history")
+    succeeded = TVL_HISTORIES.read(spark, data_dir).where(F.isnotnull("tvl"))
+    fetches = succeeded.select("slug", *FETCH_ORDER, F.col("tvl").alias("history"))
+    return latest_per_key(fetches, ["slug"], FETCH_ORDER).select("slug", "history")
 
 
-def history_points(fetches: DataFrame) -> DataFrame:
-    """The complete points of the current histories, with their ``position`` in the list."""
-    points = current_histories(fetches).select("slug", F.posexplode("history"))
-    return points.select(
-        "slug",
+def history_points(histories: DataFrame, key: Sequence[str] = ("slug",)) -> DataFrame:
+    """The complete points of each key's ``history``, with their ``position`` in the list."""
+    points = histories.select(*key, F.posexplode("history")).select(
+        *key,
         from_epoch_seconds("col.date").alias("point_time"),
         F.col("pos").alias("position"),
         finite("col.total_liquidity_usd").alias("tvl"),
-    ).dropna()
+    )
+    return points.dropna()
 
 
-def daily_tvl(points: DataFrame) -> DataFrame:
-    """Each slug's last point of each UTC day; at equal times the later in the list wins."""
-    days = points.groupBy("slug", utc_day("point_time").alias("day")).agg(
+def daily_tvl(points: DataFrame, key: Sequence[str] = ("slug",)) -> DataFrame:
+    """Each key's last point of each UTC day; at equal times the later in the list wins."""
+    days = points.groupBy(*key, utc_day("point_time").alias("day")).agg(
         F.max(F.struct("point_time", "position", "tvl")).alias("last"),
         F.count("*").alias("n_points"),
     )
-    return days.select("slug", "day", "last.point_time", "last.tvl", "n_points")
+    return days.select(*key, "day", "last.point_time", "last.tvl", "n_points")
 
 
 def tvl_history_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each protocol's newest fetched history as a daily series. Gaps are not filled."""
-    return daily_tvl(history_points(TVL_HISTORIES.read(spark, data_dir)))
+    return daily_tvl(history_points(read_histories(spark, data_dir)))
 
 
 def tvl_reconciliation(
@@ -59,12 +61,12 @@ def tvl_reconciliation(
 
     A gap is the difference of the two figures relative to the larger one.
     """
-    snapshots = records(read_protocols(spark, data_dir), "slug", "native_tvl")
-    points = history_points(TVL_HISTORIES.read(spark, data_dir))
+    snapshots = read_protocols(spark, data_dir).select("id", SNAPSHOT, "slug", "native_tvl")
+    points = history_points(read_histories(spark, data_dir))
     stored, stated = F.col("native_tvl"), F.col("tvl")
     relative = F.try_divide(F.abs(stored - stated), F.greatest(F.abs(stored), F.abs(stated)))
     return (
-        asof_join(snapshots, points, key="slug", at=SNAPSHOT, time="point_time", tolerance=max_age)
+        asof_join(snapshots, points, key="slug", time="point_time", at=SNAPSHOT, tolerance=max_age)
         .withColumn("gap", F.when(stored == stated, 0.0).otherwise(relative))
         .groupBy("id")
         .agg(
@@ -83,7 +85,12 @@ def historical_category_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     protocols = read_protocols(spark, data_dir).select("id", SNAPSHOT, "slug", "category")
     current = latest_per_key(protocols, ["id"], [SNAPSHOT]).dropna()
-    days = current.join(tvl_history_points(spark, data_dir), "slug")
-    measures = [Ranking("rank_tvl_cat", "category", "tvl"), Total("category_tvl", "category", "tvl")]
-    rows = days.select("id", "day", "category", "tvl")
-    return rank_segments(rows, measures, scope="day", key=["id"])
+    # Joining whole lists lets the protocols that share a slug unfold it in their own tasks.
+    histories = current.join(read_histories(spark, data_dir), "slug")
+    key = ["id", "category"]
+    days = daily_tvl(history_points(histories, key), key).select("id", "day", "category", "tvl")
+    measures = [
+        Ranking("rank_tvl_cat", "category", "tvl"),
+        Total("category_tvl", "category", "tvl"),
+    ]
+    return rank_segments(checkpoint_if_large(days), measures, scope="day", key=["id"])

@@ -15,7 +15,7 @@ from rankdrift.operators.ranking import Ranking, top_rows
 from rankdrift.operators.reshape import one_row_each
 from rankdrift.operators.series import days_away
 from rankdrift.plans import ranks
-from rankdrift.plans.protocols import SNAPSHOT, deployments, read_protocols, records
+from rankdrift.plans.protocols import SNAPSHOT, deployments, read_protocols
 
 SIZE_IN_CATEGORY = {"mcap": ranks.MCAP_IN_CATEGORY, "tvl": ranks.TVL_IN_CATEGORY}
 SIZE_IN_NATIVE_CHAIN = {"mcap": ranks.MCAP_IN_NATIVE_CHAIN, "tvl": ranks.TVL_IN_NATIVE_CHAIN}
@@ -47,8 +47,9 @@ def biggest_movers(moves: DataFrame, group: Sequence[str], count: int) -> DataFr
 def size_movers(protocols: DataFrame, rankings: dict[str, Ranking], count: int) -> DataFrame:
     """The biggest movers in rankings of one segment type, labelled by ``metric``."""
     (segment,) = {ranking.segment for ranking in rankings.values()}
-    rows = records(protocols, segment, *(ranking.metric for ranking in rankings.values()))
-    ranked = ranks.rank_protocols(rows.where(F.isnotnull(segment)), list(rankings.values()))
+    columns = [segment, *(ranking.metric for ranking in rankings.values())]
+    members = protocols.where(F.isnotnull(segment))
+    ranked = ranks.rank_protocols(members, columns, list(rankings.values()))
     compared = ranked.withColumns(
         {f"previous_{r.name}": previously(r.name, segment) for r in rankings.values()}
     )
@@ -61,7 +62,7 @@ def size_movers(protocols: DataFrame, rankings: dict[str, Ranking], count: int)
 
 def rank_shift(spark: SparkSession, data_dir: str, appearances: int = 1) -> DataFrame:
     """The shift of each of a protocol's six ranks, in every snapshot."""
-    ranked = ranks.rank_protocols(records(read_protocols(spark, data_dir), *ranks.RANKED_COLUMNS))
+    ranked = ranks.rank_protocols(read_protocols(spark, data_dir), ranks.RANKED_COLUMNS)
     shifts = [
         shift_of(ranking, appearances).alias(ranking.name.replace("rank_", "shift_"))
         for segment in ("native_chain", "category")
@@ -84,7 +85,7 @@ def native_chain_rank_movers(spark: SparkSession, data_dir: str, count: int = 5)
 
 def chain_rank_movers(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The biggest risers and fallers in TVL rank on each listed chain, per snapshot."""
-    rows = deployments(read_protocols(spark, data_dir), "tvl_chain_specific")
+    rows = deployments(read_protocols(spark, data_dir))
     ranked = ranks.rank_deployments(rows).withColumnRenamed(ranks.TVL_ON_CHAIN.name, "current_rank")
     moves = ranked.withColumn("previous_rank", previously("current_rank", "chain"))
     return biggest_movers(moves, ["chain"], count)
@@ -98,24 +99,22 @@ def off_radar_risers(
     The metric itself must have grown: climbing only because others fell doesn't count.
     """
     closing = last_of_day(read_protocols(spark, data_dir), SNAPSHOT).where(F.isnotnull("category"))
-    rows = records(closing, "day", "category", "mcap", "native_tvl")
+    rankings = list(SIZE_IN_CATEGORY.values())
+    ranked = ranks.rank_protocols(closing, ["day", "category", "mcap", "native_tvl"], rankings)
+    figures = [name for ranking in rankings for name in (ranking.name, ranking.metric)]
+    earlier = days_away(F.struct(*figures), ["id", "category"], -days)
     per_metric = one_row_each(
-        {"metric": F.lit(metric), "current_rank": ranking.name, "current_value": ranking.metric}
+        {
+            "metric": F.lit(metric),
+            "category": "category",
+            "earlier_rank": f"earlier.{ranking.name}",
+            "current_rank": ranking.name,
+            "earlier_value": f"earlier.{ranking.metric}",
+            "current_value": ranking.metric,
+        }
         for metric, ranking in SIZE_IN_CATEGORY.items()
     )
-    series = ["id", "category", "metric"]
-    compared = (
-        ranks.rank_protocols(rows, list(SIZE_IN_CATEGORY.values()))
-        .select("id", "day", "category", per_metric)
-        .where(F.isnotnull("current_rank"))
-        .select(
-            *("id", "day", "metric", "category"),
-            days_away("current_rank", series, -days).alias("earlier_rank"),
-            "current_rank",
-            days_away("current_value", series, -days).alias("earlier_value"),
-            "current_value",
-        )
-    )
+    compared = ranked.withColumn("earlier", earlier).select("id", "day", per_metric)
     return compared.where(
         (F.col("earlier_rank") > leading_ranks)
         & (F.col("current_rank") * 2 <= F.col("earlier_rank"))

@@ -21,8 +21,9 @@ from rankdrift.sources.feeds import PRICE_CHARTS
 
 def leading_coins(protocols: DataFrame, ranking: Ranking, top_ranks: int) -> DataFrame:
     """The coins of each segment's best-ranked protocols in the newest snapshot."""
-    newest = at_latest_time(protocols, SNAPSHOT)
-    leaders = top_ranked(newest, ranking, top_ranks, scope=SNAPSHOT)
+    columns = ["id", SNAPSHOT, "gecko_id", ranking.segment, ranking.metric]
+    newest = at_latest_time(protocols, SNAPSHOT).select(columns)
+    leaders = top_ranked(newest, ranking, top_ranks, scope=SNAPSHOT, key=["id"])
     return charts.coins_of(leaders, ranking.segment)
 
 

@@ -15,7 +15,7 @@ from rankdrift.operators.series import with_calendar_returns
 from rankdrift.operators.tiles import complete_grid
 from rankdrift.plans import charts
 from rankdrift.plans.listings import read_listings
-from rankdrift.plans.protocols import SNAPSHOT, read_protocols, records
+from rankdrift.plans.protocols import SNAPSHOT, read_protocols
 from rankdrift.plans.screens import CATEGORY_LEADERS, Screen
 from rankdrift.runtime import checkpoint, in_parallel, output_folder
 from rankdrift.sinks.exports import write_csv
@@ -78,10 +78,9 @@ def align_benchmark_prices(
     benchmark_points = charts.winning_points(points.where(F.col("coin_id") == benchmark)).select(
         utc_day("price_time").alias("day"), "price_time", F.col("price").alias("benchmark_price")
     )
-    alongside = (
-        spans.withColumn("day", F.explode(F.sequence(utc_day("first"), utc_day("last"))))
-        .join(benchmark_points, "day")
-        .where(F.col("price_time").between(F.col("first"), F.col("last")))
+    days = spans.withColumn("day", F.explode(F.sequence(utc_day("first"), utc_day("last"))))
+    alongside = attach(days, benchmark_points, ["day"], "inner").where(
+        F.col("price_time").between(F.col("first"), F.col("last"))
     )
     price = F.max(F.struct("fetched_at", "price"))["price"]
     return (
@@ -101,15 +100,15 @@ def snapshot_price_asof(
 
     TVL that is steady in the benchmark moved with prices, not with deposits.
     """
-    protocols = read_protocols(spark, data_dir).withColumn("coin_id", F.col("gecko_id"))
+    coin = F.col("gecko_id").alias("coin_id")
+    protocols = read_protocols(spark, data_dir).select("id", SNAPSHOT, coin, "native_tvl")
     points = charts.chart_points(PRICE_CHARTS.read(spark, data_dir)).where(F.col("price") > 0)
-    matching = {"key": "coin_id", "at": SNAPSHOT, "time": "price_time", "tolerance": max_age}
-    benchmark_prices = points_in_force(
-        protocols.withColumn("coin_id", F.lit(benchmark)),
-        points.where(F.col("coin_id") == benchmark),
-        **matching,
-    ).select(SNAPSHOT, F.col("price").alias("benchmark_price"))
-    priced = asof_join(records(protocols, "coin_id", "native_tvl"), points, **matching)
+    matching = {"key": "coin_id", "time": "price_time", "at": SNAPSHOT, "tolerance": max_age}
+    of_benchmark = points.where(F.col("coin_id") == benchmark)
+    benchmark_prices = points_in_force(of_benchmark, protocols, **matching).select(
+        SNAPSHOT, F.col("price").alias("benchmark_price")
+    )
+    priced = asof_join(protocols, points, **matching)
     return attach(priced, benchmark_prices, [SNAPSHOT]).select(
         "id",
         SNAPSHOT,

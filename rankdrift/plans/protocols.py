@@ -7,10 +7,11 @@ to one category and one *native* chain, and is deployed on any number of *listed
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankdrift.functions.numbers import finite, parse_digits, ratio
+from rankdrift.functions import ColumnOrName
+from rankdrift.functions.numbers import finite, finite_values, parse_digits, ratio
 from rankdrift.operators.reshape import distinct_names
 from rankdrift.sources.feeds import PROTOCOL_SNAPSHOTS
 
@@ -20,7 +21,9 @@ SNAPSHOT = "ingestion_time"
 def clean(raw: DataFrame) -> DataFrame:
     """Type the raw rows and add the valuation ratio, mcap over TVL. No row is dropped.
 
-    A missing audit count is 0, but a garbled one is null, as is every non-finite number.
+    A missing audit count is 0, but a garbled one is null, as is every non-finite number. Only
+    the TVL map is left as it came, because rebuilding it is costly: read it through
+    :func:`tvl_on` or :func:`chain_tvls_text`.
     """
     tvl, mcap = finite("tvl"), finite("mcap")
     return raw.select(
@@ -36,7 +39,7 @@ def clean(raw: DataFrame) -> DataFrame:
         "chains",
         "slug",
         tvl.alias("native_tvl"),
-        F.transform_values("chain_tvls", lambda _, value: finite(value)).alias("chain_tvls"),
+        "chain_tvls",
         *(finite(name).alias(name) for name in ("change_1d", "change_7d", "staking", "fdv")),
         mcap.alias("mcap"),
         ratio(mcap, tvl).alias("mcap_nativetvl"),
@@ -57,6 +60,16 @@ def records(protocols: DataFrame, *columns: str) -> DataFrame:
     return protocols.select("id", SNAPSHOT, *columns).distinct()
 
 
+def tvl_on(chain: ColumnOrName) -> Column:
+    """The finite value that the TVL map holds under a key, else null."""
+    return finite(F.try_element_at("chain_tvls", chain))
+
+
+def chain_tvls_text() -> Column:
+    """The TVL map as JSON text, for stores that hold no maps."""
+    return F.to_json(finite_values("chain_tvls"))
+
+
 def explode_chains(protocols: DataFrame) -> DataFrame:
     """One row per listed ``chain``, with the TVL there as ``tvl_chain_specific``.
 
@@ -65,20 +78,19 @@ def explode_chains(protocols: DataFrame) -> DataFrame:
     """
     return (
         protocols.withColumn("chain", F.explode_outer(F.array_distinct("chains")))
-        .withColumn("tvl_chain_specific", F.try_element_at("chain_tvls", "chain"))
+        .withColumn("tvl_chain_specific", tvl_on("chain"))
         .drop("chains", "chain_tvls")
     )
 
 
-def deployments(protocols: DataFrame, *columns: str) -> DataFrame:
-    """One row per protocol, snapshot and non-null listed chain, with the given columns."""
-    listed = explode_chains(protocols).where(F.isnotnull("chain"))
-    return records(listed, "chain", *columns)
+def deployments(protocols: DataFrame) -> DataFrame:
+    """The rows of :func:`explode_chains` that name a chain, repeats included."""
+    return explode_chains(protocols).where(F.isnotnull("chain"))
 
 
 def clean_protocols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty-column cleaned table as it is stored, with the TVL map as JSON text."""
-    return read_protocols(spark, data_dir).withColumn("chain_tvls", F.to_json("chain_tvls"))
+    return read_protocols(spark, data_dir).withColumn("chain_tvls", chain_tvls_text())
 
 
 def protocol_lookup(spark: SparkSession, data_dir: str, protocol_id: str = "118") -> DataFrame:
@@ -95,7 +107,7 @@ def chain_tvl_columns(
 ) -> DataFrame:
     """Some entries of the TVL map as columns beside each protocol: Kesh.Net is ``tvl_kesh_net``."""
     names = distinct_names([re.sub(r"\W+", "_", f"tvl_{key}").lower() for key in keys])
-    values = {name: F.try_element_at("chain_tvls", F.lit(key)) for name, key in zip(names, keys)}
+    values = {name: tvl_on(F.lit(key)) for name, key in zip(names, keys)}
     return records(read_protocols(spark, data_dir).withColumns(values), "name", *names)
 
 
@@ -112,7 +124,7 @@ def chain_tvl_entries(spark: SparkSession, data_dir: str) -> DataFrame:
             SNAPSHOT,
             F.col("key").alias("chains"),
             "name",
-            F.col("value").alias("tvl_chain_specific"),
+            finite("value").alias("tvl_chain_specific"),
             listed.alias("listed"),
         )
         .where(F.isnotnull("name") & F.isnotnull("tvl_chain_specific"))

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankdrift.operators.ranking import Ranking, Total, rank_segments
-from rankdrift.plans.protocols import SNAPSHOT, deployments, explode_chains, read_protocols, records
+from rankdrift.operators.ranking import Measure, Ranking, Total, rank_segments
+from rankdrift.plans.protocols import SNAPSHOT, deployments, explode_chains, read_protocols
 
 MCAP_IN_NATIVE_CHAIN = Ranking("rank_mcap_native_chain", "native_chain", "mcap")
 TVL_IN_NATIVE_CHAIN = Ranking("rank_tvl_native_chain", "native_chain", "native_tvl")
@@ -51,28 +51,37 @@ CHAIN_DETAILS = ("name", "symbol", "gecko_id", "chain", "tvl_chain_specific")
 
 
 def rank_protocols(
-    rows: DataFrame, measures: Sequence[Ranking | Total] = PROTOCOL_RANKINGS, ordinal: bool = False
+    protocols: DataFrame,
+    columns: Sequence[str],
+    measures: Sequence[Measure] = PROTOCOL_RANKINGS,
+    ordinal: bool = False,
 ) -> DataFrame:
-    """Add ranks and totals to rows that are unique in protocol and snapshot."""
-    return rank_segments(rows, measures, scope=SNAPSHOT, key=["id"], ordinal=ordinal)
+    """One row per cleaned protocol and snapshot, with some columns and the measures of those."""
+    rows = protocols.select("id", SNAPSHOT, *columns)
+    return rank_segments(rows, measures, scope=SNAPSHOT, key=["id"], ordinal=ordinal, repeats=True)
 
 
 def rank_deployments(
-    rows: DataFrame, measures: Sequence[Ranking | Total] = (TVL_ON_CHAIN,), ordinal: bool = False
+    chain_rows: DataFrame,
+    columns: Sequence[str] = ("chain", "tvl_chain_specific"),
+    ordinal: bool = False,
 ) -> DataFrame:
-    """Add ranks and totals to rows that are unique in protocol, listed chain and snapshot."""
-    return rank_segments(rows, measures, scope=SNAPSHOT, key=["id", "chain"], ordinal=ordinal)
+    """One row per protocol, snapshot and listed chain, with some columns and its TVL rank there."""
+    rows = chain_rows.select("id", SNAPSHOT, *columns)
+    return rank_segments(
+        rows, [TVL_ON_CHAIN], scope=SNAPSHOT, key=["id", "chain"], ordinal=ordinal, repeats=True
+    )
 
 
 def protocol_rank_table(protocols: DataFrame) -> DataFrame:
     """The flat columns of cleaned protocols with their six dense ranks."""
-    ranked = rank_protocols(records(protocols, *PROTOCOL_DETAILS))
+    ranked = rank_protocols(protocols, PROTOCOL_DETAILS)
     return ranked.select("id", *PROTOCOL_DETAILS, SNAPSHOT, *(r.name for r in PROTOCOL_RANKINGS))
 
 
 def chain_rank_table(chain_rows: DataFrame) -> DataFrame:
     """The rows of :func:`explode_chains` with their dense TVL rank on the chain."""
-    return rank_deployments(records(chain_rows, *CHAIN_DETAILS)).select(
+    return rank_deployments(chain_rows, CHAIN_DETAILS).select(
         "id",
         "name",
         "symbol",
@@ -97,14 +106,14 @@ def protocol_chain_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordinal_rank_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six ranks for research: only protocols with a market cap, numbered without ties."""
     valued = read_protocols(spark, data_dir).where(F.col("mcap") > 0)
-    return rank_protocols(records(valued, *RANKED_COLUMNS), ordinal=True)
+    return rank_protocols(valued, RANKED_COLUMNS, ordinal=True)
 
 
 def ordinal_chain_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Protocols with a market cap, numbered without ties by their TVL on each listed chain."""
     valued = read_protocols(spark, data_dir).where(F.col("mcap") > 0)
-    position = Ranking("position", "chain", "tvl_chain_specific")
-    return rank_deployments(deployments(valued, "tvl_chain_specific"), [position], ordinal=True)
+    numbered = rank_deployments(deployments(valued), ordinal=True)
+    return numbered.withColumnRenamed(TVL_ON_CHAIN.name, "position")
 
 
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,13 +132,18 @@ def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
         Total("chain_specific_agg_mcap", "chain", "mcap"),
         Total("chain_specific_agg_tvl", "chain", "tvl_chain_specific"),
     ]
-    # Spark cannot compare maps, so repeats are removed while the map is a list of entries.
-    protocols = read_protocols(spark, data_dir).withColumn("entries", F.map_entries("chain_tvls"))
-    unique = records(protocols, "name", "gecko_id", *RANKED_COLUMNS, "chains", "entries")
-    ranked = rank_protocols(unique, [*PROTOCOL_RANKINGS, *protocol_totals])
-    chain_rows = explode_chains(ranked.withColumn("chain_tvls", F.map_from_entries("entries")))
+    protocols = read_protocols(spark, data_dir)
+    columns = ["name", "gecko_id", *RANKED_COLUMNS, "chains", "chain_tvls"]
+    ranked = rank_protocols(protocols, columns, [*PROTOCOL_RANKINGS, *protocol_totals])
+    chain_rows = rank_segments(
+        explode_chains(ranked),
+        [TVL_ON_CHAIN, *chain_totals],
+        scope=SNAPSHOT,
+        key=["id", "chain"],
+        sized_by=explode_chains(protocols),
+    )
     measures = [*PROTOCOL_RANKINGS, TVL_ON_CHAIN, *protocol_totals, *chain_totals]
-    return rank_deployments(chain_rows.drop("entries"), [TVL_ON_CHAIN, *chain_totals]).select(
+    return chain_rows.select(
         *("id", SNAPSHOT, "chain", "name", "gecko_id", "native_chain", "category"),
         *("mcap", "native_tvl", "tvl_chain_specific"),
         *(measure.name for measure in measures),

@@ -42,17 +42,20 @@ class Screen:
     def leaders(self, protocols: DataFrame, *columns: str) -> DataFrame:
         """The leaders of the kept segments, with their rank and the given columns."""
         candidates = self._candidates(protocols, *columns)
-        best = top_ranked(candidates, self.ranking, self.top_ranks, scope=SNAPSHOT)
-        return self._in_kept_segments(best.distinct(), protocols)
+        best = top_ranked(candidates, self.ranking, self.top_ranks, scope=SNAPSHOT, key=self._key)
+        return self._in_kept_segments(best, protocols)
 
     def members(self, protocols: DataFrame, *columns: str) -> DataFrame:
         """All protocols of the kept segments with their rank; leaders are ``selected``."""
-        kept = self._in_kept_segments(self._candidates(protocols, *columns), protocols).distinct()
-        key = ["id", self.ranking.segment]
+        kept = self._in_kept_segments(self._candidates(protocols, *columns), protocols)
+        ranked = rank_segments(kept, [self.ranking], scope=SNAPSHOT, key=self._key, repeats=True)
         leads = F.coalesce(F.col(self.ranking.name) <= self.top_ranks, F.lit(False))
-        ranked = rank_segments(kept, [self.ranking], scope=SNAPSHOT, key=key)
         return ranked.withColumn("selected", leads)
 
+    @property
+    def _key(self) -> list[str]:
+        return ["id", self.ranking.segment]
+
     def _candidates(self, protocols: DataFrame, *columns: str) -> DataFrame:
         needed = ["id", SNAPSHOT, self.ranking.segment, self.ranking.metric, *columns]
         return members_of(protocols, self.ranking.segment).select(*dict.fromkeys(needed))

@@ -92,7 +92,7 @@ def chain_mcap(spark: SparkSession, data_dir: str) -> DataFrame:
     multichain = F.array_size(F.array_distinct(F.array_compact("chains"))) > 1
     protocols = read_protocols(spark, data_dir).withColumn("multichain", multichain)
     return (
-        deployments(protocols, "mcap", "multichain")
+        records(deployments(protocols), "chain", "mcap", "multichain")
         .groupBy("chain", SNAPSHOT)
         .agg(
             F.count("*").alias("protocols"),
@@ -123,7 +123,7 @@ def drill_down(protocols: DataFrame, segment_type: str, segment: str) -> DataFra
         Total("segment_mcap", "segment", "mcap"),
         Total("segment_tvl", "segment", "tvl"),
     ]
-    return rank_segments(members.distinct(), measures, scope=SNAPSHOT, key=["id"])
+    return rank_segments(members, measures, scope=SNAPSHOT, key=["id"], repeats=True)
 
 
 def segment_drilldown(

@@ -9,5 +9,5 @@ SELECT category_id, name, max(number) FILTER (path = '$.market_cap') AS market_c
     max(instant) FILTER (path = '$.updated_at') AS updated_at,
     listed_at, coalesce(coins, 0) AS listed_coins
 FROM coin_categories LEFT JOIN listings USING (category_id)
-LEFT JOIN nodes ON feed = 'details of ' || category_id
+LEFT JOIN (FROM nodes WHERE feed LIKE 'details of %') ON feed = 'details of ' || category_id
 GROUP BY ALL

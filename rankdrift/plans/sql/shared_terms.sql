@@ -175,7 +175,7 @@ screened_coins AS (
 ),
 
 -- Documents ---------------------------------------------------------------------------------------
-landed AS (
+landed AS NOT MATERIALIZED (
     SELECT DISTINCT feed, document_id, make_timestamp(epoch_us(fetched_at)) AS fetched_at, body
     FROM (
         SELECT 'global_payloads', poll_id, fetched_at, body FROM global_payloads
@@ -187,7 +187,7 @@ landed AS (
     ) feeds(feed, document_id, fetched_at, body)
 ),
 -- Every value of every well-formed document, with the path that leads to it.
-nodes AS (
+nodes AS NOT MATERIALIZED (
     SELECT * REPLACE (CASE WHEN isfinite(number) THEN number END AS number),
         CASE WHEN number = floor(number) THEN TRY_CAST(number AS BIGINT) END AS whole
     FROM (
@@ -209,13 +209,13 @@ global_polls AS (
     FROM nodes WHERE feed = 'global_payloads' GROUP BY ALL HAVING updated_at IS NOT NULL
 ),
 coin_shares AS (
-    SELECT poll_id, updated_at, entry.key AS coin, entry.number AS share
-    FROM nodes shares
-    JOIN nodes entry ON (entry.feed, entry.document_id, entry.parent)
-        = (shares.feed, shares.document_id, shares.node)
-    JOIN global_polls ON poll_id = shares.document_id
-    WHERE shares.feed = 'global_payloads' AND shares.type = 'OBJECT'
-        AND shares.path = '$.data.market_cap_percentage'
+    SELECT poll_id, updated_at, key AS coin, number AS share
+    FROM (
+        FROM nodes WHERE feed = 'global_payloads'
+        QUALIFY parent = max(node) FILTER (path = '$.data.market_cap_percentage' AND type = 'OBJECT')
+            OVER (PARTITION BY document_id)
+    )
+    JOIN global_polls ON poll_id = document_id
 ),
 defi_polls AS (
     SELECT document_id AS poll_id, fetched_at,
@@ -241,29 +241,36 @@ market_histories AS (
         'defi_dominance', round_even(defi_dominance * 100, 0) / 100
     FROM defi_polls
 ),
--- The fields of the list elements of a document; an element without fields keeps one row.
-element_fields AS (
-    SELECT e.feed, e.document_id AS payload_id, e.fetched_at, e.path AS list,
-        TRY_CAST(e.key AS INTEGER) AS place, f.key, f.text, f.number, f.whole, f.instant
-    FROM nodes e
-    LEFT JOIN nodes f ON (f.feed, f.document_id, f.parent) = (e.feed, e.document_id, e.node)
-    WHERE e.path IN ('$[]', '$.data[]')
-),
+-- An element without any of the fields keeps its row.
 category_elements AS (
-    SELECT payload_id, max(text) FILTER (key = 'id') AS id,
-        max(text) FILTER (key = 'name') AS category,
-        max(number) FILTER (key = 'market_cap') AS market_cap,
-        max(whole) FILTER (key = 'num_tokens') AS num_tokens,
-        max(number) FILTER (key = 'volume') AS volume,
-        max(instant) FILTER (key = 'last_updated') AS last_updated
-    FROM element_fields WHERE feed = 'category_payloads' AND list = '$.data[]'
-    GROUP BY payload_id, place
+    SELECT e.document_id AS payload_id, max(f.text) FILTER (f.key = 'id') AS id,
+        max(f.text) FILTER (f.key = 'name') AS category,
+        max(f.number) FILTER (f.key = 'market_cap') AS market_cap,
+        max(f.whole) FILTER (f.key = 'num_tokens') AS num_tokens,
+        max(f.number) FILTER (f.key = 'volume') AS volume,
+        max(f.instant) FILTER (f.key = 'last_updated') AS last_updated
+    FROM (FROM nodes WHERE feed = 'category_payloads' AND path = '$.data[]') e
+    LEFT JOIN (FROM nodes WHERE feed = 'category_payloads') f
+        ON f.document_id = e.document_id AND f.parent = e.node
+    GROUP BY e.document_id, e.node
 ),
 total_tvl_points AS (
-    SELECT payload_id, fetched_at, place,
-        make_timestamp(max(whole) FILTER (key = 'date') * 1000000)::DATE AS date,
-        max(number) FILTER (key = 'totalLiquidityUSD') AS total_liquidity_usd
-    FROM element_fields WHERE feed = 'total_tvl_payloads' AND list = '$[]' GROUP BY ALL
+    SELECT document_id AS payload_id, fetched_at, place,
+        make_timestamp(numbers[1]::BIGINT * 1000000)::DATE AS date,
+        numbers[2] AS total_liquidity_usd
+    FROM (
+        SELECT document_id, fetched_at, generate_subscripts(points, 1) AS place, unnest([
+            [
+                CASE WHEN regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                    AND isfinite(TRY_CAST(text AS DOUBLE)) THEN TRY_CAST(text AS DOUBLE) END
+                FOR text IN json_extract_string(point, ['$.date', '$.totalLiquidityUSD'])
+            ] FOR point IN points
+        ]) AS numbers
+        FROM (
+            SELECT *, json_extract(CASE WHEN json_valid(body) THEN body END, '$[*]') AS points
+            FROM landed WHERE feed = 'total_tvl_payloads'
+        )
+    )
 ),
 newest_total_tvl AS (
     SELECT date, total_liquidity_usd FROM total_tvl_points

@@ -44,12 +44,15 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    folder = shared_folder(rows.sparkSession)
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Unlike ``DataFrame.checkpoint``, a Parquet table lets later steps skip columns and gives the
+    optimizer its true size.
+    """
+    spark = rows.sparkSession
+    folder = output_folder(spark, None, "checkpoint")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -1,6 +1,6 @@
 """A warehouse of Parquet folders::
 
-    <root>/<table>/batch=<id>/day=<date>/part-*.parquet
+    <root>/<table>/batch=<id>/period=<day, month or "all">/part-*.parquet
     <root>/_runs/<number>.json
 
 Each completed run leaves a file in ``_runs`` that names the batches and days now in force. Data
@@ -8,18 +8,18 @@ files are never changed or deleted, so a job can read a table while it replaces
 that is under way keeps the rows it started with.
 """
 
-import hashlib
 import json
 import threading
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
 from rankdrift.files import SharedPath
+from rankdrift.operators.sizing import UNPARTITIONED_BYTES, is_small
 from rankdrift.runtime import output_folder
 from rankdrift.sinks.table import Table
 from rankdrift.sinks.warehouse import Batch, Change, Days, Warehouse, measured
@@ -27,8 +27,14 @@ from rankdrift.sinks.warehouse import Batch, Change, Days, Warehouse, measured
 # For each batch of a table, the "days" that it still supplies and those "replaced" since.
 Holdings = dict[str, dict[str, list[str]]]
 
+# A partition is named by this many leading characters of its days, such as 2022-03.
+_PERIOD_LENGTHS = {"day": 10, "month": 7}
+_ALL_DAYS = "all"
+
 
 class ParquetWarehouse(Warehouse):
+    """Tables in a folder on any file system that Spark can reach."""
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         """Open the warehouse at ``root``, or start a new one in the shared folder."""
         super().__init__(spark)
@@ -37,15 +43,15 @@ class ParquetWarehouse(Warehouse):
 
     def read(self, table: Table, days: Days = None) -> DataFrame:
         holdings = self._holdings(table)
-        if days is not None:
-            wanted = {day.isoformat() for day in days}
+        wanted = None if days is None else {day.isoformat() for day in days}
+        if wanted is not None:
             holdings = {id_: held for id_, held in holdings.items() if wanted & set(held["days"])}
         if not holdings:
             return table.empty(self.spark)
         rows = self._scan(table, holdings)
-        if days is not None:
-            months = {day.replace(day=1) for day in days}
-            rows = rows.where(_is_among("month", months) & _is_among("day", days))
+        if wanted is not None:
+            periods = {_ALL_DAYS, *(day[: _PERIOD_LENGTHS[table.split_by]] for day in wanted)}
+            rows = rows.where(F.col("period").isin(periods) & F.col("day").isin(*days))
         replaced = [f"{id_}/{day}" for id_, held in holdings.items() for day in held["replaced"]]
         if replaced:
             rows = rows.where(~F.concat_ws("/", "batch", "day").isin(replaced))
@@ -58,14 +64,20 @@ class ParquetWarehouse(Warehouse):
         days = {day for held in self._holdings(table).values() for day in held["days"]}
         return sorted(map(date.fromisoformat, days))
 
-    def write_batch(self, table: Table, rows: DataFrame, fingerprint: str | None = None) -> Batch:
-        if fingerprint is None:
-            return Batch.of(**self._write(table, rows))
-        basis = json.dumps([fingerprint, self._holdings(table)], sort_keys=True)
-        receipt = self.root / "_written" / table.name / hashlib.sha256(basis.encode()).hexdigest()
-        if not receipt.exists():
-            receipt.create_text(json.dumps(self._write(table, rows)))
-        return Batch.of(**json.loads(receipt.read_text()))
+    def write_batch(self, table: Table, rows: DataFrame) -> Batch:
+        batch_id = uuid.uuid4().hex
+        folder = self._folder(table, batch_id)
+        filed = rows.withColumn("day", table.day)
+        if not table.timed_by or is_small(rows, UNPARTITIONED_BYTES):
+            filed, written = measured(filed)
+            filed.write.parquet(f"{folder}/period={_ALL_DAYS}")
+        else:
+            # Rebalancing merges small days into few files and splits a large day over many.
+            filed = filed if table.in_arrival_order else filed.hint("rebalance", "day")
+            period = F.substring(F.col("day").cast("string"), 1, _PERIOD_LENGTHS[table.split_by])
+            filed, written = measured(filed.withColumn("period", period))
+            filed.write.partitionBy("period").parquet(folder)
+        return Batch.of(batch_id, written)
 
     def read_batch(self, table: Table, batch: Batch) -> DataFrame:
         if not batch.rows:
@@ -78,26 +90,43 @@ class ParquetWarehouse(Warehouse):
             for change in changes:
                 tables[change.table.name] = _after(change, tables.get(change.table.name, {}))
             run = {
+                "run": number + 1,
                 "completed_at": datetime.now(timezone.utc).isoformat(),
                 "rows_written": {change.table.name: change.batch.rows for change in changes},
                 "tables": tables,
             }
             self._run_file(number + 1).create_text(json.dumps(run))
 
-    def _write(self, table: Table, rows: DataFrame) -> dict:
-        batch_id = uuid.uuid4().hex
-        filed = rows.withColumn("day", table.day).withColumn("month", F.trunc("day", "month"))
-        # Rebalancing merges small days into few files and splits a large day over many.
-        filed, written = measured(filed.hint("rebalance", "day") if table.timed_by else filed)
-        writer = filed.write.partitionBy([table.split_by] if table.timed_by else [])
-        writer.parquet(f"{self.root}/{table.name}/batch={batch_id}")
-        return {"batch_id": batch_id, **written.get}
+    def runs(self) -> DataFrame:
+        """What was loaded when: ``run``, ``completed_at``, ``table_name`` and ``rows_written``."""
+        schema = "run BIGINT, completed_at TIMESTAMP, rows_written MAP<STRING, BIGINT>"
+        files = [f"{self.root}/_runs/*.json"] if self._last_run()[0] else []
+        written = F.explode("rows_written").alias("table_name", "rows_written")
+        return self.spark.read.json(files, schema).select("run", "completed_at", written)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table as one batch, once many small loads have scattered it over files."""
+        if len(self._holdings(table)) > 1:
+            with self.load() as load:
+                load.replace(table, self.read(table))
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The batches that were replaced or never published, for a retention policy to expire.
+
+        A running load or an older query may still need them, so none is deleted here.
+        """
+        in_force = {f"batch={batch_id}" for batch_id in self._holdings(table)}
+        folder = self.root / table.name
+        return [str(folder / name) for name in folder.names("batch=*") if name not in in_force]
+
+    def _folder(self, table: Table, batch_id: str) -> str:
+        return f"{self.root}/{table.name}/batch={batch_id}"
 
     def _scan(self, table: Table, batch_ids: Iterable[str]) -> DataFrame:
         schema = StructType(list(table.schema))
-        schema.add("batch", StringType()).add("month", DateType()).add("day", DateType())
+        schema.add("day", DateType()).add("batch", StringType()).add("period", StringType())
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*(f"{self.root}/{table.name}/batch={id_}" for id_ in batch_ids))
+        return reader.parquet(*(self._folder(table, batch_id) for batch_id in batch_ids))
 
     def _holdings(self, table: Table) -> Holdings:
         return self._last_run()[1].get(table.name, {})
@@ -110,11 +139,6 @@ class ParquetWarehouse(Warehouse):
         return self.root / "_runs" / f"{number:08d}.json"
 
 
-def _is_among(column: str, days: Iterable[date]) -> Column:
-    literals = ", ".join(f"DATE'{day}'" for day in days)
-    return F.expr(f"{column} IN ({literals})")
-
-
 def _after(change: Change, before: Holdings) -> Holdings:
     """A table's holdings once a change is applied."""
     after: Holdings = {}

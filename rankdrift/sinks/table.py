@@ -24,6 +24,8 @@ class Table:
         timed_by: The timestamp whose UTC day a row is filed under. Reads and corrections can
             then be limited to days. All rows of a delivery must fall on one day.
         split_by: The size of a partition. A table with few rows a day is split by month.
+        in_arrival_order: Whether rows come straight from a feed, so that each task holds few days
+            and a write needs no shuffle.
     """
 
     name: str
@@ -32,6 +34,7 @@ class Table:
     delivery: tuple[str, ...] = ()
     timed_by: str | None = None
     split_by: Literal["day", "month"] = "day"
+    in_arrival_order: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -52,7 +55,9 @@ class Table:
         return rows.select(self.schema.names).to(self.schema)
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        return spark.range(1).select(F.lit(None).cast(self.schema).alias("r")).select("r.*").limit(0)
+        """No rows, in a form that the optimizer removes from any plan."""
+        nulls = spark.range(1).select(F.lit(None).cast(self.schema).alias("row"))
+        return nulls.select("row.*").limit(0)
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days that ``rows`` are filed under, in order. The calendar bounds their number."""

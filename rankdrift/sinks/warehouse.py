@@ -11,7 +11,7 @@ was and can simply be repeated::
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -37,9 +37,11 @@ class Batch:
     days: Sequence[date]
 
     @classmethod
-    def of(cls, batch_id: str, rows: int, days: str) -> "Batch":
-        """A batch from the figures that :func:`measured` gives."""
-        return cls(batch_id, rows, sorted(map(date.fromisoformat, days.split())))
+    def of(cls, batch_id: str, written: Observation) -> "Batch":
+        """A batch from what :func:`measured` observed."""
+        figures = written.get
+        days = sorted(map(date.fromisoformat, figures["days"].split()))
+        return cls(batch_id, figures["rows"], days)
 
 
 def measured(rows: DataFrame) -> tuple[DataFrame, Observation]:
@@ -58,15 +60,6 @@ class Change:
     replaces: Days
 
 
-@dataclass(frozen=True)
-class Arrivals:
-    """The ``rows`` that a table lacks, the ``days`` they fall on and a fingerprint of them."""
-
-    rows: DataFrame
-    days: list[date]
-    fingerprint: str
-
-
 class Warehouse(ABC):
     """A set of tables. A table may have any number of readers, but one load at a time."""
 
@@ -86,8 +79,8 @@ class Warehouse(ABC):
         """The days on which a timed table has rows, in order."""
 
     @abstractmethod
-    def write_batch(self, table: Table, rows: DataFrame, fingerprint: str | None = None) -> Batch:
-        """Store rows out of sight. An earlier batch with the same fingerprint may be reused."""
+    def write_batch(self, table: Table, rows: DataFrame) -> Batch:
+        """Store rows out of sight."""
 
     @abstractmethod
     def read_batch(self, table: Table, batch: Batch) -> DataFrame:
@@ -114,14 +107,6 @@ class Warehouse(ABC):
         stored = self.read(table, table.days_of(rows) if table.timed_by else None)
         return rows.join(stored.select(*table.delivery), list(table.delivery), "left_anti")
 
-    def arrivals(self, table: Table, rows: DataFrame) -> Arrivals:
-        """Describe the unseen rows, for tables whose days must be recomputed when any arrive."""
-        unseen = self.unseen(table, rows)
-        days, count, checksum = unseen.agg(
-            F.collect_set(table.day), F.count("*"), F.sum(F.hash(*table.delivery))
-        ).first()
-        return Arrivals(unseen, sorted(days), f"{count}:{checksum}")
-
     def sizes(self, tables: Iterable[Table]) -> DataFrame:
         """One row per table: ``table_name``, ``total_rows`` counted in storage, ``n_columns``."""
         return stack(
@@ -134,7 +119,7 @@ class Warehouse(ABC):
         )
 
     def create_views(self, tables: Iterable[Table]) -> None:
-        """Make the tables available to ``spark.sql`` under their names."""
+        """Make the tables, as they are now, available to ``spark.sql`` under their names."""
         for table in tables:
             self.read(table).createOrReplaceTempView(table.name)
 
@@ -153,21 +138,33 @@ class Load:
         return stack([*appended, self.warehouse.read(table, days)])
 
     def append(self, table: Table, rows: DataFrame) -> Batch:
+        """Add rows whatever is stored."""
         return self.replace(table, rows, days=())
 
     def append_new(self, table: Table, rows: DataFrame) -> Batch:
         """Append the rows whose delivery is not stored yet, so that a replay adds nothing."""
         return self.append(table, self.warehouse.unseen(table, rows))
 
-    def replace(
-        self, table: Table, rows: DataFrame, days: Days = None, fingerprint: str | None = None
-    ) -> Batch:
-        """Put ``rows`` in place of the stored rows of ``days``, or of the whole table.
-
-        ``fingerprint`` identifies the input that the rows were built from. With it, the retry of
-        a stopped run takes over the tables that were finished instead of writing them again.
-        """
-        batch = self.warehouse.write_batch(table, table.conform(rows), fingerprint)
+    def replace(self, table: Table, rows: DataFrame, days: Days = None) -> Batch:
+        """Put ``rows`` in place of the stored rows of ``days``, or of the whole table."""
+        batch = self.warehouse.write_batch(table, table.conform(rows))
         if batch.rows or days is None or days:
             self.changes.append(Change(table, batch, days))
         return batch
+
+    def recompute(
+        self, table: Table, rows: DataFrame, build: Callable[[DataFrame], DataFrame]
+    ) -> Batch | None:
+        """Rebuild the days on which ``rows`` has unseen deliveries; None if there are none.
+
+        This is for tables whose rows depend on one another, as ranks do. ``build`` gets the
+        unseen rows stacked on the stored rows of their days, and returns those days in full.
+        """
+        warehouse = self.warehouse
+        if warehouse.is_empty(table):
+            return self.append(table, build(rows))
+        days = table.days_of(warehouse.unseen(table, rows))
+        if not days:
+            return None
+        unseen = warehouse.unseen(table, rows.where(table.day.isin(days)))
+        return self.replace(table, build(stack([unseen, warehouse.read(table, days)])), days)

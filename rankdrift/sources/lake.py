@@ -13,9 +13,9 @@ from operator import itemgetter
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from rankdrift.functions.numbers import finite
+from rankdrift.functions.numbers import finite_numbers, finite_values
+from rankdrift.operators.sizing import is_small
 from rankdrift.sources.feeds import PROTOCOL_RECORD
 
 FILE_CHARACTERS = 32 * 2**20
@@ -23,10 +23,10 @@ FILE_CHARACTERS = 32 * 2**20
 
 def land_snapshots(raw: DataFrame, folder: str, file_characters: int = FILE_CHARACTERS) -> None:
     """Add raw protocol rows to the lake. JSON has no NaN or infinity, so those land as null."""
-    numbers = [field.name for field in raw.schema if isinstance(field.dataType, DoubleType)]
-    landable = raw.withColumns({name: finite(name) for name in numbers}).withColumn(
-        "chain_tvls", F.transform_values("chain_tvls", lambda _, tvl: finite(tvl))
-    )
+    # A feed lies in order of arrival, so its tasks hold few snapshots each and need no shuffle.
+    # Only a small one may be a single row group, which would leave all the work to one task.
+    spread = raw.hint("rebalance", "ingestion_time") if is_small(raw) else raw
+    landable = finite_numbers(raw.schema) | {"chain_tvls": finite_values("chain_tvls")}
     record = F.to_json(F.struct(*(name for name in raw.columns if name != "ingestion_time")))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -36,9 +36,9 @@ def land_snapshots(raw: DataFrame, folder: str, file_characters: int = FILE_CHAR
                 yield pd.DataFrame({"snapshot": [snapshot], "value": [array]})
 
     (
-        landable.hint("rebalance", "ingestion_time")
+        spread.sortWithinPartitions("ingestion_time")
+        .withColumns(landable)
         .select(F.unix_micros("ingestion_time").alias("snapshot"), record.alias("record"))
-        .sortWithinPartitions("snapshot")
         .mapInPandas(pack, "snapshot BIGINT, value STRING")
         .write.mode("append")
         .partitionBy("snapshot")

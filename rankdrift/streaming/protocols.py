@@ -11,12 +11,15 @@ from rankdrift.functions.times import (
     utc_day,
 )
 from rankdrift.jobs import tables
-from rankdrift.jobs.protocol_loads import stage_chain_ranks, stage_protocol_ranks
-from rankdrift.operators.joins import attach
+from rankdrift.jobs.protocol_loads import (
+    HOME_SEGMENT_TOTALS,
+    stage_chain_ranks,
+    stage_protocol_ranks,
+)
 from rankdrift.operators.latest import latest_per_key
 from rankdrift.operators.reshape import stack
 from rankdrift.plans.movers import previously
-from rankdrift.plans.protocols import SNAPSHOT, clean, records
+from rankdrift.plans.protocols import SNAPSHOT, clean
 from rankdrift.plans.ranks import PROTOCOL_DETAILS, TVL_IN_CATEGORY, rank_protocols
 from rankdrift.runtime import in_parallel
 from rankdrift.sinks.table import Table
@@ -67,19 +70,20 @@ def _update_shifts(load: Load, protocols: DataFrame) -> None:
     It is either its last appearance of all, or the one that its first recomputed row points to.
     """
     warehouse, rank = load.warehouse, TVL_IN_CATEGORY.name
-    new = warehouse.arrivals(RANK_SHIFTS, protocols.where(F.isnotnull("category")))
-    if not new.days:
+    unseen = warehouse.unseen(RANK_SHIFTS, protocols.where(F.isnotnull("category")))
+    new_days = RANK_SHIFTS.days_of(unseen)
+    if not new_days:
         return
-    since = new.days[0]
-    days = sorted({*new.days, *(day for day in warehouse.stored_days(RANK_SHIFTS) if day >= since)})
+    since = new_days[0]
+    days = sorted({*new_days, *(day for day in warehouse.stored_days(RANK_SHIFTS) if day >= since)})
     is_recomputed = F.col(SNAPSHOT) >= start_of_day(since)
 
     stored, last_ranks = warehouse.read(RANK_SHIFTS, days), warehouse.read(LAST_RANKS)
     pointed_to = stored.select("id", "previous_time", "category", "previous_rank")
     earlier = last_ranks.union(pointed_to).where(~is_recomputed)
-    snapshots = records(stack([new.rows, stored]), "category", "native_tvl")
+    ranked = rank_protocols(stack([unseen, stored]), ["category", "native_tvl"], [TVL_IN_CATEGORY])
     shifts = (
-        stack([rank_protocols(snapshots, [TVL_IN_CATEGORY]), earlier])
+        stack([ranked, earlier])
         .withColumn("previous_time", previously(SNAPSHOT, "category"))
         .withColumn("previous_rank", previously(rank, "category"))
         .withColumn("shift", F.col("previous_rank") - F.col(rank))
@@ -131,12 +135,10 @@ def stream_snapshot_tables(
     """Keep the two rank tables and three segment totals current; return their TVL figures."""
     warehouse = SNAPSHOT_TABLES_JOB.catch_up(spark, data_dir, warehouse_dir)
     rows = warehouse.read(tables.PROTOCOL_RANKS)
-    for table, segment in [
-        (tables.CATEGORY_AGG, "category"),
-        (tables.NATIVE_CHAIN_AGG, "native_chain"),
-    ]:
+    for table, segment in HOME_SEGMENT_TOTALS.items():
         tvl = F.col("native_tvl").alias(f"{segment}_tvl")
-        rows = attach(rows, warehouse.read(table).select(SNAPSHOT, segment, tvl), [SNAPSHOT, segment])
+        totals = warehouse.read(table).select(SNAPSHOT, segment, tvl)
+        rows = rows.join(totals, [SNAPSHOT, segment], "left")
     return rows.select(
         F.col("source_id").alias("id"),
         *(SNAPSHOT, "category", "native_chain", "native_tvl"),
