@@ -18,7 +18,7 @@ from rankdrift.jobs.exports import (
     ratio_failures,
     scan_json_records,
 )
-from rankdrift.jobs.fetching import fetch_histories
+from rankdrift.jobs.fetching import fetch_histories, import_fetched_answers, import_saved_answers
 from rankdrift.jobs.protocol_loads import protocol_feed_load
 from rankdrift.jobs.quality import staged_quality_checks
 from rankdrift.jobs.rebuild import rebuild_rank_history
@@ -30,6 +30,8 @@ __all__ = [
     "coin_listing_export",
     "fetch_histories",
     "global_feed_load",
+    "import_fetched_answers",
+    "import_saved_answers",
     "independent_feed_run",
     "market_csv_history",
     "market_overview",

@@ -1,22 +1,51 @@
-"""Fetching every protocol's history and every coin's chart."""
+"""Filling the raw feeds: from answers saved as files, and by requests from the executors."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankdrift.files import SharedPath
 from rankdrift.functions.json_text import evaluated_once, parse_json
 from rankdrift.plans.protocols import read_protocols
 from rankdrift.plans.requests import REQUEST, wanted_requests
+from rankdrift.runtime import in_parallel
 from rankdrift.sinks.parquet import ParquetWarehouse
 from rankdrift.sinks.table import Table
+from rankdrift.sources.answers import ANSWERED_FEEDS, feed_rows, stream_saved_answers
+from rankdrift.sources.feeds import PRICE_CHARTS, TVL_HISTORIES, Feed
 from rankdrift.sources.fetch import Transport, fetch
 
 FETCHED_ANSWERS = Table(
-    "fetched_answers", "kind STRING, request_key STRING, path STRING, body STRING, error STRING"
+    "fetched_answers",
+    "kind STRING, request_key STRING, path STRING, fetched_at TIMESTAMP, body STRING, error STRING",
 )
 
 _ANSWER = "STRUCT<tvl: ARRAY<VARIANT>, prices: ARRAY<VARIANT>, message: STRING>"
 
 
+def import_saved_answers(spark: SparkSession, data_dir: str, landing_dir: str) -> None:
+    """Add the JSON answers that are new in ``<landing_dir>/<feed>`` to the raw feeds.
+
+    Each feed's stream remembers the files it has read. If it stops between writing and
+    remembering, the next run delivers those rows twice, which every job allows for.
+    """
+
+    def catch_up(feed: Feed, folder: SharedPath) -> None:
+        (
+            feed_rows(feed, stream_saved_answers(spark, str(folder)))
+            .writeStream.foreachBatch(lambda rows, _: feed.append(rows, data_dir))
+            .option("checkpointLocation", f"{data_dir}/_imports/{feed.name}")
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
+
+    folders = ((feed, SharedPath(spark, landing_dir) / feed.name) for feed in ANSWERED_FEEDS)
+    imports = [partial(catch_up, feed, folder) for feed, folder in folders if folder.exists()]
+    in_parallel(spark, *imports)
+
+
 def fetch_histories(
     spark: SparkSession,
     data_dir: str,
@@ -30,9 +59,9 @@ def fetch_histories(
     key, or ``error`` with the provider's or the transport's message.
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    requests = wanted_requests(read_protocols(spark, data_dir))
+    answers = fetch(wanted_requests(read_protocols(spark, data_dir)), transport, tasks)
     with warehouse.load() as load:
-        load.replace(FETCHED_ANSWERS, fetch(requests, transport, tasks))
+        load.replace(FETCHED_ANSWERS, answers.withColumn("fetched_at", F.current_timestamp()))
 
     answer = evaluated_once(F.try_variant_get(parse_json("body"), "$", _ANSWER))
     points = F.when(F.col("kind") == "slug", F.col("answer.tvl")).otherwise(F.col("answer.prices"))
@@ -41,11 +70,20 @@ def fetch_histories(
         .when(points.isNull(), "error")
         .otherwise("ok")
     )
-    answers = warehouse.read(FETCHED_ANSWERS).withColumn("answer", answer)
-    return answers.select(
+    stored = warehouse.read(FETCHED_ANSWERS).withColumn("answer", answer)
+    return stored.select(
         *REQUEST,
         "path",
         status.alias("status"),
         F.array_size(points).cast("bigint").alias("n_points"),
         F.when(status == "error", F.coalesce("error", "answer.message")).alias("message"),
     )
+
+
+def import_fetched_answers(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
+    """Add the answers that :func:`fetch_histories` last stored to the history and chart feeds."""
+    stored = ParquetWarehouse(spark, warehouse_dir).read(FETCHED_ANSWERS)
+    failure = F.to_json(F.struct(F.col("error").alias("message")))
+    answers = stored.withColumn("body", F.coalesce("body", failure))
+    for kind, feed in [("slug", TVL_HISTORIES), ("coin", PRICE_CHARTS)]:
+        feed.append(feed_rows(feed, answers.where(F.col("kind") == kind)), data_dir)

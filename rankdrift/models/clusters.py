@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankdrift.functions.statistics import varies
 from rankdrift.plans import charts
 from rankdrift.runtime import checkpoint
 from rankdrift.sources.feeds import PRICE_CHARTS
@@ -19,12 +20,13 @@ def coin_return_clusters(
     last_day: date = charts.STUDY_END,
     days: int = charts.PROFILE_DAYS,
 ) -> DataFrame:
-    """Group all coins by k-means on their standardized returns, whatever their declared category."""
+    """Group all coins by k-means on their standardized returns, whatever their category."""
     profiles = charts.return_profiles(PRICE_CHARTS.read(spark, data_dir), last_day, days)
-    profiles = checkpoint(profiles.select("coin_id", array_to_vector("profile").alias("profile")))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("prediction", F.lit(0))
+    profiles = checkpoint(profiles.select("coin_id", "profile"))
+    # Spark's k-means fails unless it finds two different points.
+    if profiles.agg(varies("profile")).first()[0]:
+        points = profiles.withColumn("features", array_to_vector("profile"))
+        assigned = KMeans(k=clusters, maxIter=50, tol=0.005, seed=1).fit(points).transform(points)
     else:
-        k_means = KMeans(k=clusters, featuresCol="profile", maxIter=50, tol=0.005, seed=1)
-        assigned = k_means.fit(profiles).transform(profiles)
+        assigned = profiles.withColumn("prediction", F.lit(0))
     return assigned.select("coin_id", F.col("prediction").cast("bigint").alias("cluster"))

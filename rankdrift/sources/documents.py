@@ -116,3 +116,11 @@ OVERVIEW_PAYLOADS = DocumentFeed(
     content_type="MAP<STRING, MAP<STRING, VARIANT>>",
     is_usable=_is_no_error_object,
 )
+
+DOCUMENT_FEEDS = (
+    GLOBAL_PAYLOADS,
+    DEFI_PAYLOADS,
+    CATEGORY_PAYLOADS,
+    TOTAL_TVL_PAYLOADS,
+    OVERVIEW_PAYLOADS,
+)

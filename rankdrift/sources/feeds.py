@@ -7,6 +7,7 @@ twice, and any value but a key may be null, non-finite or odd.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -19,14 +20,21 @@ class Feed:
     time: str | None = "fetched_at"
 
     def path(self, data_dir: str) -> str:
+        """Where the feed lies in a data folder."""
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """All rows under the declared schema, repeats included."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def append(self, rows: DataFrame, data_dir: str) -> None:
+        """Deliver rows to the feed. Delivering them twice only makes copies."""
+        rows.to(StructType.fromDDL(self.schema)).write.parquet(self.path(data_dir), mode="append")
+
     def read_stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:
+        """The rows as a stream, file by file as they arrive."""
         reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -1,39 +1,24 @@
 """Structured Streaming jobs.
 
-Each function catches up with its feeds and returns the result; ``STREAM_JOBS`` can also be
-started to run without end.
+Each ``stream_*`` function catches up with its feeds and returns the result. ``follow_feeds`` runs
+the same jobs without end.
 """
 
 from rankdrift.streaming.market import (
-    FEED_COVERAGE_JOB,
-    HOURLY_MARKET_JOB,
-    MARKET_HISTORY_JOB,
-    POLL_PAIRS_JOB,
     stream_feed_coverage,
     stream_hourly_market,
     stream_market_history,
     stream_poll_pairs,
 )
 from rankdrift.streaming.protocols import (
-    CAPITAL_EXODUS_JOB,
-    RANK_SHIFT_JOB,
-    SNAPSHOT_TABLES_JOB,
     stream_capital_exodus,
     stream_rank_shift,
     stream_snapshot_tables,
 )
-
-STREAM_JOBS = (
-    FEED_COVERAGE_JOB,
-    HOURLY_MARKET_JOB,
-    MARKET_HISTORY_JOB,
-    POLL_PAIRS_JOB,
-    CAPITAL_EXODUS_JOB,
-    RANK_SHIFT_JOB,
-    SNAPSHOT_TABLES_JOB,
-)
+from rankdrift.streaming.service import follow_feeds
 
 __all__ = [
+    "follow_feeds",
     "stream_capital_exodus",
     "stream_feed_coverage",
     "stream_hourly_market",
