@@ -6,9 +6,12 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rankdrift.plain_sql import with_shared_terms
+
 JSON_COLUMNS = {"chain_tvls"}
 
 
@@ -18,10 +21,16 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(database.sql(statement))
 
 
+def profiled_returns(data_dir: str) -> pd.DataFrame:
+    """The thirty daily returns of each coin that has a profile, with one column per coin."""
+    returns = run_sql(with_shared_terms("FROM profiled_returns"), data_dir).to_pandas()
+    return returns.pivot(index="day", columns="coin_id", values="r")
+
+
 def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
     """Sorted plain rows. Timestamps are naive UTC, whatever the machine's time zone."""
     table = frame.toArrow() if isinstance(frame, DataFrame) else frame
@@ -38,6 +47,10 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
+    assert_same_rows(rows_of(frame), expected)
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     for got, wanted in zip(sorted(actual, key=_row_order), sorted(expected, key=_row_order)):
         assert _close(got, wanted), f"got {got}, expected {wanted}"

@@ -1,0 +1,160 @@
+"""Sketches against exact figures, and models against outcomes that they have not seen."""
+
+import numpy as np
+import pandas as pd
+import pyarrow.parquet as pq
+import pytest
+
+from rankdrift import models, plans
+from rankdrift.plain_sql import with_shared_terms
+from rankdrift.sources.feeds import PRICE_CHARTS, PROTOCOL_SNAPSHOTS, TVL_HISTORIES
+from tests.comparison import assert_rows, profiled_returns, rows_of, run_sql
+from tests.feeds import at, chart, history, on, protocol
+
+
+def exact(statement: str, data_dir: str) -> pd.DataFrame:
+    return run_sql(with_shared_terms(statement), data_dir).to_pandas()
+
+
+def test_valuation_quantiles_are_near_their_true_positions(spark, mixed_dir):
+    ratios = exact(
+        """SELECT segment_type, segment, mcap_nativetvl FROM memberships
+        WHERE segment_type <> 'chain' AND mcap > 0 AND tvl > 0""",
+        mixed_dir,
+    ).groupby(["segment_type", "segment"])["mcap_nativetvl"]
+    estimates = rows_of(plans.approx_valuation_quantiles(spark, mixed_dir))
+    assert {row[:2]: row[2] for row in estimates} == ratios.size().to_dict()
+    for segment_type, segment, n, *quantiles in estimates:
+        in_order = np.sort(ratios.get_group((segment_type, segment)))
+        for share, quantile in zip([0.1, 0.5, 0.9], quantiles):
+            positions = np.flatnonzero(in_order == quantile) + 1
+            assert np.abs(positions - share * n).min() <= 0.001 * n + 1
+
+
+def test_active_protocols_are_near_the_exact_count(spark, mixed_dir):
+    counts = exact(
+        """WITH active AS (SELECT DISTINCT chain, day, id FROM chain_rows
+            WHERE tvl_chain_specific > 0)
+        SELECT d.chain, d.day, count(DISTINCT id) AS n FROM (SELECT DISTINCT chain, day FROM active) d
+        JOIN active a ON a.chain = d.chain AND a.day BETWEEN d.day - 6 AND d.day GROUP BY ALL""",
+        mixed_dir,
+    )
+    both = plans.approx_active_protocols(spark, mixed_dir).toPandas().merge(counts, how="outer")
+    assert np.allclose(both["active_7d"], both["n"], rtol=0.03)
+
+
+def test_percentiles_are_near_the_exact_ones_and_keep_the_order(spark, feeds, mixed_dir):
+    values = np.random.default_rng(1).lognormal(3, 3, 30_000).round()
+    feeds.deliver(PROTOCOL_SNAPSHOTS, [protocol(n, at(50), tvl=tvl) for n, tvl in enumerate(values)])
+    feeds.deliver(PROTOCOL_SNAPSHOTS, pq.read_table(PROTOCOL_SNAPSHOTS.path(mixed_dir)))
+
+    placed = plans.approx_tvl_percentile(spark, feeds.path).toArrow().to_pandas()
+    assert len(placed) == len(exact("SELECT id FROM protocols WHERE native_tvl NOTNULL", feeds.path))
+    for _, snapshot in placed.sort_values("tvl").groupby("ingestion_time"):
+        error = snapshot["percentile"] - snapshot["tvl"].rank(method="max", pct=True)
+        assert error.abs().max() <= 0.005 + 1 / len(snapshot)
+        assert snapshot["percentile"].is_monotonic_increasing
+        assert snapshot.groupby("tvl")["percentile"].nunique().max() == 1
+
+
+def test_clusters_are_tight_and_coins_are_nearest_to_their_own(spark, mixed_dir):
+    returns = profiled_returns(mixed_dir)
+    profiles = ((returns - returns.mean()) / returns.std()).T
+    clusters = pd.Series(dict(rows_of(models.coin_return_clusters(spark, mixed_dir))))
+    assert set(clusters.index) == set(profiles.index) and set(clusters) == set(range(5))
+
+    centres = profiles.groupby(clusters).mean()
+    distances = centres.apply(lambda centre: ((profiles - centre) ** 2).sum(axis=1), axis=1)
+    own = pd.Series({coin: distances[coin][cluster] for coin, cluster in clusters.items()})
+    assert own.le(distances.min()).mean() >= 0.95
+    assert own.sum() <= 0.85 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+
+
+def test_a_single_coin_is_a_cluster_without_neighbours(spark, feeds):
+    prices = [(at(day), 2.0 + day % 3) for day in range(-30, 15)]
+    feeds.deliver(PRICE_CHARTS, [chart("only", at(20), prices), chart("short", at(20), prices[20:])])
+    assert_rows(models.coin_return_clusters(spark, feeds.path), [("only", 0)])
+    assert_rows(plans.approx_coin_neighbours(spark, feeds.path), [])
+
+
+def test_most_held_out_categories_are_predicted(spark, samples):
+    predicted = models.category_classifier(spark, str(samples / "sf0.1")).toPandas()
+    held_out = predicted.dropna(subset="category")
+    assert held_out["id"].str.endswith(("0", "5")).all()
+    assert predicted["predicted_category"].notna().all()
+    assert (held_out["category"] == held_out["predicted_category"]).mean() >= 0.7
+
+
+def test_the_classifier_learns_only_from_the_newest_training_rows(spark, feeds):
+    feeds.deliver(PROTOCOL_SNAPSHOTS, [protocol(10, at(1), category="Secret", description="loans")])
+    assert_rows(models.category_classifier(spark, feeds.path), [("10", "Secret", None)])
+
+    later = [
+        protocol(1, at(1), category="Outdated", description="loans"),
+        protocol(1, at(2), category="", description="Swaps"),
+        protocol(2, at(2), category="Credit", description="Loans"),
+        protocol(3, at(2), description="filler " * 50_000 + "swaps"),
+        protocol(4, at(2)),
+    ]
+    feeds.deliver(PROTOCOL_SNAPSHOTS, later)
+    expected = [("10", "Secret", "Credit"), ("3", None, "")]
+    assert_rows(models.category_classifier(spark, feeds.path), expected)
+
+
+def test_the_forecast_beats_the_last_value(spark, samples):
+    rows = models.tvl_forecast(spark, str(samples / "sf0.1")).toPandas().dropna()
+    errors = np.log(rows[["forecast_tvl", "last_tvl"]].div(rows["actual_tvl"], axis=0)).abs().mean()
+    assert len(rows) >= 1_000
+    assert errors["forecast_tvl"] < 0.9 * errors["last_tvl"]
+
+
+def test_the_forecast_ignores_what_happened_after_the_cutoff(spark, feeds):
+    def forecast(fetched: int, shock: float) -> pd.DataFrame:
+        def points(rate: float) -> list[tuple]:
+            return [(at(day), rate**day * (shock if day > 12 else 1)) for day in range(-40, 20)]
+
+        rates = [0.98, 1.0, 1.01, 1.03]
+        feeds.deliver(TVL_HISTORIES, [history(str(r), at(fetched), points(r)) for r in rates])
+        return models.tvl_forecast(spark, feeds.path).toPandas().sort_values("slug")
+
+    calm, shocked = forecast(30, shock=1), forecast(31, shock=50)
+    assert np.allclose(calm["forecast_tvl"], calm["actual_tvl"], rtol=0.02)
+    assert np.allclose(shocked["actual_tvl"], calm["actual_tvl"] * 50)
+    assert np.allclose(shocked["forecast_tvl"], calm["forecast_tvl"])
+
+
+def test_without_a_past_the_forecast_is_the_last_value(spark, feeds):
+    points = [(at(12), 5.0), (at(12, hours=1), 0.0), (at(12, hours=2), float("nan"))]
+    feeds.deliver(TVL_HISTORIES, [history("new", at(20), points), history("failed", at(20), None)])
+    assert_rows(models.tvl_forecast(spark, feeds.path), [("new", 5.0, None, 5.0)])
+
+
+def test_risers_are_predicted_without_looking_ahead(spark, samples, feeds):
+    sample = pq.read_table(PROTOCOL_SNAPSHOTS.path(samples / "sf0.1"))
+    scored = models.rank_riser_prediction(spark, feeds.deliver(PROTOCOL_SNAPSHOTS, sample))
+    scored = scored.toArrow().to_pandas().set_index(["id", "day"])
+    ranks, risers = scored["probability"].rank(), scored["rose"].sum()
+    area_under_curve = (ranks[scored["rose"]].mean() - (risers + 1) / 2) / (len(scored) - risers)
+    assert area_under_curve >= 0.65
+
+    # A further snapshot closes day 20 with other outcomes for the examples of day 13.
+    first_day = scored.xs(on(13), level="day")
+    levelled = [
+        protocol(protocol_id, at(20, hours=23, minutes=59), category=category, tvl=1.0)
+        for protocol_id, category in first_day["category"].items()
+    ]
+    again = models.rank_riser_prediction(spark, feeds.deliver(PROTOCOL_SNAPSHOTS, levelled))
+    again = again.where(again.day == on(13)).toPandas().set_index("id").loc[first_day.index]
+    assert again["rose"].mean() > 0.95
+    assert list(again["probability"]) == pytest.approx(list(first_day["probability"]))
+
+
+def test_without_training_examples_a_rise_is_even_odds(spark, feeds):
+    days = {13: [("A", 1.0), ("A", 2.0), ("A", 3.0)], 20: [("A", 5.0), ("A", 2.0), ("B", 3.0)]}
+    rows = [
+        protocol(number, at(day), category=category, tvl=tvl)
+        for day, listed in days.items()
+        for number, (category, tvl) in enumerate(listed)
+    ]
+    scored = models.rank_riser_prediction(spark, feeds.deliver(PROTOCOL_SNAPSHOTS, rows))
+    assert_rows(scored, [("0", on(13), "A", True, 0.5), ("1", on(13), "A", False, 0.5)])
