@@ -1,50 +1,19 @@
-"""Ranks, totals and top-k within segments of any size.
+"""Ranks, totals and top lists within groups of any size; see :mod:`.measures` for the terms."""
 
-A *group* is one value of a segment column, such as a category, within one value of the *scope*
-column, such as a snapshot time.
-"""
-
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from rankdrift.functions import ColumnOrName
 from rankdrift.functions.numbers import total
+from rankdrift.operators.bands import Bands
 from rankdrift.operators.joins import attach
-from rankdrift.operators.sizing import TASK_ROWS, hot_segments, is_small, limit
+from rankdrift.operators.measures import Measure, Ranking, Total
+from rankdrift.operators.sizing import hot_segments, is_small
 from rankdrift.runtime import checkpoint
 
-MAX_BANDS = 200_000
-
-
-@dataclass(frozen=True)
-class Ranking:
-    """A column ``name`` that ranks ``metric`` within the groups of ``segment``."""
-
-    name: str
-    segment: str
-    metric: str
-    largest_first: bool = True
-
-    @property
-    def order(self) -> Column:
-        return (F.desc_nulls_last if self.largest_first else F.asc_nulls_last)(self.metric)
-
-
-@dataclass(frozen=True)
-class Total:
-    """A column ``name`` that sums ``metric`` over the row's group of ``segment``."""
-
-    name: str
-    segment: str
-    metric: str
-
-
-Measure = Ranking | Total
-
 
 def rank_segments(
     rows: DataFrame,
@@ -59,7 +28,7 @@ def rank_segments(
     """Add a column for each measure; a null segment gives nulls.
 
     All measures of a segment share one shuffle while none of its groups is hot. Otherwise the
-    groups are cut into ranges of values that are ranked apart; see :func:`_banded_ranks`.
+    large groups are cut into ranges that are ranked apart; see :mod:`.bands`.
 
     Args:
         key: The columns that identify a row within its ``scope``.
@@ -69,26 +38,29 @@ def rank_segments(
         sized_by: Rows with the same groups that are cheaper to count than ``rows``.
     """
     segments = list(dict.fromkeys(measure.segment for measure in measures))
-    hot = hot_segments(rows if sized_by is None else sized_by, scope, segments)
+    columns = [*rows.columns, *(measure.name for measure in measures)]
+    counted = rows if sized_by is None else sized_by
+    hot = hot_segments(counted, scope, segments)
     if hot and repeats:
-        # The copies may be what makes a group hot. Each task drops its own before the shuffle.
-        unique = checkpoint(rows.dropDuplicates([scope, *key]))
-        return rank_segments(unique, measures, scope=scope, key=key, ordinal=ordinal)
+        # The copies may be what makes a group hot, so each task drops its own before the shuffle.
+        comparable = [f.name for f in rows.schema if not isinstance(f.dataType, MapType)]
+        rows, repeats = rows.dropDuplicates(comparable), False
+        hot = hot_segments(counted, scope, segments, distinct=key)
 
-    result = rows
-    for segment in segments:
+    for segment in (segment for segment in segments if segment not in hot):
         own = [measure for measure in measures if measure.segment == segment]
-        if segment not in hot:
-            result = _windowed(result, own, scope, key, ordinal, repeats and result is rows)
-        elif sums := [total(m.metric).alias(m.name) for m in own if isinstance(m, Total)]:
-            result = attach(result, rows.groupBy(scope, segment).agg(*sums), [scope, segment])
+        rows, repeats = _windowed(rows, own, scope, key, ordinal, repeats), False
 
     if split := [m for m in measures if isinstance(m, Ranking) and m.segment in hot]:
-        needed = math.ceil(sum(hot[ranking.segment] for ranking in split) / limit(rows, TASK_ROWS))
-        bands = min(max(needed, rows.sparkSession.sparkContext.defaultParallelism), MAX_BANDS)
-        ranks = _banded_ranks(rows, split, scope, key, ordinal, bands)
-        result = result.join(ranks.hint("merge"), [scope, *key], "left")
-    return result.select(*rows.columns, *(measure.name for measure in measures))
+        bands = Bands.cut(counted, split, scope, key, max(hot.values()))
+        rows = bands.rank(rows, split, ordinal)
+
+    result = rows
+    for segment in hot:
+        own = [m for m in measures if isinstance(m, Total) and m.segment == segment]
+        if sums := [total(measure.metric).alias(measure.name) for measure in own]:
+            result = attach(result, rows.groupBy(scope, segment).agg(*sums), [scope, segment])
+    return result.select(columns)
 
 
 def _windowed(

@@ -41,21 +41,35 @@ def checkpoint_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else checkpoint(rows)
 
 
-def hot_segments(rows: DataFrame, scope: str, segments: Sequence[str]) -> dict[str, int]:
+def hot_group_rows(rows: DataFrame, size: int) -> float:
+    """The number of rows beyond which a group is hot, in a table of ``size`` rows.
+
+    That is a group too large for a task, or one that fills a tenth of a task and holds a quarter
+    of the table, so that the other tasks would wait for it.
+    """
+    task_rows = limit(rows, TASK_ROWS)
+    return min(task_rows, max(task_rows / 10, size / 4))
+
+
+def hot_segments(
+    rows: DataFrame, scope: str, segments: Sequence[str], distinct: Sequence[str] = ()
+) -> dict[str, int]:
     """The segment columns that have a hot group within a scope, each with its rows in all groups.
 
-    A group is hot if it is too large for a task, or if it fills a tenth of one and holds over a
-    quarter of all rows, so that the other tasks would wait for it.
+    With ``distinct``, rows that are equal in those columns count about once.
     """
     if is_small(rows):
         return {}
-    names = F.array(*(F.col(name).cast("string") for name in segments))
-    memberships = rows.select(scope, F.posexplode(names)).where(F.isnotnull("col"))
-    groups = memberships.groupBy(scope, "pos", "col").count()
-    sizes = groups.groupBy("pos").agg(F.max("count"), F.sum("count")).take(len(segments))
-    task_rows = limit(rows, TASK_ROWS)
+    count = F.approx_count_distinct(F.xxhash64(*distinct), 0.1) if distinct else F.count("*")
+    groups = (
+        rows.select(scope, *distinct, F.posexplode(F.array(*segments)).alias("_type", "_name"))
+        .where(F.isnotnull("_name"))
+        .groupBy(scope, "_type", "_name")
+        .agg(count.alias("rows"))
+    )
+    sizes = groups.groupBy("_type").agg(F.max("rows"), F.sum("rows")).take(len(segments))
     return {
-        segments[position]: size
-        for position, largest, size in sizes
-        if largest > min(task_rows, max(task_rows / 10, size / 4))
+        segments[number]: size
+        for number, largest, size in sizes
+        if largest > hot_group_rows(rows, size)
     }

@@ -10,7 +10,8 @@ from rankdrift.functions.numbers import finite
 from rankdrift.functions.times import from_epoch_seconds, utc_day
 from rankdrift.operators.joins import asof_join
 from rankdrift.operators.latest import latest_per_key
-from rankdrift.operators.ranking import Ranking, Total, rank_segments
+from rankdrift.operators.measures import Ranking, Total
+from rankdrift.operators.ranking import rank_segments
 from rankdrift.operators.sizing import checkpoint_if_large
 from rankdrift.plans.protocols import SNAPSHOT, read_protocols
 from rankdrift.sources.feeds import TVL_HISTORIES

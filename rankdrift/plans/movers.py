@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankdrift.operators.latest import last_of_day
-from rankdrift.operators.ranking import Ranking, top_rows
+from rankdrift.operators.measures import Ranking
+from rankdrift.operators.ranking import top_rows
 from rankdrift.operators.reshape import one_row_each
 from rankdrift.operators.series import days_away
 from rankdrift.plans import ranks

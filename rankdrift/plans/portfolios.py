@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rankdrift.operators.components import with_component
 from rankdrift.operators.joins import attach
 from rankdrift.operators.latest import at_latest_time, closing_times, last_of_day
+from rankdrift.operators.measures import Ranking
 from rankdrift.operators.min_variance import min_variance_weights
-from rankdrift.operators.ranking import Ranking, top_ranked
+from rankdrift.operators.ranking import top_ranked
 from rankdrift.operators.similarity import nearest_neighbours, similarity_links
 from rankdrift.plans import charts
 from rankdrift.plans.protocols import SNAPSHOT, read_protocols

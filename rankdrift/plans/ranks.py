@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankdrift.operators.ranking import Measure, Ranking, Total, rank_segments
+from rankdrift.operators.measures import Measure, Ranking, Total
+from rankdrift.operators.ranking import rank_segments
 from rankdrift.plans.protocols import SNAPSHOT, deployments, explode_chains, read_protocols
 
 MCAP_IN_NATIVE_CHAIN = Ranking("rank_mcap_native_chain", "native_chain", "mcap")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankdrift.operators.joins import attach
-from rankdrift.operators.ranking import Ranking, rank_segments, top_ranked, top_rows
+from rankdrift.operators.measures import Ranking
+from rankdrift.operators.ranking import rank_segments, top_ranked, top_rows
 from rankdrift.operators.reshape import one_row_each, stack
 from rankdrift.plans.protocols import SNAPSHOT, read_protocols
 from rankdrift.plans.ranks import TVL_IN_CATEGORY, TVL_ON_CHAIN, VALUATION_IN_NATIVE_CHAIN

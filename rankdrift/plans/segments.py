@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from rankdrift.functions.numbers import ratio, total
 from rankdrift.functions.times import start_of_day
 from rankdrift.operators.latest import last_of_day
-from rankdrift.operators.ranking import Ranking, Total, rank_segments
+from rankdrift.operators.measures import Ranking, Total
+from rankdrift.operators.ranking import rank_segments
 from rankdrift.operators.reshape import one_row_each, stack
 from rankdrift.operators.series import days_away
 from rankdrift.plans.protocols import SNAPSHOT, deployments, explode_chains, read_protocols, records

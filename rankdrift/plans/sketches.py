@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rankdrift.functions.times import utc_day
 from rankdrift.operators.joins import attach
+from rankdrift.operators.search import with_reached
 from rankdrift.operators.series import day_range
 from rankdrift.plans.protocols import SNAPSHOT, explode_chains, read_protocols, records
 from rankdrift.plans.segments import HOME_SEGMENTS, per_home_segment
@@ -14,8 +15,8 @@ from rankdrift.runtime import checkpoint
 QUANTILE_ACCURACY = 2_000
 # 2 ** 14 registers give a distinct count with a standard error of 0.8 percent.
 DISTINCT_SKETCH_BITS = 14
-# Percentiles move in steps of 1 / 2 ** 8.
-PERCENTILE_BITS = 8
+# Percentiles move in steps of 0.4 percent.
+PERCENTILE_STEPS = 256
 
 
 def approx_valuation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,16 +52,12 @@ def approx_tvl_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = records(read_protocols(spark, data_dir).withColumnRenamed("native_tvl", "tvl"), "tvl")
     rows = rows.where(F.isnotnull("tvl"))
-    steps = 2**PERCENTILE_BITS
-    fractions = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(1, steps))})")
-    quantiles = F.percentile_approx("tvl", fractions, QUANTILE_ACCURACY).alias("quantiles")
+    fractions = ", ".join(f"{step / PERCENTILE_STEPS}D" for step in range(1, PERCENTILE_STEPS))
+    quantiles = F.percentile_approx("tvl", F.expr(f"array({fractions})"), QUANTILE_ACCURACY)
     # A sketch depends on the order of merging; fixing it gives every row the same quantiles.
-    placed = attach(rows, checkpoint(rows.groupBy(SNAPSHOT).agg(quantiles)), [SNAPSHOT], "inner")
-
-    # A binary search for the number of quantiles that the row's TVL has reached.
-    placed = placed.withColumn("reached", F.lit(0))
-    for bit in reversed(range(PERCENTILE_BITS)):
-        further = F.col("reached") + 2**bit
-        is_reached = F.element_at("quantiles", further) <= F.col("tvl")
-        placed = placed.withColumn("reached", F.when(is_reached, further).otherwise(F.col("reached")))
-    return placed.select("id", SNAPSHOT, "tvl", ((F.col("reached") + 1) / steps).alias("percentile"))
+    snapshots = checkpoint(rows.groupBy(SNAPSHOT).agg(quantiles.alias("quantiles")))
+    placed = with_reached(
+        rows.join(snapshots, SNAPSHOT, "left"), "reached", "tvl", "quantiles", PERCENTILE_STEPS - 1
+    )
+    percentile = (F.col("reached") + 1) / PERCENTILE_STEPS
+    return placed.select("id", SNAPSHOT, "tvl", percentile.alias("percentile"))

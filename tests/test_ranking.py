@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankdrift.operators import sizing
-from rankdrift.operators.ranking import Ranking, Total, rank_segments, top_ranked, top_rows
+from rankdrift.operators.measures import Ranking, Total
+from rankdrift.operators.ranking import rank_segments, top_ranked, top_rows
 from tests.comparison import assert_rows
 from tests.feeds import frame
 
