@@ -36,11 +36,10 @@ def utc_hour(instant: ColumnOrName) -> Column:
 
 def utc_time_of_day(instant: ColumnOrName) -> Column:
     """The UTC clock time as text, like 07:05:09.000000."""
-    hour = F.lpad(F.pmod(time_slot(instant, SECONDS_PER_HOUR), 24), 2, "0")
-    minute = F.lpad(F.pmod(time_slot(instant, 60), 60), 2, "0")
-    second = F.lpad(F.pmod(F.unix_seconds(instant), 60), 2, "0")
-    micros = F.lpad(F.pmod(F.unix_micros(instant), MICROS_PER_SECOND), 6, "0")
-    return F.concat(hour, F.lit(":"), minute, F.lit(":"), second, F.lit("."), micros)
+    elapsed = F.pmod(F.unix_micros(instant), SECONDS_PER_DAY * MICROS_PER_SECOND)
+    # Spark formats in the session's zone, so the time is laid on a day when no clock changed.
+    local = F.timestamp_add("MICROSECOND", elapsed, F.lit("2015-01-15").cast("timestamp"))
+    return F.date_format(local, "HH:mm:ss.SSSSSS")
 
 
 def earlier_by(instant: ColumnOrName, span: timedelta) -> Column:

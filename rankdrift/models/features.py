@@ -1,4 +1,6 @@
-"""Features shared by the models. None of them looks at a later day than its own."""
+"""What the models share. No feature looks at a later day than its own."""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,11 @@ def clipped(value: Column, bound: float) -> Column:
     return F.when(value > bound, bound).when(value < -bound, -bound).otherwise(value)
 
 
+def weighted_sum(features: Sequence[str], weights: Iterable[float]) -> Column:
+    """A linear model's score as a plain expression, so that no model is shipped to the tasks."""
+    return sum(F.col(name) * float(weight) for name, weight in zip(features, weights, strict=True))
+
+
 def with_momentum(series: DataFrame, key: str, value: str) -> DataFrame:
     """Add the mean daily log growth over the last few observed days; unknown growth counts as 0.
 

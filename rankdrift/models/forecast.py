@@ -2,13 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankdrift.functions.numbers import finite
-from rankdrift.models.features import MOMENTUM, clipped, with_momentum
+from rankdrift.models.features import MOMENTUM, clipped, weighted_sum, with_momentum
 from rankdrift.operators.series import days_away
 from rankdrift.plans.charts import STUDY_END
 from rankdrift.plans.histories import daily_tvl, history_points, read_histories
@@ -16,12 +15,14 @@ from rankdrift.runtime import checkpoint
 
 # Log growth beyond this is a collapse or a fault; limiting it keeps least squares on the trend.
 MAX_GROWTH = 0.5
+# Pulls the weights towards 0 about as strongly as a few examples without growth would.
+RIDGE_PENALTY = 1e-3
 
 
 def tvl_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = STUDY_END, horizon_days: int = 7
 ) -> DataFrame:
-    """Forecast each protocol's TVL a week after ``cutoff``, beside what then happened.
+    """Forecast each protocol's TVL a week after the cutoff, beside what then happened.
 
     One linear model for all protocols learns growth from momentum, using only outcomes known by
     the cutoff. Without anything to learn from, the forecast is the last value.
@@ -33,21 +34,22 @@ def tvl_forecast(
         with_momentum(series.select("slug", "day", "tvl"), "slug", "tvl")
         .withColumn("actual_tvl", days_away("tvl", ["slug"], horizon_days))
         .where(F.col("day") <= cutoff)
-    ).withColumn("features", array_to_vector(F.array(*MOMENTUM)))
-
-    growth = clipped(F.log("actual_tvl") - F.log("tvl"), MAX_GROWTH)
-    training = examples.where(F.col("day") <= cutoff - horizon).withColumn("label", growth).dropna()
-    current = examples.where(F.col("day") == cutoff)
-    if training.agg(F.stddev_pop("label")).first()[0]:
-        model = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-4)
-        predicted = model.fit(training).transform(current)
-    else:
-        predicted = current.withColumn("prediction", F.lit(0.0))
-
-    forecast = finite(F.col("tvl") * F.exp(clipped(F.col("prediction"), MAX_GROWTH)))
-    return predicted.select(
+    )
+    known = examples.where((F.col("day") <= cutoff - horizon) & F.isnotnull("actual_tvl"))
+    growth = _fitted(known, clipped(F.log("actual_tvl") - F.log("tvl"), MAX_GROWTH))
+    forecast = finite(F.col("tvl") * F.exp(clipped(growth, MAX_GROWTH)))
+    return examples.where(F.col("day") == cutoff).select(
         "slug",
         F.col("tvl").alias("last_tvl"),
         "actual_tvl",
         F.coalesce(forecast, "tvl").alias("forecast_tvl"),
     )
+
+
+def _fitted(examples: DataFrame, target: Column) -> Column:
+    """Ridge regression on momentum. One aggregation gives the twenty sums that it needs."""
+    products = [F.sum(F.col(a) * F.col(b)) for a in MOMENTUM for b in [*MOMENTUM, "target"]]
+    sums = examples.withColumn("target", target).agg(*products).fillna(0.0).first()
+    moments = np.reshape(sums, (len(MOMENTUM), -1))
+    penalized = moments[:, :-1] + RIDGE_PENALTY * np.eye(len(MOMENTUM))
+    return weighted_sum(MOMENTUM, np.linalg.solve(penalized, moments[:, -1]))

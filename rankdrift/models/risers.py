@@ -3,12 +3,11 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankdrift.models.features import MOMENTUM, clipped, with_momentum
-from rankdrift.operators.joins import attach
+from rankdrift.models.features import MOMENTUM, clipped, weighted_sum, with_momentum
 from rankdrift.operators.latest import last_of_day
 from rankdrift.operators.series import days_away
 from rankdrift.plans.charts import STUDY_END
@@ -19,6 +18,9 @@ from rankdrift.runtime import checkpoint
 # The provider's own TVL changes in percent, and the size beyond which they are noise.
 REPORTED_CHANGES = {"change_1d": 10.0, "change_7d": 40.0}
 
+TRENDS = [*MOMENTUM, *REPORTED_CHANGES]
+FEATURES = [*TRENDS, "log_rank", "place", "place_squared", "holds_money"]
+
 
 def rank_riser_prediction(
     spark: SparkSession, data_dir: str, cutoff: date = STUDY_END, horizon_days: int = 7
@@ -26,45 +28,51 @@ def rank_riser_prediction(
     """The probability that a protocol ranks higher in a week, beside whether it then did.
 
     A logistic model learns from the weeks that ended by ``cutoff`` and scores the days after it.
+    """
+    examples = rise_examples(read_protocols(spark, data_dir), horizon_days)
+    training = examples.where(F.col("day") <= cutoff - timedelta(days=horizon_days))
+    return examples.where(F.col("day") > cutoff).select(
+        "id", "day", "category", "rose", _fitted_probability(training).alias("probability")
+    )
+
+
+def rise_examples(protocols: DataFrame, horizon_days: int) -> DataFrame:
+    """Each protocol's ``FEATURES`` at a day's close, and whether it ``rose`` by the horizon.
+
     Ranks are relative, so each trend is measured against the category's mean of that day.
     """
-    rank = TVL_IN_CATEGORY.name
-    closing = last_of_day(read_protocols(spark, data_dir), SNAPSHOT)
-    rated = closing.dropna(subset=["category", "native_tvl"])
+    rank = F.col(TVL_IN_CATEGORY.name)
+    rated = last_of_day(protocols, SNAPSHOT).dropna(subset=["category", "native_tvl"])
     columns = ["day", "category", "native_tvl", *REPORTED_CHANGES]
-    ranked = rank_protocols(rated, columns, [TVL_IN_CATEGORY])
     changes = {name: clipped(F.col(name), bound) for name, bound in REPORTED_CHANGES.items()}
     days = checkpoint(
-        with_momentum(ranked, "id", "native_tvl")
+        with_momentum(rank_protocols(rated, columns, [TVL_IN_CATEGORY]), "id", "native_tvl")
         .withColumns(changes)
-        .fillna(0.0, list(REPORTED_CHANGES))
-        .withColumn("rose", days_away(rank, ["id", "category"], horizon_days) < F.col(rank))
+        .fillna(0.0, list(changes))
+        .withColumn("rose", days_away(rank, ["id", "category"], horizon_days) < rank)
     )
-
-    trends = [*MOMENTUM, *REPORTED_CHANGES]
     peers = days.groupBy("day", "category").agg(
-        F.max(rank).alias("last_rank"), *(F.avg(name).alias(f"usual_{name}") for name in trends)
-    )
-    place = F.col(rank) / F.col("last_rank")
-    features = F.array(
-        *(F.col(name) - F.col(f"usual_{name}") for name in trends),
-        F.log(rank),
-        place,
-        place * place,
-        (F.col("native_tvl") > 0).cast("double"),
+        F.max(rank).alias("last_rank"), *(F.avg(name).alias(f"usual_{name}") for name in TRENDS)
     )
-    examples = attach(days.where(F.isnotnull("rose")), peers, ["day", "category"]).withColumns(
-        {"features": array_to_vector(features), "label": F.col("rose").cast("double")}
-    )
-    training = examples.where(F.col("day") <= cutoff - timedelta(days=horizon_days))
-    scored, probability = _scored(training, examples.where(F.col("day") > cutoff))
-    return scored.select("id", "day", "category", "rose", probability.alias("probability"))
+    place = rank / F.col("last_rank")
+    features = {name: F.col(name) - F.col(f"usual_{name}") for name in TRENDS} | {
+        "log_rank": F.log(rank),
+        "place": place,
+        "place_squared": place * place,
+        "holds_money": (F.col("native_tvl") > 0).cast("double"),
+    }
+    decided = days.where(F.isnotnull("rose"))
+    return decided.join(checkpoint(peers), ["day", "category"]).withColumns(features)
 
 
-def _scored(training: DataFrame, unseen: DataFrame) -> tuple[DataFrame, Column]:
-    training = checkpoint(training.select("features", "label"))
-    share_risen = training.agg(F.avg("label")).first()[0]
+def _fitted_probability(training: DataFrame) -> Column:
+    labelled = training.select(
+        array_to_vector(F.array(*FEATURES)).alias("features"),
+        F.col("rose").cast("double").alias("label"),
+    )
+    share_risen = labelled.agg(F.avg("label")).first()[0]
     if share_risen in (None, 0.0, 1.0):
-        return unseen, F.lit(0.5 if share_risen is None else share_risen)
-    model = LogisticRegression(maxIter=20, regParam=0.01, tol=1e-4).fit(training)
-    return model.transform(unseen), vector_to_array(F.col("probability"))[1]
+        return F.lit(0.5 if share_risen is None else share_risen)
+    model = LogisticRegression(maxIter=20, regParam=0.01, tol=1e-4).fit(labelled)
+    log_odds = weighted_sum(FEATURES, model.coefficients) + model.intercept
+    return 1 / (1 + F.exp(-log_odds))

@@ -31,36 +31,53 @@ def rank_segments(
     large groups are cut into ranges that are ranked apart; see :mod:`.bands`.
 
     Args:
+        scope: The column, never null, within whose values the segments form groups.
         key: The columns that identify a row within its ``scope``.
         ordinal: Number the rows 1 to n, null metrics last and ties by ``key``. By default ranks
             are dense: ties share one, and a null metric has none.
         repeats: Whether ``rows`` may hold exact copies, of which one is to be kept.
         sized_by: Rows with the same groups that are cheaper to count than ``rows``.
     """
-    segments = list(dict.fromkeys(measure.segment for measure in measures))
     columns = [*rows.columns, *(measure.name for measure in measures)]
+    segments = list(dict.fromkeys(measure.segment for measure in measures))
+
+    def windowed(part: DataFrame, of_segments: Sequence[str], has_copies: bool) -> DataFrame:
+        for segment in of_segments:
+            own = [measure for measure in measures if measure.segment == segment]
+            part, has_copies = _windowed(part, own, scope, key, ordinal, has_copies), False
+        return part
+
     counted = rows if sized_by is None else sized_by
     hot = hot_segments(counted, scope, segments)
-    if hot and repeats:
+    if not hot:
+        return windowed(rows, segments, repeats).select(columns)
+
+    # No group spans two scopes, so only the scopes with hot groups need the costlier plan.
+    _, firsts, lasts = zip(*hot.values())
+    is_crowded = F.col(scope).between(min(firsts), max(lasts))
+    calm = windowed(rows.where(~is_crowded), segments, repeats)
+    crowded, counted = rows.where(is_crowded), counted.where(is_crowded)
+    if repeats:
         # The copies may be what makes a group hot, so each task drops its own before the shuffle.
         comparable = [f.name for f in rows.schema if not isinstance(f.dataType, MapType)]
-        rows, repeats = rows.dropDuplicates(comparable), False
+        crowded = crowded.dropDuplicates(comparable)
         hot = hot_segments(counted, scope, segments, distinct=key)
 
-    for segment in (segment for segment in segments if segment not in hot):
-        own = [measure for measure in measures if measure.segment == segment]
-        rows, repeats = _windowed(rows, own, scope, key, ordinal, repeats), False
-
+    crowded = windowed(crowded, [name for name in segments if name not in hot], has_copies=False)
     if split := [m for m in measures if isinstance(m, Ranking) and m.segment in hot]:
-        bands = Bands.cut(counted, split, scope, key, max(hot.values()))
-        rows = bands.rank(rows, split, ordinal)
+        size = max(crowding.rows for crowding in hot.values())
+        crowded = Bands.cut(counted, split, scope, key, size).rank(crowded, split, ordinal)
+    totals = [m for m in measures if isinstance(m, Total) and m.segment in hot]
+    return calm.select(columns).union(_aggregated(crowded, totals, scope).select(columns))
+
 
+def _aggregated(rows: DataFrame, totals: Sequence[Total], scope: str) -> DataFrame:
+    """Add totals from an aggregation, which unlike a window gathers no group in one task."""
     result = rows
-    for segment in hot:
-        own = [m for m in measures if isinstance(m, Total) and m.segment == segment]
-        if sums := [total(measure.metric).alias(measure.name) for measure in own]:
-            result = attach(result, rows.groupBy(scope, segment).agg(*sums), [scope, segment])
-    return result.select(columns)
+    for segment in dict.fromkeys(measure.segment for measure in totals):
+        sums = (total(m.metric).alias(m.name) for m in totals if m.segment == segment)
+        result = attach(result, rows.groupBy(scope, segment).agg(*sums), [scope, segment])
+    return result
 
 
 def _windowed(

@@ -11,6 +11,7 @@ Both plans give the same rows. The limits are session settings:
 """
 
 from collections.abc import Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,10 +52,18 @@ def hot_group_rows(rows: DataFrame, size: int) -> float:
     return min(task_rows, max(task_rows / 10, size / 4))
 
 
+class Crowding(NamedTuple):
+    """A segment column's ``rows`` in all groups, and its first and last scope with a hot group."""
+
+    rows: int
+    first: Any
+    last: Any
+
+
 def hot_segments(
     rows: DataFrame, scope: str, segments: Sequence[str], distinct: Sequence[str] = ()
-) -> dict[str, int]:
-    """The segment columns that have a hot group within a scope, each with its rows in all groups.
+) -> dict[str, Crowding]:
+    """The segment columns that have a hot group within some scope.
 
     With ``distinct``, rows that are equal in those columns count about once.
     """
@@ -67,9 +76,11 @@ def hot_segments(
         .groupBy(scope, "_type", "_name")
         .agg(count.alias("rows"))
     )
-    sizes = groups.groupBy("_type").agg(F.max("rows"), F.sum("rows")).take(len(segments))
+    # The table's size isn't known yet, so every group that is hot at some size marks its scope.
+    suspect = F.when(F.col("rows") > hot_group_rows(rows, size=0), F.col(scope))
+    sizes = groups.groupBy("_type").agg(F.max("rows"), F.sum("rows"), F.min(suspect), F.max(suspect))
     return {
-        segments[number]: size
-        for number, largest, size in sizes
+        segments[number]: Crowding(size, first, last)
+        for number, largest, size, first, last in sizes.take(len(segments))
         if largest > hot_group_rows(rows, size)
     }

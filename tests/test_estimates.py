@@ -5,7 +5,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from rankdrift import models, plans
+from rankdrift import jobs, models, plans
 from rankdrift.plain_sql import with_shared_terms
 from rankdrift.sources.feeds import PRICE_CHARTS, PROTOCOL_SNAPSHOTS, TVL_HISTORIES
 from tests.comparison import assert_rows, profiled_returns, rows_of, run_sql
@@ -130,6 +130,8 @@ def test_without_a_past_the_forecast_is_the_last_value(spark, feeds):
 
 
 def test_risers_are_predicted_without_looking_ahead(spark, samples, feeds):
+    # After a load the session can't be serialized, nor can a fitted model that refers to it.
+    jobs.total_tvl(spark, str(samples / "sf0.001"))
     sample = pq.read_table(PROTOCOL_SNAPSHOTS.path(samples / "sf0.1"))
     scored = models.rank_riser_prediction(spark, feeds.deliver(PROTOCOL_SNAPSHOTS, sample))
     scored = scored.toArrow().to_pandas().set_index(["id", "day"])

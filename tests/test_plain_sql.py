@@ -5,6 +5,7 @@ import re
 import pytest
 
 from rankdrift import cli, jobs, models, plans
+from rankdrift.operators import sizing
 from rankdrift.plain_sql import plain_sql
 from tests.comparison import assert_matches_sql
 
@@ -12,7 +13,6 @@ STATED = [query for query in cli.commands().values() if plain_sql(query)]
 
 # One query for each way in which the plans for huge input differ.
 WITH_OWN_LARGE_PLAN = [
-    plans.master_table,
     plans.chain_leaders,
     plans.historical_category_ranks,
     plans.snapshot_price_asof,
@@ -36,6 +36,12 @@ def test_query_matches_its_statement(spark, mixed_dir, capsys, query):
     assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 
 
+def test_all_ranks_and_totals_survive_splitting_their_groups(spark, mixed_dir, configure):
+    configure({sizing.SMALL_INPUT_BYTES: 0, sizing.TASK_ROWS: 20})
+    table = plans.master_table(spark, mixed_dir)
+    assert_matches_sql(table, plain_sql(plans.master_table), mixed_dir)
+
+
 @pytest.mark.parametrize("query", WITH_OWN_LARGE_PLAN, ids=name_of)
 def test_plan_for_huge_input_gives_the_same_rows(spark, mixed_dir, as_if_large, query):
     assert_matches_sql(query(spark, mixed_dir), plain_sql(query), mixed_dir)

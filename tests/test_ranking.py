@@ -76,9 +76,9 @@ def test_ties_may_fill_many_bands(spark, rows, as_if_large, configure):
     assert_rows(ranked, measured(rows, ordinal=False))
 
 
-def test_only_the_crowded_segment_is_split(spark, rows, as_if_large):
+def test_only_the_crowded_segment_and_run_are_split(spark, rows, as_if_large):
     hot = sizing.hot_segments(frame(spark, rows, SCHEMA), "run", ["sector", "shelf"])
-    assert hot == {"sector": sum(sector is not None for _, _, sector, _, _ in rows)}
+    assert hot == {"sector": (sum(sector is not None for _, _, sector, _, _ in rows), 1, 1)}
 
 
 @pytest.mark.parametrize("count", [2, 200])
