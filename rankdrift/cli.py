@@ -20,6 +20,7 @@ _OPTION_TYPES = {
     str: {},
     str | None: {},
     date: {"type": date.fromisoformat},
+    date | None: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "*"},
     Sequence[date]: {"nargs": "*", "type": date.fromisoformat},
 }

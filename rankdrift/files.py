@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class SharedPath:
+    """A file or folder, reached through Hadoop's file system API as Spark itself reaches it."""
+
     spark: SparkSession
     location: str
 
@@ -18,6 +20,7 @@ class SharedPath:
         return SharedPath(self.spark, f"{self.location}/{name}")
 
     def exists(self) -> bool:
+        """Whether anything lies at this path."""
         file_system, path = self._resolve()
         return file_system.exists(path)
 
@@ -30,6 +33,7 @@ class SharedPath:
         return sorted(entry.getPath().getName() for entry in self._matches(pattern))
 
     def read_text(self) -> str:
+        """The content of a small file."""
         file_system, path = self._resolve()
         stream = file_system.open(path)
         try:
@@ -54,5 +58,5 @@ class SharedPath:
         return file_system.globStatus(path) or ()
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -7,4 +7,5 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """Text names a column, as it does in Spark's own functions."""
     return F.col(value) if isinstance(value, str) else value

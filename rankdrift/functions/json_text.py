@@ -29,6 +29,7 @@ def evaluated_once(expression: Column) -> Column:
 
 
 def is_nested(data_type: DataType) -> bool:
+    """Whether a type is a list, a map or a struct."""
     return isinstance(data_type, (ArrayType, MapType, StructType))
 
 

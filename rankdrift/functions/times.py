@@ -26,6 +26,7 @@ def time_slot(instant: ColumnOrName, seconds: int) -> Column:
 
 
 def utc_day(instant: ColumnOrName) -> Column:
+    """The UTC date. ``to_date`` would give that of the session's zone."""
     return F.date_from_unix_date(time_slot(instant, SECONDS_PER_DAY).cast("int"))
 
 
@@ -52,6 +53,12 @@ def start_of_day(day: date) -> Column:
     return F.lit(datetime.combine(day, time(), timezone.utc))
 
 
+def during(instant: ColumnOrName, first_day: date, last_day: date) -> Column:
+    """Whether an instant lies in a period of UTC days. The filter reaches the scan."""
+    instant, end = as_column(instant), last_day + timedelta(days=1)
+    return (instant >= start_of_day(first_day)) & (instant < start_of_day(end))
+
+
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:
     """The instant that epoch seconds name; null if it lies outside the calendar."""
     seconds = as_column(seconds)

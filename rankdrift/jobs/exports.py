@@ -1,6 +1,6 @@
 """Jobs that hand tables over as files. Each returns what it read back from them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from urllib.parse import quote
@@ -40,7 +40,8 @@ def protocol_history_export(
     folder = output_folder(spark, output_dir, "protocol-histories")
     fetches = TVL_HISTORIES.read(spark, data_dir)
     newest = at_latest_time(read_protocols(spark, data_dir), SNAPSHOT)
-    current = newest.select("id", "name", "slug", F.col("native_tvl").alias("tvl"), "mcap").distinct()
+    tvl = F.col("native_tvl").alias("tvl")
+    current = newest.select("id", "name", "slug", tvl, "mcap").distinct()
     rows = current.join(read_histories(spark, data_dir), "slug", "left").select(
         *current.columns,
         F.col("history.date").alias("date_history"),
@@ -87,7 +88,8 @@ def coin_listing_export(
 
 def project_sectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the second provider's projects as name and sector, exactly as they came."""
-    projects = SECTOR_PROJECTS.read(spark, data_dir).select("name", F.col("category").alias("sector"))
+    sector = F.col("category").alias("sector")
+    projects = SECTOR_PROJECTS.read(spark, data_dir).select("name", sector)
     return export(projects, output_folder(spark, output_dir, "project-sectors"))
 
 
@@ -129,7 +131,7 @@ def market_csv_history(
     begun = ((F.col("fetched_at") >= start_of_day(day)).cast("int") for day in batch_starts)
     batch_of_poll = sum(begun, F.lit(1))
 
-    def extend(table: Table, build, documents: DataFrame) -> DataFrame:
+    def extend(table: Table, build: Callable, documents: DataFrame) -> DataFrame:
         history, reports = CsvHistory(spark, folder, table), []
         for batch in range(1, len(batch_starts) + 2):
             before = history.read()
@@ -152,8 +154,8 @@ def market_csv_history(
 
 def _growth(table: Table, batch: int, before: DataFrame, after: DataFrame) -> DataFrame:
     value = F.col(MARKET_HISTORIES[table])
-    both = stack([before.select(F.lit(1).alias("before")), after.select(F.lit(1).alias("after"), value)])
-    return both.agg(
+    states = [before.select(F.lit(1).alias("before")), after.select(F.lit(1).alias("after"), value)]
+    return stack(states).agg(
         F.lit(table.name).alias("history"),
         F.lit(batch).cast("bigint").alias("batch"),
         F.count("before").alias("rows_before"),
@@ -162,7 +164,9 @@ def _growth(table: Table, batch: int, before: DataFrame, after: DataFrame) -> Da
     )
 
 
-def scan_json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_json_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Land the raw protocol rows in a JSON lake and return each snapshot's control totals."""
     folder = output_folder(spark, output_dir, "protocol-lake")
     land_snapshots(PROTOCOL_SNAPSHOTS.read(spark, data_dir), folder)

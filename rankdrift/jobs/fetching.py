@@ -25,10 +25,11 @@ _ANSWER = "STRUCT<tvl: ARRAY<VARIANT>, prices: ARRAY<VARIANT>, message: STRING>"
 
 
 def import_saved_answers(spark: SparkSession, data_dir: str, landing_dir: str) -> None:
-    """Add the JSON answers that are new in ``<landing_dir>/<feed>`` to the raw feeds.
+    """Add the JSON answers that a collector has newly saved to the raw feeds.
 
-    Each feed's stream remembers the files it has read. If it stops between writing and
-    remembering, the next run delivers those rows twice, which every job allows for.
+    An answer is a file ``<landing_dir>/<feed>/run=<epoch seconds>/<key>.json``. Each feed's stream
+    remembers the files it has read. If it stops between writing and remembering, the next run
+    delivers those rows twice, which every job allows for.
     """
 
     def catch_up(feed: Feed, folder: SharedPath) -> None:
@@ -81,7 +82,7 @@ def fetch_histories(
 
 
 def import_fetched_answers(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
-    """Add the answers that :func:`fetch_histories` last stored to the history and chart feeds."""
+    """Add the answers of the last fetch to the history and chart feeds."""
     stored = ParquetWarehouse(spark, warehouse_dir).read(FETCHED_ANSWERS)
     failure = F.to_json(F.struct(F.col("error").alias("message")))
     answers = stored.withColumn("body", F.coalesce("body", failure))

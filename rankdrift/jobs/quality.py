@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rankdrift.functions.numbers import finite
 from rankdrift.jobs.protocol_loads import is_no_integer
-from rankdrift.operators.joins import attach
 from rankdrift.operators.reshape import stack
+from rankdrift.operators.sizing import spread
 from rankdrift.plans.protocols import SNAPSHOT, tvl_on
 from rankdrift.runtime import checkpoint, in_parallel
 from rankdrift.sinks.parquet import ParquetWarehouse
@@ -63,14 +63,10 @@ def stage_and_check(load: Load, raw: DataFrame) -> None:
     verdicts of all snapshots are drawn again from the report.
     """
     warehouse, faults = load.warehouse, row_faults()
-    new = warehouse.unseen(STAGED_SNAPSHOTS, raw)
     earlier_report = warehouse.read(QUALITY_REPORT)
+    staged = warehouse.read_batch(STAGED_SNAPSHOTS, load.append_new(STAGED_SNAPSHOTS, spread(raw)))
 
-    staged, checked = in_parallel(
-        raw.sparkSession,
-        lambda: load.append(STAGED_SNAPSHOTS, new),
-        lambda: checkpoint(new.withColumns(faults).groupBy("id", SNAPSHOT, *faults).count()),
-    )
+    checked = checkpoint(staged.withColumns(faults).groupBy("id", SNAPSHOT, *faults).count())
     failed = F.array_compact(F.array(*(F.when(F.col(name), name) for name in faults)))
     faulty = checked.where(F.greatest(*faults)).withColumn("failed_checks", failed)
     counts = checked.groupBy(SNAPSHOT).agg(
@@ -86,11 +82,9 @@ def stage_and_check(load: Load, raw: DataFrame) -> None:
 
     report = warehouse.read_batch(QUALITY_REPORT, reported)
     if days := PUBLISHED_SNAPSHOTS.days_of(report.subtract(earlier_report)):
-        rows = stack(
-            [warehouse.read_batch(STAGED_SNAPSHOTS, staged), warehouse.read(STAGED_SNAPSHOTS, days)]
-        )
+        rows = load.read(STAGED_SNAPSHOTS, days)
         passed = report.where("published").select(SNAPSHOT)
-        load.replace(PUBLISHED_SNAPSHOTS, attach(rows, passed, [SNAPSHOT], "left_semi"), days)
+        load.replace(PUBLISHED_SNAPSHOTS, rows.join(passed, SNAPSHOT, "left_semi"), days)
 
 
 def _with_verdicts(counts: DataFrame, earlier_report: DataFrame) -> DataFrame:

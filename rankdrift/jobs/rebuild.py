@@ -32,11 +32,13 @@ def correct_table(
         values = (column for column in table.schema.names if column not in key)
         return table.conform(rows).select(*key, F.struct(*values).alias(name))
 
-    both = checkpoint(side(warehouse.read(table), "old").join(side(fresh, "new"), list(key), "full"))
-    action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
-    corrections = both.where(~F.col("old").eqNullSafe(F.col("new"))).withColumn("action", action)
+    stored = side(warehouse.read(table), "old")
+    both = checkpoint(stored.join(side(fresh, "new"), list(key), "full"))
+    old, new = F.col("old"), F.col("new")
+    action = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
+    corrections = both.where(~old.eqNullSafe(new)).withColumn("action", action)
     if days := table.days_of(corrections):
-        kept = both.where(F.isnotnull("new") & table.day.isin(days))
+        kept = both.where(new.isNotNull() & table.is_on(days))
         with warehouse.load() as load:
             load.replace(table, kept.select(*key, "new.*"), days)
     return corrections

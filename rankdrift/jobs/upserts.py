@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from rankdrift.functions.times import earlier_by
 from rankdrift.operators.reshape import stack
-from rankdrift.plans.charts import chart_points, winning_points
+from rankdrift.plans.charts import chart_points, read_all_charts, winning_points
 from rankdrift.plans.protocols import SNAPSHOT, read_protocols
 from rankdrift.sinks.parquet import ParquetWarehouse
 from rankdrift.sinks.table import Table
 from rankdrift.sinks.warehouse import Warehouse
-from rankdrift.sources.feeds import PRICE_CHARTS
 
 CURRENT_PROTOCOLS = Table(
     "current_protocols",
@@ -80,7 +79,7 @@ def protocol_current_upsert(
 
 
 def merge_price_points(warehouse: Warehouse, charts: DataFrame) -> None:
-    """Insert the charts' new points and update revised ones, rewriting only the days that change."""
+    """Insert the charts' new points and update revised ones, rewriting only the days affected."""
     offered = chart_points(charts)
     days = None
     if not warehouse.is_empty(PRICE_POINTS):
@@ -97,5 +96,5 @@ def merge_price_points(warehouse: Warehouse, charts: DataFrame) -> None:
 def price_points(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge all fetched charts into one price per coin and millisecond, and return the table."""
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    merge_price_points(warehouse, PRICE_CHARTS.read(spark, data_dir))
+    merge_price_points(warehouse, read_all_charts(spark, data_dir))
     return warehouse.read(PRICE_POINTS)

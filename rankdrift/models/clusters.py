@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from rankdrift.functions.statistics import varies
 from rankdrift.plans import charts
 from rankdrift.runtime import checkpoint
-from rankdrift.sources.feeds import PRICE_CHARTS
 
 
 def coin_return_clusters(
@@ -21,7 +20,7 @@ def coin_return_clusters(
     days: int = charts.PROFILE_DAYS,
 ) -> DataFrame:
     """Group all coins by k-means on their standardized returns, whatever their category."""
-    profiles = charts.return_profiles(PRICE_CHARTS.read(spark, data_dir), last_day, days)
+    profiles = charts.return_profiles(charts.read_all_charts(spark, data_dir), last_day, days)
     profiles = checkpoint(profiles.select("coin_id", "profile"))
     # Spark's k-means fails unless it finds two different points.
     if profiles.agg(varies("profile")).first()[0]:

@@ -8,20 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankdrift.operators.joins import attach
-from rankdrift.operators.sizing import TASK_ROWS, limit
 from rankdrift.runtime import checkpoint
 
+# A task holds about this many links in memory at a time.
+CHUNK_LINKS = 1_000_000
 
-def with_component(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
+
+def with_component(
+    nodes: DataFrame, key: str, links: DataFrame, chunk_links: int = CHUNK_LINKS
+) -> DataFrame:
     """Add a ``component`` label that two nodes share exactly if ``links`` connect them.
 
     ``links`` has the text keys ``a`` and ``b``. The label is some member of the component.
     """
-    labels = _labels(links, depth=0).withColumnRenamed("node", key)
+    labels = _labels(links, chunk_links, depth=0).withColumnRenamed("node", key)
     return nodes.join(labels, key, "left").withColumn("component", F.coalesce("component", key))
 
 
-def _labels(links: DataFrame, depth: int) -> DataFrame:
+def _labels(links: DataFrame, chunk_links: int, depth: int) -> DataFrame:
     """The ``component`` of each linked ``node``.
 
     Every task joins the links that it holds into trees. A node that several tasks saw has several
@@ -29,7 +33,6 @@ def _labels(links: DataFrame, depth: int) -> DataFrame:
     picked by a fresh hash at each depth, so long chains shrink geometrically. The links of a hub
     stay spread over the tasks, and each task reports the hub once.
     """
-    chunk_links = limit(links, TASK_ROWS)
 
     def find_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return map(_roots, _chunks(batches, chunk_links))
@@ -46,9 +49,9 @@ def _labels(links: DataFrame, depth: int) -> DataFrame:
     remaining = checkpoint(disputed.select(F.col("root").alias("a"), F.col("component").alias("b")))
     if remaining.isEmpty():
         return chosen
-    merged = _labels(remaining, depth + 1).toDF("component", "merged")
-    relabelled = attach(chosen, merged, ["component"])
-    return checkpoint(relabelled.select("node", F.coalesce("merged", "component").alias("component")))
+    merged = _labels(remaining, chunk_links, depth + 1).toDF("component", "merged")
+    label = F.coalesce("merged", "component").alias("component")
+    return checkpoint(attach(chosen, merged, ["component"]).select("node", label))
 
 
 def _chunks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
@@ -66,8 +69,8 @@ def _roots(links: pd.DataFrame) -> pd.DataFrame:
     ends = np.concatenate([links["a"], links["b"]])
     priorities = np.concatenate([links["a_priority"], links["b_priority"]])
     nodes = pd.Index(ends[np.argsort(priorities)]).unique()
-    lowest = lowest_connected(len(nodes), nodes.get_indexer(links["a"]), nodes.get_indexer(links["b"]))
-    return pd.DataFrame({"node": nodes, "root": nodes[lowest]})
+    a, b = nodes.get_indexer(links["a"]), nodes.get_indexer(links["b"])
+    return pd.DataFrame({"node": nodes, "root": nodes[lowest_connected(len(nodes), a, b)]})
 
 
 def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

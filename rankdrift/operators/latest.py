@@ -30,17 +30,20 @@ def last_of_day(rows: DataFrame, time: str) -> DataFrame:
     return rows.join(F.broadcast(closing_times(rows, time)), time)
 
 
-def day_over_day(rows: DataFrame, time: str, key: Sequence[str], value: str) -> DataFrame:
-    """Set each day's last rows beside those of the latest earlier day that has any.
+def day_over_day(
+    rows: DataFrame, runs: DataFrame, time: str, key: Sequence[str], value: str
+) -> DataFrame:
+    """Set the rows of each day's last run beside those of the latest earlier day with a run.
 
     One row per ``day`` and ``key`` with the ``value`` as ``before`` and ``now``, each null where
-    the key was absent. The first day gives no rows. Every row is sent to both days that need it,
-    so one aggregation pairs the rows and removes repeats.
+    the key was absent. The first day gives no rows. ``runs`` holds every ``time``, also those that
+    ``rows`` lacks. Every row is sent to both days that need it, so one aggregation pairs the rows
+    and removes repeats.
     """
     calendar = Window.orderBy("day")
     has_earlier_day = F.lag("day").over(calendar).isNotNull()
     days = F.array(F.lead("day").over(calendar), F.when(has_earlier_day, F.col("day")))
-    uses = closing_times(rows, time).select(time, days.alias("days"))
+    uses = closing_times(runs, time).select(time, days.alias("days"))
     return (
         rows.join(F.broadcast(uses), time)
         .select(*key, value, F.posexplode("days").alias("side", "day"))

@@ -92,7 +92,8 @@ def _descend(points: np.ndarray, weights: np.ndarray, members: np.ndarray) -> np
             weights[members] = target
             return weights
         current = weights[members]
-        room = np.divide(current, current - target, out=np.full(len(target), np.inf), where=target < 0)
+        room = np.full(len(target), np.inf)
+        np.divide(current, current - target, out=room, where=target < 0)
         leaving = np.argmin(room)
         weights[members] = np.maximum(current + room[leaving] * (target - current), 0)
         weights[members[leaving]] = 0

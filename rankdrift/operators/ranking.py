@@ -116,73 +116,6 @@ def _windowed(
     return rows.withColumns({measure.name: column(measure) for measure in measures})
 
 
-def _banded_ranks(
-    rows: DataFrame,
-    rankings: Sequence[Ranking],
-    scope: str,
-    key: Sequence[str],
-    ordinal: bool,
-    bands: int,
-) -> DataFrame:
-    """Exact ranks by ``scope`` and ``key``, with no group sorted in a single task.
-
-    The narrow entries of all rankings are range-partitioned together into bands of even size.
-    The key is part of the range, so even a value that most rows share is spread. Each band is
-    ranked on its own, and a group that continues from earlier bands adds the ranks used there.
-    """
-    group = ["_ranking", scope, "_segment"]
-    per_ranking = F.array(*(_entry(number, ranking) for number, ranking in enumerate(rankings)))
-    entries = rows.select(scope, *key, F.inline(per_ranking))
-    entries = entries.dropna(subset=["_segment"] if ordinal else ["_segment", "_value"])
-
-    by_value = F.asc_nulls_last("_value")
-    in_band = Window.partitionBy("_band", *group)
-    if ordinal:
-        local_rank = F.row_number().over(in_band.orderBy(by_value, *key))
-    else:
-        local_rank = F.dense_rank().over(in_band.orderBy(by_value))
-    # Band limits are sampled anew in each job; the checkpoint gives both uses the same bands.
-    ranked = checkpoint(
-        entries.repartitionByRange(bands, *group, by_value, *key)
-        .withColumn("_band", F.spark_partition_id())
-        .withColumn("_rank", local_rank.cast("bigint"))
-    )
-
-    # Only the first group of a band can have begun earlier: at most MAX_BANDS rows.
-    offsets = F.broadcast(_band_offsets(ranked, group, ordinal))
-    rank = F.col("_rank") + F.coalesce("_offset", F.lit(0))
-    columns = [
-        F.max(F.when(F.col("_ranking") == number, rank)).alias(ranking.name)
-        for number, ranking in enumerate(rankings)
-    ]
-    return ranked.join(offsets, ["_band", *group], "left").groupBy(scope, *key).agg(*columns)
-
-
-def _entry(number: int, ranking: Ranking) -> Column:
-    metric = F.col(ranking.metric)
-    return F.struct(
-        F.lit(number).alias("_ranking"),
-        F.col(ranking.segment).cast("string").alias("_segment"),
-        (-metric if ranking.largest_first else metric).alias("_value"),
-    )
-
-
-def _band_offsets(ranked: DataFrame, group: Sequence[str], ordinal: bool) -> DataFrame:
-    """How many ranks each group used up before each band, where it used any."""
-    spans = ranked.groupBy("_band", *group).agg(
-        F.max("_rank").alias("ranks"), F.min("_value").alias("low"), F.max("_value").alias("high")
-    )
-    in_order = Window.partitionBy(*group).orderBy("_band")
-    # A tie that straddles two bands holds one dense rank, not two.
-    straddles = F.lit(False) if ordinal else F.lag("high").over(in_order).eqNullSafe(F.col("low"))
-    return (
-        spans.withColumn("new_ranks", F.col("ranks") - straddles.cast("int"))
-        .withColumn("_offset", F.sum("new_ranks").over(in_order) - F.col("ranks"))
-        .where(F.col("_offset") > 0)
-        .select("_band", *group, "_offset")
-    )
-
-
 def top_rows(
     rows: DataFrame,
     group: Sequence[str],

@@ -47,7 +47,8 @@ def similarity_links(
     lower_half = F.col("row_block") >= F.col("column_block")
     rows = _tiled(profiles, row_block=own, column_block=every).where(lower_half)
     columns = _tiled(profiles, row_block=every, column_block=own).where(lower_half)
-    return rows.groupBy(TILE).cogroup(columns.groupBy(TILE)).applyInPandas(link, "a STRING, b STRING")
+    tiles = rows.groupBy(TILE).cogroup(columns.groupBy(TILE))
+    return tiles.applyInPandas(link, "a STRING, b STRING")
 
 
 def nearest_neighbours(
@@ -74,7 +75,8 @@ def nearest_neighbours(
     members = top_rows(at_home, ["cell", "profile"], ["key"], count + 1)
 
     def blocks_per_cell(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / block_profiles).cast("int").alias(name))
+        blocks = F.ceil(F.count("*") / block_profiles).cast("int")
+        return side.groupBy("cell").agg(blocks.alias(name))
 
     # A crowded cell is cut into tiles. The layout has at most MAX_CELLS rows.
     layout = blocks_per_cell(seekers, "rows").join(blocks_per_cell(members, "columns"), "cell")

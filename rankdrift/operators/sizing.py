@@ -24,17 +24,36 @@ UNPARTITIONED_BYTES = "spark.rankdrift.unpartitionedBytes"
 
 DEFAULT_LIMITS = {SMALL_INPUT_BYTES: 16 * 2**20, TASK_ROWS: 1_000_000, UNPARTITIONED_BYTES: 2**30}
 
+_ROW_GROUP_BYTES = 64 * 2**20
+_MIN_TASK_BYTES = 2**20
 
-def limit(rows: DataFrame, setting: str) -> int:
-    """The value of one of the settings above in the session of ``rows``."""
+
+def _value_of(setting: str, rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(setting, str(DEFAULT_LIMITS[setting])))
 
 
-def is_small(rows: DataFrame, setting: str = SMALL_INPUT_BYTES) -> bool:
-    """Whether all that ``rows`` reads is within a limit. Uses file sizes and runs no job."""
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` reads. Uses file sizes and runs no job."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
-    return sum(sizes) <= limit(rows, setting)
+    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+
+
+def is_small(rows: DataFrame, setting: str = SMALL_INPUT_BYTES) -> bool:
+    """Whether all that ``rows`` reads is within one of the limits above."""
+    return input_bytes(rows) <= _value_of(setting, rows)
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows out to the cores ahead of costly work, if their scan would leave most idle.
+
+    A row group is read by one task, so a feed in a single file may have no parallelism at all.
+    Input in many files or row groups is left as it is.
+    """
+    size = input_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    if tasks >= 3 * max(size / _ROW_GROUP_BYTES, 1) and tasks >= 3 * len(rows.inputFiles()):
+        return rows.repartition(tasks, *by)
+    return rows
 
 
 def checkpoint_if_large(rows: DataFrame) -> DataFrame:
@@ -48,7 +67,7 @@ def hot_group_rows(rows: DataFrame, size: int) -> float:
     That is a group too large for a task, or one that fills a tenth of a task and holds a quarter
     of the table, so that the other tasks would wait for it.
     """
-    task_rows = limit(rows, TASK_ROWS)
+    task_rows = _value_of(TASK_ROWS, rows)
     return min(task_rows, max(task_rows / 10, size / 4))
 
 
@@ -78,7 +97,9 @@ def hot_segments(
     )
     # The table's size isn't known yet, so every group that is hot at some size marks its scope.
     suspect = F.when(F.col("rows") > hot_group_rows(rows, size=0), F.col(scope))
-    sizes = groups.groupBy("_type").agg(F.max("rows"), F.sum("rows"), F.min(suspect), F.max(suspect))
+    sizes = groups.groupBy("_type").agg(
+        F.max("rows"), F.sum("rows"), F.min(suspect), F.max(suspect)
+    )
     return {
         segments[number]: Crowding(size, first, last)
         for number, largest, size, first, last in sizes.take(len(segments))

@@ -16,14 +16,17 @@ TILE = ["row_block", "column_block"]
 
 
 def block_count(keys: int, block_keys: int = BLOCK_KEYS) -> int:
+    """How many blocks an axis with that many keys is cut into."""
     return max(1, math.ceil(keys / block_keys))
 
 
 def block_of(key: str, blocks: int | Column) -> Column:
+    """The number of the block that a key is hashed to."""
     return F.pmod(F.hash(key), blocks)
 
 
 def every_block(blocks: int | Column) -> Column:
+    """A generator that sends a row to each block of the other axis."""
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
@@ -47,7 +50,9 @@ def join_tiles(
     return across.join(down, [*TILE, *on]).drop(*TILE)
 
 
-def complete_grid(cells: DataFrame, index: str, key: str, block_keys: int = BLOCK_KEYS) -> DataFrame:
+def complete_grid(
+    cells: DataFrame, index: str, key: str, block_keys: int = BLOCK_KEYS
+) -> DataFrame:
     """Add a row of nulls for every ``index`` that a ``key`` lacks but another key has.
 
     ``cells`` is read several times, so it should be stored or checkpointed.

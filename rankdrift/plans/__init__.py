@@ -32,6 +32,7 @@ from rankdrift.plans.movers import (
     native_chain_rank_movers,
     off_radar_risers,
     rank_shift,
+    segment_rank_shift,
 )
 from rankdrift.plans.portfolios import (
     approx_coin_neighbours,
@@ -134,6 +135,7 @@ __all__ = [
     "segment_drilldown",
     "segment_leaders",
     "segment_mean_ratio",
+    "segment_rank_shift",
     "segment_share_trend",
     "snapshot_price_asof",
     "top_coins_per_category",

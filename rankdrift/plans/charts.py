@@ -7,14 +7,15 @@ over and over shrinks before it is shuffled.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankdrift.functions.numbers import finite
 from rankdrift.functions.statistics import varies
 from rankdrift.functions.times import from_epoch_millis, start_of_day, utc_day
-from rankdrift.operators.joins import attach
 from rankdrift.operators.series import with_calendar_returns
+from rankdrift.operators.sizing import spread
+from rankdrift.sources.feeds import PRICE_CHARTS
 
 BENCHMARKS = ("bitcoin", "ethereum")
 
@@ -24,6 +25,16 @@ STUDY_END = date(2022, 3, 12)
 PROFILE_DAYS = 30
 
 
+def read_all_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetches, for a study that unfolds those of every coin."""
+    return spread(PRICE_CHARTS.read(spark, data_dir))
+
+
+def read_charts_of(spark: SparkSession, data_dir: str, coins: DataFrame) -> DataFrame:
+    """The fetches of some checkpointed coins, picked before their lists are unfolded."""
+    return PRICE_CHARTS.read(spark, data_dir).join(coins, "coin_id", "left_semi")
+
+
 def coins_of(protocols: DataFrame, *columns: str) -> DataFrame:
     """The distinct ``coin_id`` values of protocols that have a coin, with the given columns."""
     with_coin = protocols.where(F.col("gecko_id") != "")
@@ -31,15 +42,11 @@ def coins_of(protocols: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_benchmarks(coins: DataFrame) -> DataFrame:
+    """A table of ``coin_id`` values with the benchmarks added, each coin once."""
     benchmarks = coins.sparkSession.range(1).select(F.explode(F.lit(list(BENCHMARKS))))
     return coins.union(benchmarks).distinct()
 
 
-def charts_of(charts: DataFrame, coins: DataFrame) -> DataFrame:
-    """The fetches of some coins, picked before their lists are exploded."""
-    return attach(charts, coins.select("coin_id"), ["coin_id"], "left_semi")
-
-
 def chart_points(charts: DataFrame, series: str = "prices", value: str = "price") -> DataFrame:
     """Every complete pair of one of the charts' series, overlaps included."""
     pairs = charts.select("coin_id", "fetched_at", F.explode(series).alias("pair"))
@@ -59,8 +66,9 @@ def between_midnights(points: DataFrame, start: date, end: date) -> DataFrame:
 
 def winning_points(points: DataFrame) -> DataFrame:
     """One price per coin and millisecond."""
+    key = ["coin_id", "price_time"]
     best = F.max(F.struct("fetched_at", "price")).alias("best")
-    return points.groupBy("coin_id", "price_time").agg(best).select("coin_id", "price_time", "best.*")
+    return points.groupBy(key).agg(best).select(*key, "best.*")
 
 
 def last_per_day(points: DataFrame, value: str) -> DataFrame:

@@ -16,7 +16,6 @@ from rankdrift.plans.screens import CATEGORY_LEADERS, Screen
 from rankdrift.plans.segments import category_agg, totals_by
 from rankdrift.runtime import checkpoint, output_folder
 from rankdrift.sinks.exports import read_csv, write_csv
-from rankdrift.sources.feeds import PRICE_CHARTS
 
 # The headers under which category totals are exchanged with dashboards.
 TOTALS_HEADERS = {
@@ -113,6 +112,6 @@ def leader_coin_correlation(
 ) -> DataFrame:
     """The correlation of daily price returns for every pair of screened coins and benchmarks."""
     coins = screened_coins(read_protocols(spark, data_dir), screen)
-    fetches = charts.charts_of(PRICE_CHARTS.read(spark, data_dir), coins)
+    fetches = charts.read_charts_of(spark, data_dir, coins)
     returns = checkpoint(charts.daily_returns(fetches, (first_day, last_day)))
     return series.correlate(returns, coins, ("coin_a", "coin_b"))

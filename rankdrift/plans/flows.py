@@ -17,7 +17,7 @@ def category_capital_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     protocols = read_protocols(spark, data_dir).fillna({"native_tvl": 0.0})
     before, now = F.col("before"), F.col("now")
     return (
-        day_over_day(protocols, SNAPSHOT, ["category", "id"], "native_tvl")
+        day_over_day(protocols, protocols, SNAPSHOT, ["category", "id"], "native_tvl")
         .where(F.isnotnull("category"))
         .groupBy("day", "category")
         .agg(
@@ -38,7 +38,8 @@ def cross_chain_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     moves more than it lost or gained. The matching stays within one protocol's own chain list and
     is summed before anything is shuffled.
     """
-    chain_rows = explode_chains(read_protocols(spark, data_dir))
+    protocols = read_protocols(spark, data_dir)
+    chain_rows = explode_chains(protocols.where(F.array_size("chains") > 1))
     change = F.col("now") - F.col("before")
     loss, gain = F.when(change < 0, -change), F.when(change > 0, change)
 
@@ -46,7 +47,7 @@ def cross_chain_flows(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.collect_list(F.when(amount.isNotNull(), F.struct("chain", amount)))
 
     shifted = (
-        day_over_day(chain_rows, SNAPSHOT, ["id", "chain"], "tvl_chain_specific")
+        day_over_day(chain_rows, protocols, SNAPSHOT, ["id", "chain"], "tvl_chain_specific")
         .where(change != 0)
         .groupBy("day", "id")
         .agg(

@@ -86,9 +86,9 @@ def historical_category_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     protocols = read_protocols(spark, data_dir).select("id", SNAPSHOT, "slug", "category")
     current = latest_per_key(protocols, ["id"], [SNAPSHOT]).dropna()
-    # Joining whole lists lets the protocols that share a slug unfold it in their own tasks.
-    histories = current.join(read_histories(spark, data_dir), "slug")
+    # Whole lists are dealt out by protocol, so those that share a slug unfold it side by side.
     key = ["id", "category"]
+    histories = current.join(read_histories(spark, data_dir), "slug").repartition(*key)
     days = daily_tvl(history_points(histories, key), key).select("id", "day", "category", "tvl")
     measures = [
         Ranking("rank_tvl_cat", "category", "tvl"),

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from rankdrift.operators.latest import last_of_day
 from rankdrift.operators.measures import Ranking
-from rankdrift.operators.ranking import top_rows
+from rankdrift.operators.ranking import rank_segments, top_rows
 from rankdrift.operators.reshape import one_row_each
 from rankdrift.operators.series import days_away
+from rankdrift.operators.sizing import checkpoint_if_large
 from rankdrift.plans import ranks
 from rankdrift.plans.protocols import SNAPSHOT, deployments, read_protocols
+from rankdrift.plans.segments import all_segment_totals
 
 SIZE_IN_CATEGORY = {"mcap": ranks.MCAP_IN_CATEGORY, "tvl": ranks.TVL_IN_CATEGORY}
 SIZE_IN_NATIVE_CHAIN = {"mcap": ranks.MCAP_IN_NATIVE_CHAIN, "tvl": ranks.TVL_IN_NATIVE_CHAIN}
@@ -31,6 +33,7 @@ def previously(column: str, segment: str, appearances: int = 1) -> Column:
 
 
 def shift_of(ranking: Ranking, appearances: int = 1) -> Column:
+    """How many ranks the protocol has risen over that many appearances."""
     return previously(ranking.name, ranking.segment, appearances) - F.col(ranking.name)
 
 
@@ -92,6 +95,19 @@ def chain_rank_movers(spark: SparkSession, data_dir: str, count: int = 5) -> Dat
     return biggest_movers(moves, ["chain"], count)
 
 
+def segment_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The league table of the segments themselves: their ranks by mcap and TVL, and the shifts.
+
+    Categories, native chains and listed chains are each ranked among their own type.
+    """
+    totals = checkpoint_if_large(all_segment_totals(read_protocols(spark, data_dir)))
+    key = ["segment_type", "segment"]
+    rankings = [Ranking(f"rank_{metric}", "segment_type", metric) for metric in ("mcap", "tvl")]
+    history = Window.partitionBy(key).orderBy(SNAPSHOT)
+    shifts = {f"shift_{r.metric}": F.lag(r.name).over(history) - F.col(r.name) for r in rankings}
+    return rank_segments(totals, rankings, scope=SNAPSHOT, key=key).withColumns(shifts)
+
+
 def off_radar_risers(
     spark: SparkSession, data_dir: str, days: int = 7, leading_ranks: int = 3
 ) -> DataFrame:

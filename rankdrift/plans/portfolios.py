@@ -17,7 +17,6 @@ from rankdrift.plans.protocols import SNAPSHOT, read_protocols
 from rankdrift.plans.ranks import MCAP_IN_CATEGORY, TVL_IN_CATEGORY
 from rankdrift.plans.screens import CATEGORY_LEADERS, Screen
 from rankdrift.runtime import checkpoint
-from rankdrift.sources.feeds import PRICE_CHARTS
 
 
 def leading_coins(protocols: DataFrame, ranking: Ranking, top_ranks: int) -> DataFrame:
@@ -25,7 +24,8 @@ def leading_coins(protocols: DataFrame, ranking: Ranking, top_ranks: int) -> Dat
     columns = ["id", SNAPSHOT, "gecko_id", ranking.segment, ranking.metric]
     newest = at_latest_time(protocols, SNAPSHOT).select(columns)
     leaders = top_ranked(newest, ranking, top_ranks, scope=SNAPSHOT, key=["id"])
-    return charts.coins_of(leaders, ranking.segment)
+    coins = leaders.select(ranking.segment, F.col("gecko_id").alias("coin_id"))
+    return checkpoint(coins.distinct())
 
 
 def leader_portfolio_returns(
@@ -38,7 +38,7 @@ def leader_portfolio_returns(
     protocols = read_protocols(spark, data_dir)
     leaders = screen.leaders(last_of_day(protocols, SNAPSHOT), "day", "gecko_id")
     holdings = checkpoint(charts.coins_of(leaders, "day"))
-    returns = charts.daily_returns(charts.charts_of(PRICE_CHARTS.read(spark, data_dir), holdings))
+    returns = charts.daily_returns(charts.read_charts_of(spark, data_dir, holdings))
     outcomes = (
         holdings.join(returns.withColumn("day", F.date_sub("day", 1)), ["coin_id", "day"], "left")
         .groupBy("day")
@@ -63,8 +63,7 @@ def min_variance_portfolios(
 ) -> DataFrame:
     """For each category, the long-only mix of its leading coins whose daily returns vary least."""
     coins = leading_coins(read_protocols(spark, data_dir), TVL_IN_CATEGORY, top_ranks)
-    coins = checkpoint(coins)
-    fetches = charts.charts_of(PRICE_CHARTS.read(spark, data_dir), coins)
+    fetches = charts.read_charts_of(spark, data_dir, coins)
     candidates = coins.join(charts.return_profiles(fetches, last_day, days), "coin_id").select(
         F.col("category").alias("group"),
         F.col("coin_id").alias("key"),
@@ -87,7 +86,7 @@ def correlated_coin_groups(
     Holding several coins of one block diversifies little.
     """
     coins = leading_coins(read_protocols(spark, data_dir), MCAP_IN_CATEGORY, top_ranks)
-    fetches = charts.charts_of(PRICE_CHARTS.read(spark, data_dir), coins)
+    fetches = charts.read_charts_of(spark, data_dir, coins)
     profiles = charts.return_profiles(fetches, last_day, days)
     profiles = checkpoint(profiles.select(F.col("coin_id").alias("key"), "profile"))
     members = with_component(profiles.select("key"), "key", similarity_links(profiles, threshold))
@@ -107,7 +106,7 @@ def approx_coin_neighbours(
     days: int = charts.PROFILE_DAYS,
 ) -> DataFrame:
     """For every coin, the coins whose returns move most like its own."""
-    profiles = charts.return_profiles(PRICE_CHARTS.read(spark, data_dir), last_day, days)
+    profiles = charts.return_profiles(charts.read_all_charts(spark, data_dir), last_day, days)
     found = nearest_neighbours(profiles.withColumnRenamed("coin_id", "key"), count)
     return found.select("key", "position", "neighbour", "correlation").toDF(
         "coin_id", "position", "neighbour_id", "correlation"

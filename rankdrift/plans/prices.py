@@ -19,7 +19,6 @@ from rankdrift.plans.protocols import SNAPSHOT, read_protocols
 from rankdrift.plans.screens import CATEGORY_LEADERS, Screen
 from rankdrift.runtime import checkpoint, in_parallel, output_folder
 from rankdrift.sinks.exports import write_csv
-from rankdrift.sources.feeds import PRICE_CHARTS
 
 
 def screened_coins(protocols: DataFrame, screen: Screen = CATEGORY_LEADERS) -> DataFrame:
@@ -42,9 +41,8 @@ def screened_price_history(
     the chosen coins for which no fetch has succeeded.
     """
     folder = output_folder(spark, output_dir, "screened-prices")
-    fetches = PRICE_CHARTS.read(spark, data_dir)
     coins = screened_coins(read_protocols(spark, data_dir), screen)
-    succeeded = charts.charts_of(fetches, coins).where(F.isnotnull("prices"))
+    succeeded = charts.read_charts_of(spark, data_dir, coins).where(F.isnotnull("prices"))
     points = charts.between_midnights(charts.chart_points(succeeded), start, end)
     prices = checkpoint(charts.winning_points(points).drop("fetched_at"))
     unfetched = coins.join(succeeded.select("coin_id").distinct(), "coin_id", "left_anti")
@@ -69,7 +67,7 @@ def align_benchmark_prices(
     A coin meets only the benchmark points between its own first and last, found day by day.
     """
     points = charts.between_midnights(
-        charts.chart_points(PRICE_CHARTS.read(spark, data_dir)), start, end
+        charts.chart_points(charts.read_all_charts(spark, data_dir)), start, end
     )
     own = points.where(F.col("coin_id") != benchmark)
     spans = own.groupBy("coin_id").agg(
@@ -102,7 +100,7 @@ def snapshot_price_asof(
     """
     coin = F.col("gecko_id").alias("coin_id")
     protocols = read_protocols(spark, data_dir).select("id", SNAPSHOT, coin, "native_tvl")
-    points = charts.chart_points(PRICE_CHARTS.read(spark, data_dir)).where(F.col("price") > 0)
+    points = charts.chart_points(charts.read_all_charts(spark, data_dir)).where(F.col("price") > 0)
     matching = {"key": "coin_id", "time": "price_time", "at": SNAPSHOT, "tolerance": max_age}
     of_benchmark = points.where(F.col("coin_id") == benchmark)
     benchmark_prices = points_in_force(of_benchmark, protocols, **matching).select(
@@ -121,7 +119,7 @@ def snapshot_price_asof(
 
 def coin_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's total return, daily volatility and deepest fall from a peak."""
-    closes = charts.daily_closes(PRICE_CHARTS.read(spark, data_dir))
+    closes = charts.daily_closes(charts.read_all_charts(spark, data_dir))
     peak = F.max("price").over(Window.partitionBy("coin_id").orderBy("day"))
     overall = relative_change(F.max_by("price", "day"), F.min_by("price", "day"))
     return (
@@ -141,7 +139,7 @@ def coin_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coin_benchmark_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beta and correlation of every coin's daily returns against each benchmark's."""
-    fetches = PRICE_CHARTS.read(spark, data_dir)
+    fetches = charts.read_all_charts(spark, data_dir)
     benchmarks = charts.daily_returns(fetches.where(F.col("coin_id").isin(*charts.BENCHMARKS)))
     # At most one row per benchmark and calendar day.
     market = F.broadcast(benchmarks.toDF("benchmark", "day", "market_return"))
@@ -178,7 +176,7 @@ def price_to_sales(
         .groupBy(F.col("id").alias("coin_id"))
         .agg(F.max(F.struct("fetched_at", fdv))[fdv].alias("fdv"))
     )
-    points = charts.chart_points(PRICE_CHARTS.read(spark, data_dir), "total_volumes", "volume")
+    points = charts.chart_points(charts.read_all_charts(spark, data_dir), "total_volumes", "volume")
     volumes = (
         charts.last_per_day(points, "volume")
         .where(F.col("day").between(first_day, last_day))
@@ -189,5 +187,6 @@ def price_to_sales(
     return (
         valuations.join(volumes, "coin_id", "left")
         .fillna(0, ["volume_days", "volume_12m"])
-        .withColumns({"take_rate": F.lit(float(take_rate)), "price_to_sales": ratio("fdv", revenue)})
+        .withColumn("take_rate", F.lit(float(take_rate)))
+        .withColumn("price_to_sales", ratio("fdv", revenue))
     )

@@ -1,17 +1,20 @@
 """Screens: pick the top segments of each snapshot, then the top protocols within them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankdrift.operators.joins import attach
 from rankdrift.operators.measures import Ranking
 from rankdrift.operators.ranking import rank_segments, top_ranked, top_rows
-from rankdrift.operators.reshape import one_row_each, stack
-from rankdrift.plans.protocols import SNAPSHOT, read_protocols
+from rankdrift.operators.reshape import one_row_each
+from rankdrift.operators.sizing import checkpoint_if_large
+from rankdrift.plans.protocols import SNAPSHOT, explode_chains, read_protocols
 from rankdrift.plans.ranks import TVL_IN_CATEGORY, TVL_ON_CHAIN, VALUATION_IN_NATIVE_CHAIN
-from rankdrift.plans.segments import SEGMENT_TVL, members_of, totals_by
+from rankdrift.plans.segments import all_segment_totals, totals_by
+from rankdrift.runtime import in_parallel
 
 
 @dataclass(frozen=True)
@@ -19,11 +22,12 @@ class Screen:
     """A screen over cleaned protocols.
 
     Attributes:
-        ranking: How protocols are ranked. Its segment column is the type of segment screened.
+        ranking: How protocols are ranked.
         total_of: The metric whose total orders the segments; ties go by name.
         top_segments: How many segments are kept in each snapshot.
         top_ranks: The worst dense rank that still makes a leader.
         largest_first: Whether the largest or the smallest segments are kept.
+        segment_type: The type of segment screened, if it is not the one that ``ranking`` uses.
     """
 
     ranking: Ranking = TVL_IN_CATEGORY
@@ -31,38 +35,49 @@ class Screen:
     top_segments: int = 10
     top_ranks: int = 3
     largest_first: bool = True
+    segment_type: str | None = None
 
     def segments(self, protocols: DataFrame) -> DataFrame:
         """The kept segments, with their ``segment_total`` and ``segment_position``."""
-        segment = self.ranking.segment
-        totals = totals_by(protocols, segment, self.total_of)
-        order = [F.desc(self.total_of) if self.largest_first else self.total_of, segment]
+        totals = totals_by(protocols, self._screened, self.total_of)
+        order = [F.desc(self.total_of) if self.largest_first else self.total_of, self._screened]
         kept = top_rows(totals, [SNAPSHOT], order, self.top_segments, "segment_position")
         return kept.withColumnRenamed(self.total_of, "segment_total")
 
     def leaders(self, protocols: DataFrame, *columns: str) -> DataFrame:
-        """The leaders of the kept segments, with their rank and the given columns."""
+        """The leaders in the kept segments, with their rank and the given columns."""
         candidates = self._candidates(protocols, *columns)
-        best = top_ranked(candidates, self.ranking, self.top_ranks, scope=SNAPSHOT, key=self._key)
+        best = partial(top_ranked, candidates, self.ranking, self.top_ranks)
         return self._in_kept_segments(best, protocols)
 
     def members(self, protocols: DataFrame, *columns: str) -> DataFrame:
         """All protocols of the kept segments with their rank; leaders are ``selected``."""
-        kept = self._in_kept_segments(self._candidates(protocols, *columns), protocols)
-        ranked = rank_segments(kept, [self.ranking], scope=SNAPSHOT, key=self._key, repeats=True)
+        candidates = self._candidates(protocols, *columns)
+        ranked = partial(rank_segments, candidates, [self.ranking], repeats=True)
         leads = F.coalesce(F.col(self.ranking.name) <= self.top_ranks, F.lit(False))
-        return ranked.withColumn("selected", leads)
+        return self._in_kept_segments(ranked, protocols).withColumn("selected", leads)
+
+    @property
+    def _screened(self) -> str:
+        return self.segment_type or self.ranking.segment
 
     @property
     def _key(self) -> list[str]:
-        return ["id", self.ranking.segment]
+        return ["id", "chain"] if "chain" in (self._screened, self.ranking.segment) else ["id"]
 
     def _candidates(self, protocols: DataFrame, *columns: str) -> DataFrame:
-        needed = ["id", SNAPSHOT, self.ranking.segment, self.ranking.metric, *columns]
-        return members_of(protocols, self.ranking.segment).select(*dict.fromkeys(needed))
+        rows = explode_chains(protocols) if "chain" in self._key else protocols
+        needed = ["id", SNAPSHOT, self._screened, self.ranking.segment, self.ranking.metric]
+        return rows.select(*dict.fromkeys([*needed, *columns]))
 
-    def _in_kept_segments(self, rows: DataFrame, protocols: DataFrame) -> DataFrame:
-        return attach(rows, self.segments(protocols), [SNAPSHOT, self.ranking.segment], "inner")
+    def _in_kept_segments(self, rank: Callable[..., DataFrame], protocols: DataFrame) -> DataFrame:
+        # On large input both sides run jobs, which don't depend on each other.
+        ranked, kept = in_parallel(
+            protocols.sparkSession,
+            lambda: rank(scope=SNAPSHOT, key=self._key),
+            lambda: checkpoint_if_large(self.segments(protocols)),
+        )
+        return ranked.join(kept, [SNAPSHOT, self._screened])
 
 
 CATEGORY_LEADERS = Screen()
@@ -72,13 +87,7 @@ CHEAPEST_IN_NATIVE_CHAINS = Screen(VALUATION_IN_NATIVE_CHAIN, total_of="mcap")
 
 def top_segments(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The largest and the smallest segments of every type, by mcap and by TVL, per snapshot."""
-    protocols = read_protocols(spark, data_dir)
-    totals = stack(
-        totals_by(protocols, segment_type, "mcap", tvl)
-        .toDF("segment", SNAPSHOT, "mcap", "tvl")
-        .withColumn("segment_type", F.lit(segment_type))
-        for segment_type, tvl in SEGMENT_TVL.items()
-    )
+    totals = all_segment_totals(read_protocols(spark, data_dir))
     lists = one_row_each(
         {"metric": F.lit(metric), "direction": F.lit(direction), "total": metric}
         for metric in ("mcap", "tvl")

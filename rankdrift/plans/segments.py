@@ -5,22 +5,27 @@ A segment's type is the column that names it: ``category``, ``native_chain`` or
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankdrift.functions.numbers import ratio, total
-from rankdrift.functions.times import start_of_day
+from rankdrift.functions.times import during
 from rankdrift.operators.latest import last_of_day
 from rankdrift.operators.measures import Ranking, Total
 from rankdrift.operators.ranking import rank_segments
 from rankdrift.operators.reshape import one_row_each, stack
 from rankdrift.operators.series import days_away
+from rankdrift.operators.sizing import checkpoint_if_large
 from rankdrift.plans.protocols import SNAPSHOT, deployments, explode_chains, read_protocols, records
 
 # The TVL that a protocol brings to a segment of each type.
-SEGMENT_TVL = {"category": "native_tvl", "native_chain": "native_tvl", "chain": "tvl_chain_specific"}
+SEGMENT_TVL = {
+    "category": "native_tvl",
+    "native_chain": "native_tvl",
+    "chain": "tvl_chain_specific",
+}
 # The types of which a protocol has exactly one segment.
 HOME_SEGMENTS = ("category", "native_chain")
 
@@ -51,6 +56,23 @@ def totals_by(protocols: DataFrame, segment_type: str, *metrics: str) -> DataFra
     return segment_totals(members, segment_type, *metrics)
 
 
+def all_segment_totals(protocols: DataFrame) -> DataFrame:
+    """The ``mcap`` and ``tvl`` of every ``segment`` of every ``segment_type``, per snapshot."""
+    at_home = per_home_segment(records(protocols, *HOME_SEGMENTS, "mcap", "native_tvl"))
+    deployed = records(deployments(protocols), "chain", "mcap", "tvl_chain_specific")
+    members = [
+        at_home.withColumnRenamed("native_tvl", "tvl").where(F.isnotnull("segment")),
+        deployed.withColumn("segment_type", F.lit("chain")).withColumnsRenamed(
+            {"chain": "segment", "tvl_chain_specific": "tvl"}
+        ),
+    ]
+    return (
+        stack(members)
+        .groupBy(SNAPSHOT, "segment_type", "segment")
+        .agg(total("mcap").alias("mcap"), total("tvl").alias("tvl"))
+    )
+
+
 def native_chain_agg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market cap and whole TVL of each native chain's protocols, per snapshot."""
     return totals_by(read_protocols(spark, data_dir), "native_chain", "mcap", "native_tvl")
@@ -139,10 +161,7 @@ def segment_drilldown(
     last_day: date = date(2022, 3, 31),
 ) -> DataFrame:
     """Drill into segments, each given as (type, name), over a period of UTC days."""
-    protocols = read_protocols(spark, data_dir).where(
-        (F.col(SNAPSHOT) >= start_of_day(first_day))
-        & (F.col(SNAPSHOT) < start_of_day(last_day + timedelta(days=1)))
-    )
+    protocols = read_protocols(spark, data_dir).where(during(SNAPSHOT, first_day, last_day))
     return stack(drill_down(protocols, *segment) for segment in segments)
 
 
@@ -158,7 +177,7 @@ def segment_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Total("market_tvl", "segment_type", "tvl")
     segment = ["segment_type", "segment"]
     return (
-        rank_segments(totals, [market], scope="day", key=segment)
+        rank_segments(checkpoint_if_large(totals), [market], scope="day", key=segment)
         .where(F.isnotnull("segment"))
         .withColumn("share", ratio("tvl", "market_tvl"))
         .withColumn("share_week_ago", days_away("share", segment, -7))

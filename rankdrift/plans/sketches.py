@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankdrift.functions.times import utc_day
-from rankdrift.operators.joins import attach
 from rankdrift.operators.search import with_reached
 from rankdrift.operators.series import day_range
 from rankdrift.plans.protocols import SNAPSHOT, explode_chains, read_protocols, records

@@ -212,7 +212,8 @@ coin_shares AS (
     SELECT poll_id, updated_at, key AS coin, number AS share
     FROM (
         FROM nodes WHERE feed = 'global_payloads'
-        QUALIFY parent = max(node) FILTER (path = '$.data.market_cap_percentage' AND type = 'OBJECT')
+        QUALIFY parent = max(node)
+            FILTER (path = '$.data.market_cap_percentage' AND type = 'OBJECT')
             OVER (PARTITION BY document_id)
     )
     JOIN global_polls ON poll_id = document_id

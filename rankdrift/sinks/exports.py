@@ -7,7 +7,7 @@ and line breaks are kept; lists and maps are JSON text. JSON files hold one reco
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from rankdrift.files import SharedPath
 from rankdrift.functions.json_text import is_nested, nested_to_text, text_to_nested
@@ -38,18 +38,22 @@ def write_csv(rows: DataFrame, folder: str, append: bool = False) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read CSV files whose header must match ``schema``. A malformed row is an error."""
-    flat = [StructField(f.name, StringType() if is_nested(f.dataType) else f.dataType) for f in schema]
+    flat = StructType()
+    for field in schema:
+        flat.add(field.name, StringType() if is_nested(field.dataType) else field.dataType)
     # Spark reads both an empty field and "" as null unless the null marker is something else.
     reader = spark.read.options(**CSV_OPTIONS, nullValue=uuid.uuid4().hex)
-    rows = reader.csv(folder, StructType(flat), multiLine=True, enforceSchema=False, mode="FAILFAST")
+    rows = reader.csv(folder, flat, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return rows.withColumns(text_to_nested(schema))
 
 
 def write_json(rows: DataFrame, folder: str) -> None:
+    """Write JSON files into a new folder, with nulls spelled out."""
     rows.write.options(**TIME_OPTIONS).json(folder, ignoreNullFields=False)
 
 
 def read_json(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read JSON files under a declared schema. A malformed record is an error."""
     return spark.read.options(**TIME_OPTIONS).json(folder, schema, mode="FAILFAST")
 
 

@@ -11,6 +11,7 @@ that is under way keeps the rows it started with.
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timezone
 
@@ -40,6 +41,7 @@ class ParquetWarehouse(Warehouse):
         super().__init__(spark)
         self.root = SharedPath(spark, output_folder(spark, root, "warehouse"))
         self._publishing = threading.Lock()
+        self._last_seen: tuple[int, dict[str, Holdings]] = (0, {})
 
     def read(self, table: Table, days: Days = None) -> DataFrame:
         holdings = self._holdings(table)
@@ -86,7 +88,8 @@ class ParquetWarehouse(Warehouse):
 
     def publish(self, changes: Sequence[Change]) -> None:
         with self._publishing:
-            number, tables = self._last_run()
+            number, before = self._last_run()
+            tables = dict(before)
             for change in changes:
                 tables[change.table.name] = _after(change, tables.get(change.table.name, {}))
             run = {
@@ -105,10 +108,14 @@ class ParquetWarehouse(Warehouse):
         return self.spark.read.json(files, schema).select("run", "completed_at", written)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table as one batch, once many small loads have scattered it over files."""
-        if len(self._holdings(table)) > 1:
+        """Rewrite as one batch the days that several loads have scattered. This is a load too."""
+        holdings = self._holdings(table)
+        batches = Counter(day for held in holdings.values() for day in held["days"])
+        scattered = sorted(date.fromisoformat(day) for day, count in batches.items() if count > 1)
+        days = scattered if table.timed_by else None
+        if len(holdings) > 1 and days != []:
             with self.load() as load:
-                load.replace(table, self.read(table))
+                load.replace(table, self.read(table, days), days)
 
     def unused_folders(self, table: Table) -> list[str]:
         """The batches that were replaced or never published, for a retention policy to expire.
@@ -132,8 +139,15 @@ class ParquetWarehouse(Warehouse):
         return self._last_run()[1].get(table.name, {})
 
     def _last_run(self) -> tuple[int, dict[str, Holdings]]:
-        number = (self.root / "_runs").count("*.json")
-        return number, json.loads(self._run_file(number).read_text())["tables"] if number else {}
+        """The number of the last completed run, and the holdings of each table after it."""
+        seen, tables = self._last_seen
+        if not self._run_file(seen + 1).exists():
+            return seen, tables
+        number = seen + 1 if seen else (self.root / "_runs").count("*.json")
+        while self._run_file(number + 1).exists():
+            number += 1
+        self._last_seen = latest = number, json.loads(self._run_file(number).read_text())["tables"]
+        return latest
 
     def _run_file(self, number: int) -> SharedPath:
         return self.root / "_runs" / f"{number:08d}.json"

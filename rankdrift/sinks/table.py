@@ -1,5 +1,6 @@
 """The declaration of a stored table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rankdrift.functions.times import utc_day
+from rankdrift.functions.times import during, utc_day
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,7 @@ class Table:
 
     @cached_property
     def schema(self) -> StructType:
+        """All stored columns, the bookkeeping first."""
         return StructType.fromDDL(", ".join(filter(None, [self.bookkeeping, self.columns])))
 
     @cached_property
@@ -50,6 +52,10 @@ class Table:
         """The day that a row is filed under; null in a table without time."""
         return utc_day(self.timed_by) if self.timed_by else F.lit(None).cast("date")
 
+    def is_on(self, days: Sequence[date]) -> Column:
+        """Whether a row is filed under one of some days, in a form that lets a scan skip others."""
+        return during(self.timed_by, min(days), max(days)) & self.day.isin(*days)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick, order and type the declared columns by name. A missing one is an error."""
         return rows.select(self.schema.names).to(self.schema)

@@ -100,12 +100,17 @@ class Warehouse(ABC):
         for change in load.changes:
             log.info("Wrote %d rows to %s.", change.batch.rows, change.table.name)
 
-    def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows whose delivery the table lacks. Only their own days are searched."""
+    def unseen(self, table: Table, rows: DataFrame, days: Days = None) -> DataFrame:
+        """The rows whose delivery the table lacks.
+
+        Only the stored rows of their own days are searched. Pass those ``days`` if they are known.
+        """
         if self.is_empty(table):
             return rows
-        stored = self.read(table, table.days_of(rows) if table.timed_by else None)
-        return rows.join(stored.select(*table.delivery), list(table.delivery), "left_anti")
+        if table.timed_by and days is None:
+            days = table.days_of(rows)
+        stored = self.read(table, days).select(*table.delivery)
+        return rows.join(stored, list(table.delivery), "left_anti")
 
     def sizes(self, tables: Iterable[Table]) -> DataFrame:
         """One row per table: ``table_name``, ``total_rows`` counted in storage, ``n_columns``."""
@@ -163,8 +168,10 @@ class Load:
         warehouse = self.warehouse
         if warehouse.is_empty(table):
             return self.append(table, build(rows))
-        days = table.days_of(warehouse.unseen(table, rows))
+        days = table.days_of(rows)
+        if set(days) & set(warehouse.stored_days(table)):
+            days = table.days_of(warehouse.unseen(table, rows, days))
         if not days:
             return None
-        unseen = warehouse.unseen(table, rows.where(table.day.isin(days)))
+        unseen = warehouse.unseen(table, rows.where(table.is_on(days)), days)
         return self.replace(table, build(stack([unseen, warehouse.read(table, days)])), days)

@@ -19,6 +19,14 @@ from rankdrift.sources.feeds import Feed
 
 @dataclass(frozen=True, kw_only=True)
 class DocumentFeed(Feed):
+    """A feed with one JSON ``body`` per row.
+
+    Attributes:
+        content_path: Where the content lies in a body, as a JSON path.
+        content_type: The type that the content is read as, in DDL.
+        is_usable: Whether some content, which is null if it doesn't fit the type, is accepted.
+    """
+
     content_path: str
     content_type: str
     is_usable: Callable[[Column], Column] = F.isnotnull
@@ -46,14 +54,17 @@ class DocumentFeed(Feed):
         )
 
     def read_accepted(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The accepted documents in a data folder, each once."""
         return accepted(self.parse(self.read(spark, data_dir)))
 
 
 def accepted(documents: DataFrame) -> DataFrame:
+    """The parsed documents that have usable ``content``."""
     return documents.where(F.isnull("reason")).drop("reason", "body")
 
 
 def rejected(documents: DataFrame) -> DataFrame:
+    """The other parsed documents, as they came and with their ``reason``."""
     return documents.where(F.isnotnull("reason")).drop("content")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankdrift.functions.numbers import finite_numbers, finite_values
-from rankdrift.operators.sizing import is_small
+from rankdrift.operators.sizing import spread
 from rankdrift.sources.feeds import PROTOCOL_RECORD
 
 FILE_CHARACTERS = 32 * 2**20
@@ -23,9 +23,6 @@ FILE_CHARACTERS = 32 * 2**20
 
 def land_snapshots(raw: DataFrame, folder: str, file_characters: int = FILE_CHARACTERS) -> None:
     """Add raw protocol rows to the lake. JSON has no NaN or infinity, so those land as null."""
-    # A feed lies in order of arrival, so its tasks hold few snapshots each and need no shuffle.
-    # Only a small one may be a single row group, which would leave all the work to one task.
-    spread = raw.hint("rebalance", "ingestion_time") if is_small(raw) else raw
     landable = finite_numbers(raw.schema) | {"chain_tvls": finite_values("chain_tvls")}
     record = F.to_json(F.struct(*(name for name in raw.columns if name != "ingestion_time")))
 
@@ -35,8 +32,10 @@ def land_snapshots(raw: DataFrame, folder: str, file_characters: int = FILE_CHAR
             for array in _json_arrays(map(itemgetter(1), of_snapshot), file_characters):
                 yield pd.DataFrame({"snapshot": [snapshot], "value": [array]})
 
+    # A feed lies in order of arrival, so each task holds few snapshots and writes few files.
     (
-        spread.sortWithinPartitions("ingestion_time")
+        spread(raw, "ingestion_time")
+        .sortWithinPartitions("ingestion_time")
         .withColumns(landable)
         .select(F.unix_micros("ingestion_time").alias("snapshot"), record.alias("record"))
         .mapInPandas(pack, "snapshot BIGINT, value STRING")

@@ -109,7 +109,9 @@ def _update_slots(load: Load, batch: DataFrame) -> None:
 def _pair_polls(load: Load, batch: DataFrame) -> None:
     global_polls = _documents(GLOBAL_PAYLOADS, batch).select("*", total_market_cap_usd())
     defi_polls = _documents(DEFI_PAYLOADS, batch).select(
-        "*", defi_figure("defi_market_cap"), defi_figure("defi_dominance").alias("reported_dominance")
+        "*",
+        defi_figure("defi_market_cap"),
+        defi_figure("defi_dominance").alias("reported_dominance"),
     )
     new_global, new_defi = in_parallel(
         batch.sparkSession,
@@ -127,10 +129,11 @@ def _pair_polls(load: Load, batch: DataFrame) -> None:
     load.append_new(POLL_PAIRS, pairs.withColumn("computed_dominance", dominance))
 
 
-MARKET_HISTORY_JOB = StreamJob("market_history", (GLOBAL_PAYLOADS, DEFI_PAYLOADS), _extend_histories)
+_BOTH_FEEDS = (GLOBAL_PAYLOADS, DEFI_PAYLOADS)
+MARKET_HISTORY_JOB = StreamJob("market_history", _BOTH_FEEDS, _extend_histories)
 HOURLY_MARKET_JOB = StreamJob("hourly_market", (GLOBAL_PAYLOADS,), _update_hours)
 FEED_COVERAGE_JOB = StreamJob("feed_coverage", (GLOBAL_PAYLOADS,), _update_slots)
-POLL_PAIRS_JOB = StreamJob("poll_pairs", (GLOBAL_PAYLOADS, DEFI_PAYLOADS), _pair_polls)
+POLL_PAIRS_JOB = StreamJob("poll_pairs", _BOTH_FEEDS, _pair_polls)
 
 
 def stream_market_history(

@@ -70,4 +70,5 @@ class StreamJob:
 
 
 def rows_of(feed: Feed, batch: DataFrame) -> DataFrame:
+    """One feed's part of a micro-batch."""
     return batch.where(F.col("feed") == feed.name)

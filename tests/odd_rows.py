@@ -110,7 +110,8 @@ def _documents(*bodies) -> list[dict]:
     return rows * 2
 
 
-_FIELDS = {"a": "1.5", "b": None, "c": "NaN", "d": True, "e": [1], "f": {"g": 1}, "": -2, "A": "1,5"}
+_FIELDS = {"a": "1.5", "b": None, "c": "NaN", "d": True, "e": [1], "f": {}, "": -2, "A": "1,5"}
+_CATEGORY = {"id": "a", "num_tokens": 1.5, "last_updated": "2022-03-13T02:30:00.5-03:30"}
 
 BY_FEED = {
     feeds.PROTOCOL_SNAPSHOTS: _protocols(),
@@ -140,7 +141,7 @@ BY_FEED = {
         {"data": []},
     ),
     documents.CATEGORY_PAYLOADS: _documents(
-        {"data": [{"id": "a", "num_tokens": 1.5, "last_updated": "2022-03-13T02:30:00.5-03:30"}] * 2},
+        {"data": [_CATEGORY, _CATEGORY]},
         {"data": [None, 7, {}, {"name": " x ", "num_tokens": "3", "last_updated": "yesterday"}]},
         {"data": []},
         {"data": {"id": "a"}},

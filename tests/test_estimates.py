@@ -35,7 +35,8 @@ def test_active_protocols_are_near_the_exact_count(spark, mixed_dir):
     counts = exact(
         """WITH active AS (SELECT DISTINCT chain, day, id FROM chain_rows
             WHERE tvl_chain_specific > 0)
-        SELECT d.chain, d.day, count(DISTINCT id) AS n FROM (SELECT DISTINCT chain, day FROM active) d
+        SELECT d.chain, d.day, count(DISTINCT id) AS n
+        FROM (SELECT DISTINCT chain, day FROM active) d
         JOIN active a ON a.chain = d.chain AND a.day BETWEEN d.day - 6 AND d.day GROUP BY ALL""",
         mixed_dir,
     )
@@ -45,11 +46,12 @@ def test_active_protocols_are_near_the_exact_count(spark, mixed_dir):
 
 def test_percentiles_are_near_the_exact_ones_and_keep_the_order(spark, feeds, mixed_dir):
     values = np.random.default_rng(1).lognormal(3, 3, 30_000).round()
-    feeds.deliver(PROTOCOL_SNAPSHOTS, [protocol(n, at(50), tvl=tvl) for n, tvl in enumerate(values)])
+    feeds.deliver(PROTOCOL_SNAPSHOTS, [protocol(n, at(50), tvl=x) for n, x in enumerate(values)])
     feeds.deliver(PROTOCOL_SNAPSHOTS, pq.read_table(PROTOCOL_SNAPSHOTS.path(mixed_dir)))
 
     placed = plans.approx_tvl_percentile(spark, feeds.path).toArrow().to_pandas()
-    assert len(placed) == len(exact("SELECT id FROM protocols WHERE native_tvl NOTNULL", feeds.path))
+    with_tvl = exact("SELECT id FROM protocols WHERE native_tvl IS NOT NULL", feeds.path)
+    assert len(placed) == len(with_tvl)
     for _, snapshot in placed.sort_values("tvl").groupby("ingestion_time"):
         error = snapshot["percentile"] - snapshot["tvl"].rank(method="max", pct=True)
         assert error.abs().max() <= 0.005 + 1 / len(snapshot)
@@ -72,7 +74,7 @@ def test_clusters_are_tight_and_coins_are_nearest_to_their_own(spark, mixed_dir)
 
 def test_a_single_coin_is_a_cluster_without_neighbours(spark, feeds):
     prices = [(at(day), 2.0 + day % 3) for day in range(-30, 15)]
-    feeds.deliver(PRICE_CHARTS, [chart("only", at(20), prices), chart("short", at(20), prices[20:])])
+    feeds.deliver(PRICE_CHARTS, [chart("only", at(20), prices), chart("new", at(20), prices[20:])])
     assert_rows(models.coin_return_clusters(spark, feeds.path), [("only", 0)])
     assert_rows(plans.approx_coin_neighbours(spark, feeds.path), [])
 

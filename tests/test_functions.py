@@ -113,7 +113,8 @@ def test_json_must_be_exactly_one_value(check):
 
 
 def test_a_constant_series_has_no_correlation_or_slope(spark):
-    rows = [("flat", 0.1, float(n)) for n in range(3)] + [("line", n, 1.0 - 2 * n) for n in range(3)]
+    rows = [("flat", 0.1, float(n)) for n in range(3)]
+    rows += [("line", n, 1.0 - 2 * n) for n in range(3)]
     pairs = frame(spark, [*rows, ("single", 1.0, 1.0)], "name STRING, x DOUBLE, y DOUBLE")
     fitted = pairs.groupBy("name").agg(statistics.pearson("x", "y"), statistics.slope("y", "x"))
     line = ("line", pytest.approx(-1), pytest.approx(-2))

@@ -34,6 +34,17 @@ def test_loading_in_parts_and_again_equals_one_load(spark, mixed_dir, feeds, tar
     assert_matches_sql(sizes, plain_sql(jobs.warehouse_run), mixed_dir)
 
 
+def test_a_run_since_a_day_leaves_older_rows_for_a_full_run(spark, feeds, target):
+    for feed in FEED_LOADS:
+        feeds.deliver(feed, [])
+    feeds.deliver(PROTOCOL_SNAPSHOTS, [protocol(1, at(2, microseconds=-1)), protocol(1, at(2))])
+    warehouse = ParquetWarehouse(spark, target)
+    jobs.warehouse_run(spark, feeds.path, target, since=on(2))
+    assert warehouse.stored_days(tables.PROTOCOL_RANKS) == [on(2)]
+    jobs.warehouse_run(spark, feeds.path, target)
+    assert warehouse.stored_days(tables.PROTOCOL_RANKS) == [on(1), on(2)]
+
+
 def test_quarantined_protocols_affect_no_rank(spark, feeds, target):
     listed = {"1": (None, 1.0), "01": ("3", 2.0), "x": (None, 9.0), "2": ("many", 9.0)}
     rows = [protocol(n, at(1), category="A", audits=a, tvl=tvl) for n, (a, tvl) in listed.items()]
@@ -41,7 +52,8 @@ def test_quarantined_protocols_affect_no_rank(spark, feeds, target):
     jobs.protocol_feed_load(spark, feeds.deliver(documents.TOTAL_TVL_PAYLOADS, []), target)
 
     warehouse = ParquetWarehouse(spark, target)
-    ranks = warehouse.read(tables.PROTOCOL_RANKS).select("source_id", "id", "audits", "rank_tvl_cat")
+    stored = warehouse.read(tables.PROTOCOL_RANKS)
+    ranks = stored.select("source_id", "id", "audits", "rank_tvl_cat")
     assert_rows(ranks, [("1", 1, 0, 2), ("01", 1, 3, 1)])
     quarantined = warehouse.read(tables.quarantine_of(PROTOCOL_SNAPSHOTS)).select("id", "reason")
     assert_rows(quarantined, [("x", "id is no integer"), ("2", "audits is no integer")])
@@ -64,7 +76,8 @@ def test_a_stored_day_of_the_growing_series_never_changes(spark, feeds, target):
     feed = documents.TOTAL_TVL_PAYLOADS
     feeds.deliver(feed, [document(1, at(5), series((1, 1.0), (2, 2.0)))])
     jobs.total_tvl_append_latest(spark, feeds.path, target)
-    feeds.deliver(feed, [document(2, at(4), series((2, 9.0))), document(3, at(6), series((3, 3.0)))])
+    feeds.deliver(feed, [document(2, at(4), series((2, 9.0)))])
+    feeds.deliver(feed, [document(3, at(6), series((3, 3.0)))])
     stored = jobs.total_tvl_append_latest(spark, feeds.path, target)
     assert_rows(stored, [(on(2), 2.0, 1), (on(3), 3.0, 3)])
 

@@ -4,9 +4,8 @@ import random
 from datetime import timedelta
 
 import pandas as pd
-import pytest
 
-from rankdrift.operators import latest, series, sizing
+from rankdrift.operators import latest, series
 from rankdrift.operators.components import with_component
 from rankdrift.operators.joins import asof_join
 from rankdrift.operators.reshape import stack, wide_panel
@@ -49,7 +48,7 @@ def test_the_latest_row_brings_its_nulls(spark):
 def test_day_over_day_bridges_a_missed_day(spark):
     rows = [("a", at(1), 1), ("b", at(1), 2), ("b", at(3), 9), ("a", at(3, hours=1), 3)]
     table = frame(spark, rows * 2, "key STRING, time TIMESTAMP, value INT")
-    paired = latest.day_over_day(table, "time", ["key"], "value")
+    paired = latest.day_over_day(table, table, "time", ["key"], "value")
     assert_rows(paired, [(on(3), "a", 1, 3), (on(3), "b", 2, None)])
 
 
@@ -88,15 +87,15 @@ def test_correlations_across_tiles_match_pandas(spark):
 
 
 def test_components_survive_long_chains_and_hubs(spark, configure):
-    configure({sizing.TASK_ROWS: 100, "spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
     chain = [f"chain{n}" for n in range(400)]
     spokes = [f"spoke{n}" for n in range(300)]
     links = [*zip(chain, chain[1:]), *((spoke, "") for spoke in spokes), ("loop", "loop")]
     groups = [chain, ["", *spokes], ["loop"], ["alone"]]
     nodes = frame(spark, [(node,) for group in groups for node in group], "node STRING")
 
-    labelled = with_component(nodes, "node", frame(spark, links * 2, "a STRING, b STRING"))
-    labels = dict(rows_of(labelled))
+    linked = frame(spark, links * 2, "a STRING, b STRING")
+    labels = dict(rows_of(with_component(nodes, "node", linked, chunk_links=100)))
     for group in groups:
         (label,) = {labels[node] for node in group}
         assert label in group

@@ -8,6 +8,7 @@ from rankdrift import plans
 from rankdrift.operators import sizing
 from rankdrift.operators.joins import attach
 from rankdrift.plans.protocols import read_protocols
+from rankdrift.sources.feeds import PROTOCOL_SNAPSHOTS
 
 
 @pytest.fixture
@@ -59,6 +60,16 @@ def test_a_document_is_parsed_once(plan_of):
     assert len(re.findall(r"^Arguments: .*parseJson", plan_of(plans.defi_share), re.MULTILINE)) == 1
 
 
+def test_only_a_feed_in_too_few_files_is_spread(spark, samples, feeds):
+    if spark.sparkContext.defaultParallelism < 3:
+        pytest.skip("There are no idle cores to spread rows to.")
+    single_file = PROTOCOL_SNAPSHOTS.read(spark, str(samples / "sf0.1"))
+    PROTOCOL_SNAPSHOTS.append(sizing.spread(single_file), feeds.path)
+    several_files = PROTOCOL_SNAPSHOTS.read(spark, feeds.path)
+    assert len(several_files.inputFiles()) >= 3
+    assert sizing.spread(several_files) is several_files
+
+
 def test_a_summary_is_broadcast_only_if_its_stored_size_allows(plan_of, configure):
     def with_counts_by(*key: str):
         def query(spark, data_dir):

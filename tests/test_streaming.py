@@ -52,7 +52,8 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, feeds,
         raise ConnectionError
 
     for poll in (1, 2):
-        feeds.deliver(GLOBAL_PAYLOADS, [document(poll, at(2), global_body(at(1, minutes=poll), poll))])
+        body = global_body(at(1, minutes=poll), usd=poll)
+        feeds.deliver(GLOBAL_PAYLOADS, [document(poll, at(2), body)])
     failing = replace(HOURLY_MARKET_JOB, apply=store_then_fail)
     with pytest.raises(StreamingQueryException):
         failing.start(ParquetWarehouse(spark, target), feeds.path, None, 1).awaitTermination()

@@ -86,21 +86,23 @@ def test_a_large_load_is_partitioned_so_that_reads_skip_days(spark, target, as_i
     assert_rows(warehouse.read(READINGS, [on(1)]), [(1, at(1))])
 
 
-def test_compaction_keeps_the_rows_and_frees_the_old_batches(spark, target, readings):
+def test_compaction_rewrites_only_scattered_days(spark, target, readings):
     warehouse = ParquetWarehouse(spark, target)
     assert_rows(warehouse.runs(), [])
-    for day in (1, 2):
+    rows = [(1, at(1)), (2, at(2)), (3, at(2))]
+    for row in rows:
         with warehouse.load() as load:
-            load.append(READINGS, readings((day, at(day))))
+            load.append(READINGS, readings(row))
     begun_before = warehouse.read(READINGS)
     assert warehouse.unused_folders(READINGS) == []
 
-    warehouse.compact(READINGS)
+    for _ in range(2):
+        warehouse.compact(READINGS)
     assert len(warehouse.unused_folders(READINGS)) == 2
-    for rows in (begun_before, warehouse.read(READINGS)):
-        assert_rows(rows, [(1, at(1)), (2, at(2))])
-    runs = warehouse.runs().dropna().drop("completed_at")
-    assert_rows(runs, [(1, "readings", 1), (2, "readings", 1), (3, "readings", 2)])
+    assert_rows(begun_before, rows)
+    assert_rows(warehouse.read(READINGS), rows)
+    written = warehouse.runs().dropna().select("run", "rows_written")
+    assert_rows(written, [(1, 1), (2, 1), (3, 1), (4, 2)])
 
 
 def test_a_run_record_is_never_overwritten(spark, target):

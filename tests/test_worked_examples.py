@@ -100,6 +100,13 @@ def test_a_screen_can_pick_the_smallest_segments(spark, market):
     assert_rows(leaders, [(at(1), "3"), (at(2), "1"), (at(2), "2")])
 
 
+def test_a_screen_can_rank_in_another_type_of_segment(spark, market):
+    screen = Screen(MCAP_IN_CATEGORY, "mcap", top_segments=2, top_ranks=1, segment_type="chain")
+    leaders = screen.leaders(read_protocols(spark, market))
+    second_day = leaders.where(leaders.ingestion_time == "2022-03-02T00:00:00Z")
+    assert_rows(second_day.select("chain", "id"), [("East", "1"), ("East", "2"), ("West", "1")])
+
+
 def test_an_unknown_segment_type_is_refused(spark, market):
     with pytest.raises(ValueError, match="segment type"):
         plans.segment_drilldown(spark, market, [("sector", "Swap")])
