@@ -19,7 +19,7 @@ from rankdrift.plans.histories import FETCH_ORDER, read_histories
 from rankdrift.plans.listings import FIGURES, largest_coins, read_listings
 from rankdrift.plans.market import defi_rows, share_rows, totals_rows
 from rankdrift.plans.protocols import SNAPSHOT, read_protocols, records
-from rankdrift.runtime import cached, in_parallel, output_folder
+from rankdrift.runtime import checkpoint, in_parallel, output_folder
 from rankdrift.sinks.exports import CsvHistory, export, read_csv, write_csv
 from rankdrift.sinks.table import Table
 from rankdrift.sources.documents import DEFI_PAYLOADS, GLOBAL_PAYLOADS, OVERVIEW_PAYLOADS
@@ -139,16 +139,17 @@ def market_csv_history(
             reports.append(_growth(table, batch, before, history.read()))
         return stack(reports)
 
-    with (
-        cached(GLOBAL_PAYLOADS.read_accepted(spark, data_dir)) as global_documents,
-        cached(DEFI_PAYLOADS.read_accepted(spark, data_dir)) as defi_documents,
-    ):
-        reports = in_parallel(
-            spark,
-            lambda: extend(tables.MARKET_CAP_SHARE, share_rows, global_documents),
-            lambda: extend(tables.MARKET_TOTALS, totals_rows, global_documents),
-            lambda: extend(tables.DEFI_SHARE, defi_rows, defi_documents),
-        )
+    global_documents, defi_documents = in_parallel(
+        spark,
+        lambda: checkpoint(GLOBAL_PAYLOADS.read_accepted(spark, data_dir)),
+        lambda: checkpoint(DEFI_PAYLOADS.read_accepted(spark, data_dir)),
+    )
+    reports = in_parallel(
+        spark,
+        lambda: extend(tables.MARKET_CAP_SHARE, share_rows, global_documents),
+        lambda: extend(tables.MARKET_TOTALS, totals_rows, global_documents),
+        lambda: extend(tables.DEFI_SHARE, defi_rows, defi_documents),
+    )
     return stack(reports)
 
 

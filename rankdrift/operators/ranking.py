@@ -48,7 +48,8 @@ def rank_segments(
         return part
 
     counted = rows if sized_by is None else sized_by
-    hot = hot_segments(counted, scope, segments)
+    # Rows without a segment are scattered by key, which doesn't help if they are copies of one.
+    hot = hot_segments(counted, scope, segments, null_is_group=repeats)
     if not hot:
         return windowed(rows, segments, repeats).select(columns)
 

@@ -1,6 +1,6 @@
 """Moving between long and wide tables."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rankdrift.functions import ColumnOrName, as_column
 
-MAX_PANEL_COLUMNS = 10_000
+PANEL_COLUMNS = 1_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -25,19 +25,24 @@ def one_row_each(variants: Iterable[Mapping[str, ColumnOrName]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def wide_panel(rows: DataFrame, index: str, key: str, value: str) -> DataFrame:
+def wide_panels(
+    rows: DataFrame, index: str, key: str, value: str, columns: int = PANEL_COLUMNS
+) -> Iterator[DataFrame]:
     """One row per ``index`` in ascending order, and one column per ``key`` in code point order.
 
-    A panel is for presentation: analytics stay on the long form, which has no limit on keys.
+    Keys beyond the first ``columns`` continue on further panels. A panel is for presentation:
+    analytics stay on the long form.
     """
-    distinct_keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
-    keys = [row[0] for row in distinct_keys.orderBy(key).take(MAX_PANEL_COLUMNS + 1)]
-    if len(keys) > MAX_PANEL_COLUMNS:
-        raise ValueError(f"{key} has more than {MAX_PANEL_COLUMNS} values; use the long form.")
-    if not keys:
-        return rows.select(index).distinct().orderBy(index)
-    panel = rows.groupBy(index).pivot(key, keys).agg(F.max(value))
-    return panel.toDF(*distinct_names([index, *keys])).orderBy(index)
+    distinct_keys = rows.select(key).where(F.isnotnull(key)).distinct().orderBy(key)
+    remaining = distinct_keys
+    while True:
+        upcoming = [row[0] for row in remaining.take(columns + 1)]
+        keys = upcoming[:columns]
+        panel = rows.groupBy(index).pivot(key, keys).agg(F.max(value))
+        yield panel.toDF(*distinct_names([index, *keys])).orderBy(index)
+        if len(upcoming) <= columns:
+            return
+        remaining = distinct_keys.where(F.col(key) > keys[-1])
 
 
 def distinct_names(labels: Sequence[str]) -> list[str]:

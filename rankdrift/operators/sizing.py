@@ -80,7 +80,12 @@ class Crowding(NamedTuple):
 
 
 def hot_segments(
-    rows: DataFrame, scope: str, segments: Sequence[str], distinct: Sequence[str] = ()
+    rows: DataFrame,
+    scope: str,
+    segments: Sequence[str],
+    *,
+    distinct: Sequence[str] = (),
+    null_is_group: bool = False,
 ) -> dict[str, Crowding]:
     """The segment columns that have a hot group within some scope.
 
@@ -91,7 +96,7 @@ def hot_segments(
     count = F.approx_count_distinct(F.xxhash64(*distinct), 0.1) if distinct else F.count("*")
     groups = (
         rows.select(scope, *distinct, F.posexplode(F.array(*segments)).alias("_type", "_name"))
-        .where(F.isnotnull("_name"))
+        .where(F.isnotnull("_name") | null_is_group)
         .groupBy(scope, "_type", "_name")
         .agg(count.alias("rows"))
     )

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from rankdrift.functions.times import utc_day
 from rankdrift.operators import series
-from rankdrift.operators.reshape import wide_panel
 from rankdrift.plans import charts
 from rankdrift.plans.prices import screened_coins
 from rankdrift.plans.protocols import SNAPSHOT, read_protocols
 from rankdrift.plans.screens import CATEGORY_LEADERS, Screen
 from rankdrift.plans.segments import category_agg, totals_by
 from rankdrift.runtime import checkpoint, output_folder
-from rankdrift.sinks.exports import read_csv, write_csv
+from rankdrift.sinks.exports import read_csv, write_csv, write_panel
 
 # The headers under which category totals are exchanged with dashboards.
 TOTALS_HEADERS = {
@@ -57,8 +56,8 @@ def category_mcap_panel(
     """
     mcaps = _read_daily_mcaps(spark, data_dir)
     folder = output_folder(spark, output_dir, "category-panel")
-    write_csv(wide_panel(mcaps, "day", "category", "mcap"), f"{folder}/panel")
-    # The wide panel has checked that the categories are few enough to sit in one row.
+    write_panel(mcaps, "day", "category", "mcap", folder)
+    # The lists hold one total per category, however many protocols it has.
     categories = mcaps.agg(F.sort_array(F.collect_set("category"))).scalar()
     days = mcaps.groupBy("day").agg(
         F.map_from_entries(F.collect_list(F.struct("category", "mcap"))).alias("present")

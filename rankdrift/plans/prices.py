@@ -10,7 +10,7 @@ from rankdrift.functions.statistics import pearson, slope
 from rankdrift.functions.times import utc_day
 from rankdrift.operators.joins import asof_join, attach, points_in_force
 from rankdrift.operators.latest import at_latest_time
-from rankdrift.operators.reshape import stack, wide_panel
+from rankdrift.operators.reshape import stack
 from rankdrift.operators.series import with_calendar_returns
 from rankdrift.operators.tiles import complete_grid
 from rankdrift.plans import charts
@@ -18,7 +18,7 @@ from rankdrift.plans.listings import read_listings
 from rankdrift.plans.protocols import SNAPSHOT, read_protocols
 from rankdrift.plans.screens import CATEGORY_LEADERS, Screen
 from rankdrift.runtime import checkpoint, in_parallel, output_folder
-from rankdrift.sinks.exports import write_csv
+from rankdrift.sinks.exports import write_csv, write_panel
 
 
 def screened_coins(protocols: DataFrame, screen: Screen = CATEGORY_LEADERS) -> DataFrame:
@@ -49,7 +49,7 @@ def screened_price_history(
     aligned, _, _ = in_parallel(
         spark,
         lambda: complete_grid(prices, "price_time", "coin_id"),
-        lambda: write_csv(wide_panel(prices, "price_time", "coin_id", "price"), f"{folder}/panel"),
+        lambda: write_panel(prices, "price_time", "coin_id", "price", folder),
         lambda: write_csv(unfetched, f"{folder}/unfetched_coins"),
     )
     return aligned

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructType
 
 from rankdrift.files import SharedPath
 from rankdrift.functions.json_text import is_nested, nested_to_text, text_to_nested
-from rankdrift.runtime import cached, in_parallel
+from rankdrift.operators.reshape import wide_panels
 from rankdrift.sinks.table import Table
 
 TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -47,6 +47,12 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return rows.withColumns(text_to_nested(schema))
 
 
+def write_panel(rows: DataFrame, index: str, key: str, value: str, folder: str) -> None:
+    """Write long rows as wide CSV to ``panel`` in a folder, continued in ``panel-2`` and so on."""
+    for page, panel in enumerate(wide_panels(rows, index, key, value), 1):
+        write_csv(panel, f"{folder}/panel" if page == 1 else f"{folder}/panel-{page}")
+
+
 def write_json(rows: DataFrame, folder: str) -> None:
     """Write JSON files into a new folder, with nulls spelled out."""
     rows.write.options(**TIME_OPTIONS).json(folder, ignoreNullFields=False)
@@ -58,15 +64,14 @@ def read_json(spark: SparkSession, folder: str, schema: StructType) -> DataFrame
 
 
 def export(rows: DataFrame, folder: str) -> DataFrame:
-    """Compute ``rows`` once, write them to ``csv`` and ``json`` in a folder, and read them back."""
-    spark = rows.sparkSession
-    with cached(rows):
-        in_parallel(
-            spark,
-            lambda: write_csv(rows, f"{folder}/csv"),
-            lambda: write_json(rows, f"{folder}/json"),
-        )
-    return read_json(spark, f"{folder}/json", rows.schema)
+    """Write ``rows`` to ``json`` and ``csv`` in a folder, and read them back.
+
+    The CSV is made from the JSON files, so the rows are computed once and the two always agree.
+    """
+    write_json(rows, f"{folder}/json")
+    exported = read_json(rows.sparkSession, f"{folder}/json", rows.schema)
+    write_csv(exported, f"{folder}/csv")
+    return exported
 
 
 class CsvHistory:

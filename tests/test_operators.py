@@ -8,7 +8,7 @@ import pandas as pd
 from rankdrift.operators import latest, series
 from rankdrift.operators.components import with_component
 from rankdrift.operators.joins import asof_join
-from rankdrift.operators.reshape import stack, wide_panel
+from rankdrift.operators.reshape import stack, wide_panels
 from rankdrift.operators.tiles import complete_grid
 from tests.comparison import assert_rows, rows_of
 from tests.feeds import at, frame, on
@@ -60,11 +60,19 @@ def test_stack_matches_columns_by_name_and_keeps_repeats(spark):
 def test_wide_panel_keeps_awkward_keys_apart(spark):
     keys = ["", "A", "a", "day", "v2.`0`"]
     cells = [(1, key, value) for value, key in enumerate(keys)] + [(2, "a", 9)]
-    panel = wide_panel(frame(spark, cells, "day INT, key STRING, value INT"), "day", "key", "value")
+    table = frame(spark, cells, "day INT, key STRING, value INT")
+    (panel,) = wide_panels(table, "day", "key", "value")
     assert panel.columns == ["day", " (2)", "A", "a (2)", "day (2)", "v2.`0`"]
     assert_rows(panel, [(1, 0, 1, 2, 3, 4), (2, None, None, 9, None, None)])
 
 
+def test_further_keys_continue_on_another_panel(spark):
+    table = frame(spark, [(1, "a", 1), (1, "b", 2), (2, "c", 3)], "day INT, key STRING, value INT")
+    first, second = wide_panels(table, "day", "key", "value", columns=2)
+    assert_rows(first.select("day", "a", "b"), [(1, 1, 2), (2, None, None)])
+    assert_rows(second.select("day", "c"), [(1, None), (2, 3)])
+
+
 def test_a_grid_is_complete_across_tiles(spark):
     cells = {(n % 7, f"k{n % 5}"): n for n in range(12)}
     table = frame(spark, [(*cell, n) for cell, n in cells.items()], "t INT, key STRING, value INT")

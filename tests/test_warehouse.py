@@ -4,6 +4,7 @@ from math import nan
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from rankdrift.files import SharedPath
 from rankdrift.sinks.parquet import ParquetWarehouse
@@ -42,6 +43,19 @@ def test_a_stopped_run_changes_no_table(warehouse, readings):
     assert_rows(warehouse.sizes([READINGS, NOTES]), [("readings", 1, 2), ("notes", 0, 3)])
 
 
+def test_a_task_that_is_lost_and_repeated_stores_nothing_twice(warehouse, readings):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    rows = [(number, at(1)) for number in range(4)]
+    with warehouse.load() as load:
+        batch = load.append(READINGS, readings(*rows).mapInArrow(fail_once, READINGS.columns))
+    assert batch.rows == len(rows)
+    assert_rows(warehouse.read(READINGS), rows)
+
+
 def test_a_replay_adds_only_what_is_new(warehouse, readings):
     rows = [(1, at(1)), (2, at(2, microseconds=-1)), (3, at(40))]
     for delivered in (rows[:1], rows, rows, []):
