@@ -42,7 +42,7 @@ def protocol_history_export(
     newest = at_latest_time(read_protocols(spark, data_dir), SNAPSHOT)
     tvl = F.col("native_tvl").alias("tvl")
     current = newest.select("id", "name", "slug", tvl, "mcap").distinct()
-    rows = current.join(read_histories(spark, data_dir), "slug", "left").select(
+    rows = attach(current, read_histories(spark, data_dir), ["slug"]).select(
         *current.columns,
         F.col("history.date").alias("date_history"),
         F.transform("history.total_liquidity_usd", finite).alias("tvl_history"),

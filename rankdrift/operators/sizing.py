@@ -47,12 +47,13 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal rows out to the cores ahead of costly work, if their scan would leave most idle.
 
     A row group is read by one task, so a feed in a single file may have no parallelism at all.
-    Input in many files or row groups is left as it is.
+    Input in many files or row groups is left as it is. Rows equal in ``by`` are dealt together
+    unless they are too many.
     """
     size = input_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
     if tasks >= 3 * max(size / _ROW_GROUP_BYTES, 1) and tasks >= 3 * len(rows.inputFiles()):
-        return rows.repartition(tasks, *by)
+        return rows.hint("rebalance", *by) if by else rows.repartition(tasks)
     return rows
 
 
@@ -64,11 +65,11 @@ def checkpoint_if_large(rows: DataFrame) -> DataFrame:
 def hot_group_rows(rows: DataFrame, size: int) -> float:
     """The number of rows beyond which a group is hot, in a table of ``size`` rows.
 
-    That is a group too large for a task, or one that fills a tenth of a task and holds a quarter
+    That is a group too large for a task, or one that fills a tenth of a task and holds a sixth
     of the table, so that the other tasks would wait for it.
     """
     task_rows = _value_of(TASK_ROWS, rows)
-    return min(task_rows, max(task_rows / 10, size / 4))
+    return min(task_rows, max(task_rows / 10, size / 6))
 
 
 class Crowding(NamedTuple):

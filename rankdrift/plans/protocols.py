@@ -6,6 +6,7 @@ to one category and one *native* chain, and is deployed on any number of *listed
 
 import re
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,14 @@ def clean(raw: DataFrame) -> DataFrame:
     the TVL map is left as it came, because rebuilding it is costly: read it through
     :func:`tvl_on` or :func:`chain_tvls_text`.
     """
+    return raw.select(*_cleaned_columns())
+
+
+@cache
+def _cleaned_columns() -> tuple[ColumnOrName, ...]:
+    # Nearly every query starts here, and each expression costs several calls into the JVM.
     tvl, mcap = finite("tvl"), finite("mcap")
-    return raw.select(
+    return (
         "id",
         "name",
         "symbol",

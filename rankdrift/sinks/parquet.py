@@ -17,7 +17,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from rankdrift.files import SharedPath
 from rankdrift.operators.sizing import UNPARTITIONED_BYTES, is_small
@@ -31,6 +31,7 @@ Holdings = dict[str, dict[str, list[str]]]
 # A partition is named by this many leading characters of its days, such as 2022-03.
 _PERIOD_LENGTHS = {"day": 10, "month": 7}
 _ALL_DAYS = "all"
+_FILING = StructType().add("day", "date").add("batch", "string").add("period", "string")
 
 
 class ParquetWarehouse(Warehouse):
@@ -57,7 +58,7 @@ class ParquetWarehouse(Warehouse):
         replaced = [f"{id_}/{day}" for id_, held in holdings.items() for day in held["replaced"]]
         if replaced:
             rows = rows.where(~F.concat_ws("/", "batch", "day").isin(replaced))
-        return rows.select(table.schema.names)
+        return rows.drop(*_FILING.names)
 
     def is_empty(self, table: Table) -> bool:
         return not self._holdings(table)
@@ -84,7 +85,7 @@ class ParquetWarehouse(Warehouse):
     def read_batch(self, table: Table, batch: Batch) -> DataFrame:
         if not batch.rows:
             return table.empty(self.spark)
-        return self._scan(table, [batch.id]).select(table.schema.names)
+        return self._scan(table, [batch.id]).drop(*_FILING.names)
 
     def publish(self, changes: Sequence[Change]) -> None:
         with self._publishing:
@@ -130,8 +131,7 @@ class ParquetWarehouse(Warehouse):
         return f"{self.root}/{table.name}/batch={batch_id}"
 
     def _scan(self, table: Table, batch_ids: Iterable[str]) -> DataFrame:
-        schema = StructType(list(table.schema))
-        schema.add("day", DateType()).add("batch", StringType()).add("period", StringType())
+        schema = StructType([*table.schema, *_FILING])
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
         return reader.parquet(*(self._folder(table, batch_id) for batch_id in batch_ids))
 

@@ -58,7 +58,9 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick, order and type the declared columns by name. A missing one is an error."""
-        return rows.select(self.schema.names).to(self.schema)
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"The rows for {self.name} lack {', '.join(sorted(missing))}.")
+        return rows.to(self.schema)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that the optimizer removes from any plan."""

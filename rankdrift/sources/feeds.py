@@ -31,13 +31,9 @@ class Feed:
         """Deliver rows to the feed. Delivering them twice only makes copies."""
         rows.to(StructType.fromDDL(self.schema)).write.parquet(self.path(data_dir), mode="append")
 
-    def read_stream(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-    ) -> DataFrame:
-        """The rows as a stream, file by file as they arrive."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def read_stream(self, spark: SparkSession, data_dir: str, batch_bytes: int) -> DataFrame:
+        """The rows as a stream, file by file as they arrive, about ``batch_bytes`` at a time."""
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
         # A stream takes a plain path only if it is a folder; a pattern also matches one file.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 

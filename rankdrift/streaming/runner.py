@@ -20,6 +20,8 @@ from rankdrift.sources.feeds import Feed
 
 # How often the collectors poll the market feeds.
 POLL_SECONDS = 780
+# A backlog is worked off in steps of this size, so that a stop loses at most one step.
+BATCH_BYTES = 256 * 2**30
 
 
 @dataclass(frozen=True)
@@ -40,13 +42,12 @@ class StreamJob:
         warehouse: ParquetWarehouse,
         data_dir: str,
         every_seconds: int | None = POLL_SECONDS,
-        files_per_batch: int | None = None,
+        batch_bytes: int = BATCH_BYTES,
     ) -> StreamingQuery:
         """Resume where the job last stopped. With ``every_seconds=None`` it ends once caught up."""
+        spark = warehouse.spark
         rows = stack(
-            feed.read_stream(warehouse.spark, data_dir, files_per_batch).withColumn(
-                "feed", F.lit(feed.name)
-            )
+            feed.read_stream(spark, data_dir, batch_bytes).withColumn("feed", F.lit(feed.name))
             for feed in self.feeds
         )
 

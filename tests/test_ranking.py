@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,24 @@ def test_only_the_crowded_segment_and_run_are_split(spark, rows, as_if_large):
     assert hot == {"sector": (sum(sector is not None for _, _, sector, _, _ in rows), 1, 1)}
 
 
+@pytest.mark.parametrize("sector", ["hot", None])
+def test_a_mass_of_copies_is_dropped_before_any_shuffle(spark, as_if_large, capsys, sector):
+    copies = frame(spark, [(1, 1, sector, None, 5.0)] * 3_000, SCHEMA)
+    ranked = rank_segments(copies, [LARGEST], scope="run", key=["id"], repeats=True)
+    assert_rows(ranked.select("id", "largest"), [(1, 1 if sector else None)])
+    ranked.explain()
+    assert "HashAggregate" in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
+def test_no_task_ranks_most_of_a_hot_group(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    tied = frame(spark, [(number, 1, "hot", None, 5.0) for number in range(6_000)], SCHEMA)
+    ranked = rank_segments(tied, [LARGEST], scope="run", key=["id"])
+    assert_rows(ranked.groupBy("largest").count(), [(1, 6_000)])
+    # Each task that ranked some bands stored them in a file of its own.
+    assert max(pq.read_metadata(file).num_rows for file in ranked.inputFiles()) < 1_500
+
+
 @pytest.mark.parametrize("count", [2, 200])
 def test_top_ranked_keeps_all_ties(spark, rows, either_size, count):
     best = top_ranked(frame(spark, rows * 2, SCHEMA), LARGEST, count, scope="run", key=["id"])

@@ -55,8 +55,10 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, feeds,
         body = global_body(at(1, minutes=poll), usd=poll)
         feeds.deliver(GLOBAL_PAYLOADS, [document(poll, at(2), body)])
     failing = replace(HOURLY_MARKET_JOB, apply=store_then_fail)
+    warehouse = ParquetWarehouse(spark, target)
     with pytest.raises(StreamingQueryException):
-        failing.start(ParquetWarehouse(spark, target), feeds.path, None, 1).awaitTermination()
+        failing.start(warehouse, feeds.path, every_seconds=None, batch_bytes=1).awaitTermination()
+    assert_rows(warehouse.read(HOURLY_MARKET).select("observations"), [(1,)])
     hours = streaming.stream_hourly_market(spark, feeds.path, target)
     assert_rows(hours, [(at(1), 2, 1.0, 2.0, 1.0, 2.0)])
 

@@ -84,6 +84,11 @@ def test_odd_values_come_back_unchanged(spark, warehouse):
     assert_rows(spark.sql("SELECT * FROM notes"), rows)
 
 
+def test_a_missing_column_is_an_error(spark):
+    with pytest.raises(ValueError, match="lack taken"):
+        READINGS.conform(frame(spark, [(1,)], "n BIGINT"))
+
+
 def test_a_database_is_reopened_as_it_was_and_holds_no_nan(spark):
     first = RelationalWarehouse.embedded(spark)
     with first.load() as load:
