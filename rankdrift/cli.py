@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,8 @@ _OPTION_TYPES = {
     date | None: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "*"},
     Sequence[date]: {"nargs": "*", "type": date.fromisoformat},
+    Sequence[tuple[str, str]]: {"nargs": 2, "action": "append", "metavar": ("TYPE", "NAME")},
+    timedelta: {"type": lambda hours: timedelta(hours=float(hours)), "metavar": "HOURS"},
 }
 
 _WRITERS: dict[str, Callable[[DataFrame, str], None]] = {

@@ -24,13 +24,14 @@ class SharedPath:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def count(self, pattern: str) -> int:
-        """How many entries of this folder match a glob pattern."""
-        return len(self._matches(pattern))
+    def last_name(self, pattern: str, default: str) -> str:
+        """The last of :meth:`names`, without fetching the others from the JVM."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else default
 
     def names(self, pattern: str) -> list[str]:
         """The names of this folder's entries that match a glob pattern, in order."""
-        return sorted(entry.getPath().getName() for entry in self._matches(pattern))
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
 
     def read_text(self) -> str:
         """The content of a small file."""

@@ -13,6 +13,8 @@ from rankdrift.sources.feeds import PROTOCOL_SNAPSHOTS
 
 # Words are hashed into this many features, so the model doesn't grow with the vocabulary.
 WORD_FEATURES = 2**15
+# Most features are never seen. Adding the usual 1 to each would outweigh the real counts.
+SMOOTHING = 0.01
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 
 HELD_OUT_ID_ENDINGS = ("0", "5")
@@ -31,7 +33,7 @@ def with_predicted_category(unseen: DataFrame, training: DataFrame) -> DataFrame
     labels = StringIndexer(inputCol="category", outputCol="label").fit(training)
     stages = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True),
-        NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol=""),
+        NaiveBayes(modelType="complement", smoothing=SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
     ]
     model = Pipeline(stages=stages).fit(labels.transform(training).withColumn("words", words))

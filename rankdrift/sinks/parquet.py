@@ -141,13 +141,13 @@ class ParquetWarehouse(Warehouse):
     def _last_run(self) -> tuple[int, dict[str, Holdings]]:
         """The number of the last completed run, and the holdings of each table after it."""
         seen, tables = self._last_seen
-        if not self._run_file(seen + 1).exists():
-            return seen, tables
-        number = seen + 1 if seen else (self.root / "_runs").count("*.json")
+        number = seen or int((self.root / "_runs").last_name("*.json", "0").removesuffix(".json"))
         while self._run_file(number + 1).exists():
             number += 1
-        self._last_seen = latest = number, json.loads(self._run_file(number).read_text())["tables"]
-        return latest
+        if number > seen:
+            tables = json.loads(self._run_file(number).read_text())["tables"]
+            self._last_seen = number, tables
+        return number, tables
 
     def _run_file(self, number: int) -> SharedPath:
         return self.root / "_runs" / f"{number:08d}.json"

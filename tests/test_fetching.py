@@ -3,6 +3,9 @@
 import json
 import uuid
 from pathlib import Path
+from urllib.error import HTTPError
+
+import pytest
 
 from rankdrift import jobs, plans
 from rankdrift.sources.feeds import COIN_MARKETS, PROTOCOL_SNAPSHOTS
@@ -60,6 +63,18 @@ def test_a_url_transport_escapes_the_path(spark, tmp_path):
     assert_rows(fetch(requests, UrlTransport(tmp_path.as_uri())), [("protocol/a b?#", "7", None)])
 
 
+def test_only_an_unknown_path_is_no_failure_of_a_url_transport(monkeypatch):
+    def refuse(request, timeout):
+        status = int(request.full_url.removeprefix("https://example.org/").removesuffix("?a=b"))
+        raise HTTPError(request.full_url, status, "refused", {}, None)
+
+    monkeypatch.setattr("rankdrift.sources.fetch.urlopen", refuse)
+    transport = UrlTransport("https://example.org", {"a": "b"})
+    assert transport("404") is None
+    with pytest.raises(HTTPError):
+        transport("429")
+
+
 def test_saved_answers_become_feed_rows_once(spark, feeds, tmp_path):
     def land(feed: str, day: int, key: str, answer) -> None:
         save(tmp_path / "landing" / feed / f"run={epoch(at(day))}" / f"{key}.json", answer)

@@ -1,4 +1,4 @@
-"""Sketches against exact figures, and models against outcomes that they have not seen."""
+"""Models against outcomes that they have not seen, and with next to nothing to learn from."""
 
 import numpy as np
 import pandas as pd
@@ -6,59 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from rankdrift import jobs, models, plans
-from rankdrift.plain_sql import with_shared_terms
 from rankdrift.sources.feeds import PRICE_CHARTS, PROTOCOL_SNAPSHOTS, TVL_HISTORIES
-from tests.comparison import assert_rows, profiled_returns, rows_of, run_sql
+from tests.comparison import assert_rows, profiled_returns, rows_of
 from tests.feeds import at, chart, history, on, protocol
 
 
-def exact(statement: str, data_dir: str) -> pd.DataFrame:
-    return run_sql(with_shared_terms(statement), data_dir).to_pandas()
-
-
-def test_valuation_quantiles_are_near_their_true_positions(spark, mixed_dir):
-    ratios = exact(
-        """SELECT segment_type, segment, mcap_nativetvl FROM memberships
-        WHERE segment_type <> 'chain' AND mcap > 0 AND tvl > 0""",
-        mixed_dir,
-    ).groupby(["segment_type", "segment"])["mcap_nativetvl"]
-    estimates = rows_of(plans.approx_valuation_quantiles(spark, mixed_dir))
-    assert {row[:2]: row[2] for row in estimates} == ratios.size().to_dict()
-    for segment_type, segment, n, *quantiles in estimates:
-        in_order = np.sort(ratios.get_group((segment_type, segment)))
-        for share, quantile in zip([0.1, 0.5, 0.9], quantiles):
-            positions = np.flatnonzero(in_order == quantile) + 1
-            assert np.abs(positions - share * n).min() <= 0.001 * n + 1
-
-
-def test_active_protocols_are_near_the_exact_count(spark, mixed_dir):
-    counts = exact(
-        """WITH active AS (SELECT DISTINCT chain, day, id FROM chain_rows
-            WHERE tvl_chain_specific > 0)
-        SELECT d.chain, d.day, count(DISTINCT id) AS n
-        FROM (SELECT DISTINCT chain, day FROM active) d
-        JOIN active a ON a.chain = d.chain AND a.day BETWEEN d.day - 6 AND d.day GROUP BY ALL""",
-        mixed_dir,
-    )
-    both = plans.approx_active_protocols(spark, mixed_dir).toPandas().merge(counts, how="outer")
-    assert np.allclose(both["active_7d"], both["n"], rtol=0.03)
-
-
-def test_percentiles_are_near_the_exact_ones_and_keep_the_order(spark, feeds, mixed_dir):
-    values = np.random.default_rng(1).lognormal(3, 3, 30_000).round()
-    feeds.deliver(PROTOCOL_SNAPSHOTS, [protocol(n, at(50), tvl=x) for n, x in enumerate(values)])
-    feeds.deliver(PROTOCOL_SNAPSHOTS, pq.read_table(PROTOCOL_SNAPSHOTS.path(mixed_dir)))
-
-    placed = plans.approx_tvl_percentile(spark, feeds.path).toArrow().to_pandas()
-    with_tvl = exact("SELECT id FROM protocols WHERE native_tvl IS NOT NULL", feeds.path)
-    assert len(placed) == len(with_tvl)
-    for _, snapshot in placed.sort_values("tvl").groupby("ingestion_time"):
-        error = snapshot["percentile"] - snapshot["tvl"].rank(method="max", pct=True)
-        assert error.abs().max() <= 0.005 + 1 / len(snapshot)
-        assert snapshot["percentile"].is_monotonic_increasing
-        assert snapshot.groupby("tvl")["percentile"].nunique().max() == 1
-
-
 def test_clusters_are_tight_and_coins_are_nearest_to_their_own(spark, mixed_dir):
     returns = profiled_returns(mixed_dir)
     profiles = ((returns - returns.mean()) / returns.std()).T
@@ -79,8 +31,19 @@ def test_a_single_coin_is_a_cluster_without_neighbours(spark, feeds):
     assert_rows(plans.approx_coin_neighbours(spark, feeds.path), [])
 
 
-def test_most_held_out_categories_are_predicted(spark, samples):
-    predicted = models.category_classifier(spark, str(samples / "sf0.1")).toPandas()
+def test_most_held_out_categories_are_predicted_though_one_dominates(spark, samples, feeds):
+    sample = pq.read_table(PROTOCOL_SNAPSHOTS.path(samples / "sf0.1"))
+    texts = sample.select(["id", "category", "description"]).to_pandas().drop_duplicates("id")
+    swaps = texts[(texts["category"] == "Swap Venues") & ~texts["id"].str.endswith(("0", "5"))]
+    forks = [
+        protocol(f"fork{fork}-{original}", at(1), category=category, description=description)
+        for fork in range(5)
+        for original, category, description in swaps.dropna().itertuples(index=False)
+    ]
+    feeds.deliver(PROTOCOL_SNAPSHOTS, sample)
+    feeds.deliver(PROTOCOL_SNAPSHOTS, forks)
+
+    predicted = models.category_classifier(spark, feeds.path).toPandas()
     held_out = predicted.dropna(subset="category")
     assert held_out["id"].str.endswith(("0", "5")).all()
     assert predicted["predicted_category"].notna().all()

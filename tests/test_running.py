@@ -12,12 +12,14 @@ from tests.feeds import at, protocol
 
 
 def test_a_command_takes_its_parameters_as_options(spark, feeds, target, capsys):
-    feeds.deliver(PROTOCOL_SNAPSHOTS, [protocol(7, at(1), name="Seven", chain_tvls={"A.b": 2.0})])
+    listed = protocol(7, at(1), name="Seven", category="Loans", chain_tvls={"A.b": 2.0})
+    feeds.deliver(PROTOCOL_SNAPSHOTS, [listed])
     cli.main(["chain_tvl_columns", feeds.path, "--keys", "A.b", "c", "--save", target], spark)
     assert_rows(spark.read.parquet(target).select("tvl_a_b", "tvl_c"), [(2.0, None)])
 
     cli.main(["protocol_lookup", feeds.path, "--protocol-id", "7"], spark)
-    assert "Seven" in capsys.readouterr().out
+    cli.main(["segment_drilldown", feeds.path, "--segments", "category", "Loans"], spark)
+    assert capsys.readouterr().out.count("Seven") == 2
 
 
 def test_help_explains_every_command(capsys):

@@ -124,6 +124,14 @@ def test_compaction_rewrites_only_scattered_days(spark, target, readings):
     assert_rows(written, [(1, 1), (2, 1), (3, 1), (4, 2)])
 
 
+def test_the_records_of_older_runs_may_expire(spark, target, readings):
+    for number in (1, 2, 3):
+        with ParquetWarehouse(spark, target).load() as load:
+            load.append(READINGS, readings((number, at(1))))
+    min(Path(target).glob("_runs/*.json")).unlink()
+    assert ParquetWarehouse(spark, target).read(READINGS).count() == 3
+
+
 def test_a_run_record_is_never_overwritten(spark, target):
     record = SharedPath(spark, target) / "run.json"
     record.create_text("first")
