@@ -20,14 +20,6 @@ def parse_json(text: ColumnOrName) -> Column:
     return F.when(ended, F.try_variant_get(pair, "$[0]", "variant"))
 
 
-def evaluated_once(expression: Column) -> Column:
-    """Select a costly expression so that filters on it are not pushed into copies of it.
-
-    This is a generator: a ``select`` can hold it only at the top level.
-    """
-    return F.explode(F.array(expression))
-
-
 def is_nested(data_type: DataType) -> bool:
     """Whether a type is a list, a map or a struct."""
     return isinstance(data_type, (ArrayType, MapType, StructType))

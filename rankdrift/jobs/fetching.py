@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankdrift.files import SharedPath
-from rankdrift.functions.json_text import evaluated_once, parse_json
+from rankdrift.functions import evaluated_once
+from rankdrift.functions.json_text import parse_json
 from rankdrift.plans.protocols import read_protocols
 from rankdrift.plans.requests import REQUEST, wanted_requests
 from rankdrift.runtime import in_parallel

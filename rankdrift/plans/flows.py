@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankdrift.functions.numbers import total
+from rankdrift.functions import evaluated_once
+from rankdrift.functions.numbers import finite, total
 from rankdrift.operators.latest import day_over_day
-from rankdrift.plans.protocols import SNAPSHOT, explode_chains, read_protocols
+from rankdrift.plans.protocols import SNAPSHOT, read_protocols
 
 
 def category_capital_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,29 +40,29 @@ def cross_chain_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     is summed before anything is shuffled.
     """
     protocols = read_protocols(spark, data_dir)
-    chain_rows = explode_chains(protocols.where(F.array_size("chains") > 1))
-    change = F.col("now") - F.col("before")
-    loss, gain = F.when(change < 0, -change), F.when(change > 0, change)
-
-    def chains_with(amount: Column) -> Column:
-        return F.collect_list(F.when(amount.isNotNull(), F.struct("chain", amount)))
-
+    listed = F.map_filter("chain_tvls", lambda chain, _: F.array_contains("chains", chain))
+    # Spark cannot compare maps, so they are paired as lists of entries.
+    multichain = protocols.where(F.array_size("chains") > 1).withColumn("on", F.map_entries(listed))
+    changes = F.map_zip_with(
+        F.map_from_entries("before"), F.map_from_entries("now"), lambda _, a, b: finite(b - a)
+    )
     shifted = (
-        day_over_day(chain_rows, protocols, SNAPSHOT, ["id", "chain"], "tvl_chain_specific")
-        .where(change != 0)
-        .groupBy("day", "id")
-        .agg(
-            chains_with(loss).alias("losses"),
-            chains_with(gain).alias("gains"),
-            F.greatest(F.sum(loss), F.sum(gain)).alias("turnover"),
-        )
+        day_over_day(multichain, protocols, SNAPSHOT, ["id"], "on")
+        .select("day", evaluated_once(changes).alias("changes"))
+        .withColumn("losses", F.map_filter("changes", lambda _, change: change < 0))
+        .withColumn("gains", F.map_filter("changes", lambda _, change: change > 0))
+        .withColumn("turnover", F.greatest(-_sum_of("losses"), _sum_of("gains")))
     )
     return (
-        shifted.select("*", F.inline("losses").alias("from_chain", "loss"))
-        .select("*", F.inline("gains").alias("to_chain", "gain"))
+        shifted.select("*", F.explode("losses").alias("from_chain", "loss"))
+        .select("*", F.explode("gains").alias("to_chain", "gain"))
         .groupBy("day", "from_chain", "to_chain")
         .agg(
-            F.sum(F.col("loss") * (F.col("gain") / F.col("turnover"))).alias("moved_tvl"),
+            F.sum(-F.col("loss") * (F.col("gain") / F.col("turnover"))).alias("moved_tvl"),
             F.count("*").alias("protocols"),
         )
     )
+
+
+def _sum_of(amounts: str) -> Column:
+    return F.aggregate(F.map_values(amounts), F.lit(0.0), lambda so_far, amount: so_far + amount)

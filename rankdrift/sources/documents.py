@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankdrift.functions.json_text import evaluated_once, parse_json
+from rankdrift.functions import evaluated_once
+from rankdrift.functions.json_text import parse_json
 from rankdrift.functions.numbers import parse_whole
 from rankdrift.functions.times import from_epoch_seconds
 from rankdrift.sources.feeds import Feed

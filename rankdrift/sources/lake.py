@@ -10,7 +10,8 @@ from collections.abc import Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +19,19 @@ from rankdrift.functions.numbers import finite_numbers, finite_values
 from rankdrift.operators.sizing import spread
 from rankdrift.sources.feeds import PROTOCOL_RECORD
 
-FILE_CHARACTERS = 32 * 2**20
+FILE_BYTES = 32 * 2**20
 
 
-def land_snapshots(raw: DataFrame, folder: str, file_characters: int = FILE_CHARACTERS) -> None:
+def land_snapshots(raw: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
     """Add raw protocol rows to the lake. JSON has no NaN or infinity, so those land as null."""
     landable = finite_numbers(raw.schema) | {"chain_tvls": finite_values("chain_tvls")}
     record = F.to_json(F.struct(*(name for name in raw.columns if name != "ingestion_time")))
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        records = chain.from_iterable(zip(batch["snapshot"], batch["record"]) for batch in batches)
-        for snapshot, of_snapshot in groupby(records, itemgetter(0)):
-            for array in _json_arrays(map(itemgetter(1), of_snapshot), file_characters):
-                yield pd.DataFrame({"snapshot": [snapshot], "value": [array]})
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = chain.from_iterable(map(_joined_by_snapshot, batches))
+        for snapshot, of_snapshot in groupby(pieces, itemgetter(0)):
+            for array in _json_arrays(map(itemgetter(1), of_snapshot), file_bytes):
+                yield pa.record_batch({"snapshot": [snapshot], "value": pa.array([array], "utf8")})
 
     # A feed lies in order of arrival, so each task holds few snapshots and writes few files.
     (
@@ -38,7 +39,7 @@ def land_snapshots(raw: DataFrame, folder: str, file_characters: int = FILE_CHAR
         .sortWithinPartitions("ingestion_time")
         .withColumns(landable)
         .select(F.unix_micros("ingestion_time").alias("snapshot"), record.alias("record"))
-        .mapInPandas(pack, "snapshot BIGINT, value STRING")
+        .mapInArrow(pack, "snapshot BIGINT, value STRING")
         .write.mode("append")
         .partitionBy("snapshot")
         .option("maxRecordsPerFile", 1)
@@ -53,13 +54,21 @@ def read_lake(spark: SparkSession, folder: str) -> DataFrame:
     return records.withColumn("ingestion_time", F.timestamp_micros("snapshot")).drop("snapshot")
 
 
-def _json_arrays(records: Iterator[str], characters: int) -> Iterator[str]:
+def _joined_by_snapshot(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+    """Each snapshot of a sorted batch, with its records joined by commas."""
+    runs = pc.run_end_encode(batch["snapshot"])
+    records = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["record"])
+    joined = pc.binary_join(records.cast(pa.list_(pa.binary())), b",")
+    return zip(runs.values.to_pylist(), joined.to_pylist())
+
+
+def _json_arrays(pieces: Iterator[bytes], file_bytes: int) -> Iterator[bytes]:
     pending, size = [], 0
-    for record in records:
-        pending.append(record)
-        size += len(record)
-        if size >= characters:
-            yield f"[{','.join(pending)}]"
+    for piece in pieces:
+        pending.append(piece)
+        size += len(piece)
+        if size >= file_bytes:
+            yield b"[%b]" % b",".join(pending)
             pending, size = [], 0
     if pending:
-        yield f"[{','.join(pending)}]"
+        yield b"[%b]" % b",".join(pending)

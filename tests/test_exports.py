@@ -51,10 +51,11 @@ def test_an_export_never_overwrites_another(spark, target):
     assert csv_lines(f"{target}/csv") == [["a", "b"], ["1", "2"]]
 
 
-def test_the_lake_holds_json_arrays_that_restore_the_feed(spark, feeds, target, either_size):
+def test_the_lake_holds_arrays_that_restore_the_feed(spark, feeds, target, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     rows = odd_rows.BY_FEED[PROTOCOL_SNAPSHOTS]
     raw = PROTOCOL_SNAPSHOTS.read(spark, feeds.deliver(PROTOCOL_SNAPSHOTS, rows))
-    land_snapshots(raw, target, file_characters=50_000)
+    land_snapshots(raw, target, file_bytes=50_000)
 
     arrays = [json.loads(path.read_bytes()) for path in Path(target).glob("snapshot=*/part-*")]
     assert len(arrays) > len({row["ingestion_time"] for row in rows})
