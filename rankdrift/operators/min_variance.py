@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from rankdrift.operators.joins import attach
 from rankdrift.operators.ranking import top_rows
+from rankdrift.operators.reshape import stack
 from rankdrift.runtime import checkpoint
 
 POOL_SIZE = 256
 MAX_PASSES = 100
-# A mix that no candidate improves by these margins is within twice the margins of the optimum.
+# A mix that no candidate improves by this margin is within twice the margin of the optimum.
 RELATIVE_MARGIN = 1e-4
-ABSOLUTE_MARGIN = 1e-13
+# A correlation this small, or a variance this small, is rounding error.
+ROUNDING_MARGIN = 1e-7
+NEGLIGIBLE_VARIANCE = 1e-13
 
 _CANDIDATE = ["group", "key", "deviations"]
-_HOLDING = "group STRING, key STRING, deviations ARRAY<DOUBLE>, weight DOUBLE, mix ARRAY<DOUBLE>"
+_SOLVED = "group STRING, key STRING, deviations ARRAY<DOUBLE>, weight DOUBLE, mix ARRAY<DOUBLE>"
 
 
 def min_variance_weights(candidates: DataFrame, pool_size: int = POOL_SIZE) -> DataFrame:
@@ -34,28 +37,33 @@ def min_variance_weights(candidates: DataFrame, pool_size: int = POOL_SIZE) -> D
     candidates = checkpoint(candidates.select(_CANDIDATE))
     pool = top_rows(candidates, ["group"], [_dot("deviations", "deviations"), "key"], pool_size)
     for _ in range(MAX_PASSES):
-        held = checkpoint(pool.select(_CANDIDATE).groupBy("group").applyInPandas(_solve, _HOLDING))
-        mixes = held.select("group", "mix", _dot("mix", "mix").alias("variance")).distinct()
-        enough = F.col("variance") * (1 - RELATIVE_MARGIN) - ABSOLUTE_MARGIN
-        improving = (
-            attach(candidates, mixes, ["group"], "inner")
-            .withColumn("covariance", _dot("deviations", "mix"))
-            .where(F.col("covariance") < enough)
-        )
+        solved = checkpoint(pool.select(_CANDIDATE).groupBy("group").applyInPandas(_solve, _SOLVED))
+        mixes = solved.select("group", "mix", _dot("mix", "mix").alias("variance")).distinct()
+        outsiders = candidates.join(solved, ["group", "key"], "left_anti")
+        improving = _improving(attach(outsiders, mixes, ["group"], "inner"))
         if improving.isEmpty():
             break
         newcomers = top_rows(improving, ["group"], ["covariance", "key"], pool_size)
-        pool = held.select(_CANDIDATE).union(newcomers.select(_CANDIDATE)).distinct()
+        pool = stack([solved.where(F.col("weight") > 0), newcomers])
     else:
         raise RuntimeError(f"The weights did not settle in {MAX_PASSES} passes.")
 
     groups = candidates.groupBy("group").agg(F.count("*").alias("candidates")).join(mixes, "group")
-    weighted = candidates.join(held.select("group", "key", "weight"), ["group", "key"], "left")
+    weighted = candidates.join(solved.select("group", "key", "weight"), ["group", "key"], "left")
     return attach(weighted.fillna({"weight": 0.0}), groups.drop("mix"), ["group"]).select(
         "group", "key", "candidates", "weight", "variance"
     )
 
 
+def _improving(candidates: DataFrame) -> DataFrame:
+    """The candidates whose ``covariance`` with their group's mix is below the mix's variance."""
+    variance = F.col("variance")
+    rounding = ROUNDING_MARGIN * F.sqrt(variance * _dot("deviations", "deviations"))
+    improves = F.col("covariance") < variance * (1 - RELATIVE_MARGIN) - rounding
+    compared = candidates.withColumn("covariance", _dot("deviations", "mix"))
+    return compared.where((variance > NEGLIGIBLE_VARIANCE) & improves)
+
+
 def _dot(left: str, right: str) -> Column:
     products = F.zip_with(left, right, lambda x, y: x * y)
     return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
@@ -74,7 +82,9 @@ def nearest_to_origin(points: np.ndarray) -> np.ndarray:
     weights[np.argmin((points**2).sum(axis=1))] = 1.0
     while True:
         mix = weights @ points
-        members = np.union1d(np.flatnonzero(weights), np.argmin(points @ mix))
+        # Directions are compared at length 1, or a wild series would always look most promising.
+        steepest = np.argmin((points - mix) @ mix / _lengths(points - mix))
+        members = np.union1d(np.flatnonzero(weights), steepest)
         better = _descend(points, weights, members)
         if np.sum((better @ points) ** 2) >= (mix @ mix) * (1 - 1e-14):
             return weights / weights.sum()
@@ -84,9 +94,11 @@ def nearest_to_origin(points: np.ndarray) -> np.ndarray:
 def _descend(points: np.ndarray, weights: np.ndarray, members: np.ndarray) -> np.ndarray:
     """Move towards the members' best unconstrained mix, dropping each that reaches weight 0."""
     weights = weights.copy()
+    members = members[np.argsort((points[members] ** 2).sum(axis=1))]
     while True:
         first, others = points[members[0]], points[members[1:]]
-        shares = np.linalg.lstsq((others - first).T, -first, rcond=None)[0]
+        lengths = _lengths(others - first)
+        shares = np.linalg.lstsq((others - first).T / lengths, -first, rcond=None)[0] / lengths
         target = np.concatenate([[1 - shares.sum()], shares])
         if (target >= 0).all():
             weights[members] = target
@@ -98,3 +110,9 @@ def _descend(points: np.ndarray, weights: np.ndarray, members: np.ndarray) -> np
         weights[members] = np.maximum(current + room[leaving] * (target - current), 0)
         weights[members[leaving]] = 0
         members = np.delete(members, leaving)
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """The length of each row, with 1 in place of 0 so that it can be divided by."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    return np.where(lengths > 0, lengths, 1.0)

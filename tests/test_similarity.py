@@ -24,6 +24,11 @@ def as_frame(spark, profiles: np.ndarray):
     return frame(spark, rows, "key STRING, profile ARRAY<DOUBLE>")
 
 
+def as_candidates(spark, points: np.ndarray):
+    rows = [("group", str(number), list(point)) for number, point in enumerate(points)]
+    return frame(spark, rows, "group STRING, key STRING, deviations ARRAY<DOUBLE>")
+
+
 def reachable(linked: np.ndarray) -> np.ndarray:
     reach = linked | linked.T | np.eye(len(linked), dtype=bool)
     for _ in range(len(linked).bit_length()):
@@ -91,14 +96,21 @@ def test_the_shortest_mix_matches_trying_every_subset(seed):
 
 def test_candidates_outside_the_first_pool_still_get_their_weight(spark):
     points = np.random.default_rng(1).normal(0.3, 1, (9, 12))
-    rows = [("group", str(number), list(point)) for number, point in enumerate(points)]
-    candidates = frame(spark, rows, "group STRING, key STRING, deviations ARRAY<DOUBLE>")
+    candidates = as_candidates(spark, points)
     weighted = min_variance_weights(candidates, pool_size=3).toPandas().sort_values("key")
     assert (weighted["weight"] > 0).sum() > 3
     assert np.allclose(weighted["variance"], np.sum((weighted["weight"].to_numpy() @ points) ** 2))
     assert np.allclose(weighted["variance"], least_variance(points), rtol=1e-3)
 
 
+@pytest.mark.parametrize("pool_size", [2, 9])
+def test_a_wild_series_hedges_the_others_with_a_tiny_weight(spark, pool_size):
+    points = np.array([[1.0, 1.0, 0.0], [1.0, 0.0, 1.0], [-1e24, 0.0, 0.0], [1e9, 1e9, 1e9]])
+    weighted = min_variance_weights(as_candidates(spark, points), pool_size).toPandas()
+    assert np.allclose(weighted.sort_values("key")["weight"], [0.5, 0.5, 1e-24, 0], atol=0)
+    assert np.allclose(weighted["variance"], 0.5)
+
+
 def test_category_portfolios_have_the_least_variance(spark, samples):
     data_dir = str(samples / "sf0.01")
     returns = profiled_returns(data_dir)
