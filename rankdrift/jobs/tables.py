@@ -1,7 +1,8 @@
 """The eleven tables of the warehouse, and the quarantines beside them.
 
 Protocol ids are stored as integers. ``source_id`` keeps the id as it was sent, because that text
-is what identifies a protocol.
+is what identifies a protocol. The batch runs quarantine an id that is no integer; the streams keep
+its rows, with a null ``id``.
 """
 
 from rankdrift.sinks.table import Table

@@ -41,13 +41,14 @@ def cross_chain_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     protocols = read_protocols(spark, data_dir)
     listed = F.map_filter("chain_tvls", lambda chain, _: F.array_contains("chains", chain))
+    multichain = protocols.where(F.array_size("chains") > 1)
     # Spark cannot compare maps, so they are paired as lists of entries.
-    multichain = protocols.where(F.array_size("chains") > 1).withColumn("on", F.map_entries(listed))
+    deposits = multichain.withColumn("deposits", F.map_entries(listed))
     changes = F.map_zip_with(
         F.map_from_entries("before"), F.map_from_entries("now"), lambda _, a, b: finite(b - a)
     )
     shifted = (
-        day_over_day(multichain, protocols, SNAPSHOT, ["id"], "on")
+        day_over_day(deposits, protocols, SNAPSHOT, ["id"], "deposits")
         .select("day", evaluated_once(changes).alias("changes"))
         .withColumn("losses", F.map_filter("changes", lambda _, change: change < 0))
         .withColumn("gains", F.map_filter("changes", lambda _, change: change > 0))
