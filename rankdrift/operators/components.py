@@ -7,7 +7,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankdrift.operators.joins import attach
 from rankdrift.runtime import checkpoint
 
 # A task holds about this many links in memory at a time.
@@ -19,19 +18,19 @@ def with_component(
 ) -> DataFrame:
     """Add a ``component`` label that two nodes share exactly if ``links`` connect them.
 
-    ``links`` has the text keys ``a`` and ``b``. The label is some member of the component.
+    ``links`` has the keys ``a`` and ``b``. The label is some member of the component.
     """
-    labels = _labels(links, chunk_links, depth=0).withColumnRenamed("node", key)
+    labels = component_labels(links, chunk_links).withColumnRenamed("node", key)
     return nodes.join(labels, key, "left").withColumn("component", F.coalesce("component", key))
 
 
-def _labels(links: DataFrame, chunk_links: int, depth: int) -> DataFrame:
+def component_labels(links: DataFrame, chunk_links: int = CHUNK_LINKS, depth: int = 0) -> DataFrame:
     """The ``component`` of each linked ``node``.
 
-    Every task joins the links that it holds into trees. A node that several tasks saw has several
-    roots, and these form the links of a smaller graph, which is solved in the same way. Roots are
-    picked by a fresh hash at each depth, so long chains shrink geometrically. The links of a hub
-    stay spread over the tasks, and each task reports the hub once.
+    Every task joins the links that it holds into trees, by union-find. A node that several tasks
+    saw has several roots, and these form the links of a smaller graph, which is solved in the same
+    way. Roots are picked by a fresh hash at each depth, so long chains shrink geometrically. The
+    links of a hub stay spread over the tasks, and each task reports the hub once.
     """
 
     def find_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -43,15 +42,16 @@ def _labels(links: DataFrame, chunk_links: int, depth: int) -> DataFrame:
         .distinct()
         .withColumns({f"{end}_priority": F.xxhash64(end, F.lit(depth)) for end in "ab"})
     )
-    roots = checkpoint(prioritized.mapInPandas(find_roots, "node STRING, root STRING"))
-    chosen = roots.groupBy("node").agg(F.min("root").alias("component"))
-    disputed = attach(roots, chosen, ["node"], "inner").where(F.col("root") != F.col("component"))
+    key_type = links.schema["a"].dataType.simpleString()
+    roots = checkpoint(prioritized.mapInPandas(find_roots, f"node {key_type}, root {key_type}"))
+    chosen = checkpoint(roots.groupBy("node").agg(F.min("root").alias("component")))
+    disputed = roots.join(chosen, "node").where(F.col("root") != F.col("component"))
     remaining = checkpoint(disputed.select(F.col("root").alias("a"), F.col("component").alias("b")))
     if remaining.isEmpty():
         return chosen
-    merged = _labels(remaining, chunk_links, depth + 1).toDF("component", "merged")
+    merged = component_labels(remaining, chunk_links, depth + 1).toDF("component", "merged")
     label = F.coalesce("merged", "component").alias("component")
-    return checkpoint(attach(chosen, merged, ["component"]).select("node", label))
+    return checkpoint(chosen.join(merged, "component", "left").select("node", label))
 
 
 def _chunks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
