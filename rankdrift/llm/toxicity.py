@@ -1,7 +1,8 @@
 """Scores toxicity with a bidirectional GRU over all overlapping windows of a text.
 
 A word enters as its own embedding beside the sum of the embeddings of its character n-grams, so
-unseen inflections of a slur still tell. A text is as toxic as its worst window.
+unseen inflections of a slur still tell. A text starts out as toxic as its worst window. The labels
+decide how much it matters beyond that how many windows are toxic, and out of how many.
 
 Labels belong to whole texts, so training is by multiple instances: each pass scores all windows
 and learns from each text's worst. Embeddings start from naive Bayes log-count ratios (Wang and
@@ -36,6 +37,7 @@ SLOT_BITS = 19
 MIN_SIGNIFICANCE = 7.0
 
 _SCORING_BATCH = 1_024
+_WORST_WINDOW_ONLY = (1.0, 0.0, 0.0, 0.0)
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,13 @@ class Windows:
         """For each text that has windows, the first one with its highest value."""
         return np.lexsort((-values, self.text))[self.offsets[:-1][self.words.counts > 0]]
 
+    def summary(self, logits: np.ndarray) -> np.ndarray:
+        """Per text with windows: the worst logit, the logs of toxic and of all windows, and 1."""
+        worst = self.highest(logits)
+        counts = (np.bincount(self.text, weights) for weights in (gru.sigmoid(logits), None))
+        logs = (np.log1p(count[self.text[worst]]) for count in counts)
+        return np.column_stack([logits[worst], *logs, np.ones(len(worst))])
+
     def rows(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of some lexicon entries: the word rows, the n-gram rows by character, and the lengths."""
         offsets = self.words.lexicon.offsets
@@ -88,10 +97,11 @@ class Windows:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed embeddings of words and n-grams, and the network above them."""
+    """The hashed embeddings of words and n-grams, the network, and the weights of its windows."""
 
     embeddings: np.ndarray
     network: gru.Weights
+    pooling: np.ndarray
 
     def embed(self, words: np.ndarray, grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The network's input for words given by their :meth:`Windows.rows`."""
@@ -117,7 +127,7 @@ class ToxicityModel:
         logits, wordless = self.window_logits(windows), windows.words.counts == 0
         worst = windows.highest(logits)
         score, (start, end) = np.zeros(len(texts)), np.zeros((2, len(texts)), np.int64)
-        score[~wordless] = gru.sigmoid(logits[worst])
+        score[~wordless] = gru.sigmoid(windows.summary(logits) @ self.pooling)
         start[~wordless] = windows.words.start[windows.start[worst]]
         end[~wordless] = windows.words.end[windows.end[worst] - 1]
         span = pa.StructArray.from_arrays([start, end], ["start", "end"], mask=pa.array(wordless))
@@ -155,40 +165,67 @@ def train(clean: list[str], toxic: list[str], training: Training = Training()) -
     model = ToxicityModel(
         np.zeros((2 * 2**SLOT_BITS, EMBEDDING_SIZE), np.float32),
         gru.Weights.random(2 * EMBEDDING_SIZE, HIDDEN_SIZE, generator),
+        np.array(_WORST_WINDOW_ONLY),
     )
     clean, toxic = _without_variants(clean), _without_variants(toxic)
     if not clean or not toxic:
-        model.network.output_bias[:] = np.inf if toxic else -np.inf
+        model.pooling[-1] = np.inf if toxic else -np.inf
         return model
     windows = Windows(clean + toxic)
     targets = np.repeat(np.float32([0, 1]), [len(clean), len(toxic)])
     model.embeddings[:, 0] = _log_count_ratios(windows, targets)
     signal = model.lexicon_inputs(windows).sum(axis=1) ** 2
     running = np.append(0, signal[windows.words.entry].cumsum(dtype=np.float64))
-    suspicion = running[windows.end] - running[windows.start]
+    logits = running[windows.end] - running[windows.start]
     optimizer = gru.Adam(model.network)
     for done in range(training.passes):
-        worst = windows.highest(model.window_logits(windows) if done else suspicion)
+        worst = windows.highest(logits)
         for _ in range(training.steps_per_pass):
             batch = generator.integers(len(targets), size=training.batch)
-            entries, mask = windows.entries(worst[batch])
-            words, grams, lengths = windows.rows(entries.ravel())
-            # Hiding some whole words makes the network learn their spelling too.
-            shown = generator.random((len(words), 1)) >= training.word_dropout
-            vectors = model.embed(words, grams, lengths)
-            vectors[:, :EMBEDDING_SIZE] *= shown
-            inputs = vectors.reshape(*entries.shape, -1).swapaxes(1, 2)
-            slopes, by_input = gru.gradients(model.network, inputs, mask, targets[batch])
+            slopes = _step(model, windows, worst[batch], targets[batch], training, generator)
             optimizer.step(slopes, training.rate * (1 - done / training.passes))
-            change = training.embedding_rate * by_input.swapaxes(1, 2).reshape(vectors.shape)
-            by_word, by_spelling = np.hsplit(change, 2)
-            by_gram = np.repeat(by_spelling / len(grams), lengths, axis=0)
-            for rows, changes in ((words, by_word * shown), *((row, by_gram) for row in grams)):
-                for column, amounts in zip(model.embeddings.T, changes.T):
-                    np.subtract.at(column, rows, amounts)
+        logits = model.window_logits(windows)
+    model.pooling[:] = _fit_pooling(windows.summary(logits), targets)
     return model
 
 
+def _step(
+    model: ToxicityModel,
+    windows: Windows,
+    chosen: np.ndarray,
+    targets: np.ndarray,
+    training: Training,
+    generator: np.random.Generator,
+) -> gru.Weights:
+    """Move the embeddings of some windows down their gradient, and return that of the network."""
+    entries, mask = windows.entries(chosen)
+    words, grams, lengths = windows.rows(entries.ravel())
+    # Hiding some whole words makes the network learn their spelling too.
+    shown = generator.random((len(words), 1)) >= training.word_dropout
+    vectors = model.embed(words, grams, lengths)
+    vectors[:, :EMBEDDING_SIZE] *= shown
+    inputs = vectors.reshape(*entries.shape, -1).swapaxes(1, 2)
+    slopes, by_input = gru.gradients(model.network, inputs, mask, targets)
+    change = training.embedding_rate * by_input.swapaxes(1, 2).reshape(vectors.shape)
+    by_word, by_spelling = np.hsplit(change, 2)
+    by_gram = np.repeat(by_spelling / len(grams), lengths, axis=0)
+    for rows, changes in ((words, by_word * shown), *((row, by_gram) for row in grams)):
+        for column, amounts in zip(model.embeddings.T, changes.T):
+            np.subtract.at(column, rows, amounts)
+    return slopes
+
+
+def _fit_pooling(summaries: np.ndarray, targets: np.ndarray, steps: int = 300) -> np.ndarray:
+    """Logistic regression with a unit normal prior around taking the worst window alone."""
+    prior = weights = np.array(_WORST_WINDOW_ONLY)
+    # Steps by this bound on the curvature never overshoot, unlike Newton's.
+    step = np.linalg.inv(summaries.T @ summaries / 4 + np.eye(len(prior)))
+    for _ in range(steps):
+        slope = summaries.T @ (gru.sigmoid(summaries @ weights) - targets) + weights - prior
+        weights = weights - step @ slope
+    return weights
+
+
 def _without_variants(texts: list[str]) -> list[str]:
     """The texts that have words, less those that share an extreme shingle hash with an earlier.
 
