@@ -165,13 +165,16 @@ class Encoder:
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of two pieces ends with the right one on its own."""
-        symbols = list(left + right)
-        while len(symbols) > 1:
-            scores = [self._scores.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]
-            if (best := max(scores)) == -math.inf:
-                break
+        symbols, score, never = list(left + right), self._scores.get, -math.inf
+        scores = [score(a + b, never) for a, b in zip(symbols, symbols[1:])]
+        while scores and (best := max(scores)) > never:
             at = scores.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+            symbols[at] += symbols.pop(at + 1)
+            del scores[at]
+            if at:
+                scores[at - 1] = score(symbols[at - 1] + symbols[at], never)
+            if at < len(scores):
+                scores[at] = score(symbols[at] + symbols[at + 1], never)
         return symbols[-1] == right
 
     def _trace_back(self, path: list) -> list[int]:
