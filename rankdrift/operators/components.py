@@ -36,19 +36,18 @@ def component_labels(links: DataFrame, chunk_links: int = CHUNK_LINKS, depth: in
     def find_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return map(_roots, _chunks(batches, chunk_links))
 
-    prioritized = (
-        links.where(F.col("a") != F.col("b"))
-        .select("a", "b")
-        .distinct()
+    links = checkpoint(links.where(F.col("a") != F.col("b")).select("a", "b").distinct())
+    size, key_type = links.count(), links.schema["a"].dataType.simpleString()
+    # The more links a task holds, the more it contracts, so tasks are filled to a chunk.
+    roots = checkpoint(
+        links.coalesce(size // chunk_links + 1)
         .withColumns({f"{end}_priority": F.xxhash64(end, F.lit(depth)) for end in "ab"})
+        .mapInPandas(find_roots, f"node {key_type}, component {key_type}")
     )
-    key_type = links.schema["a"].dataType.simpleString()
-    roots = checkpoint(prioritized.mapInPandas(find_roots, f"node {key_type}, root {key_type}"))
-    chosen = checkpoint(roots.groupBy("node").agg(F.min("root").alias("component")))
-    disputed = roots.join(chosen, "node").where(F.col("root") != F.col("component"))
-    remaining = checkpoint(disputed.select(F.col("root").alias("a"), F.col("component").alias("b")))
-    if remaining.isEmpty():
-        return chosen
+    if size <= chunk_links:
+        return roots
+    chosen = checkpoint(roots.groupBy("node").agg(F.min("component").alias("component")))
+    remaining = roots.toDF("node", "a").join(chosen.toDF("node", "b"), "node")
     merged = component_labels(remaining, chunk_links, depth + 1).toDF("component", "merged")
     label = F.coalesce("merged", "component").alias("component")
     return checkpoint(chosen.join(merged, "component", "left").select("node", label))
@@ -70,7 +69,7 @@ def _roots(links: pd.DataFrame) -> pd.DataFrame:
     priorities = np.concatenate([links["a_priority"], links["b_priority"]])
     nodes = pd.Index(ends[np.argsort(priorities)]).unique()
     a, b = nodes.get_indexer(links["a"]), nodes.get_indexer(links["b"])
-    return pd.DataFrame({"node": nodes, "root": nodes[lowest_connected(len(nodes), a, b)]})
+    return pd.DataFrame({"node": nodes, "component": nodes[lowest_connected(len(nodes), a, b)]})
 
 
 def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
