@@ -36,7 +36,7 @@ SLOT_BITS = 19
 # A feature starts with a signal only if its log-likelihood ratio against chance reaches this.
 MIN_SIGNIFICANCE = 7.0
 
-_SCORING_BATCH = 1_024
+_SCORING_BATCH, _EMBEDDING_BATCH = 1_024, 16_384
 _WORST_WINDOW_ONLY = (1.0, 0.0, 0.0, 0.0)
 
 
@@ -44,7 +44,7 @@ _WORST_WINDOW_ONLY = (1.0, 0.0, 0.0, 0.0)
 class Training:
     """How much is learned from, and for how long."""
 
-    sample: SampleSize = SampleSize(documents=2_000, chars=3_000_000)
+    sample: SampleSize = SampleSize(documents=3_000, chars=6_000_000)
     passes: int = 4
     steps_per_pass: int = 60
     batch: int = 64
@@ -61,7 +61,8 @@ class Windows:
         self.words = words = split_words(texts, letters_and_digits)
         # Whole words use the upper half of the embedding table, and 3- to 5-grams the lower.
         self.word_rows = top_bits(words.lexicon.hashes(), SLOT_BITS) + 2**SLOT_BITS
-        self.gram_rows = np.stack(list(islice(words.lexicon.ngram_slots(SLOT_BITS), 2, None)))
+        grams = islice(words.lexicon.ngram_slots(SLOT_BITS), 2, None)
+        self.gram_rows = np.stack([slots.astype(np.int32) for slots in grams])
         beyond_first = -(-np.maximum(words.counts - WINDOW_WORDS, 0) // STRIDE_WORDS)
         counts = np.where(words.counts > 0, beyond_first + 1, 0)
         self.offsets, self.text = offsets_of(counts), np.repeat(np.arange(len(texts)), counts)
@@ -110,7 +111,9 @@ class ToxicityModel:
         return np.hstack([self.embeddings.take(words, axis=0), spelling])
 
     def lexicon_inputs(self, windows: Windows) -> np.ndarray:
-        return self.embed(windows.word_rows, windows.gram_rows, windows.words.lexicon.lengths)
+        size = len(windows.word_rows)
+        parts = np.array_split(np.arange(size), size // _EMBEDDING_BATCH + 1)
+        return np.vstack([self.embed(*windows.rows(entries)) for entries in parts])
 
     def window_logits(self, windows: Windows) -> np.ndarray:
         vectors, found = self.lexicon_inputs(windows), np.empty(len(windows.text))

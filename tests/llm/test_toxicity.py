@@ -28,7 +28,8 @@ def model() -> toxicity.ToxicityModel:
 
 def test_gradients_match_finite_differences():
     generator = np.random.default_rng(1)
-    weights = gru.Weights(*(generator.normal(size=w.shape) for w in gru.Weights.random(3, 2, generator)))
+    shapes = [array.shape for array in gru.Weights.random(3, 2, generator)]
+    weights = gru.Weights(*(generator.normal(size=shape) for shape in shapes))
     inputs, targets = generator.normal(size=(5, 3, 4)), np.array([0, 1, 1, 0])
     mask = np.arange(5)[:, None] < [5, 1, 3, 4]
 
@@ -86,4 +87,5 @@ def test_one_unseen_insult_at_the_end_of_a_long_text_is_found(spark, model):
 def test_too_few_classes_give_a_constant_score(spark, labels, score):
     docs = corpus.documents(spark, ["some text", None])
     model = toxicity.fit_toxicity(docs, frame(spark, labels, "doc_id BIGINT, toxic INT"))
-    assert [row["score"] for row in corpus.records(toxicity.score_toxicity(docs, model))] == [score, 0]
+    rows = corpus.records(toxicity.score_toxicity(docs, model))
+    assert [row["score"] for row in rows] == [score, 0]
