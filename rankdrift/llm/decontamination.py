@@ -7,7 +7,6 @@ documents, so no seed of the corpus is ever shuffled.
 """
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd

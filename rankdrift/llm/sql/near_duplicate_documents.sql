@@ -4,7 +4,8 @@ WITH RECURSIVE texts AS MATERIALIZED (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), words AS (
-    SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT doc_id, len(words) AS total, unnest(words) AS word,
+        generate_subscripts(words, 1) AS place
     FROM texts
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER ahead, lead(word, 2) OVER ahead,
