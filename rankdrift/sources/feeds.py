@@ -9,6 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# By default Spark skips a file that is a week older than the newest, as a restored backfill is.
+ANY_FILE_AGE = {"maxFileAge": "1000000d"}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -33,7 +36,8 @@ class Feed:
 
     def read_stream(self, spark: SparkSession, data_dir: str, batch_bytes: int) -> DataFrame:
         """The rows as a stream, file by file as they arrive, about ``batch_bytes`` at a time."""
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
+        reader = spark.readStream.schema(self.schema)
+        reader = reader.options(**ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
         # A stream takes a plain path only if it is a folder; a pattern also matches one file.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 

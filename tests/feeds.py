@@ -1,6 +1,7 @@
 """Building small raw feeds by hand. All names and figures in the tests are made up."""
 
 import json
+import os
 import random
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
@@ -37,26 +38,32 @@ class FeedFolder:
         self.path = str(folder)
         self._deliveries = count()
 
-    def deliver(self, feed: Feed, rows: Iterable[dict] | pa.Table) -> str:
-        """Add rows to a feed, and return the data folder."""
+    def deliver(self, feed: Feed, rows: Iterable[dict] | pa.Table, days_old: int = 0) -> str:
+        """Add rows to a feed, in a file that was written that long ago. Returns the data folder."""
         if not isinstance(rows, pa.Table):
             rows = pa.Table.from_pylist(list(rows), _arrow_schema(feed.schema))
         folder = Path(feed.path(self.path))
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, folder / f"delivery-{next(self._deliveries)}.parquet")
+        file = folder / f"delivery-{next(self._deliveries)}.parquet"
+        pq.write_table(rows, file)
+        backdate(file, days_old)
         return self.path
 
 
+def backdate(file: Path, days: int) -> None:
+    written = file.stat().st_mtime - timedelta(days=days).total_seconds()
+    os.utime(file, (written, written))
+
+
 def in_parts(data_dir: str, split: Iterable[Feed], parts: int) -> list[dict[Feed, pa.Table]]:
     """Deal the rows of some feeds out at random, so that each part makes rows of all days late.
 
-    Copies stay together.
+    Copies of a row may land in different parts.
     """
     dealt = [{} for _ in range(parts)]
     for feed in split:
         rows = pq.read_table(feed.path(data_dir))
-        keys = rows.select(feed.key).to_pylist()
-        hands = pa.array(random.Random(f"{feed.name}{key}").randrange(parts) for key in keys)
+        hands = pa.array(random.Random(feed.name).choices(range(parts), k=len(rows)))
         for number, part in enumerate(dealt):
             part[feed] = rows.filter(pc.equal(hands, number))
     return dealt
