@@ -54,6 +54,12 @@ class SharedPath:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(self.location)
 
+    def rename(self, name: str) -> None:
+        """Give a file another name in its folder."""
+        file_system, path = self._resolve()
+        if not file_system.rename(path, path.getParent().suffix(f"/{name}")):
+            raise OSError(f"{self.location} could not be renamed to {name}.")
+
     def _matches(self, pattern: str):
         file_system, path = (self / pattern)._resolve()
         return file_system.globStatus(path) or ()

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from rankdrift.functions.numbers import finite
 from rankdrift.jobs.protocol_loads import is_no_integer
 from rankdrift.operators.reshape import stack
-from rankdrift.operators.sizing import spread
 from rankdrift.plans.protocols import SNAPSHOT, tvl_on
-from rankdrift.runtime import checkpoint, in_parallel
+from rankdrift.runtime import in_parallel
 from rankdrift.sinks.parquet import ParquetWarehouse
 from rankdrift.sinks.table import Table
 from rankdrift.sinks.warehouse import Load
@@ -25,6 +24,7 @@ STAGED_SNAPSHOTS = Table(
     delivery=PROTOCOL_SNAPSHOTS.key,
     timed_by=SNAPSHOT,
     in_arrival_order=True,
+    keeps_repeats=True,
 )
 PUBLISHED_SNAPSHOTS = replace(STAGED_SNAPSHOTS, name="published_snapshots")
 QUALITY_FAULTS = Table(
@@ -64,9 +64,12 @@ def stage_and_check(load: Load, raw: DataFrame) -> None:
     """
     warehouse, faults = load.warehouse, row_faults()
     earlier_report = warehouse.read(QUALITY_REPORT)
-    staged = warehouse.read_batch(STAGED_SNAPSHOTS, load.append_new(STAGED_SNAPSHOTS, spread(raw)))
+    days = load.append_new(STAGED_SNAPSHOTS, raw).days
+    if not days:
+        return
 
-    checked = checkpoint(staged.withColumns(faults).groupBy("id", SNAPSHOT, *faults).count())
+    staged = load.read(STAGED_SNAPSHOTS, days)
+    checked = load.hold(staged.withColumns(faults).groupBy("id", SNAPSHOT, *faults).count())
     failed = F.array_compact(F.array(*(F.when(F.col(name), name) for name in faults)))
     faulty = checked.where(F.greatest(*faults)).withColumn("failed_checks", failed)
     counts = checked.groupBy(SNAPSHOT).agg(
@@ -77,7 +80,7 @@ def stage_and_check(load: Load, raw: DataFrame) -> None:
     reported, _ = in_parallel(
         raw.sparkSession,
         lambda: load.replace(QUALITY_REPORT, _with_verdicts(counts, earlier_report)),
-        lambda: load.append(QUALITY_FAULTS, faulty),
+        lambda: load.replace(QUALITY_FAULTS, faulty, days),
     )
 
     report = warehouse.read_batch(QUALITY_REPORT, reported)
@@ -88,8 +91,7 @@ def stage_and_check(load: Load, raw: DataFrame) -> None:
 
 
 def _with_verdicts(counts: DataFrame, earlier_report: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in counts.columns if name != SNAPSHOT)
-    snapshots = stack([counts, earlier_report]).groupBy(SNAPSHOT).agg(*sums)
+    snapshots = stack([counts, earlier_report.join(counts, SNAPSHOT, "left_anti")])
     # The unpartitioned window holds one row per run.
     previous = F.lag("protocols", default=0).over(Window.orderBy(SNAPSHOT))
     return snapshots.withColumn("published", F.col("protocols") >= previous * MIN_SHARE_OF_PREVIOUS)

@@ -2,7 +2,7 @@
 
 Protocol ids are stored as integers. ``source_id`` keeps the id as it was sent, because that text
 is what identifies a protocol. The batch runs quarantine an id that is no integer; the streams keep
-its rows, with a null ``id``.
+its rows, with a null ``id``. One warehouse therefore takes its ranks from only one of the two.
 """
 
 from rankdrift.sinks.table import Table
@@ -53,7 +53,7 @@ CATEGORY_FEED = Table(
 TOTAL_TVL = Table(
     "total_tvl",
     "date DATE, total_liquidity_usd DOUBLE",
-    bookkeeping="payload_id BIGINT, fetched_at TIMESTAMP",
+    bookkeeping="payload_id BIGINT, fetched_at TIMESTAMP, whole_payload BOOLEAN",
     delivery=("date",),
 )
 
@@ -64,6 +64,7 @@ CLEAN_PROTOCOLS = Table(
     slug STRING, native_tvl DOUBLE, chain_tvls STRING, change_1d DOUBLE, change_7d DOUBLE,
     staking DOUBLE, fdv DOUBLE, mcap DOUBLE, mcap_nativetvl DOUBLE, ingestion_time TIMESTAMP""",
     in_arrival_order=True,
+    keeps_repeats=True,
     **_PER_PROTOCOL,
 )
 

@@ -80,17 +80,19 @@ def protocol_current_upsert(
 
 def merge_price_points(warehouse: Warehouse, charts: DataFrame) -> None:
     """Insert the charts' new points and update revised ones, rewriting only the days affected."""
-    offered = chart_points(charts)
-    days = None
-    if not warehouse.is_empty(PRICE_POINTS):
-        stored = warehouse.read(PRICE_POINTS, PRICE_POINTS.days_of(offered))
-        revised = winning_points(stack([offered, stored])).select(stored.columns).subtract(stored)
-        days = PRICE_POINTS.days_of(revised)
-        if not days:
-            return
-        offered = stack([revised, warehouse.read(PRICE_POINTS, days)])
+    key, version = ["coin_id", "price_time"], F.struct("fetched_at", "price")
+    offered = winning_points(chart_points(charts))
     with warehouse.load() as load:
-        load.replace(PRICE_POINTS, winning_points(offered), days)
+        if warehouse.is_empty(PRICE_POINTS):
+            load.append(PRICE_POINTS, offered)
+            return
+        offered = load.hold(offered)
+        stored = warehouse.read(PRICE_POINTS, PRICE_POINTS.days_of(offered))
+        compared = offered.join(stored.select(*key, version.alias("stored")), key, "left")
+        revised = load.hold(compared.where(F.isnull("stored") | (version > F.col("stored"))))
+        if days := PRICE_POINTS.days_of(revised):
+            unchanged = warehouse.read(PRICE_POINTS, days).join(revised, key, "left_anti")
+            load.replace(PRICE_POINTS, stack([revised, unchanged]), days)
 
 
 def price_points(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -7,9 +7,8 @@ They include the row key, so even a value that most rows share is spread over ma
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankdrift.operators.measures import Ranking
@@ -18,116 +17,76 @@ from rankdrift.operators.search import with_reached
 from rankdrift.operators.sizing import hot_group_rows
 from rankdrift.runtime import checkpoint
 
-# A ranking's limits and offsets are broadcast, so beyond this number the bands grow instead.
+# The limits and offsets are broadcast, so beyond this number the bands grow instead.
 MAX_BANDS = 200_000
 # Bands are hashed to tasks, so they must be well below a task's share to even out.
 BANDS_PER_TASK = 32
 SAMPLES_PER_BAND = 25
 
-
-@dataclass(frozen=True)
-class Bands:
-    """The ``limits`` of the bands in each large group, and the ``most`` that a ranking has."""
-
-    scope: str
-    key: Sequence[str]
-    limits: DataFrame
-    most: dict[str, int]
-
-    @classmethod
-    def cut(
-        cls, rows: DataFrame, rankings: Sequence[Ranking], scope: str, key: Sequence[str], size: int
-    ) -> "Bands":
-        """Find the limits for about ``size`` distinct rows."""
-        band_rows = max(hot_group_rows(rows, size) / BANDS_PER_TASK, size / MAX_BANDS)
-        group = ["_ranking", scope, "_segment"]
-        places = one_row_each({**_labels(r), "_place": _place(r, key)} for r in rankings)
-        number = F.row_number().over(Window.partitionBy(*group).orderBy("_place"))
-        limits = checkpoint(
-            rows.sample(min(SAMPLES_PER_BAND / band_rows, 1.0), seed=1)
-            .select(scope, places)
-            .dropna()
-            .distinct()
-            .withColumn("number", number)
-            .where(F.col("number") % SAMPLES_PER_BAND == 0)
-            .groupBy(*group)
-            .agg(F.sort_array(F.collect_list("_place")).alias("_limits"))
-        )
-        most = limits.groupBy("_ranking").agg(F.max(F.array_size("_limits"))).take(len(rankings))
-        return cls(scope, key, limits, {ranking.name: 0 for ranking in rankings} | dict(most))
-
-    def rank(self, rows: DataFrame, rankings: Sequence[Ranking], ordinal: bool) -> DataFrame:
-        """Add the rankings to distinct rows, with one shuffle each."""
-        columns = [*rows.columns, *(ranking.name for ranking in rankings)]
-        for ranking in rankings:
-            rows = self._rank_within_bands(rows, ranking, ordinal)
-        rows = checkpoint(rows)
-        offsets = checkpoint(self._offsets(rows, rankings, ordinal))
-        for ranking in rankings:
-            band = _band_column(ranking)
-            own = offsets.withColumnRenamed("_band", band)
-            rank = F.col(ranking.name) + F.coalesce("_offset", F.lit(0))
-            rows = self._look_up(rows, ranking, own, band).withColumn(ranking.name, rank)
-            rows = rows.drop("_offset")
-        return rows.select(columns)
-
-    def _rank_within_bands(self, rows: DataFrame, ranking: Ranking, ordinal: bool) -> DataFrame:
-        band, grouped = _band_column(ranking), F.isnotnull(ranking.segment)
-        placed = self._look_up(rows, ranking, self.limits)
-        placed = placed.withColumn("_place", _place(ranking, self.key))
-        banded = with_reached(placed, band, "_place", "_limits", self.most[ranking.name])
-        # Rows without a segment are no group, so they are scattered, not sorted together.
-        spread = F.when(grouped, F.col(band)).otherwise(F.hash(*self.key))
-
-        in_band = Window.partitionBy(band, self.scope, ranking.segment)
-        if ordinal:
-            rank = F.when(grouped, F.row_number().over(in_band.orderBy(ranking.order, *self.key)))
-        else:
-            is_ranked = grouped & F.isnotnull(ranking.metric)
-            rank = F.when(is_ranked, F.dense_rank().over(in_band.orderBy(ranking.order)))
-        return banded.select(*rows.columns, spread.alias(band)).withColumn(ranking.name, rank)
-
-    def _offsets(self, ranked: DataFrame, rankings: Sequence[Ranking], ordinal: bool) -> DataFrame:
-        """How many ranks each group used before each band, where it used any."""
-        group = ["_ranking", self.scope, "_segment"]
-        entries = one_row_each(
-            {**_labels(r), "_band": _band_column(r), "score": r.score, "rank": r.name}
-            for r in rankings
-        )
-        bands = (
-            ranked.select(self.scope, entries)
-            .where(F.isnotnull("rank"))
-            .groupBy(*group, "_band")
-            .agg(
-                F.max("rank").alias("ranks"),
-                F.min("score").alias("best"),
-                F.max("score").alias("worst"),
-            )
-        )
-        in_order = Window.partitionBy(*group).orderBy("_band")
-        # A tie that straddles two bands holds one dense rank, not two.
-        straddles = F.lag("worst").over(in_order).eqNullSafe(F.col("best")) & F.lit(not ordinal)
-        return (
-            bands.withColumn("new_ranks", F.col("ranks") - straddles.cast("int"))
-            .withColumn("_offset", F.sum("new_ranks").over(in_order) - F.col("ranks"))
-            .where(F.col("_offset") > 0)
-            .select(*group, "_band", "_offset")
-        )
-
-    def _look_up(self, rows: DataFrame, ranking: Ranking, table: DataFrame, *on: str) -> DataFrame:
-        own = table.where(F.col("_ranking") == ranking.name).drop("_ranking")
-        own = F.broadcast(own.withColumnRenamed("_segment", ranking.segment))
-        return rows.join(own, [self.scope, ranking.segment, *on], "left")
-
-
-def _labels(ranking: Ranking) -> dict[str, Column]:
-    return {"_ranking": F.lit(ranking.name), "_segment": F.col(ranking.segment)}
-
-
-def _place(ranking: Ranking, key: Sequence[str]) -> Column:
-    """A struct that sorts as the rows are numbered."""
-    return F.struct(F.isnull(ranking.metric).alias("_last"), ranking.score.alias("_score"), *key)
-
-
-def _band_column(ranking: Ranking) -> str:
-    return f"_band_of_{ranking.name}"
+_GROUP = ["ranking", "scope", "segment"]
+
+
+def rank_in_bands(
+    rows: DataFrame, rankings: Sequence[Ranking], scope: str, key: str, ordinal: bool, size: int
+) -> DataFrame:
+    """The ``scope``, ``key`` and ranks of those of about ``size`` distinct rows that have any.
+
+    A row becomes one narrow entry per ranking, so that all rankings share one shuffle.
+    """
+    entry = one_row_each(
+        {"ranking": F.lit(number), "segment": ranking.segment, "score": ranking.score}
+        for number, ranking in enumerate(rankings)
+    )
+    entries = (
+        rows.select(F.col(scope).alias("scope"), F.col(key).alias("key"), entry)
+        .where(F.isnotnull("segment") & (F.isnotnull("score") | ordinal))
+        .withColumn("place", F.struct(F.isnull("score").alias("last"), "score", "key"))
+    )
+    band_rows = max(hot_group_rows(rows, size) / BANDS_PER_TASK, size * len(rankings) / MAX_BANDS)
+    in_band, score = Window.partitionBy("band", *_GROUP), F.asc_nulls_last("score")
+    if ordinal:
+        rank = F.row_number().over(in_band.orderBy(score, "key"))
+    else:
+        rank = F.dense_rank().over(in_band.orderBy(score))
+    ranked = checkpoint(_with_band(entries, band_rows).withColumn("rank", rank))
+
+    moved = F.col("rank") + F.coalesce("offset", F.lit(0))
+    columns = (
+        F.max(F.when(F.col("ranking") == number, moved)).alias(ranking.name)
+        for number, ranking in enumerate(rankings)
+    )
+    return (
+        ranked.join(F.broadcast(_offsets(ranked, ordinal)), [*_GROUP, "band"], "left")
+        .groupBy(F.col("scope").alias(scope), F.col("key").alias(key))
+        .agg(*columns)
+    )
+
+
+def _with_band(entries: DataFrame, band_rows: float) -> DataFrame:
+    """Put each entry's ``band`` in place of its ``place``. A small group is a single band."""
+    limits = checkpoint(
+        entries.sample(min(SAMPLES_PER_BAND / band_rows, 1.0), seed=1)
+        .withColumn("number", F.row_number().over(Window.partitionBy(_GROUP).orderBy("place")))
+        .where(F.col("number") % SAMPLES_PER_BAND == 0)
+        .groupBy(_GROUP)
+        .agg(F.sort_array(F.collect_list("place")).alias("limits"))
+    )
+    most = limits.agg(F.max(F.array_size("limits"))).first()[0] or 0
+    placed = entries.join(F.broadcast(limits), _GROUP, "left")
+    return with_reached(placed, "band", "place", "limits", most).drop("place", "limits")
+
+
+def _offsets(ranked: DataFrame, ordinal: bool) -> DataFrame:
+    """How many ranks each group used before each band, where it used any."""
+    bands = ranked.groupBy(*_GROUP, "band").agg(
+        F.max("rank").alias("ranks"), F.min("score").alias("best"), F.max("score").alias("worst")
+    )
+    in_order = Window.partitionBy(_GROUP).orderBy("band")
+    # A tie that straddles two bands holds one dense rank, not two.
+    straddles = F.lag("worst").over(in_order).eqNullSafe(F.col("best")) & F.lit(not ordinal)
+    return (
+        bands.withColumn("new_ranks", F.col("ranks") - straddles.cast("int"))
+        .withColumn("offset", F.sum("new_ranks").over(in_order) - F.col("ranks"))
+        .where(F.col("offset") > 0)
+        .select(*_GROUP, "band", "offset")
+    )

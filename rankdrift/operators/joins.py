@@ -1,4 +1,4 @@
-"""Joins whose keys may be hot: a lookup of group summaries, and an as-of join."""
+"""Joins whose keys may be hot: a lookup of group summaries, and as-of joins."""
 
 import math
 from collections.abc import Sequence
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankdrift.functions.times import earlier_by, time_slot
-from rankdrift.operators.sizing import checkpoint_if_large
+from rankdrift.operators.reshape import stack
+from rankdrift.runtime import checkpoint
 
 # The span that an as-of join looks back over is cut into this many slots.
 _SLOTS_PER_TOLERANCE = 4
@@ -18,11 +19,11 @@ def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "l
     """Join many ``rows`` to a ``summary`` that has few rows per key.
 
     Spark estimates an aggregate from the size of its input, and so would shuffle all ``rows`` on
-    a few hot keys before it finds the summary to be tiny. A summary of large input is therefore
-    stored first. Spark broadcasts it if its stored size is within the broadcast threshold; beyond
-    that, both sides are shuffled and adaptive execution splits the hot keys.
+    a few hot keys before it finds the summary to be tiny. The summary is therefore stored first.
+    Spark broadcasts it if its stored size is within the broadcast threshold; beyond that, both
+    sides are shuffled and adaptive execution splits the hot keys.
     """
-    return rows.join(checkpoint_if_large(summary), list(on), how)
+    return rows.join(checkpoint(summary), list(on), how)
 
 
 def points_in_force(
@@ -60,4 +61,10 @@ def asof_join(
     ``at`` is the time of the run that a row stems from; see :func:`points_in_force`.
     """
     found = points_in_force(points, rows, key=key, time=time, at=at, tolerance=tolerance)
-    return attach(rows.distinct(), found, [key, at])
+    return with_points(rows, found, key=key, at=at)
+
+
+def with_points(rows: DataFrame, in_force: DataFrame, *, key: str, at: str) -> DataFrame:
+    """Join distinct rows to :func:`points_in_force`. Rows without a key go around the join."""
+    keyed = rows.where(F.isnotnull(key)).distinct().join(in_force, [key, at], "left")
+    return stack([keyed, rows.where(F.isnull(key)).distinct()])

@@ -4,14 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from rankdrift.functions import ColumnOrName
 from rankdrift.functions.numbers import total
-from rankdrift.operators.bands import Bands
+from rankdrift.operators.bands import rank_in_bands
 from rankdrift.operators.joins import attach
 from rankdrift.operators.measures import Measure, Ranking, Total
-from rankdrift.operators.sizing import hot_segments, is_small
+from rankdrift.operators.sizing import hot_segments
 from rankdrift.runtime import checkpoint
 
 
@@ -27,8 +26,9 @@ def rank_segments(
 ) -> DataFrame:
     """Add a column for each measure; a null segment gives nulls.
 
-    All measures of a segment share one shuffle while none of its groups is hot. Otherwise the
-    large groups are cut into ranges that are ranked apart; see :mod:`.bands`.
+    The groups are counted first. While none is hot, all measures of a segment share one shuffle.
+    Otherwise only keys and metrics are ranked, large groups in ranges (see :mod:`.bands`), and the
+    whole rows are shuffled once, to meet their results.
 
     Args:
         scope: The column, never null, within whose values the segments form groups.
@@ -36,49 +36,51 @@ def rank_segments(
         ordinal: Number the rows 1 to n, null metrics last and ties by ``key``. By default ranks
             are dense: ties share one, and a null metric has none.
         repeats: Whether ``rows`` may hold exact copies, of which one is to be kept.
-        sized_by: Rows with the same groups that are cheaper to count than ``rows``.
+        sized_by: Rows with the same keys, segments and metrics that are cheaper to read.
     """
     columns = [*rows.columns, *(measure.name for measure in measures)]
     segments = list(dict.fromkeys(measure.segment for measure in measures))
 
-    def windowed(part: DataFrame, of_segments: Sequence[str], has_copies: bool) -> DataFrame:
-        for segment in of_segments:
+    def windowed(part: DataFrame) -> DataFrame:
+        for segment in segments:
             own = [measure for measure in measures if measure.segment == segment]
-            part, has_copies = _windowed(part, own, scope, key, ordinal, has_copies), False
-        return part
+            part = _windowed(part, own, scope, key, ordinal, repeats and segment == segments[0])
+        return part.select(columns)
 
     counted = rows if sized_by is None else sized_by
     # Rows without a segment are scattered by key, which doesn't help if they are copies of one.
     hot = hot_segments(counted, scope, segments, null_is_group=repeats)
     if not hot:
-        return windowed(rows, segments, repeats).select(columns)
+        return windowed(rows)
 
     # No group spans two scopes, so only the scopes with hot groups need the costlier plan.
-    _, firsts, lasts = zip(*hot.values())
+    sizes, firsts, lasts = zip(*hot.values())
     is_crowded = F.col(scope).between(min(firsts), max(lasts))
-    calm = windowed(rows.where(~is_crowded), segments, repeats)
-    crowded, counted = rows.where(is_crowded), counted.where(is_crowded)
+    identity = F.struct(*key).alias("_key")
+    inputs = dict.fromkeys([*segments, *(measure.metric for measure in measures)])
+    narrow = checkpoint(counted.where(is_crowded).select(scope, identity, *inputs).distinct())
+    crowded = rows.where(is_crowded).select("*", identity)
     if repeats:
         # The copies may be what makes a group hot, so each task drops its own before the shuffle.
-        comparable = [f.name for f in rows.schema if not isinstance(f.dataType, MapType)]
-        crowded = crowded.dropDuplicates(comparable)
-        hot = hot_segments(counted, scope, segments, distinct=key)
+        crowded = crowded.dropDuplicates([scope, "_key"])
+    results = _without_windows(narrow, measures, scope, ordinal, max(sizes))
+    measured = crowded.join(results, [scope, "_key"], "left").select(columns)
+    return windowed(rows.where(~is_crowded)).union(measured)
 
-    crowded = windowed(crowded, [name for name in segments if name not in hot], has_copies=False)
-    if split := [m for m in measures if isinstance(m, Ranking) and m.segment in hot]:
-        size = max(crowding.rows for crowding in hot.values())
-        crowded = Bands.cut(counted, split, scope, key, size).rank(crowded, split, ordinal)
-    totals = [m for m in measures if isinstance(m, Total) and m.segment in hot]
-    return calm.select(columns).union(_aggregated(crowded, totals, scope).select(columns))
 
-
-def _aggregated(rows: DataFrame, totals: Sequence[Total], scope: str) -> DataFrame:
-    """Add totals from an aggregation, which unlike a window gathers no group in one task."""
-    result = rows
+def _without_windows(
+    narrow: DataFrame, measures: Sequence[Measure], scope: str, ordinal: bool, size: int
+) -> DataFrame:
+    """The measures of each ``scope`` and ``_key``, by steps that gather no group in one task."""
+    results = narrow
+    totals = [measure for measure in measures if isinstance(measure, Total)]
     for segment in dict.fromkeys(measure.segment for measure in totals):
         sums = (total(m.metric).alias(m.name) for m in totals if m.segment == segment)
-        result = attach(result, rows.groupBy(scope, segment).agg(*sums), [scope, segment])
-    return result
+        results = attach(results, narrow.groupBy(scope, segment).agg(*sums), [scope, segment])
+    if rankings := [measure for measure in measures if isinstance(measure, Ranking)]:
+        ranks = rank_in_bands(narrow, rankings, scope, "_key", ordinal, size)
+        results = results.join(ranks, [scope, "_key"], "left") if totals else ranks
+    return results.select(scope, "_key", *(measure.name for measure in measures))
 
 
 def _windowed(
@@ -140,18 +142,16 @@ def top_ranked(
     """The distinct rows whose dense rank is at most ``count``, with that rank. Ties are kept.
 
     A row can only be among a group's best if it is among the best of its own task, so little is
-    shuffled. On large input even those contenders are counted first, as they may all tie.
+    shuffled. Even those contenders are counted first, as they may all tie.
     """
-
-    def best(candidates: DataFrame, *within: str) -> DataFrame:
-        group = Window.partitionBy(scope, ranking.segment, *within).orderBy(ranking.order)
-        return candidates.withColumn(ranking.name, F.dense_rank().over(group)).where(rank <= count)
-
     rank = F.col(ranking.name)
-    rated = rows.where(F.isnotnull(ranking.segment) & F.isnotnull(ranking.metric))
-    if is_small(rows):
-        return best(rated).withColumn(ranking.name, rank.cast("bigint")).distinct()
-    per_task = best(rated.withColumn("_task", F.spark_partition_id()), "_task")
-    contenders = checkpoint(per_task.select(rows.columns))
+    in_task = Window.partitionBy(scope, ranking.segment, "_task").orderBy(ranking.order)
+    contenders = checkpoint(
+        rows.where(F.isnotnull(ranking.segment) & F.isnotnull(ranking.metric))
+        .withColumn("_task", F.spark_partition_id())
+        .withColumn(ranking.name, F.dense_rank().over(in_task))
+        .where(rank <= count)
+        .select(rows.columns)
+    )
     ranked = rank_segments(contenders, [ranking], scope=scope, key=key, repeats=True)
     return ranked.where(rank <= count)

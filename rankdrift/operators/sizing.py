@@ -1,13 +1,7 @@
-"""Size checks that choose between a direct plan and one that spreads hot groups.
+"""Counting groups, to find those that are too large for one task.
 
-Both plans give the same rows. The limits are session settings:
-
-``spark.rankdrift.smallInputBytes``
-    Input up to this size cannot hold a group worth splitting, so it is not even counted.
-``spark.rankdrift.taskRows``
-    The most rows of one group that a single task is asked to sort or hold.
-``spark.rankdrift.unpartitionedBytes``
-    A write that reads no more than this is not worth a shuffle into partition folders.
+The session setting ``spark.rankdrift.taskRows`` is the most rows of one group that a single task
+is asked to sort or hold.
 """
 
 from collections.abc import Sequence
@@ -16,50 +10,8 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankdrift.runtime import checkpoint
-
-SMALL_INPUT_BYTES = "spark.rankdrift.smallInputBytes"
 TASK_ROWS = "spark.rankdrift.taskRows"
-UNPARTITIONED_BYTES = "spark.rankdrift.unpartitionedBytes"
-
-DEFAULT_LIMITS = {SMALL_INPUT_BYTES: 16 * 2**20, TASK_ROWS: 1_000_000, UNPARTITIONED_BYTES: 2**30}
-
-_ROW_GROUP_BYTES = 64 * 2**20
-_MIN_TASK_BYTES = 2**20
-
-
-def _value_of(setting: str, rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(setting, str(DEFAULT_LIMITS[setting])))
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all that ``rows`` reads. Uses file sizes and runs no job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
-
-
-def is_small(rows: DataFrame, setting: str = SMALL_INPUT_BYTES) -> bool:
-    """Whether all that ``rows`` reads is within one of the limits above."""
-    return input_bytes(rows) <= _value_of(setting, rows)
-
-
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal rows out to the cores ahead of costly work, if their scan would leave most idle.
-
-    A row group is read by one task, so a feed in a single file may have no parallelism at all.
-    Input in many files or row groups is left as it is. Rows equal in ``by`` are dealt together
-    unless they are too many.
-    """
-    size = input_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-    if tasks >= 3 * max(size / _ROW_GROUP_BYTES, 1) and tasks >= 3 * len(rows.inputFiles()):
-        return rows.hint("rebalance", *by) if by else rows.repartition(tasks)
-    return rows
-
-
-def checkpoint_if_large(rows: DataFrame) -> DataFrame:
-    """Store rows that several steps will read, unless computing them again costs less."""
-    return rows if is_small(rows) else checkpoint(rows)
+DEFAULT_TASK_ROWS = 1_000_000
 
 
 def hot_group_rows(rows: DataFrame, size: int) -> float:
@@ -68,7 +20,7 @@ def hot_group_rows(rows: DataFrame, size: int) -> float:
     That is a group too large for a task, or one that fills a tenth of a task and holds a sixth
     of the table, so that the other tasks would wait for it.
     """
-    task_rows = _value_of(TASK_ROWS, rows)
+    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
     return min(task_rows, max(task_rows / 10, size / 6))
 
 
@@ -81,25 +33,14 @@ class Crowding(NamedTuple):
 
 
 def hot_segments(
-    rows: DataFrame,
-    scope: str,
-    segments: Sequence[str],
-    *,
-    distinct: Sequence[str] = (),
-    null_is_group: bool = False,
+    rows: DataFrame, scope: str, segments: Sequence[str], *, null_is_group: bool = False
 ) -> dict[str, Crowding]:
-    """The segment columns that have a hot group within some scope.
-
-    With ``distinct``, rows that are equal in those columns count about once.
-    """
-    if is_small(rows):
-        return {}
-    count = F.approx_count_distinct(F.xxhash64(*distinct), 0.1) if distinct else F.count("*")
+    """The segment columns that have a hot group within some scope."""
     groups = (
-        rows.select(scope, *distinct, F.posexplode(F.array(*segments)).alias("_type", "_name"))
+        rows.select(scope, F.posexplode(F.array(*segments)).alias("_type", "_name"))
         .where(F.isnotnull("_name") | null_is_group)
         .groupBy(scope, "_type", "_name")
-        .agg(count.alias("rows"))
+        .agg(F.count("*").alias("rows"))
     )
     # The table's size isn't known yet, so every group that is hot at some size marks its scope.
     suspect = F.when(F.col("rows") > hot_group_rows(rows, size=0), F.col(scope))

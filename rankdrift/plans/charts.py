@@ -14,7 +14,6 @@ from rankdrift.functions.numbers import finite
 from rankdrift.functions.statistics import varies
 from rankdrift.functions.times import from_epoch_millis, start_of_day, utc_day
 from rankdrift.operators.series import with_calendar_returns
-from rankdrift.operators.sizing import spread
 from rankdrift.sources.feeds import PRICE_CHARTS
 
 BENCHMARKS = ("bitcoin", "ethereum")
@@ -27,7 +26,7 @@ PROFILE_DAYS = 30
 
 def read_all_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetches, for a study that unfolds those of every coin."""
-    return spread(PRICE_CHARTS.read(spark, data_dir))
+    return PRICE_CHARTS.read(spark, data_dir)
 
 
 def read_charts_of(spark: SparkSession, data_dir: str, coins: DataFrame) -> DataFrame:

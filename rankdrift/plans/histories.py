@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from rankdrift.functions.numbers import finite
 from rankdrift.functions.times import from_epoch_seconds, utc_day
-from rankdrift.operators.joins import asof_join, attach
+from rankdrift.operators.joins import asof_join
 from rankdrift.operators.latest import latest_per_key
 from rankdrift.operators.measures import Ranking, Total
 from rankdrift.operators.ranking import rank_segments
-from rankdrift.operators.sizing import checkpoint_if_large
 from rankdrift.plans.protocols import SNAPSHOT, read_protocols
+from rankdrift.runtime import checkpoint
 from rankdrift.sources.feeds import TVL_HISTORIES
 
 # Fetch ids don't follow time; they only break ties.
@@ -88,10 +88,10 @@ def historical_category_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     current = latest_per_key(protocols, ["id"], [SNAPSHOT]).dropna()
     # Whole lists are dealt out by protocol, so those that share a slug unfold it side by side.
     key = ["id", "category"]
-    histories = attach(current, read_histories(spark, data_dir), ["slug"]).repartition(*key)
+    histories = current.join(read_histories(spark, data_dir), "slug").repartition(*key)
     days = daily_tvl(history_points(histories, key), key).select("id", "day", "category", "tvl")
     measures = [
         Ranking("rank_tvl_cat", "category", "tvl"),
         Total("category_tvl", "category", "tvl"),
     ]
-    return rank_segments(checkpoint_if_large(days), measures, scope="day", key=["id"])
+    return rank_segments(checkpoint(days), measures, scope="day", key=["id"])

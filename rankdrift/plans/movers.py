@@ -10,15 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankdrift.functions.numbers import relative_change
 from rankdrift.operators.latest import last_of_day
 from rankdrift.operators.measures import Ranking
 from rankdrift.operators.ranking import rank_segments, top_rows
 from rankdrift.operators.reshape import one_row_each
 from rankdrift.operators.series import days_away
-from rankdrift.operators.sizing import checkpoint_if_large
 from rankdrift.plans import ranks
 from rankdrift.plans.protocols import SNAPSHOT, deployments, read_protocols
 from rankdrift.plans.segments import all_segment_totals
+from rankdrift.runtime import checkpoint
 
 SIZE_IN_CATEGORY = {"mcap": ranks.MCAP_IN_CATEGORY, "tvl": ranks.TVL_IN_CATEGORY}
 SIZE_IN_NATIVE_CHAIN = {"mcap": ranks.MCAP_IN_NATIVE_CHAIN, "tvl": ranks.TVL_IN_NATIVE_CHAIN}
@@ -100,7 +101,7 @@ def segment_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Categories, native chains and listed chains are each ranked among their own type.
     """
-    totals = checkpoint_if_large(all_segment_totals(read_protocols(spark, data_dir)))
+    totals = checkpoint(all_segment_totals(read_protocols(spark, data_dir)))
     key = ["segment_type", "segment"]
     rankings = [Ranking(f"rank_{metric}", "segment_type", metric) for metric in ("mcap", "tvl")]
     history = Window.partitionBy(key).orderBy(SNAPSHOT)
@@ -137,3 +138,53 @@ def off_radar_risers(
         & (F.col("current_rank") * 2 <= F.col("earlier_rank"))
         & (F.col("current_value") > F.col("earlier_value"))
     )
+
+
+def mover_signal_backtest(
+    spark: SparkSession, data_dir: str, days: int = 7, count: int = 5
+) -> DataFrame:
+    """Whether rank shifts pick larger and more lasting risers than percentage changes do.
+
+    Each day, both signals pick every category's ``count`` best risers over the past ``days``. The
+    report tells how many picks they share, how large these were, and how they did in as many days
+    after. The medians are exact, as a group holds only ``count`` picks per category.
+    """
+    closing = last_of_day(read_protocols(spark, data_dir), SNAPSHOT)
+    rankings = list(SIZE_IN_CATEGORY.values())
+    ranked = ranks.rank_protocols(closing, ["day", "category", "mcap", "native_tvl"], rankings)
+    figures = F.struct("category", *(name for r in rankings for name in (r.name, r.metric)))
+    earlier, later = (days_away(figures, ["id"], distance) for distance in (-days, days))
+    per_signal = one_row_each(
+        {
+            "metric": F.lit(metric),
+            "signal": F.lit(signal),
+            "score": score,
+            "size": f"earlier.{r.metric}",
+            "value": r.metric,
+            "later_value": f"later.{r.metric}",
+        }
+        for metric, r in SIZE_IN_CATEGORY.items()
+        for signal, score in [
+            ("rank", F.col(f"earlier.{r.name}") - F.col(r.name)),
+            ("percent", relative_change(r.metric, f"earlier.{r.metric}")),
+        ]
+    )
+    candidates = (
+        ranked.withColumns({"earlier": earlier, "later": later})
+        .where(F.col("earlier.category") == F.col("category"))
+        .select("id", "day", "category", per_signal)
+        .where((F.col("size") > 0) & (F.col("value") > 0) & (F.col("score") > 0))
+    )
+    report = ["day", "metric", "signal"]
+    return (
+        top_rows(candidates, [*report, "category"], [F.desc("score"), "id"], count)
+        .withColumn("signals", F.count("*").over(Window.partitionBy("day", "metric", "id")))
+        .groupBy(report)
+        .agg(
+            F.count("*").alias("picks"),
+            F.count_if(F.col("signals") == 2).alias("shared"),
+            F.median("size").alias("median_size"),
+            F.count("later_value").alias("followed"),
+            F.median(relative_change("later_value", "value")).alias("median_return"),
+        )
+    )

@@ -11,7 +11,7 @@ from rankdrift.operators.latest import at_latest_time, closing_times, last_of_da
 from rankdrift.operators.measures import Ranking
 from rankdrift.operators.min_variance import min_variance_weights
 from rankdrift.operators.ranking import top_ranked
-from rankdrift.operators.similarity import nearest_neighbours, similarity_links
+from rankdrift.operators.similarity import PROBED_CELLS, nearest_neighbours, similarity_links
 from rankdrift.plans import charts
 from rankdrift.plans.protocols import SNAPSHOT, read_protocols
 from rankdrift.plans.ranks import MCAP_IN_CATEGORY, TVL_IN_CATEGORY
@@ -104,10 +104,15 @@ def approx_coin_neighbours(
     count: int = 5,
     last_day: date = charts.STUDY_END,
     days: int = charts.PROFILE_DAYS,
+    probed_cells: int = PROBED_CELLS,
 ) -> DataFrame:
-    """For every coin, the coins whose returns move most like its own."""
+    """For every coin, the coins whose returns move most like its own.
+
+    Coins are filed in cells of a thousand or more, and each searches its ``probed_cells`` nearest.
+    """
     profiles = charts.return_profiles(charts.read_all_charts(spark, data_dir), last_day, days)
-    found = nearest_neighbours(profiles.withColumnRenamed("coin_id", "key"), count)
+    keyed = profiles.withColumnRenamed("coin_id", "key")
+    found = nearest_neighbours(keyed, count, probed_cells=probed_cells)
     return found.select("key", "position", "neighbour", "correlation").toDF(
         "coin_id", "position", "neighbour_id", "correlation"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rankdrift.functions.numbers import ratio, relative_change, total
 from rankdrift.functions.statistics import pearson, slope
 from rankdrift.functions.times import utc_day
-from rankdrift.operators.joins import asof_join, attach, points_in_force
+from rankdrift.operators.joins import attach, points_in_force, with_points
 from rankdrift.operators.latest import at_latest_time
 from rankdrift.operators.reshape import stack
 from rankdrift.operators.series import with_calendar_returns
@@ -42,7 +42,8 @@ def screened_price_history(
     """
     folder = output_folder(spark, output_dir, "screened-prices")
     coins = screened_coins(read_protocols(spark, data_dir), screen)
-    succeeded = charts.read_charts_of(spark, data_dir, coins).where(F.isnotnull("prices"))
+    fetches = charts.read_charts_of(spark, data_dir, coins).where(F.isnotnull("prices"))
+    succeeded = checkpoint(fetches.select("coin_id", "fetched_at", "prices"))
     points = charts.between_midnights(charts.chart_points(succeeded), start, end)
     prices = checkpoint(charts.winning_points(points).drop("fetched_at"))
     unfetched = coins.join(succeeded.select("coin_id").distinct(), "coin_id", "left_anti")
@@ -66,25 +67,24 @@ def align_benchmark_prices(
 
     A coin meets only the benchmark points between its own first and last, found day by day.
     """
-    points = charts.between_midnights(
-        charts.chart_points(charts.read_all_charts(spark, data_dir)), start, end
-    )
+    offered = charts.chart_points(charts.read_all_charts(spark, data_dir))
+    winners = charts.winning_points(charts.between_midnights(offered, start, end))
+    points = checkpoint(winners.drop("fetched_at"))
     own = points.where(F.col("coin_id") != benchmark)
     spans = own.groupBy("coin_id").agg(
         F.min("price_time").alias("first"), F.max("price_time").alias("last")
     )
-    benchmark_points = charts.winning_points(points.where(F.col("coin_id") == benchmark)).select(
+    benchmark_points = points.where(F.col("coin_id") == benchmark).select(
         utc_day("price_time").alias("day"), "price_time", F.col("price").alias("benchmark_price")
     )
     days = spans.withColumn("day", F.explode(F.sequence(utc_day("first"), utc_day("last"))))
     alongside = attach(days, benchmark_points, ["day"], "inner").where(
         F.col("price_time").between(F.col("first"), F.col("last"))
     )
-    price = F.max(F.struct("fetched_at", "price"))["price"]
     return (
         stack([own, alongside])
         .groupBy("coin_id", "price_time")
-        .agg(price.alias("price"), F.max("benchmark_price").alias("benchmark_price"))
+        .agg(F.max("price").alias("price"), F.max("benchmark_price").alias("benchmark_price"))
     )
 
 
@@ -101,12 +101,14 @@ def snapshot_price_asof(
     coin = F.col("gecko_id").alias("coin_id")
     protocols = read_protocols(spark, data_dir).select("id", SNAPSHOT, coin, "native_tvl")
     points = charts.chart_points(charts.read_all_charts(spark, data_dir)).where(F.col("price") > 0)
-    matching = {"key": "coin_id", "time": "price_time", "at": SNAPSHOT, "tolerance": max_age}
-    of_benchmark = points.where(F.col("coin_id") == benchmark)
-    benchmark_prices = points_in_force(of_benchmark, protocols, **matching).select(
+    matching = {"key": "coin_id", "at": SNAPSHOT}
+    in_force = checkpoint(
+        points_in_force(points, protocols, time="price_time", tolerance=max_age, **matching)
+    )
+    benchmark_prices = in_force.where(F.col("coin_id") == benchmark).select(
         SNAPSHOT, F.col("price").alias("benchmark_price")
     )
-    priced = asof_join(protocols, points, **matching)
+    priced = with_points(protocols, in_force, **matching)
     return attach(priced, benchmark_prices, [SNAPSHOT]).select(
         "id",
         SNAPSHOT,

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from rankdrift.operators.measures import Ranking
 from rankdrift.operators.ranking import rank_segments, top_ranked, top_rows
 from rankdrift.operators.reshape import one_row_each
-from rankdrift.operators.sizing import checkpoint_if_large
 from rankdrift.plans.protocols import SNAPSHOT, explode_chains, read_protocols
 from rankdrift.plans.ranks import TVL_IN_CATEGORY, TVL_ON_CHAIN, VALUATION_IN_NATIVE_CHAIN
 from rankdrift.plans.segments import all_segment_totals, totals_by
-from rankdrift.runtime import in_parallel
+from rankdrift.runtime import checkpoint, in_parallel
 
 
 @dataclass(frozen=True)
@@ -71,11 +70,11 @@ class Screen:
         return rows.select(*dict.fromkeys([*needed, *columns]))
 
     def _in_kept_segments(self, rank: Callable[..., DataFrame], protocols: DataFrame) -> DataFrame:
-        # On large input both sides run jobs, which don't depend on each other.
+        # Both sides run jobs, which don't depend on each other.
         ranked, kept = in_parallel(
             protocols.sparkSession,
             lambda: rank(scope=SNAPSHOT, key=self._key),
-            lambda: checkpoint_if_large(self.segments(protocols)),
+            lambda: checkpoint(self.segments(protocols)),
         )
         return ranked.join(kept, [SNAPSHOT, self._screened])
 

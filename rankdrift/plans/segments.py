@@ -17,8 +17,8 @@ from rankdrift.operators.measures import Ranking, Total
 from rankdrift.operators.ranking import rank_segments
 from rankdrift.operators.reshape import one_row_each, stack
 from rankdrift.operators.series import days_away
-from rankdrift.operators.sizing import checkpoint_if_large
 from rankdrift.plans.protocols import SNAPSHOT, deployments, explode_chains, read_protocols, records
+from rankdrift.runtime import checkpoint
 
 # The TVL that a protocol brings to a segment of each type.
 SEGMENT_TVL = {
@@ -177,7 +177,7 @@ def segment_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Total("market_tvl", "segment_type", "tvl")
     segment = ["segment_type", "segment"]
     return (
-        rank_segments(checkpoint_if_large(totals), [market], scope="day", key=segment)
+        rank_segments(checkpoint(totals), [market], scope="day", key=segment)
         .where(F.isnotnull("segment"))
         .withColumn("share", ratio("tvl", "market_tvl"))
         .withColumn("share_week_ago", days_away("share", segment, -7))

@@ -42,15 +42,15 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
     Unlike ``DataFrame.checkpoint``, a Parquet table lets later steps skip columns and gives the
-    optimizer its true size.
+    optimizer its true size. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     folder = output_folder(spark, None, "checkpoint")
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

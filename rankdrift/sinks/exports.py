@@ -2,16 +2,24 @@
 
 CSV follows RFC 4180 with a header. A null is an empty field and empty text is ``""``; white space
 and line breaks are kept; lists and maps are JSON text. JSON files hold one record per line.
+
+No export overwrites another. A folder that already holds the very same rows is left as it is, so a
+job that stopped between two of its exports can be repeated.
 """
 
+import csv
+import io
 import uuid
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from rankdrift.files import SharedPath
 from rankdrift.functions.json_text import is_nested, nested_to_text, text_to_nested
-from rankdrift.operators.reshape import wide_panels
+from rankdrift.operators.reshape import distinct_names
 from rankdrift.sinks.table import Table
 
 TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -31,9 +39,8 @@ CSV_ROWS_PER_FILE = 500_000
 def write_csv(rows: DataFrame, folder: str, append: bool = False) -> None:
     """Write CSV files into a new folder, or add them to an existing one."""
     writer = rows.withColumns(nested_to_text(rows.schema)).write.options(**CSV_OPTIONS)
-    writer.option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(
-        folder, mode="append" if append else "errorifexists"
-    )
+    mode = "append" if append else _save_mode(rows, folder, read_csv)
+    writer.option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(folder, mode)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -48,14 +55,52 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 
 def write_panel(rows: DataFrame, index: str, key: str, value: str, folder: str) -> None:
-    """Write long rows as wide CSV to ``panel`` in a folder, continued in ``panel-2`` and so on."""
-    for page, panel in enumerate(wide_panels(rows, index, key, value), 1):
-        write_csv(panel, f"{folder}/panel" if page == 1 else f"{folder}/panel-{page}")
+    """Write long rows as one wide CSV table to ``panel`` in a folder.
+
+    It has a line per ``index`` in ascending order and a column of numbers per ``key`` in code point
+    order. Lines are built from lists and not from Spark columns, so there may be any number of
+    keys. Only the header, which is as wide as any line, is put together outside the tasks.
+    """
+    spark, folder = rows.sparkSession, f"{folder}/panel"
+    keys = rows.agg(F.sort_array(F.collect_set(key))).first()[0]
+    text = io.StringIO()
+    csv.writer(text).writerow(distinct_names([index, *keys]))
+    header = text.getvalue().removesuffix("\r\n")
+
+    def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"value": [header]})
+        yield from batches
+
+    def read_lines(*_) -> DataFrame:
+        return spark.read.text(folder, lineSep="\n").where(~F.col("value").isin(header.split("\n")))
+
+    def field(cell: Column, number: Column) -> Column:
+        gap = cell.place - F.coalesce(F.get("cells", number - 1).place, F.lit(0))
+        return F.concat_ws("", F.repeat(F.lit(","), gap), cell[value].cast("string"))
+
+    places = {key: pa.array(keys, pa.string()), "place": pa.array(range(1, len(keys) + 1), "int32")}
+    line = F.concat(
+        F.to_csv(F.struct(index), TIME_OPTIONS),
+        F.array_join(F.transform("cells", field), ""),
+        F.repeat(F.lit(","), len(keys) - F.array_max("cells.place")),
+    )
+    lines = (
+        rows.join(spark.createDataFrame(pa.table(places)), key)
+        .groupBy(index)
+        .agg(F.sort_array(F.collect_list(F.struct("place", value))).alias("cells"))
+        .orderBy(index)
+        .select(line.alias("value"))
+    )
+    writer = lines.mapInArrow(with_header, "value STRING").write
+    writer.mode(_save_mode(lines, folder, read_lines)).text(folder)
+    for name in SharedPath(spark, folder).names("part-*.txt"):
+        (SharedPath(spark, folder) / name).rename(name.replace(".txt", ".csv"))
 
 
 def write_json(rows: DataFrame, folder: str) -> None:
     """Write JSON files into a new folder, with nulls spelled out."""
-    rows.write.options(**TIME_OPTIONS).json(folder, ignoreNullFields=False)
+    mode = _save_mode(rows, folder, read_json)
+    rows.write.options(**TIME_OPTIONS).json(folder, mode, ignoreNullFields=False)
 
 
 def read_json(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -74,6 +119,23 @@ def export(rows: DataFrame, folder: str) -> DataFrame:
     return exported
 
 
+def _save_mode(
+    rows: DataFrame, folder: str, read: Callable[[SparkSession, str, StructType], DataFrame]
+) -> str:
+    """Fill an absent or empty folder, skip a finished export of these rows, refuse all else."""
+
+    def digest(table: DataFrame) -> tuple:
+        hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)")
+        return table.agg(F.count("*"), F.sum(hashes)).first()
+
+    spark = rows.sparkSession
+    if not SharedPath(spark, folder).last_name("*", ""):
+        return "append"
+    finished = (SharedPath(spark, folder) / "_SUCCESS").exists()
+    is_same = finished and digest(read(spark, folder, rows.schema)) == digest(rows)
+    return "ignore" if is_same else "errorifexists"
+
+
 class CsvHistory:
     """A table kept as a folder of CSV files. An append adds files and rewrites none."""
 

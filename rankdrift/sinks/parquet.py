@@ -3,9 +3,10 @@
     <root>/<table>/batch=<id>/period=<day, month or "all">/part-*.parquet
     <root>/_runs/<number>.json
 
-Each completed run leaves a file in ``_runs`` that names the batches and days now in force. Data
-files are never changed or deleted, so a job can read a table while it replaces it, and a query
-that is under way keeps the rows it started with.
+A table's declaration fixes its periods. Each completed run leaves a file in ``_runs`` that names
+the batches and days now in force. Data files are never changed or deleted, so a job can read a
+table while it replaces it, and a query that is under way keeps the rows it started with. For the
+same reason a plain Parquet reader would also see replaced and unpublished rows.
 """
 
 import json
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankdrift.files import SharedPath
-from rankdrift.operators.sizing import UNPARTITIONED_BYTES, is_small
 from rankdrift.runtime import output_folder
 from rankdrift.sinks.table import Table
 from rankdrift.sinks.warehouse import Batch, Change, Days, Warehouse, measured
@@ -71,7 +71,7 @@ class ParquetWarehouse(Warehouse):
         batch_id = uuid.uuid4().hex
         folder = self._folder(table, batch_id)
         filed = rows.withColumn("day", table.day)
-        if not table.timed_by or is_small(rows, UNPARTITIONED_BYTES):
+        if not table.timed_by:
             filed, written = measured(filed)
             filed.write.parquet(f"{folder}/period={_ALL_DAYS}")
         else:
@@ -108,13 +108,16 @@ class ParquetWarehouse(Warehouse):
         written = F.explode("rows_written").alias("table_name", "rows_written")
         return self.spark.read.json(files, schema).select("run", "completed_at", written)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite as one batch the days that several loads have scattered. This is a load too."""
+    def compact(self, table: Table, tolerated: int = 1) -> None:
+        """Rewrite all scattered days as one batch, once some day lies in over ``tolerated``.
+
+        This is a load too.
+        """
         holdings = self._holdings(table)
         batches = Counter(day for held in holdings.values() for day in held["days"])
-        scattered = sorted(date.fromisoformat(day) for day, count in batches.items() if count > 1)
-        days = scattered if table.timed_by else None
-        if len(holdings) > 1 and days != []:
+        if max(batches.values(), default=len(holdings)) > tolerated:
+            scattered = [date.fromisoformat(day) for day, count in batches.items() if count > 1]
+            days = scattered if table.timed_by else None
             with self.load() as load:
                 load.replace(table, self.read(table, days), days)
 

@@ -27,6 +27,7 @@ class Table:
         split_by: The size of a partition. A table with few rows a day is split by month.
         in_arrival_order: Whether rows come straight from a feed, so that each task holds few days
             and a write needs no shuffle.
+        keeps_repeats: Whether every copy of a delivery is stored, also one that comes later.
     """
 
     name: str
@@ -36,6 +37,7 @@ class Table:
     timed_by: str | None = None
     split_by: Literal["day", "month"] = "day"
     in_arrival_order: bool = False
+    keeps_repeats: bool = False
 
     @cached_property
     def schema(self) -> StructType:

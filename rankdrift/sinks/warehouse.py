@@ -19,6 +19,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rankdrift.operators.copies import surplus
 from rankdrift.operators.reshape import stack
 from rankdrift.sinks.table import Table
 
@@ -94,23 +95,31 @@ class Warehouse(ABC):
     def load(self) -> Iterator["Load"]:
         """A run that is published if its block ends without an error."""
         load = Load(self)
-        yield load
+        try:
+            yield load
+        finally:
+            for rows in reversed(load.held):
+                rows.unpersist()
         if load.changes:
             self.publish(load.changes)
         for change in load.changes:
             log.info("Wrote %d rows to %s.", change.batch.rows, change.table.name)
 
-    def unseen(self, table: Table, rows: DataFrame, days: Days = None) -> DataFrame:
-        """The rows whose delivery the table lacks.
+    def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows whose delivery the table lacks, or has fewer copies of if it keeps repeats.
 
-        Only the stored rows of their own days are searched. Pass those ``days`` if they are known.
+        Only the stored rows of their own days are searched.
         """
         if self.is_empty(table):
             return rows
-        if table.timed_by and days is None:
-            days = table.days_of(rows)
-        stored = self.read(table, days).select(*table.delivery)
-        return rows.join(stored, list(table.delivery), "left_anti")
+        stored = self.read(table, table.days_of(rows) if table.timed_by else None)
+        if table.keeps_repeats:
+            return surplus(rows, stored, table.delivery)
+        return rows.join(stored.select(*table.delivery), list(table.delivery), "left_anti")
+
+    def days_with_unseen(self, table: Table, rows: DataFrame) -> Days:
+        """The days on which the table lacks some of ``rows``; None if it has nothing yet."""
+        return None if self.is_empty(table) else table.days_of(self.unseen(table, rows))
 
     def sizes(self, tables: Iterable[Table]) -> DataFrame:
         """One row per table: ``table_name``, ``total_rows`` counted in storage, ``n_columns``."""
@@ -135,6 +144,12 @@ class Load:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.changes: list[Change] = []
+        self.held: list[DataFrame] = []
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Cache rows that several steps need until the run ends. Lost parts are computed again."""
+        self.held.append(rows.persist())
+        return rows
 
     def read(self, table: Table, days: Sequence[date]) -> DataFrame:
         """A table's stored rows of some days, and all that this run has appended to it."""
@@ -158,20 +173,12 @@ class Load:
         return batch
 
     def recompute(
-        self, table: Table, rows: DataFrame, build: Callable[[DataFrame], DataFrame]
-    ) -> Batch | None:
-        """Rebuild the days on which ``rows`` has unseen deliveries; None if there are none.
+        self, table: Table, rows: DataFrame, days: Days, build: Callable[[DataFrame], DataFrame]
+    ) -> Batch:
+        """Rebuild some days of a table whose rows depend on one another, as ranks do.
 
-        This is for tables whose rows depend on one another, as ranks do. ``build`` gets the
-        unseen rows stacked on the stored rows of their days, and returns those days in full.
+        ``build`` gets the ``rows`` of those days stacked on the stored ones, which they may
+        repeat, and returns the days in full.
         """
-        warehouse = self.warehouse
-        if warehouse.is_empty(table):
-            return self.append(table, build(rows))
-        days = table.days_of(rows)
-        if set(days) & set(warehouse.stored_days(table)):
-            days = table.days_of(warehouse.unseen(table, rows, days))
-        if not days:
-            return None
-        unseen = warehouse.unseen(table, rows.where(table.is_on(days)), days)
-        return self.replace(table, build(stack([unseen, warehouse.read(table, days)])), days)
+        added = rows if days is None else rows.where(table.is_on(days))
+        return self.replace(table, build(stack([added, self.warehouse.read(table, days)])), days)

@@ -15,15 +15,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankdrift.files import SharedPath
 from rankdrift.functions.numbers import finite_numbers, finite_values
-from rankdrift.operators.sizing import spread
-from rankdrift.sources.feeds import PROTOCOL_RECORD
+from rankdrift.operators.copies import surplus
+from rankdrift.sources.feeds import PROTOCOL_RECORD, PROTOCOL_SNAPSHOTS
 
 FILE_BYTES = 32 * 2**20
 
 
 def land_snapshots(raw: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
-    """Add raw protocol rows to the lake. JSON has no NaN or infinity, so those land as null."""
+    """Add the raw protocol rows that the lake lacks, so that landing them again adds nothing.
+
+    JSON has no NaN or infinity, so those land as null.
+    """
+    if SharedPath(raw.sparkSession, folder).last_name("snapshot=*", ""):
+        times = raw.select("ingestion_time").distinct()
+        # One row per run, which also keeps the scan away from other snapshots' folders.
+        landed = read_lake(raw.sparkSession, folder).join(F.broadcast(times), "ingestion_time")
+        raw = surplus(raw, landed, PROTOCOL_SNAPSHOTS.key)
     landable = finite_numbers(raw.schema) | {"chain_tvls": finite_values("chain_tvls")}
     record = F.to_json(F.struct(*(name for name in raw.columns if name != "ingestion_time")))
 
@@ -35,8 +44,7 @@ def land_snapshots(raw: DataFrame, folder: str, file_bytes: int = FILE_BYTES) ->
 
     # A feed lies in order of arrival, so each task holds few snapshots and writes few files.
     (
-        spread(raw, "ingestion_time")
-        .sortWithinPartitions("ingestion_time")
+        raw.sortWithinPartitions("ingestion_time")
         .withColumns(landable)
         .select(F.unix_micros("ingestion_time").alias("snapshot"), record.alias("record"))
         .mapInArrow(pack, "snapshot BIGINT, value STRING")

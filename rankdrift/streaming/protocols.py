@@ -1,5 +1,7 @@
 """Streaming jobs on protocol snapshots, whose rows may be spread over any batches."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,19 +13,14 @@ from rankdrift.functions.times import (
     utc_day,
 )
 from rankdrift.jobs import tables
-from rankdrift.jobs.protocol_loads import (
-    HOME_SEGMENT_TOTALS,
-    stage_chain_ranks,
-    stage_protocol_ranks,
-)
+from rankdrift.jobs.protocol_loads import HOME_SEGMENT_TOTALS, stage_ranks
 from rankdrift.operators.latest import latest_per_key
 from rankdrift.operators.reshape import stack
 from rankdrift.plans.movers import previously
 from rankdrift.plans.protocols import SNAPSHOT, clean
 from rankdrift.plans.ranks import PROTOCOL_DETAILS, TVL_IN_CATEGORY, rank_protocols
-from rankdrift.runtime import in_parallel
 from rankdrift.sinks.table import Table
-from rankdrift.sinks.warehouse import Load
+from rankdrift.sinks.warehouse import Load, Warehouse
 from rankdrift.sources.feeds import PROTOCOL_SNAPSHOTS
 from rankdrift.streaming.runner import StreamJob
 
@@ -56,42 +53,56 @@ def _category_and_tvl(raw: DataFrame) -> DataFrame:
 
 
 def _update_snapshot_tables(load: Load, protocols: DataFrame) -> None:
-    in_parallel(
-        protocols.sparkSession,
-        lambda: stage_protocol_ranks(load, protocols),
-        lambda: stage_chain_ranks(load, protocols),
-    )
+    if not load.warehouse.is_empty(tables.CLEAN_PROTOCOLS):
+        raise ValueError("The ranks in this warehouse leave out quarantined rows; name another.")
+    stage_ranks(load, protocols)
 
 
 def _update_shifts(load: Load, protocols: DataFrame) -> None:
-    """Recompute ranks and shifts from the first day with new rows onwards.
+    """Rerank the categories of the snapshots that got new rows, and patch the rows that follow.
 
-    A protocol's last appearance before that day may be any time ago, but older days are not read.
-    It is either its last appearance of all, or the one that its first recomputed row points to.
+    Only days on which a rank or a previous appearance changes are rewritten.
     """
-    warehouse, rank = load.warehouse, TVL_IN_CATEGORY.name
-    unseen = warehouse.unseen(RANK_SHIFTS, protocols.where(F.isnotnull("category")))
+    warehouse, key = load.warehouse, ["id", SNAPSHOT]
+    unseen = load.hold(warehouse.unseen(RANK_SHIFTS, protocols.where(F.isnotnull("category"))))
     new_days = RANK_SHIFTS.days_of(unseen)
     if not new_days:
         return
-    since = new_days[0]
-    days = sorted({*new_days, *(day for day in warehouse.stored_days(RANK_SHIFTS) if day >= since)})
-    is_recomputed = F.col(SNAPSHOT) >= start_of_day(since)
-
-    stored, last_ranks = warehouse.read(RANK_SHIFTS, days), warehouse.read(LAST_RANKS)
-    pointed_to = stored.select("id", "previous_time", "category", "previous_rank")
-    earlier = last_ranks.union(pointed_to).where(~is_recomputed)
-    ranked = rank_protocols(stack([unseen, stored]), ["category", "native_tvl"], [TVL_IN_CATEGORY])
-    shifts = (
-        stack([ranked, earlier])
+    stored = warehouse.read(RANK_SHIFTS, new_days)
+    touched = unseen.select(SNAPSHOT, "category").distinct()
+    rivals = stored.join(touched, touched.columns, "left_semi")
+    ranked = rank_protocols(stack([unseen, rivals]), ["category", "native_tvl"], [TVL_IN_CATEGORY])
+    moved = load.hold(ranked.subtract(stored.select(ranked.columns)))
+    patched = load.hold(_with_followers(warehouse, moved, since=new_days[0]))
+
+    days = RANK_SHIFTS.days_of(patched)
+    unchanged = warehouse.read(RANK_SHIFTS, days).join(patched, key, "left_anti")
+    load.replace(RANK_SHIFTS, stack([patched, unchanged]), days)
+    appearances = stack([patched.withColumn("fresh", F.lit(True)), warehouse.read(LAST_RANKS)])
+    load.replace(LAST_RANKS, latest_per_key(appearances, ["id", "category"], [SNAPSHOT, "fresh"]))
+
+
+def _with_followers(warehouse: Warehouse, moved: DataFrame, since: date) -> DataFrame:
+    """The new or reranked rows, and the next appearance after each, with their shifts.
+
+    A protocol's last appearance before ``since`` may be any time ago, but older days are not read.
+    It is either its last appearance of all, or the one that its first later row points to.
+    """
+    rank, is_recent = TVL_IN_CATEGORY.name, F.col(SNAPSHOT) >= start_of_day(since)
+    days = [day for day in warehouse.stored_days(RANK_SHIFTS) if day >= since]
+    later = warehouse.read(RANK_SHIFTS, days).join(moved, ["id", "category"], "left_semi")
+    pointed_to = later.select("id", "previous_time", "category", "previous_rank")
+    earlier = warehouse.read(LAST_RANKS).union(pointed_to).where(~is_recent)
+    pointer = F.struct("previous_time", "previous_rank")
+    unmoved = later.join(moved, ["id", SNAPSHOT], "left_anti").withColumn("stored_pointer", pointer)
+    return (
+        stack([moved, unmoved, earlier])
         .withColumn("previous_time", previously(SNAPSHOT, "category"))
         .withColumn("previous_rank", previously(rank, "category"))
         .withColumn("shift", F.col("previous_rank") - F.col(rank))
+        .where(is_recent & ~pointer.eqNullSafe(F.col("stored_pointer")))
+        .drop("stored_pointer")
     )
-    written = load.replace(RANK_SHIFTS, shifts.where(is_recomputed), days)
-
-    appearances = last_ranks.union(LAST_RANKS.conform(warehouse.read_batch(RANK_SHIFTS, written)))
-    load.replace(LAST_RANKS, latest_per_key(appearances, ["id", "category"], [SNAPSHOT]))
 
 
 def exodus_alerts(readings: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ from rankdrift.sources.feeds import Feed
 POLL_SECONDS = 780
 # A backlog is worked off in steps of this size, so that a stop loses at most one step.
 BATCH_BYTES = 256 * 2**30
+# A day is merged once more micro-batches than this have added to it, so that a table's files and
+# the record of its batches grow with the calendar and not with the number of polls.
+BATCHES_PER_DAY = 12
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,8 @@ class StreamJob:
         def load_batch(batch: DataFrame, _batch_id: int) -> None:
             with warehouse.load() as load:
                 self.apply(load, batch)
+            for change in load.changes:
+                warehouse.compact(change.table, BATCHES_PER_DAY)
 
         writer = self.prepare(rows).writeStream.foreachBatch(load_batch)
         writer = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{self.name}")

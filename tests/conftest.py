@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -77,19 +79,12 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Take the plans meant for huge input: split groups, partition writes, broadcast nothing."""
-    configure(
-        {
-            sizing.SMALL_INPUT_BYTES: -1,
-            sizing.UNPARTITIONED_BYTES: -1,
-            sizing.TASK_ROWS: 2_000,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    """Act as on huge input: count modest groups as hot, and broadcast nothing by its size."""
+    configure({sizing.TASK_ROWS: 2_000, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 @pytest.fixture(params=["small", "large"])
 def either_size(request):
-    """Run a test with the plans for small input and again with those for huge input."""
+    """Run a test as it is, and again as on huge input."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")

@@ -9,9 +9,9 @@ from pyspark.errors import AnalysisException
 
 from rankdrift import jobs, plans
 from rankdrift.functions.numbers import finite_numbers, finite_values
-from rankdrift.sinks.exports import export, read_csv
+from rankdrift.sinks.exports import export, read_csv, write_json, write_panel
 from rankdrift.sources.documents import DEFI_PAYLOADS, GLOBAL_PAYLOADS
-from rankdrift.sources.feeds import PRICE_CHARTS, PROTOCOL_SNAPSHOTS, TVL_HISTORIES
+from rankdrift.sources.feeds import COIN_MARKETS, PRICE_CHARTS, PROTOCOL_SNAPSHOTS, TVL_HISTORIES
 from rankdrift.sources.lake import land_snapshots, read_lake
 from tests import odd_rows
 from tests.comparison import assert_rows, rows_of
@@ -51,6 +51,65 @@ def test_an_export_never_overwrites_another(spark, target):
     assert csv_lines(f"{target}/csv") == [["a", "b"], ["1", "2"]]
 
 
+def test_an_export_that_stopped_halfway_can_be_repeated(spark, target):
+    rows = frame(spark, [(1, ""), (2, None)], "a INT, b STRING")
+    write_json(rows, f"{target}/json")
+    Path(target, "csv").mkdir()
+    for _ in range(2):
+        assert_rows(export(rows, target), [(1, ""), (2, None)])
+    assert csv_lines(f"{target}/csv") == [["a", "b"], ["1", ""], ["2", ""]]
+
+
+def test_a_panel_keeps_awkward_keys_apart(spark, target):
+    keys = ["", "A", "a", "day", 'v2.`0`,\n"']
+    cells = [(1, key, value) for value, key in enumerate(keys)] + [(2, "a", 9), (2, "A", None)]
+    for _ in range(2):
+        write_panel(frame(spark, cells, "day INT, key STRING, n INT"), "day", "key", "n", target)
+    assert csv_lines(f"{target}/panel") == [
+        ["day", " (2)", "A", "a (2)", "day (2)", keys[-1]],
+        ["1", "0", "1", "2", "3", "4"],
+        ["2", "", "", "9", "", ""],
+    ]
+
+
+def test_one_panel_holds_any_number_of_categories(spark, feeds, target):
+    names = [f"c{number:04}" for number in range(1_001)]
+    rows = [protocol(n, at(1), category=name, mcap=n) for n, name in enumerate(names)]
+    feeds.deliver(PROTOCOL_SNAPSHOTS, [*rows, protocol(7, at(2), category=names[-1], mcap=0.5)])
+    plans.category_mcap_panel(spark, feeds.path, target)
+    assert csv_lines(f"{target}/panel") == [
+        ["day", *names],
+        ["2022-03-01", *(f"{number}.0" for number in range(1_001))],
+        ["2022-03-02", *[""] * 1_000, "0.5"],
+    ]
+
+
+def test_category_totals_are_published_under_their_headers(spark, feeds, target):
+    feeds.deliver(PROTOCOL_SNAPSHOTS, [protocol(1, at(1), category="A, b", mcap=2)])
+    plans.category_correlation(spark, feeds.path, target)
+    assert csv_lines(f"{target}/category_totals") == [
+        ["Ingestion Time", "Category", "Mcap", "Native Tvl"],
+        ["2022-03-01T00:00:00.000000Z", "A, b", "2.0", "0.0"],
+    ]
+
+
+def test_each_coin_category_gets_its_own_files(spark, feeds, target):
+    coins = [("a/b", "x", None), ("a/b", "y", 1.0), ("a/b", "z", 1.0), ("c", "x", 5.0)]
+    fields = ("category_id", "id", "market_cap")
+    feeds.deliver(COIN_MARKETS, [dict(zip(fields, coin), fetched_at=at(1)) for coin in coins])
+    jobs.coin_listing_export(spark, feeds.path, target, categories=["a/b", "c"], count=2)
+    listed = {name: csv_lines(f"{target}/{name}/csv") for name in ("a%2Fb", "c")}
+    assert [row[2:4] for row in listed["a%2Fb"]] == [["id", "position"], ["y", "1"], ["z", "2"]]
+    assert [row[2:4] for row in listed["c"]] == [["id", "position"], ["x", "1"]]
+
+
+def test_landing_again_adds_only_late_rows_and_copies(spark, feeds, target):
+    row = protocol(1, at(1), tvl=2.0)
+    for delivered, records in [([row], 1), ([], 1), ([row, protocol(2, at(1), tvl=2.0)], 3)]:
+        totals = jobs.scan_json_records(spark, feeds.deliver(PROTOCOL_SNAPSHOTS, delivered), target)
+        assert_rows(totals.select("records", "tvl_sum"), [(records, 2.0 * records)])
+
+
 def test_the_lake_holds_arrays_that_restore_the_feed(spark, feeds, target, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     rows = odd_rows.BY_FEED[PROTOCOL_SNAPSHOTS]

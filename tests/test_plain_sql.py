@@ -37,7 +37,7 @@ def test_query_matches_its_statement(spark, mixed_dir, capsys, query):
 
 
 def test_all_ranks_and_totals_survive_splitting_their_groups(spark, mixed_dir, configure):
-    configure({sizing.SMALL_INPUT_BYTES: 0, sizing.TASK_ROWS: 20})
+    configure({sizing.TASK_ROWS: 20})
     table = plans.master_table(spark, mixed_dir)
     assert_matches_sql(table, plain_sql(plans.master_table), mixed_dir)
 

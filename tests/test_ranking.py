@@ -88,7 +88,8 @@ def test_a_mass_of_copies_is_dropped_before_any_shuffle(spark, as_if_large, caps
     ranked = rank_segments(copies, [LARGEST], scope="run", key=["id"], repeats=True)
     assert_rows(ranked.select("id", "largest"), [(1, 1 if sector else None)])
     ranked.explain()
-    assert "HashAggregate" in capsys.readouterr().out.rpartition("Exchange")[2]
+    before_scan = capsys.readouterr().out.rpartition("LocalTableScan")[0]
+    assert "partial_first" in before_scan.rpartition("Exchange")[2]
 
 
 def test_no_task_ranks_most_of_a_hot_group(spark, as_if_large, configure):

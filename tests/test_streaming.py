@@ -4,17 +4,18 @@ import json
 import threading
 import time
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rankdrift import plans, streaming
+from rankdrift import jobs, plans, streaming
 from rankdrift.jobs import tables
 from rankdrift.plain_sql import plain_sql
 from rankdrift.sinks.parquet import ParquetWarehouse
-from rankdrift.sources.documents import DEFI_PAYLOADS, GLOBAL_PAYLOADS
+from rankdrift.sources.documents import DEFI_PAYLOADS, GLOBAL_PAYLOADS, TOTAL_TVL_PAYLOADS
 from rankdrift.sources.feeds import PROTOCOL_SNAPSHOTS
-from rankdrift.streaming.market import HOURLY_MARKET, HOURLY_MARKET_JOB
+from rankdrift.streaming.market import HOURLY_MARKET, HOURLY_MARKET_JOB, MARKET_HISTORY_JOB
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.feeds import at, document, frame, global_body, in_parts, protocol
 
@@ -31,12 +32,12 @@ FEEDS_OF = {
 
 
 @pytest.mark.parametrize("job", FEEDS_OF, ids=lambda job: job.__name__)
-def test_late_and_repeated_rows_over_restarts(spark, mixed_dir, feeds, target, job):
+def test_late_backdated_and_repeated_files_over_restarts(spark, mixed_dir, feeds, target, job):
     first, second = in_parts(mixed_dir, FEEDS_OF[job], 2)
-    for arrivals in ([first], [second, first]):
+    for days_old, arrivals in [(0, [first]), (365, [second, first])]:
         for part in arrivals:
             for feed, rows in part.items():
-                feeds.deliver(feed, rows)
+                feeds.deliver(feed, rows, days_old)
         result = job(spark, feeds.path, target)
     assert_matches_sql(result, plain_sql(job), mixed_dir)
 
@@ -85,6 +86,41 @@ def test_shifts_reach_back_beyond_the_days_that_are_repaired(spark, feeds, targe
     )
 
 
+def test_a_late_row_rewrites_only_its_day_and_those_of_next_appearances(spark, feeds, target):
+    rows = [protocol("a", at(day), category="A", tvl=1) for day in range(1, 7)]
+    for delivered in (rows, [protocol("b", at(2), category="A", tvl=2)]):
+        feeds.deliver(PROTOCOL_SNAPSHOTS, delivered)
+        shifts = streaming.stream_rank_shift(spark, feeds.path, target)
+    moves = shifts.where("shift != 0").select("ingestion_time", "shift")
+    assert_rows(moves, [(at(2), -1), (at(3), 1)])
+    written = ParquetWarehouse(spark, target).runs().where("table_name = 'rank_shifts'")
+    assert_rows(written.select("run", "rows_written"), [(1, 6), (2, 3)])
+
+
+def test_many_micro_batches_leave_few_batches_and_no_scratch(spark, feeds, target, monkeypatch):
+    monkeypatch.setattr("rankdrift.streaming.runner.BATCHES_PER_DAY", 2)
+    feeds.deliver(DEFI_PAYLOADS, [])
+    for poll in range(5):
+        feeds.deliver(GLOBAL_PAYLOADS, [document(poll, at(1), global_body(at(1), poll))])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch, warehouse = set(shared.iterdir()), ParquetWarehouse(spark, target)
+    MARKET_HISTORY_JOB.start(warehouse, feeds.path, None, batch_bytes=1).awaitTermination()
+
+    assert_rows(warehouse.read(tables.MARKET_TOTALS).select("poll_id"), [(n,) for n in range(5)])
+    record = json.loads(max(Path(target).glob("_runs/*.json")).read_text())
+    assert record["run"] >= 5 and len(record["tables"]["market_totals"]) <= 2
+    assert set(shared.iterdir()) == scratch
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["stream first", "batch first"])
+def test_streamed_and_batch_ranks_never_share_a_warehouse(spark, feeds, target, order):
+    feeds.deliver(TOTAL_TVL_PAYLOADS, [])
+    first, second = [streaming.stream_snapshot_tables, jobs.protocol_feed_load][::order]
+    first(spark, feeds.deliver(PROTOCOL_SNAPSHOTS, [protocol(1, at(1))]), target)
+    with pytest.raises((ValueError, StreamingQueryException), match="ranks in this warehouse"):
+        second(spark, feeds.path, target)
+
+
 def test_a_late_reading_moves_an_alert(spark, feeds, target):
     def alerts_after(tvls: dict[int, float]):
         feeds.deliver(PROTOCOL_SNAPSHOTS, [protocol(1, at(d), tvl=tvl) for d, tvl in tvls.items()])

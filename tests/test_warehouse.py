@@ -18,12 +18,10 @@ READINGS = Table("readings", "n BIGINT, taken TIMESTAMP", delivery=("n",), timed
 NOTES = Table("notes", "text STRING, tags ARRAY<STRING>, amount DOUBLE")
 
 
-@pytest.fixture(params=["parquet", "partitioned", "relational"])
+@pytest.fixture(params=["parquet", "relational"])
 def warehouse(request, spark, target):
     if request.param == "relational":
         return RelationalWarehouse.embedded(spark)
-    if request.param == "partitioned":
-        request.getfixturevalue("as_if_large")
     return ParquetWarehouse(spark, target)
 
 
@@ -96,7 +94,7 @@ def test_a_database_is_reopened_as_it_was_and_holds_no_nan(spark):
     assert_rows(RelationalWarehouse(spark, first.url).read(NOTES), [("kept", None, None)])
 
 
-def test_a_large_load_is_partitioned_so_that_reads_skip_days(spark, target, as_if_large, readings):
+def test_even_a_small_load_is_partitioned_so_that_reads_skip_days(spark, target, readings):
     warehouse = ParquetWarehouse(spark, target)
     with warehouse.load() as load:
         load.append(READINGS, readings((1, at(1)), (2, at(2))))
