@@ -1,12 +1,15 @@
 """Strict JSON parsing, and JSON text for stores that cannot hold lists and maps."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from rankdrift.functions import ColumnOrName
 
-_END_MARK = "end of document"
+# Drawn at random, so that no document can forge its own end.
+_END_MARK = uuid.uuid4().hex
 
 
 def parse_json(text: ColumnOrName) -> Column:

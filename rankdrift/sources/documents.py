@@ -36,7 +36,24 @@ class DocumentFeed(Feed):
         """One row per document: its key, ``fetched_at`` and typed ``content``.
 
         A rejected document has a ``reason`` and keeps its ``body``; both are null otherwise.
+        Copies are dropped after parsing, so that accepted bodies are never shuffled.
         """
+        return self._parse_all(landed).dropDuplicates(list(self.key))
+
+    def read_accepted(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        project: Callable[[DataFrame], DataFrame] = lambda documents: documents,
+    ) -> DataFrame:
+        """The accepted documents in a data folder, each once.
+
+        ``project`` narrows a document to one row with its key, ahead of the only shuffle.
+        """
+        documents = accepted(self._parse_all(self.read(spark, data_dir)))
+        return project(documents).dropDuplicates(list(self.key))
+
+    def _parse_all(self, landed: DataFrame) -> DataFrame:
         kept = [*self.key, "fetched_at", "body"]
         content = F.try_variant_get("document", self.content_path, self.content_type)
         reason = (
@@ -46,18 +63,12 @@ class DocumentFeed(Feed):
             .otherwise("unexpected content")
         )
         return (
-            landed.select(kept)
-            .distinct()
-            .select(*kept, evaluated_once(parse_json("body")).alias("document"))
+            landed.select(*kept, evaluated_once(parse_json("body")).alias("document"))
             .withColumns({"malformed": F.isnull("document"), "content": evaluated_once(content)})
             .select(*kept, "content", reason.alias("reason"))
             .withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
         )
 
-    def read_accepted(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The accepted documents in a data folder, each once."""
-        return accepted(self.parse(self.read(spark, data_dir)))
-
 
 def accepted(documents: DataFrame) -> DataFrame:
     """The parsed documents that have usable ``content``."""

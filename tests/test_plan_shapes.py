@@ -3,12 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rankdrift import plans
 from rankdrift.operators import sizing
 from rankdrift.operators.joins import attach
 from rankdrift.plans.protocols import read_protocols
-from rankdrift.sources.feeds import PROTOCOL_SNAPSHOTS
 
 
 @pytest.fixture
@@ -20,6 +20,23 @@ def plan_of(spark, mixed_dir, capsys):
     return explain
 
 
+@pytest.fixture
+def all_plans_of(plan_of, monkeypatch):
+    """The plans of the tables that a query stores on its way, and last that of its result."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments):
+        writer._df.explain("formatted")
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return lambda query: plan_of(query).split("== Physical Plan ==")[1:]
+
+
+def shuffled_columns(plan: str) -> list[str]:
+    return re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
+
+
 def count_steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -52,22 +69,37 @@ def test_lookups_and_periods_reach_the_scan(plan_of):
 
 
 @pytest.mark.parametrize("query", [plans.segment_leaders, plans.top_coins_per_category])
-def test_top_lists_are_cut_before_the_shuffle(plan_of, query):
-    assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan_of(query))
+def test_top_lists_are_cut_before_the_shuffle(all_plans_of, query):
+    assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", "".join(all_plans_of(query)))
 
 
 def test_a_document_is_parsed_once(plan_of):
     assert len(re.findall(r"^Arguments: .*parseJson", plan_of(plans.defi_share), re.MULTILINE)) == 1
 
 
-def test_only_a_feed_in_too_few_files_is_spread(spark, samples, feeds):
-    if spark.sparkContext.defaultParallelism < 3:
-        pytest.skip("There are no idle cores to spread rows to.")
-    single_file = PROTOCOL_SNAPSHOTS.read(spark, str(samples / "sf0.1"))
-    PROTOCOL_SNAPSHOTS.append(sizing.spread(single_file), feeds.path)
-    several_files = PROTOCOL_SNAPSHOTS.read(spark, feeds.path)
-    assert len(several_files.inputFiles()) >= 3
-    assert sizing.spread(several_files) is several_files
+@pytest.mark.parametrize("query", [plans.market_totals, plans.market_cap_share, plans.defi_share])
+def test_no_shuffle_carries_a_body(plan_of, query):
+    (columns,) = shuffled_columns(plan_of(query))
+    assert "body" not in columns
+
+
+@pytest.mark.parametrize(
+    "query",
+    [plans.align_benchmark_prices, plans.snapshot_price_asof, plans.screened_price_history],
+)
+def test_charts_are_scanned_and_unfolded_once(all_plans_of, configure, query):
+    configure({"spark.sql.maxMetadataStringLength": 1_000})
+    steps = "".join(all_plans_of(query))
+    assert steps.count("price_charts.parquet") == steps.count("explode(prices") == 1
+
+
+def test_hot_groups_shuffle_whole_rows_once_and_store_none(all_plans_of, configure):
+    configure({sizing.TASK_ROWS: 8, "spark.sql.autoBroadcastJoinThreshold": -1})
+    *stored, result = all_plans_of(plans.protocol_ranks)
+    assert stored and not any("audit_note" in plan for plan in stored)
+    whole = [columns for columns in shuffled_columns(result) if "audit_note" in columns]
+    # Snapshots without a hot group keep their two shuffles, which scatter rows without a segment.
+    assert ["_scatter" in columns for columns in whole] == [True, True, False]
 
 
 def test_a_summary_is_broadcast_only_if_its_stored_size_allows(plan_of, configure):
@@ -78,6 +110,6 @@ def test_a_summary_is_broadcast_only_if_its_stored_size_allows(plan_of, configur
 
         return query
 
-    configure({sizing.SMALL_INPUT_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": 10_000})
+    configure({"spark.sql.autoBroadcastJoinThreshold": 10_000})
     assert "BroadcastExchange" in plan_of(with_counts_by("category"))
     assert "BroadcastExchange" not in plan_of(with_counts_by("id", "native_tvl"))
