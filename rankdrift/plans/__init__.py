@@ -29,6 +29,7 @@ from rankdrift.plans.market import (
 from rankdrift.plans.movers import (
     category_rank_movers,
     chain_rank_movers,
+    mover_signal_backtest,
     native_chain_rank_movers,
     off_radar_risers,
     rank_shift,
@@ -61,13 +62,14 @@ from rankdrift.plans.ranks import (
     protocol_chain_ranks,
     protocol_ranks,
 )
-from rankdrift.plans.requests import unresolved_keys
+from rankdrift.plans.requests import history_refresh_plan, unresolved_keys
 from rankdrift.plans.screens import (
     chain_leaders,
     segment_leaders,
     top_native_chain_members,
     top_segments,
 )
+from rankdrift.plans.sectors import coin_category_standings, provider_project_match
 from rankdrift.plans.segments import (
     category_agg,
     chain_mcap,
@@ -104,6 +106,7 @@ __all__ = [
     "chain_tvl_entries",
     "clean_protocols",
     "coin_benchmark_beta",
+    "coin_category_standings",
     "coin_dominance_daily",
     "coin_risk_profile",
     "correlated_coin_groups",
@@ -111,12 +114,14 @@ __all__ = [
     "daily_market_state",
     "defi_share",
     "historical_category_ranks",
+    "history_refresh_plan",
     "leader_coin_correlation",
     "leader_portfolio_returns",
     "market_cap_share",
     "market_totals",
     "master_table",
     "min_variance_portfolios",
+    "mover_signal_backtest",
     "native_chain_agg",
     "native_chain_rank_movers",
     "off_radar_risers",
@@ -129,6 +134,7 @@ __all__ = [
     "protocol_ranks",
     "protocol_segment_history",
     "protocol_token_families",
+    "provider_project_match",
     "rank_shift",
     "rolling_category_correlation",
     "screened_price_history",

@@ -1,21 +1,74 @@
 """Which histories and charts are to be fetched, and which of them never arrived."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import date
+from string import Formatter
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankdrift.functions.times import start_of_day, utc_day
+from rankdrift.operators.latest import at_latest_time
+from rankdrift.operators.measures import Ranking
+from rankdrift.operators.ranking import rank_segments
 from rankdrift.operators.reshape import stack
-from rankdrift.plans.charts import coins_of, with_benchmarks
-from rankdrift.plans.histories import FETCH_ORDER
-from rankdrift.plans.protocols import read_protocols
+from rankdrift.plans.charts import BENCHMARKS, STUDY_START, chart_points, coins_of, with_benchmarks
+from rankdrift.plans.histories import FETCH_ORDER, history_points
+from rankdrift.plans.protocols import SNAPSHOT, read_protocols
+from rankdrift.runtime import checkpoint
 from rankdrift.sources.feeds import PRICE_CHARTS, TVL_HISTORIES
 
-# The providers' paths for a protocol's history and a coin's chart.
+# The providers' paths for a protocol's history, a coin's chart and a page of a category's coins.
 HISTORY_PATH = "protocol/%s"
 CHART_PATH = "coins/%s/market_chart/range"
+LISTING_PATH = (
+    "coins/markets?vs_currency=%s&category=%s&order=market_cap_desc"
+    "&per_page=%d&page=%d&sparkline=false"
+)
+COINS_PER_PAGE = 100
 
 REQUEST = ["kind", "request_key"]
 
 
+@dataclass(frozen=True)
+class Endpoint:
+    """Where one kind of request goes, and how fast.
+
+    Attributes:
+        url: The address. It may name the ``{key}``, the ``{currency}``, and the ``{start}`` and
+            ``{end}`` of the period in epoch seconds.
+        since: The earliest day that is asked for.
+        per_batch: How many requests may go out before a pause, if the provider limits them.
+    """
+
+    url: str
+    currency: str = "usd"
+    since: date = STUDY_START
+    per_batch: int | None = None
+    pause_seconds: int = 65
+
+    def address(self, key: Column, known_until: Column, now: Column) -> Column:
+        """The URL that asks for a key's points from the last known one on."""
+        start = F.greatest(start_of_day(self.since), known_until)
+        period = {"start": F.unix_seconds(start), "end": F.unix_seconds(now)}
+        values = {"key": key, "currency": self.currency, None: "", **period}
+        parts = ((text, values[name]) for text, name, _, _ in Formatter().parse(self.url))
+        return F.concat(*(F.lit(part) for pair in parts for part in pair))
+
+
+# Placeholder addresses in the providers' formats, and the coin provider's rate limit.
+ENDPOINTS = {
+    "slug": Endpoint("https://tvl.example/protocol/{key}"),
+    "coin": Endpoint(
+        "https://coins.example/api/v3/coins/{key}/market_chart/range"
+        "?vs_currency={currency}&from={start}&to={end}",
+        per_batch=45,
+    ),
+}
+
+
 def as_requests(rows: DataFrame, kind: str, key: str) -> DataFrame:
     """Add the ``kind`` (slug or coin), ``request_key`` and ``path`` of the request for a key."""
     path = F.format_string({"slug": HISTORY_PATH, "coin": CHART_PATH}[kind], key)
@@ -51,3 +104,43 @@ def unresolved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(~F.col("succeeded"))
         .drop("path", "succeeded")
     )
+
+
+def history_refresh_plan(
+    spark: SparkSession, data_dir: str, endpoints: Mapping[str, Endpoint] = ENDPOINTS
+) -> DataFrame:
+    """The requests that bring missing and stale histories up to the newest snapshot.
+
+    A listed slug or coin is due if it has no point on that snapshot's UTC day or later. Each
+    request has its ``url``, its ``batch`` under the rate limit, benchmarks first, and the
+    ``wait_seconds`` until that batch may go out.
+    """
+    protocols = read_protocols(spark, data_dir)
+    histories = TVL_HISTORIES.read(spark, data_dir).withColumnRenamed("tvl", "history")
+    prices = chart_points(PRICE_CHARTS.read(spark, data_dir))
+    points = [
+        as_requests(history_points(histories), "slug", "slug"),
+        as_requests(prices, "coin", "coin_id").withColumnRenamed("price_time", "point_time"),
+    ]
+    known = stack(points).groupBy(REQUEST).agg(F.max("point_time").alias("last_point"))
+    key, last_point = F.col("request_key"), F.col("last_point")
+    due = checkpoint(
+        wanted_requests(at_latest_time(protocols, SNAPSHOT))
+        .join(known, REQUEST, "left")
+        .withColumn("now", protocols.agg(F.max(SNAPSHOT)).scalar())
+        .where(last_point.isNull() | (utc_day(last_point) < utc_day("now")))
+        .withColumns({"plan": F.lit(1), "urgency": key.isin(*BENCHMARKS).cast("int")})
+    )
+    turns = [Ranking("turn", "kind", "urgency")]
+    queued = rank_segments(due, turns, scope="plan", key=REQUEST, ordinal=True)
+
+    def schedule(endpoint: Endpoint) -> Column:
+        earlier = F.floor((F.col("turn") - 1) / (endpoint.per_batch or math.inf))
+        return F.struct(
+            endpoint.address(key, last_point, F.col("now")).alias("url"),
+            (earlier + 1).alias("batch"),
+            (earlier * endpoint.pause_seconds).alias("wait_seconds"),
+        )
+
+    own = F.coalesce(*(F.when(F.col("kind") == kind, schedule(e)) for kind, e in endpoints.items()))
+    return queued.withColumn("own", own).select(*REQUEST, last_point, "own.*")

@@ -244,7 +244,8 @@ market_histories AS (
 ),
 -- An element without any of the fields keeps its row.
 category_elements AS (
-    SELECT e.document_id AS payload_id, max(f.text) FILTER (f.key = 'id') AS id,
+    SELECT e.document_id AS payload_id, any_value(e.fetched_at) AS fetched_at, e.node AS place,
+        max(f.text) FILTER (f.key = 'id') AS id,
         max(f.text) FILTER (f.key = 'name') AS category,
         max(f.number) FILTER (f.key = 'market_cap') AS market_cap,
         max(f.whole) FILTER (f.key = 'num_tokens') AS num_tokens,
