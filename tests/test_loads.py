@@ -1,5 +1,6 @@
 """Batch loads that are repeated, fed in parts, or met by a failing feed."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rankdrift import jobs, plans
 from rankdrift.jobs import quality, rebuild, tables
-from rankdrift.jobs.runs import FEED_LOADS
+from rankdrift.jobs.runs import FEED_LOADS, RUN_LOG
 from rankdrift.plain_sql import plain_sql
 from rankdrift.sinks.parquet import ParquetWarehouse
 from rankdrift.sources import documents
@@ -33,6 +34,39 @@ def test_loading_in_parts_and_again_equals_one_load(spark, mixed_dir, feeds, tar
     assert completed_runs(target) == 2
     assert_matches_sql(sizes, plain_sql(jobs.warehouse_run), mixed_dir)
 
+    jobs.warehouse_run(spark, mixed_dir, f"{target}-at-once")
+    for table in (*tables.WAREHOUSE_TABLES, *map(tables.quarantine_of, FEED_LOADS)):
+        at_once = ParquetWarehouse(spark, f"{target}-at-once").read(table)
+        assert_rows(ParquetWarehouse(spark, target).read(table), rows_of(at_once))
+
+
+def test_a_copy_that_comes_in_a_later_load_is_kept(spark, feeds, target):
+    feeds.deliver(documents.TOTAL_TVL_PAYLOADS, [])
+    for delivered in ([protocol(1, at(1)), protocol("x", at(1))],) * 2 + ([],):
+        feeds.deliver(PROTOCOL_SNAPSHOTS, delivered)
+        totals = jobs.protocol_feed_load(spark, feeds.path, target)
+        report = jobs.staged_quality_checks(spark, feeds.path, target)
+    assert_rows(totals.select("quarantined_rows", "clean_rows", "ranked_rows"), [(2, 2, 1)])
+    assert_rows(report.select("protocols", "repeated_rows", "bad_id"), [(2, 2, 1)])
+
+
+def test_an_update_reports_what_it_wrote_and_leaves_other_days_alone(spark, feeds, target):
+    def update(*rows: dict) -> dict:
+        report = jobs.warehouse_update(spark, feeds.deliver(PROTOCOL_SNAPSHOTS, rows), target)
+        return {name: (new, size, ranks) for name, new, size, _, ranks in rows_of(report) if size}
+
+    for feed in FEED_LOADS:
+        feeds.deliver(feed, [])
+    first, second, third = (protocol(1, at(day), category="A", tvl=1) for day in (1, 2, 3))
+    update(first, second)
+    assert update(third, first, protocol(2, at(2), category="A", tvl=5)) == {
+        "clean_protocols": (3, 5, 0),
+        "protocol_ranks": (3, 4, 5),
+        "protocol_chain_ranks": (3, 4, 0),
+        "category_agg": (2, 3, 0),
+    }
+    assert len(list(Path(target).glob("protocol_ranks/*/period=2022-03-01"))) == 1
+
 
 def test_a_run_since_a_day_leaves_older_rows_for_a_full_run(spark, feeds, target):
     for feed in FEED_LOADS:
@@ -72,6 +106,12 @@ def test_only_a_newer_good_payload_replaces_the_total_tvl(spark, feeds, target):
         assert_rows(jobs.total_tvl(spark, feeds.deliver(feed, delivered), target), expected)
 
 
+def test_a_full_load_replaces_a_series_that_grew_point_by_point(spark, feeds, target):
+    feeds.deliver(documents.TOTAL_TVL_PAYLOADS, [document(1, at(5), series((1, 1.0), (2, 2.0)))])
+    jobs.total_tvl_append_latest(spark, feeds.path, target)
+    assert_rows(jobs.total_tvl(spark, feeds.path, target), [(on(1), 1.0), (on(2), 2.0)])
+
+
 def test_a_stored_day_of_the_growing_series_never_changes(spark, feeds, target):
     feed = documents.TOTAL_TVL_PAYLOADS
     feeds.deliver(feed, [document(1, at(5), series((1, 1.0), (2, 2.0)))])
@@ -93,7 +133,7 @@ def test_a_broken_or_absent_feed_stops_no_other(spark, feeds, target):
         [
             (on(1), "global_payloads", 1, 1, "loaded"),
             (on(1), "defi_payloads", 1, 0, "failed"),
-            (on(1), "category_payloads", 0, 0, "failed"),
+            (on(1), "category_payloads", 0, 0, "absent"),
             (on(1), "protocol_snapshots", 0, 0, "absent"),
             (on(1), "total_tvl_payloads", 0, 0, "absent"),
         ],
@@ -102,6 +142,23 @@ def test_a_broken_or_absent_feed_stops_no_other(spark, feeds, target):
     assert warehouse.read(tables.MARKET_TOTALS).count() == 1
     kept = warehouse.read(tables.quarantine_of(documents.DEFI_PAYLOADS))
     assert_rows(kept, [(1, at(1), "<html>Bad gateway</html>", "malformed JSON")])
+    assert_rows(warehouse.read(RUN_LOG).dropna().select("source"), [("category_payloads",)])
+
+
+def test_a_damaged_file_erases_nothing_from_the_run_log(spark, feeds, target):
+    feeds.deliver(documents.GLOBAL_PAYLOADS, [document(1, at(1), global_body(at(1), 5))])
+    before = rows_of(jobs.independent_feed_run(spark, feeds.path, target))
+    Path(documents.GLOBAL_PAYLOADS.path(feeds.path), "x.parquet").write_text("damaged for the test")
+    assert_rows(jobs.independent_feed_run(spark, feeds.path, target), before)
+    stopped = ParquetWarehouse(spark, target).read(RUN_LOG).dropna()
+    assert_rows(stopped.select("source", "status"), [("global_payloads", "loaded")])
+
+
+def test_a_document_cannot_forge_its_own_end(spark, feeds):
+    # The error page behind the document is made up for the test.
+    forged = json.dumps(global_body(at(1), 5)) + ',"end of document"]<html>'
+    feeds.deliver(documents.GLOBAL_PAYLOADS, [document(1, at(1), forged)])
+    assert_rows(plans.market_totals(spark, feeds.path), [])
 
 
 def test_late_rows_release_one_snapshot_and_hold_back_the_next(spark, feeds, target):
@@ -113,7 +170,8 @@ def test_late_rows_release_one_snapshot_and_hold_back_the_next(spark, feeds, tar
 
     warehouse = ParquetWarehouse(spark, target)
     assert published_after({1: 4, 2: 1, 3: 2}) == [(at(1), 4), (at(3), 2)]
-    assert published_after({2: 5}) == [(at(1), 4), (at(2), 5)]
+    # The late rows repeat the one that came on time, and both copies are kept as in a single load.
+    assert published_after({2: 5}) == [(at(1), 4), (at(2), 6)]
     faults = warehouse.read(quality.QUALITY_FAULTS).groupBy("failed_checks").count()
     assert_rows(faults, [(["no_segment"], 11)])
 
