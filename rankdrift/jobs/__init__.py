@@ -18,16 +18,23 @@ from rankdrift.jobs.exports import (
     ratio_failures,
     scan_json_records,
 )
-from rankdrift.jobs.fetching import fetch_histories, import_fetched_answers, import_saved_answers
+from rankdrift.jobs.fetching import fetch_category_listings, fetch_histories, import_fetched_answers
+from rankdrift.jobs.imports import import_saved_answers
 from rankdrift.jobs.protocol_loads import protocol_feed_load
 from rankdrift.jobs.quality import staged_quality_checks
 from rankdrift.jobs.rebuild import rebuild_rank_history
-from rankdrift.jobs.runs import independent_feed_run, relational_warehouse_load, warehouse_run
+from rankdrift.jobs.runs import (
+    independent_feed_run,
+    relational_warehouse_load,
+    warehouse_run,
+    warehouse_update,
+)
 from rankdrift.jobs.upserts import price_points, protocol_current_upsert
 
 __all__ = [
     "category_feed",
     "coin_listing_export",
+    "fetch_category_listings",
     "fetch_histories",
     "global_feed_load",
     "import_fetched_answers",
@@ -48,4 +55,5 @@ __all__ = [
     "total_tvl",
     "total_tvl_append_latest",
     "warehouse_run",
+    "warehouse_update",
 ]

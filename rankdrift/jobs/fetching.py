@@ -1,53 +1,36 @@
-"""Filling the raw feeds: from answers saved as files, and by requests from the executors."""
-
-from functools import partial
+"""Filling the raw feeds by requests from the executors."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankdrift.files import SharedPath
 from rankdrift.functions import evaluated_once
 from rankdrift.functions.json_text import parse_json
+from rankdrift.operators.ranking import top_rows
+from rankdrift.operators.reshape import stack
 from rankdrift.plans.protocols import read_protocols
-from rankdrift.plans.requests import REQUEST, wanted_requests
-from rankdrift.runtime import in_parallel
+from rankdrift.plans.requests import COINS_PER_PAGE, LISTING_PATH, REQUEST, wanted_requests
 from rankdrift.sinks.parquet import ParquetWarehouse
 from rankdrift.sinks.table import Table
-from rankdrift.sources.answers import ANSWERED_FEEDS, feed_rows, stream_saved_answers
-from rankdrift.sources.feeds import PRICE_CHARTS, TVL_HISTORIES, Feed
-from rankdrift.sources.fetch import Transport, fetch
+from rankdrift.sources.answers import NO_ID, typed_rows, unpack
+from rankdrift.sources.feeds import COIN_CATEGORIES, COIN_MARKETS, PRICE_CHARTS, TVL_HISTORIES
+from rankdrift.sources.fetch import Transport, fetch, fetch_pages
 
 FETCHED_ANSWERS = Table(
     "fetched_answers",
     "kind STRING, request_key STRING, path STRING, fetched_at TIMESTAMP, body STRING, error STRING",
 )
+LISTING_PAGES = Table(
+    "listing_pages",
+    "request_key STRING, page BIGINT, path STRING, fetched_at TIMESTAMP, body STRING, error STRING",
+)
+LISTED_COINS = Table("listed_coins", f"{COIN_MARKETS.schema}, page BIGINT, path STRING")
+FAILED_PAGES = Table(
+    "failed_pages", "category_id STRING, page BIGINT, path STRING, reason STRING, error STRING"
+)
 
 _ANSWER = "STRUCT<tvl: ARRAY<VARIANT>, prices: ARRAY<VARIANT>, message: STRING>"
 
 
-def import_saved_answers(spark: SparkSession, data_dir: str, landing_dir: str) -> None:
-    """Add the JSON answers that a collector has newly saved to the raw feeds.
-
-    An answer is a file ``<landing_dir>/<feed>/run=<epoch seconds>/<key>.json``. Each feed's stream
-    remembers the files it has read. If it stops between writing and remembering, the next run
-    delivers those rows twice, which every job allows for.
-    """
-
-    def catch_up(feed: Feed, folder: SharedPath) -> None:
-        (
-            feed_rows(feed, stream_saved_answers(spark, str(folder)))
-            .writeStream.foreachBatch(lambda rows, _: feed.append(rows, data_dir))
-            .option("checkpointLocation", f"{data_dir}/_imports/{feed.name}")
-            .trigger(availableNow=True)
-            .start()
-            .awaitTermination()
-        )
-
-    folders = ((feed, SharedPath(spark, landing_dir) / feed.name) for feed in ANSWERED_FEEDS)
-    imports = [partial(catch_up, feed, folder) for feed, folder in folders if folder.exists()]
-    in_parallel(spark, *imports)
-
-
 def fetch_histories(
     spark: SparkSession,
     data_dir: str,
@@ -88,4 +71,41 @@ def import_fetched_answers(spark: SparkSession, data_dir: str, warehouse_dir: st
     failure = F.to_json(F.struct(F.col("error").alias("message")))
     answers = stored.withColumn("body", F.coalesce("body", failure))
     for kind, feed in [("slug", TVL_HISTORIES), ("coin", PRICE_CHARTS)]:
-        feed.append(feed_rows(feed, answers.where(F.col("kind") == kind)), data_dir)
+        feed.append(typed_rows(unpack(feed, answers.where(F.col("kind") == kind))), data_dir)
+
+
+def fetch_category_listings(
+    spark: SparkSession,
+    data_dir: str,
+    transport: Transport,
+    warehouse_dir: str | None = None,
+    currency: str = "usd",
+    tasks: int | None = None,
+) -> DataFrame:
+    """Request every catalog category's coins page by page, and store the answers and the coins.
+
+    Returns each coin with the ``page`` and ``path`` that first delivered it and the ``status`` ok.
+    A page that fails ends its category, stops no other, and gives one row with the status error.
+    """
+
+    def path_of(category: str, page: int) -> str:
+        return LISTING_PATH % (currency, category, COINS_PER_PAGE, page)
+
+    keys = COIN_CATEGORIES.read(spark, data_dir).withColumnRenamed("category_id", "request_key")
+    pages = fetch_pages(keys, transport, path_of, COINS_PER_PAGE, tasks)
+    warehouse = ParquetWarehouse(spark, warehouse_dir)
+    with warehouse.load() as load:
+        batch = load.replace(LISTING_PAGES, pages.withColumn("fetched_at", F.current_timestamp()))
+        records = load.hold(unpack(COIN_MARKETS, warehouse.read_batch(LISTING_PAGES, batch)))
+        # A coin whose market cap falls between two requests can be on both pages.
+        coins = top_rows(typed_rows(records, "page", "path"), ["category_id", "id"], ["page"], 1)
+        load.replace(LISTED_COINS, coins)
+        failed = records.where(F.col("reason") != NO_ID)
+        load.replace(FAILED_PAGES, failed.withColumn("category_id", F.col("request_key")))
+    outcomes = stack(
+        warehouse.read(table).withColumn("status", F.lit(status))
+        for table, status in [(LISTED_COINS, "ok"), (FAILED_PAGES, "error")]
+    )
+    return outcomes.select(
+        "category_id", "id", "status", "page", "path", "name", "current_price", "market_cap"
+    )

@@ -1,11 +1,13 @@
 """Requesting one payload per key from the executors, through a transport of the caller's choice."""
 
+import json
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from http import HTTPStatus
+from itertools import count, islice
 from urllib.error import HTTPError
-from urllib.parse import quote, urlencode
+from urllib.parse import parse_qsl, quote, urlencode
 from urllib.request import Request, urlopen
 
 import pandas as pd
@@ -25,18 +27,12 @@ def fetch(requests: DataFrame, transport: Transport, tasks: int | None = None) -
     paths in order. Every action on the result sends the requests again, so store it first.
     """
 
-    def ask(path: str) -> tuple[str | None, str | None]:
-        try:
-            return transport(path), None
-        except Exception as error:
-            return None, f"{type(error).__name__}: {error}"
-
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             # Bodies are far larger than paths, so they are handed over in smaller portions.
             for start in range(0, len(batch), ANSWERS_PER_BATCH):
                 portion = batch.iloc[start : start + ANSWERS_PER_BATCH]
-                bodies, errors = zip(*map(ask, portion["path"]))
+                bodies, errors = zip(*(_ask(transport, path) for path in portion["path"]))
                 yield portion.assign(body=bodies, error=errors)
 
     schema = StructType(list(requests.schema)).add("body", "string").add("error", "string")
@@ -45,9 +41,67 @@ def fetch(requests: DataFrame, transport: Transport, tasks: int | None = None) -
     return in_order.mapInPandas(answer, schema)
 
 
+def fetch_pages(
+    keys: DataFrame,
+    transport: Transport,
+    path_of: Callable[[str, int], str],
+    per_page: int,
+    tasks: int | None = None,
+) -> DataFrame:
+    """Request the pages of each distinct ``request_key`` from 1 on, each once.
+
+    A key's last page is the first that is no JSON list of ``per_page`` entries. Returns the key,
+    ``page``, ``path``, ``body`` and ``error``. As with :func:`fetch`, store the result first.
+    """
+
+    def pages(key: str) -> Iterator[tuple]:
+        for page in count(1):
+            body, error = _ask(transport, path_of(key, page))
+            yield key, page, path_of(key, page), body, error
+            if _entries(body) < per_page:
+                return
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for key in batch["request_key"] for row in pages(key))
+        while portion := list(islice(rows, ANSWERS_PER_BATCH)):
+            yield pd.DataFrame(portion)
+
+    schema = "request_key STRING, page BIGINT, path STRING, body STRING, error STRING"
+    tasks = tasks or keys.sparkSession.sparkContext.defaultParallelism
+    return keys.select("request_key").distinct().repartition(tasks).mapInPandas(answer, schema)
+
+
+def _ask(transport: Transport, path: str) -> tuple[str | None, str | None]:
+    try:
+        return transport(path), None
+    except Exception as error:
+        return None, f"{type(error).__name__}: {error}"
+
+
+def _entries(body: str | None) -> int:
+    try:
+        content = json.loads(body or "")
+    except ValueError:
+        return 0
+    return len(content) if isinstance(content, list) else 0
+
+
+@dataclass(frozen=True)
+class RoutedTransport:
+    """Hands each path to the transport of its first segment, such as ``protocol`` or ``coins``."""
+
+    routes: Mapping[str, Transport]
+
+    def __call__(self, path: str) -> str | None:
+        return self.routes[path.partition("/")[0]](path)
+
+
 @dataclass(frozen=True)
 class UrlTransport:
-    """Requests ``<base_url>/<path>``, pausing before each request to respect a rate limit."""
+    """Requests ``<base_url>/<path>``, pausing before each request to respect a rate limit.
+
+    A path is escaped, but may end in a query of ``name=value`` pairs, to which ``parameters`` add.
+    """
 
     base_url: str
     parameters: Mapping[str, str] = field(default_factory=dict)
@@ -56,7 +110,10 @@ class UrlTransport:
     timeout_seconds: float = 60.0
 
     def __call__(self, path: str) -> str | None:
-        query = f"?{urlencode(self.parameters)}" if self.parameters else ""
+        resource, _, own = path.rpartition("?")
+        path, pairs = (resource, parse_qsl(own)) if resource and "=" in own else (path, [])
+        pairs += self.parameters.items()
+        query = f"?{urlencode(pairs)}" if pairs else ""
         request = Request(f"{self.base_url}/{quote(path)}{query}", headers=dict(self.headers))
         time.sleep(self.pause_seconds)
         try:

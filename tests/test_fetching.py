@@ -4,14 +4,17 @@ import json
 import uuid
 from pathlib import Path
 from urllib.error import HTTPError
+from urllib.parse import parse_qsl
 
 import pytest
 
 from rankdrift import jobs, plans
-from rankdrift.sources.feeds import COIN_MARKETS, PROTOCOL_SNAPSHOTS
-from rankdrift.sources.fetch import UrlTransport, fetch
+from rankdrift.jobs import imports
+from rankdrift.sinks.parquet import ParquetWarehouse
+from rankdrift.sources.feeds import COIN_CATEGORIES, COIN_MARKETS, PROTOCOL_SNAPSHOTS
+from rankdrift.sources.fetch import RoutedTransport, UrlTransport, fetch
 from tests.comparison import assert_rows
-from tests.feeds import at, epoch, frame, global_body, on, protocol
+from tests.feeds import at, backdate, epoch, frame, global_body, on, protocol
 
 HISTORY = {"name": "extra", "tvl": [{"date": epoch(at(1)), "totalLiquidityUSD": 2.5}]}
 
@@ -70,21 +73,26 @@ def test_only_an_unknown_path_is_no_failure_of_a_url_transport(monkeypatch):
 
     monkeypatch.setattr("rankdrift.sources.fetch.urlopen", refuse)
     transport = UrlTransport("https://example.org", {"a": "b"})
-    assert transport("404") is None
+    assert transport("404") is UrlTransport("https://example.org")("404?a=b") is None
     with pytest.raises(HTTPError):
         transport("429")
 
 
 def test_saved_answers_become_feed_rows_once(spark, feeds, tmp_path):
     def land(feed: str, day: int, key: str, answer) -> None:
-        save(tmp_path / "landing" / feed / f"run={epoch(at(day))}" / f"{key}.json", answer)
+        file = tmp_path / "landing" / feed / f"run={epoch(at(day))}" / f"{key}.json"
+        save(file, answer)
+        backdate(file, 365 * day)
 
     record = {"id": 1, "cmcId": "7", "chainTvls": {"East": 2}, "tvl": "2", "mcap": "n/a"}
     land("protocol_snapshots", 1, "list", [record, {"name": "without id"}])
     land("global_payloads", 1, "global", global_body(at(0), 5))
     land("tvl_histories", 2, "a+b 100%", HISTORY)
+    land("coin_categories", 1, "list", [{"category_id": "a"}])
     jobs.import_saved_answers(spark, feeds.path, str(tmp_path / "landing"))
     land("protocol_snapshots", 2, "list", [{"id": "2"}])
+    land("protocol_snapshots", 3, "list", {"error": "busy"})
+    land("coin_categories", 2, "list", [{"category_id": "a"}, {"category_id": "b"}])
     land("coin_markets", 2, "defi-index", [{"id": "coin", "market_cap": 3}])
     jobs.import_saved_answers(spark, feeds.path, str(tmp_path / "landing"))
 
@@ -97,3 +105,79 @@ def test_saved_answers_become_feed_rows_once(spark, feeds, tmp_path):
     assert_rows(plans.tvl_history_points(spark, feeds.path), [("a+b 100%", on(1), at(1), 2.5, 1)])
     listings = COIN_MARKETS.read(spark, feeds.path).select("category_id", "id", "market_cap")
     assert_rows(listings, [("defi-index", "coin", 3.0)])
+    assert_rows(COIN_CATEGORIES.read(spark, feeds.path).select("category_id"), [("a",), ("b",)])
+    rejects = imports.rejects_of(PROTOCOL_SNAPSHOTS).read(spark, feeds.path)
+    assert_rows(rejects.select("reason"), [("record without id",), ("error answer",)])
+
+
+def test_every_imported_answer_is_accounted_for_once(spark, target):
+    saved = [
+        ("protocols", None, None, at(1), 0, '[{"id": "1", "tvl": 2}, {"tvl": 9}, null]'),
+        ("protocols", None, None, at(1), 1, '[{"id": "2", "tvl": "0.5", "chains": ["b", null]}]'),
+        ("listing", "empty", None, at(1), 0, "[]"),
+        ("listing", "cut off", None, at(1), 0, '[{"id": '),
+        ("projects", None, None, None, 0, '[{"locked_usd": 1}, {"locked_usd": 1}, {}]'),
+        ("history", "good", 1, at(1), 0, json.dumps(HISTORY)),
+        ("history", "refused", 2, at(1), 0, '{"message": "slow down"}'),
+        ("chart", "no object", 3, at(1), 0, "[1]"),
+        ("chart", "gaps", 4, at(1), 0, '{"prices": [[1, 2], [3], null]}'),
+    ]
+    schema = f"{imports.IMPORTED_ANSWERS.columns}, piece BIGINT, body STRING"
+    warehouse = ParquetWarehouse(spark, target)
+    for answers in (saved[1:] * 2, saved):
+        imports.import_answers(warehouse, frame(spark, answers, schema))
+    assert_rows(
+        imports.answer_account(warehouse).drop("fetch_id", "fetched_at"),
+        [
+            ("protocols", None, True, 2, 2.5),
+            ("listing", "empty", True, 0, 0.0),
+            ("listing", "cut off", False, 0, 0.0),
+            ("projects", None, True, 3, 2.0),
+            ("history", "good", True, 1, 2.5),
+            ("history", "refused", False, 0, 0.0),
+            ("chart", "no object", False, 0, 0.0),
+            ("chart", "gaps", True, 3, 2.0),
+        ],
+    )
+    assert_rows(
+        warehouse.read(imports.REJECTED_ANSWERS).select("reason", "body"),
+        [
+            ("record without id", '{"tvl":9}'),
+            ("record without id", "null"),
+            ("malformed JSON", '[{"id": '),
+            ("error answer", '{"message": "slow down"}'),
+            ("unexpected content", "[1]"),
+        ],
+    )
+    fetches = warehouse.read(imports.KINDS["history"].table).select("slug", "message")
+    assert_rows(fetches, [("good", None), ("refused", "slow down")])
+
+
+def test_each_listing_is_paged_to_its_end_or_its_failure(spark, feeds, target, tmp_path):
+    sizes = {"short": 1, "exact": 100, "long": 201, "failing": 500}
+
+    def transport(path: str) -> str | None:
+        (tmp_path / f"{uuid.uuid4()}.request").write_text(path)
+        query = dict(parse_qsl(path.partition("?")[2]))
+        category, first = query["category"], 100 * (int(query["page"]) - 1)
+        if category == "failing" and first:
+            raise TimeoutError
+        coins = [{"id": n, "name": query["vs_currency"]} for n in range(sizes.get(category, 0))]
+        return json.dumps(coins[first : first + 100]) if coins else None
+
+    feeds.deliver(COIN_CATEGORIES, [{"category_id": name} for name in [*sizes, "unknown"]])
+    routed = RoutedTransport({"coins": transport})
+    coins = jobs.fetch_category_listings(spark, feeds.path, routed, target, currency="eur")
+    assert_rows(
+        coins.groupBy("category_id", "status", "page", "name").count(),
+        [
+            ("short", "ok", 1, "eur", 1),
+            ("exact", "ok", 1, "eur", 100),
+            *(("long", "ok", page, "eur", size) for page, size in enumerate([100, 100, 1], 1)),
+            ("failing", "ok", 1, "eur", 100),
+            ("failing", "error", 2, None, 1),
+            ("unknown", "error", 1, None, 1),
+        ],
+    )
+    asked = [path.read_text() for path in tmp_path.glob("*.request")]
+    assert len(asked) == len(set(asked)) == 9
