@@ -97,7 +97,8 @@ def test_hot_groups_shuffle_whole_rows_once_and_store_none(all_plans_of, configu
     configure({sizing.TASK_ROWS: 8, "spark.sql.autoBroadcastJoinThreshold": -1})
     *stored, result = all_plans_of(plans.protocol_ranks)
     assert stored and not any("audit_note" in plan for plan in stored)
-    whole = [columns for columns in shuffled_columns(result) if "audit_note" in columns]
+    # While copies are dropped, whole rows travel as the states of aggregates.
+    whole = [names for names in shuffled_columns(result) if re.search("audit_note|valueSet", names)]
     # Snapshots without a hot group keep their two shuffles, which scatter rows without a segment.
     assert ["_scatter" in columns for columns in whole] == [True, True, False]
 
