@@ -44,7 +44,7 @@ def component_labels(links: DataFrame, chunk_links: int = CHUNK_LINKS, depth: in
         .withColumns({f"{end}_priority": F.xxhash64(end, F.lit(depth)) for end in "ab"})
         .mapInPandas(find_roots, f"node {key_type}, component {key_type}")
     )
-    if size <= chunk_links:
+    if size < chunk_links:
         return roots
     chosen = checkpoint(roots.groupBy("node").agg(F.min("component").alias("component")))
     remaining = roots.toDF("node", "a").join(chosen.toDF("node", "b"), "node")

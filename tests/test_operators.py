@@ -78,6 +78,13 @@ def test_correlations_across_tiles_match_pandas(spark):
     assert_rows(series.correlate(returns, keys, ("a", "b"), block_keys=3), expected)
 
 
+def test_exactly_one_chunk_of_links_forms_one_component(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    links = frame(spark, [(n, n + 1) for n in range(50)], "a BIGINT, b BIGINT")
+    members = with_component(spark.range(51), "id", links, chunk_links=50)
+    assert members.select("component").distinct().count() == 1
+
+
 def test_components_survive_long_chains_and_hubs(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
     chain = [f"chain{n}" for n in range(400)]
