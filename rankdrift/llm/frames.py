@@ -13,10 +13,12 @@ Texts = list[str | None]
 # A task works on about this many bytes of text at a time, or on one text if that is longer.
 CHUNK_BYTES = 2**20
 
+# The size of the bitmap that sifts documents: 8 MiB, whatever the number of documents.
+_BITMAP_WORDS = 2**20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, **options: str) -> DataFrame:
     """Write ``rows`` to the shared folder and have Spark release the shuffles that led to them.
 
     An operator of many steps then needs disk for its largest step, not for their sum. A stored
@@ -26,7 +28,7 @@ def store(rows: DataFrame) -> DataFrame:
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return checkpoint(rows)
+        return checkpoint(rows, **options)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 
@@ -36,9 +38,23 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def sifted(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``document`` may be in ``wanted``, and those whose surely is not.
+
+    A broadcast bitmap of fixed size decides, so the second part can skip a join and its shuffle.
+    The more documents are wanted, the more others land in the first part too.
+    """
+    slot = F.pmod(F.xxhash64("document"), 64 * _BITMAP_WORDS)
+    word = F.shiftright(slot, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    bitmap = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_set, "semi"), rows.join(bitmap, is_set, "anti")
+
+
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     """``columns`` beside the whole input ``row`` as a struct, where no name of it can clash."""
-    return rows.select(F.struct("*").alias("row"), *_named(columns))
+    return _select(rows, {"row": F.struct("*"), **columns})
 
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
@@ -47,7 +63,7 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
         name.lower() if name.lower() in results else name: F.col("row")[name]
         for name in rows.schema["row"].dataType.names
     }
-    return rows.select(*_named(columns | results))
+    return _select(rows, columns | results)
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
@@ -88,5 +104,7 @@ def _chunks(batches: Iterator[pa.Array], chunk_bytes: int) -> Iterator[Texts]:
             yield chunk
 
 
-def _named(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
+def _select(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    # The names come last, or an expression could take its neighbour's alias for an input column.
+    numbered = (column.alias(f"_{n}") for n, column in enumerate(columns.values()))
+    return rows.select(*numbered).toDF(*columns)
