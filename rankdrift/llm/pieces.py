@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from rankdrift.llm.frames import Texts, map_texts
+from rankdrift.llm.frames import Texts, map_texts, with_fields
 from rankdrift.llm.words import WordMemo, offsets_of
 
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -35,7 +35,7 @@ UNKNOWN_PENALTY = 10.0
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 UNIGRAM, BPE = 1, 2
 
-_CHUNK_BYTES = 2**22
+_CHUNK_BYTES = 2**21
 _CHUNK_TOKENS = 2**20
 
 
@@ -79,6 +79,28 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     return docs.withColumn("token_ids", ids)
 
 
+def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Add the ``token_ids`` of :func:`encode`, ``n_tokens``, and if they make a ``round_trip``.
+
+    The ids are decoded where they were made, so they pass between the JVM and Python only once. A
+    null text has null ids and a null count, and comes back as it was.
+    """
+
+    def start_task():
+        encoder, decoder = Encoder(model), Decoder(model)
+
+        def verified(texts: Texts) -> pa.Array:
+            ids = encoder.encode(texts)
+            same = [a == b for a, b in zip(texts, decoder.decode(ids).to_pylist())]
+            columns = [ids, ids.value_lengths().cast("int64"), same]
+            return pa.StructArray.from_arrays(columns, ["token_ids", "n_tokens", "round_trip"])
+
+        return verified
+
+    result_type = "token_ids ARRAY<INT>, n_tokens BIGINT, round_trip BOOLEAN"
+    return with_fields(docs, map_texts(start_task, result_type, _CHUNK_BYTES))
+
+
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``decoded``: the text that each row's ``token_ids`` stand for.
 

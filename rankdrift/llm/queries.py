@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from rankdrift.llm import pieces
 from rankdrift.llm.decontamination import find_contamination
 from rankdrift.llm.embedding_dedup import find_near_vectors
-from rankdrift.llm.frames import packed, unpacked
 from rankdrift.llm.language_id import fit_languages, identify_languages
 from rankdrift.llm.line_dedup import dedup_lines
 from rankdrift.llm.near_dedup import find_near_duplicates
@@ -52,21 +51,10 @@ def statement(name: str) -> str:
     return (files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
 
 
-def with_checked_tokens(docs: DataFrame, model: pieces.PieceModel) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to the text."""
-    coded = pieces.decode(pieces.encode(packed(docs, text=F.col("text")), model), model)
-    return unpacked(
-        coded,
-        token_ids=F.col("token_ids"),
-        n_tokens=F.array_size("token_ids").cast("long"),
-        round_trip=F.col("decoded").eqNullSafe(F.col("text")),
-    )
-
-
 def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return with_checked_tokens(docs, read_piece_model(model)).drop("text")
+    return pieces.encode_and_verify(docs, read_piece_model(model)).drop("text")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +89,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language and its number of single-language spans."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_languages(docs.where(~held_out()))
+    spans = F.size("spans").alias("n_spans")
     return identify_languages(docs.select("doc_id", "text"), model).select(
-        "doc_id", held_out().alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans")
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", spans
     )
 
 

@@ -1,6 +1,7 @@
 """Encoding against the SentencePiece library, and decoding by round trip."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -46,9 +47,10 @@ def test_a_unigram_model_gets_paths_as_good_as_those_of_the_library(piece_model,
     model = pieces.PieceModel.parse(of_kind(piece_model, pieces.UNIGRAM))
     texts = [" ".join(text.split()) for text in sample_texts[:40]]
     found = pieces.Encoder(model).encode(texts).to_pylist()
-    by_word = SentencePieceProcessor(model_proto=model.content).encode
+    # The library's one-best search loses precision on this vocabulary; its lattice search doesn't.
+    two_best = partial(SentencePieceProcessor(model_proto=model.content).nbest_encode, nbest_size=2)
     for text, ids in zip(texts, found):
-        expected = sum(model.scores[number] for word in by_word(text.split()) for number in word)
+        expected = sum(model.scores[n] for word in text.split() for n in two_best(word)[0])
         assert sum(model.scores[number] for number in ids) == expected
     assert found != pieces.Encoder(piece_model).encode(texts).to_pylist()
 
@@ -75,12 +77,18 @@ def test_without_byte_pieces_a_run_of_strange_characters_is_one_unknown(piece_mo
 def test_odd_long_and_repeated_rows(spark, piece_model, library):
     texts = [*ODD_TEXTS, "ab" * 30_000, " " * 5_000, "many words " * 500_000]
     docs = with_clashes(documents(spark, texts), "token_ids", "decoded")
-    rows = records(queries.with_checked_tokens(docs.union(docs), piece_model))
+    rows = records(pieces.encode_and_verify(docs.union(docs), piece_model))
     expected = [None if text is None else library.encode(text) for text in texts]
     assert rows[::2] == rows[1::2] and [row["token_ids"] for row in rows[::2]] == expected
     assert all(row["round_trip"] and row["decoded"] == "mine" for row in rows)
     assert_clashes_survive(rows)
-    assert queries.with_checked_tokens(documents(spark, []), piece_model).count() == 0
+    assert pieces.encode_and_verify(documents(spark, []), piece_model).count() == 0
+
+
+def test_stored_ids_decode_to_their_texts(spark, piece_model):
+    texts = [*ODD_TEXTS, *["many words " * 300_000] * 4]
+    ids = pieces.encode(documents(spark, texts).coalesce(1), piece_model).drop("text")
+    assert [row["decoded"] for row in records(pieces.decode(ids, piece_model))] == texts
 
 
 def test_broken_ids_decode_to_placeholders(spark, piece_model, library):
