@@ -13,7 +13,8 @@ from rankdrift.llm.frames import packed, store, unpacked
 from rankdrift.llm.language_id import fit_languages, identify_languages
 from rankdrift.llm.line_dedup import dedup_lines, has_word
 from rankdrift.llm.near_dedup import drop_near_duplicates
-from rankdrift.llm.queries import held_out, read_piece_model, read_table, with_checked_tokens
+from rankdrift.llm.pieces import encode_and_verify
+from rankdrift.llm.queries import held_out, read_piece_model, read_table
 
 # Low enough for a text that quotes other languages at length.
 MIN_LANGUAGE_SCORE = 0.3
@@ -57,7 +58,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trip`` to every row; null texts get null ids."""
-    return with_checked_tokens(docs, read_piece_model())
+    return encode_and_verify(docs, read_piece_model())
 
 
 STAGES = [
