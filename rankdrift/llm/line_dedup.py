@@ -1,23 +1,17 @@
 """Removes repeated and nearly repeated lines from a corpus, with built-in Spark functions only."""
 
-import math
-from functools import partial
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankdrift.functions import evaluated_once
 from rankdrift.llm import groups
-from rankdrift.llm.frames import document_key, packed, store, unpacked
-
-SIMHASH_BITS = 64
-MAX_TABLES = 128
+from rankdrift.llm.frames import document_key, packed, sifted, store, unpacked
+from rankdrift.llm.simhash import block_masks, with_simhash
 
-_WORD_CHAR = r"a-z\p{L}\p{M}\p{N}"
-# Any run of other characters, unless it is a single space already.
-_IRREGULAR_GAP = rf"[^{_WORD_CHAR}](?:[^{_WORD_CHAR}]+|(?<! ))"
-# Most near copies are this close, and a narrow band of the edit table is enough to show it.
-_FEW_EDITS = 16
+# Letters, marks and digits. The first class holds letters and decimal digits, and is a single test.
+_WORD = r"[\p{LD}[\p{M}\p{N}]]+"
+# How far the greedy alignment of two lines looks ahead for the next word.
+_LOOKAHEAD_WORDS = 4
 
 
 def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.9) -> DataFrame:
@@ -35,159 +29,156 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
     and get the same result. Null ids come first, and a hash of the text orders equal ids. Lines
     of any length are compared whole.
     """
-    lines = store(_distinct_lines(docs))
-    kept = lines.join(_later_variants(docs, lines, max_distance, min_similarity), "node", "anti")
-    numbers = F.sort_array(F.collect_list("first.number")).alias("kept")
-    per_document = kept.groupBy("first.document").agg(numbers)
-    joined = packed(docs, document=document_key()).join(store(per_document), "document", "left")
-    return _keep_lines(joined)
+    occurrences = store(_occurrences(docs))
+    lines = store(
+        occurrences.groupBy("line_hash", "simhash")
+        .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    repeated = lines.where(F.col("copies") > 1).select("line_hash", "simhash", "first")
+    variants = _later_variants(docs, lines, max_distance, min_similarity)
+    # A later variant has no first occurrence to spare.
+    doomed = repeated.unionByName(variants, allowMissingColumns=True)
+    removals = store(
+        occurrences.join(doomed, ["line_hash", "simhash"])
+        .where(~F.col("place").eqNullSafe(F.col("first")))
+        .groupBy("place.document")
+        .agg(F.collect_set("place.number").alias("removed"))
+    )
+    return _without_lines(packed(docs, document=document_key()), removals)
 
 
 def has_word(text: Column) -> Column:
     """Whether a text has a letter, a mark or a digit."""
-    return text.rlike(f"[{_WORD_CHAR}]")
+    return text.rlike(_WORD)
 
 
-def normal_form(line: Column) -> Column:
-    """The words of a line in lower case, parted by single spaces."""
-    return F.trim(F.regexp_replace(F.lower(line), _IRREGULAR_GAP, " "))
+def edit_bound(words: Column, others: Column) -> Column:
+    """An upper bound on the edit distance of two lists of words, each joined by spaces.
 
+    The words are aligned greedily, and each gap between matches costs its longer side. That
+    settles most near copies in linear time, where the distance itself takes quadratic time.
+    """
 
-def with_simhash(lines: DataFrame, *keys: str) -> DataFrame:
-    """The ``keys`` that tell rows apart, and the ``simhash`` of each row's normal ``line``.
+    def state(place: Column, gap: Column | int, cost: Column) -> Column:
+        return F.struct(place.alias("place"), F.lit(gap).alias("gap"), cost.alias("cost"))
 
-    Each word votes on each bit with a pseudo-random weight that grows with its length, and a bit
-    is the sign of its votes. The weights have heavy tails, as in sign stable projections (Li,
-    2015). With weights of plus or minus one, the share of flipped bits would go with the square
-    root of the share of changed words; here it is about proportional, so that a small distance
-    catches far more near copies.
-    """
-    hashes = {f"hash{n}": F.expr(f"xxhash64(word_hash, {n})") for n in range(SIMHASH_BITS // 4)}
-    draws = [f"double(shiftleft({name}, {by}) | 1)" for name in hashes for by in (0, 16, 32, 48)]
-    bits = [
-        f"shiftleft(bigint(sum(weight / ({draw} * {draw} * {draw})) > 0), {bit})"
-        for bit, draw in enumerate(draws)
-    ]
-    length = F.octet_length("word").cast("double")
-    return (
-        lines.select(*keys, F.explode(F.split("line", " ")).alias("word"))
-        .withColumns({"word_hash": F.xxhash64("word"), "weight": length * length * length})
-        .withColumns(hashes)
-        .groupBy(*keys)
-        .agg(F.expr(" | ".join(bits)).alias("simhash"))
-    )
+    def closed(now: Column, skipped: Column) -> Column:
+        chars = F.length(F.array_join(F.slice(others, now.place, skipped), "")) + skipped
+        return now.cost + F.greatest(now.gap, chars)
 
+    def align(now: Column, word: Column) -> Column:
+        step = F.array_position(F.slice(others, now.place, _LOOKAHEAD_WORDS), word).cast("int")
+        is_next = F.try_element_at(others, now.place) == word
+        return (
+            F.when(is_next, state(now.place + 1, 0, now.cost + now.gap))
+            .when(step > 0, state(now.place + step, 0, closed(now, step - 1)))
+            .otherwise(state(now.place, now.gap + F.length(word) + 1, now.cost))
+        )
 
-def block_masks(max_distance: int, lines: int) -> list[int]:
-    """Bit masks such that SimHashes within ``max_distance`` agree under at least one.
+    start = state(F.lit(1), 0, F.lit(0))
+    return F.aggregate(words, start, align, lambda end: closed(end, F.size(others) + 1 - end.place))
 
-    The bits are dealt into blocks. Differences touch at most ``max_distance`` of them, so each
-    mask is one choice of all the other blocks. More ``lines`` get more and smaller blocks, whose
-    wider masks keep chance meetings rare. The pairs found are the same with any number.
-    """
-    blocks = max_distance + 1
-    while (
-        SIMHASH_BITS * (blocks - max_distance) / blocks < math.log2(lines + 1) + 2
-        and math.comb(blocks + 1, max_distance) <= MAX_TABLES
-    ):
-        blocks += 1
-    masks = [
-        sum(1 << bit for bit in range(SIMHASH_BITS) if bit % blocks not in touched)
-        for touched in combinations(range(blocks), max_distance)
-    ]
-    return [int.from_bytes(mask.to_bytes(8), signed=True) for mask in masks]
-
-
-def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """A ``node`` per normal form, with its ``first`` occurrence and its ``simhash``."""
-    line = F.col("line")
-    occurrences = (
+
+def _words(line: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+
+
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """The ``place`` of each line with words; ``line_hash`` and ``simhash`` together identify it."""
+    lines = (
         docs.select(document_key().alias("document"), "text")
-        .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(has_word(line))
-        .withColumn("line", normal_form(line))
-        .withColumns({"high": F.xxhash64(line), "low": F.xxhash64(F.lit(1), line)})
-    )
-    first = F.min(F.struct("document.doc_id", "document.text_hash", "number", "line"))
-    distinct = occurrences.groupBy("high", "low").agg(first.alias("first"))
-    flat = distinct.select("high", "low", "first.*")
-    return with_simhash(flat, "high", "low", "doc_id", "text_hash", "number").select(
-        F.monotonically_increasing_id().alias("node"),
-        F.struct(F.struct("doc_id", "text_hash").alias("document"), "number").alias("first"),
-        "simhash",
+        .select("document.*", "text")
+        .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .withColumn("words", evaluated_once(_words("line")))
+        .where(F.size("words") > 0)
+        .withColumn("line_hash", F.xxhash64("words"))
     )
+    place = F.struct(F.struct("doc_id", "text_hash").alias("document"), "number")
+    hashed = with_simhash(lines, "line_hash", "doc_id", "text_hash", "number")
+    return hashed.select(place.alias("place"), "line_hash", "simhash")
 
 
 def _later_variants(
     docs: DataFrame, lines: DataFrame, max_distance: int, min_similarity: float
 ) -> DataFrame:
-    """The ``node`` of each distinct line that is not the first of its group."""
+    """The ``line_hash`` and ``simhash`` of each distinct line that is not first in its group."""
 
     def near(a: Column, b: Column) -> Column:
         return F.bit_count(a.bitwiseXOR(b)) <= max_distance
 
-    masks = F.array(*(F.lit(mask).cast("long") for mask in block_masks(max_distance, lines.count())))
-    tables = lines.select("node", "simhash", F.explode(masks).alias("mask"))
-    others = tables.toDF("other_node", "other_simhash", "other_mask")
-    bucket = _bucket("simhash", "mask")
+    def bucket(side: str) -> Column:
+        return F.expr(f"xxhash64({side}.simhash & {side}.mask, {side}.mask)")
+
+    masks = [F.lit(mask).cast("long") for mask in block_masks(max_distance, lines.count())]
+    tables = lines.select("node", "simhash", F.explode(F.array(*masks)).alias("mask"))
     has_partner = (
-        (bucket == _bucket("other_simhash", "other_mask"))
-        & (F.col("node") != F.col("other_node"))
-        & near(F.col("simhash"), F.col("other_simhash"))
+        (bucket("a") == bucket("b"))
+        & near(F.col("a.simhash"), F.col("b.simhash"))
+        & (F.col("a.node") != F.col("b.node"))
     )
-    members = tables.join(others, has_partner, "semi").select(bucket.alias("bucket"), "node")
-    buckets = groups.shared_buckets(store(members))
-    candidates = store(_with_line(lines.join(buckets, "node", "semi"), docs))
+    members = tables.alias("a").join(tables.alias("b"), has_partner, "semi")
+    buckets = groups.shared_buckets(store(members.select(bucket("a").alias("bucket"), "node")))
+    candidates = store(_with_words(store(lines.join(buckets, "node", "semi")), docs))
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        sides = candidates.select("node", F.struct("simhash", "words"))
+        a, b = F.col("of_a"), F.col("of_b")
+        is_link = near(a.simhash, b.simhash) & _similar(a.words, b.words, min_similarity)
+        return groups.with_both_sides(pairs, sides).where(is_link).select("a", "b")
+
     labels = groups.linked_groups(
         buckets,
-        confirm=partial(_similar_pairs, candidates.select("node", "line"), min_similarity),
+        confirm=confirm,
         describe=lambda nodes: nodes.join(candidates, "node").select(
             "node", F.col("simhash").alias("summary")
         ),
         may_link=near,
         components=groups.contracted_components,
     )
-    earliest = F.min_by("node", "first").alias("node")
-    firsts = labels.join(candidates, "node").groupBy("component").agg(earliest)
-    return labels.join(firsts, "node", "anti")
-
-
-def _bucket(simhash: str, mask: str) -> Column:
-    return F.xxhash64(F.col(simhash).bitwiseAND(F.col(mask)), mask)
+    linked = labels.join(candidates, "node")
+    firsts = linked.groupBy("component").agg(F.min_by("node", "first").alias("node"))
+    return linked.join(firsts, "node", "anti").select("line_hash", "simhash")
 
 
-def _with_line(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Fetch the normal ``line`` of some distinct lines from their documents."""
+def _with_words(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Fetch the ``words`` of some distinct lines from their documents."""
     wanted = lines.groupBy("first.document").agg(F.collect_list(F.struct("*")).alias("wanted"))
+    keyed = docs.select(document_key().alias("document"), "text")
+    sources, _ = sifted(keyed, lines.select("first.document"))
     return (
-        docs.select(document_key().alias("document"), "text")
+        sources.dropDuplicates(["document"])
         .join(wanted, "document")
-        .dropDuplicates(["document"])
         .select("wanted", F.split("text", "\n").alias("lines"))
         .select("lines", F.inline("wanted"))
-        .select(*lines.columns, normal_form(F.get("lines", F.col("first.number"))).alias("line"))
+        .select(*lines.columns, _words(F.get("lines", F.col("first.number"))).alias("words"))
     )
 
 
-def _similar_pairs(lines: DataFrame, min_similarity: float, pairs: DataFrame) -> DataFrame:
-    def within(edits: Column) -> Column:
-        return F.call_function("levenshtein", F.col("of_a"), F.col("of_b"), edits) >= 0
-
-    longer = F.greatest(F.length("of_a"), F.length("of_b"))
+def _similar(words: Column, others: Column, min_similarity: float) -> Column:
+    """Whether two lines are within the edit distance that ``min_similarity`` allows."""
+    a, b = F.array_join(words, " "), F.array_join(others, " ")
+    longer = F.greatest(F.length(a), F.length(b))
     allowed = F.floor(F.round(longer * (1 - min_similarity), 6)).cast("int")
-    similar = within(F.least(allowed, F.lit(_FEW_EDITS))) | within(allowed)
-    return groups.with_both_sides(pairs, lines).where(similar).select("a", "b")
-
-
-def _keep_lines(joined: DataFrame) -> DataFrame:
-    """Rebuild each packed row's text from its ``kept`` line numbers and its wordless lines."""
-    wordless = F.transform("lines", lambda line, number: F.when(~has_word(line), number))
-    staying = F.concat(F.coalesce("kept", F.array()), F.array_compact(wordless))
-    split = joined.withColumn("lines", F.split("row.text", "\n"))
-    n_lines = F.coalesce(F.array_size("lines"), F.lit(0))
+    exactly = F.call_function("levenshtein", a, b, allowed) >= 0
+    return (edit_bound(words, others) <= allowed) | exactly
+
+
+def _without_lines(rows: DataFrame, removals: DataFrame) -> DataFrame:
+    """Unpack rows, with the line numbers that were ``removed`` cut from their texts."""
+    text, removed = F.col("row.text"), F.col("removed")
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
+    cut = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
+    touched, untouched = sifted(rows, removals)
+    edited = (
+        touched.join(removals, "document", "left")
+        .withColumn("lines", F.split(text, "\n"))
+        .select("row", cut.alias("cut"), F.array_size(removed).alias("n_removed"))
+    )
     return unpacked(
-        split.withColumn("staying", F.sort_array(staying)),
-        text=F.array_join(F.transform("staying", lambda number: F.get("lines", number)), "\n"),
-        n_lines=n_lines.cast("long"),
-        n_removed=(n_lines - F.coalesce(F.array_size("staying"), F.lit(0))).cast("long"),
+        edited.unionByName(untouched.select("row"), allowMissingColumns=True),
+        text=F.coalesce("cut", text),
+        n_lines=F.coalesce(breaks + 1, F.lit(0)).cast("long"),
+        n_removed=F.coalesce("n_removed", F.lit(0)).cast("long"),
     )
