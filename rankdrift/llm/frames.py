@@ -1,9 +1,10 @@
 """DataFrame plumbing that the operators share."""
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankdrift.runtime import checkpoint
@@ -13,8 +14,11 @@ Texts = list[str | None]
 # A task works on about this many bytes of text at a time, or on one text if that is longer.
 CHUNK_BYTES = 2**20
 
+# What a row counts beyond its text, so that a run of empty texts fills a chunk too.
+_ROW_BYTES = 64
 # The size of the bitmap that sifts documents: 8 MiB, whatever the number of documents.
 _BITMAP_WORDS = 2**20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -80,28 +84,35 @@ def map_texts(
 ) -> Column:
     """One value per ``text``, computed chunk by chunk by the function that ``start_task`` gives.
 
-    Bytes that are no UTF-8 reach the function as replacement characters.
+    Bytes that are no UTF-8 reach the function as replacement characters. Arrow batches lie outside
+    the JVM's heap, so a session that has set no limit on their size is given a small one.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is None:
+        settings.set(_ARROW_BATCH_BYTES, 2 * CHUNK_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(start_task(), _chunks(batches, chunk_bytes))
+        for result in map(start_task(), _chunks(batches, chunk_bytes)):
+            yield result
+            pa.default_memory_pool().release_unused()
+        # The worker outlives the task, and should not sit on the task's caches meanwhile.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     # The results are deterministic. The flag keeps a filter on them from computing them twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()(F.col("text").cast("binary"))
 
 
 def _chunks(batches: Iterator[pa.Array], chunk_bytes: int) -> Iterator[Texts]:
-    for batch in batches:
-        chunk, size = [], 0
-        for value in batch:
-            text = value.as_py()
-            chunk.append(None if text is None else text.decode(errors="replace"))
-            size += len(text or b"")
-            if size >= chunk_bytes:
-                yield chunk
-                chunk, size = [], 0
-        if chunk:
+    chunk, size = [], 0
+    for text in (value.as_py() for batch in batches for value in batch):
+        chunk.append(None if text is None else text.decode(errors="replace"))
+        size += len(text or b"") + _ROW_BYTES
+        if size >= chunk_bytes:
             yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
 
 
 def _select(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:

@@ -35,7 +35,6 @@ UNKNOWN_PENALTY = 10.0
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 UNIGRAM, BPE = 1, 2
 
-_CHUNK_BYTES = 2**21
 _CHUNK_TOKENS = 2**20
 
 
@@ -75,7 +74,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     pieces, or the unknown piece if the model has none. Of equally good paths, the one with the
     longer last piece wins. Rows are encoded one by one, so repeats stay and ids are not read.
     """
-    ids = map_texts(lambda: Encoder(model).encode, "ARRAY<INT>", _CHUNK_BYTES)
+    ids = map_texts(lambda: Encoder(model).encode, "ARRAY<INT>")
     return docs.withColumn("token_ids", ids)
 
 
@@ -98,7 +97,7 @@ def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
         return verified
 
     result_type = "token_ids ARRAY<INT>, n_tokens BIGINT, round_trip BOOLEAN"
-    return with_fields(docs, map_texts(start_task, result_type, _CHUNK_BYTES))
+    return with_fields(docs, map_texts(start_task, result_type))
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -132,7 +131,7 @@ class Encoder:
         self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
         self._unknown, self._bytes = model.ids_of(UNKNOWN)[0], model.ids_of(BYTE)
         self._column = self._merge_column if model.merges else self._unigram_column
-        self._may_follow = lru_cache(maxsize=2**18)(self._stay_apart)
+        self._last_length = lru_cache(maxsize=2**17)(self._merged_last_length)
         self._memo = WordMemo(self.walk_trie)
 
     def encode(self, texts: Texts) -> pa.Array:
@@ -181,13 +180,13 @@ class Encoder:
         # One way leads here, so if no longer piece may end it, the last character does.
         for start in range(earliest, end - 1):
             piece = word[start:end]
-            if piece in self._ids and self._may_follow(path[start][1], piece):
+            if piece in self._ids and self._last_length(path[start][1] + piece) == end - start:
                 return 0.0, piece, earliest
         return 0.0, word[end - 1], earliest
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces ends with the right one on its own."""
-        symbols, score, never = list(left + right), self._scores.get, -math.inf
+    def _merged_last_length(self, pair: str) -> int:
+        """The length of the last piece that merging the characters of two pieces leaves."""
+        symbols, score, never = list(pair), self._scores.get, -math.inf
         scores = [score(a + b, never) for a, b in zip(symbols, symbols[1:])]
         while scores and (best := max(scores)) > never:
             at = scores.index(best)
@@ -197,7 +196,7 @@ class Encoder:
                 scores[at - 1] = score(symbols[at - 1] + symbols[at], never)
             if at < len(scores):
                 scores[at] = score(symbols[at] + symbols[at + 1], never)
-        return symbols[-1] == right
+        return len(symbols[-1])
 
     def _trace_back(self, path: list) -> list[int]:
         ids, end = [], len(path) - 1

@@ -176,7 +176,7 @@ class WordMemo:
     Beyond ``capacity`` bytes it forgets all but the words of the latest call.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 2**25):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 2**24):
         self._compute, self._capacity = compute, capacity
         self._words, self._values = pa.array([], pa.string()), compute([])
 
