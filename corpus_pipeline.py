@@ -8,6 +8,7 @@ columns that they were given, extra ones included, and an empty table gives an e
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankdrift.functions import evaluated_once
 from rankdrift.llm.decontamination import drop_contaminated
 from rankdrift.llm.frames import packed, store, unpacked
 from rankdrift.llm.language_id import fit_languages, identify_languages
@@ -39,6 +40,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     repeated rows are cut alike.
     """
     cut = dedup_lines(packed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    cut = cut.withColumn("text", evaluated_once(F.col("text")))
     kept = cut.where((F.col("n_removed") == 0) | has_word(F.col("text")))
     return unpacked(kept, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
