@@ -52,13 +52,14 @@ def linked_groups(
         return first
     nodes = store(divided.select("node", "component").distinct())
     described = divided.join(store(describe(nodes)), "node")
-    members = store(described.select("bucket", F.struct(*described.columns).alias("member")))
+    members = store(described.select(F.struct(*described.columns).alias("member")))
     a, b = F.col("a"), F.col("b")
+    is_open = (a.bucket == b.bucket) & (~b.outsider | (a.component < b.component))
+    # As part of the join's condition, the test rejects a pair before it becomes a row.
     rivals = (
         members.where("member.outsider")
-        .toDF("bucket", "a")
-        .join(members.toDF("bucket", "b"), "bucket")
-        .where((~b.outsider | (a.component < b.component)) & may_link(a.summary, b.summary))
+        .toDF("a")
+        .join(members.toDF("b"), is_open & may_link(a.summary, b.summary))
         .select(F.least(a.node, b.node).alias("a"), F.greatest(a.node, b.node).alias("b"))
     )
     merged = components(_relabelled(confirm(rivals.distinct()), nodes))
@@ -94,7 +95,8 @@ def contracted_components(links: DataFrame, depth: int = 0) -> DataFrame:
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    joined = rows.join(labels, "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
 
 
 def _relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:

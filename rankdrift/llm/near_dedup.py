@@ -4,14 +4,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from hashlib import blake2b
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankdrift.llm import groups
-from rankdrift.llm.frames import Texts, document_key, map_texts, packed, store, unpacked
+from rankdrift.llm.frames import Texts, document_key, map_texts, packed, sifted, store, unpacked
 from rankdrift.llm.words import (
     GOLDEN_GAMMA,
     between_blanks,
@@ -62,10 +63,12 @@ def find_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """Exactly one whole row of each component of :func:`find_near_duplicates`, a kept one."""
-    keepers = _components(docs, resemblance).where(F.col("document") == F.col("keeper"))
-    kept = packed(docs, document=document_key()).join(store(keepers), "document", "semi")
-    turn = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    return unpacked(kept.withColumn("turn", turn).where(F.col("turn") == 1))
+    is_keeper = (F.col("document") == F.col("keeper")).alias("stays")
+    verdicts = _components(docs, resemblance).groupBy("document", is_keeper).count()
+    surplus = store(verdicts.where(~F.col("stays") | (F.col("count") > 1)))
+    doubtful, certain = sifted(packed(docs, document=document_key()), surplus)
+    staying = doubtful.join(surplus.where(~F.col("stays")), "document", "anti")
+    return unpacked(certain.unionByName(staying.dropDuplicates(["document"])))
 
 
 def shingle_sets(texts: Texts, width: int) -> list[np.ndarray]:
@@ -96,21 +99,26 @@ def superminhash(sets: list[np.ndarray], slots: int) -> np.ndarray:
     sizes = np.array([len(elements) for elements in sets])
     starts, seeds = offsets_of(sizes)[:-1], np.concatenate(sets)
     signatures = np.full((len(sets), slots), empty)
-    shuffles = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots)), len(seeds))
     unfinished = np.flatnonzero(sizes)
     for rank, step in enumerate(np.arange(1, slots + 1, dtype=np.uint64) * GOLDEN_GAMMA):
         if not len(unfinished):
             break
         elements = ranges(starts[unfinished], sizes[unfinished])
         draw = mix(seeds[elements] + step)
-        here = elements * slots + rank
-        there = here + (((draw >> half) * np.uint64(slots - rank)) >> half).view(np.int64)
-        slot = shuffles[there]
-        shuffles[there] = shuffles[here]
+        slot = rank + (((draw >> half) * np.uint64(slots - rank)) >> half).view(np.int64)
+        if rank:
+            there = elements * slots + slot
+            slot, shuffles[there] = shuffles[there], shuffles[elements * slots + rank]
         offer = draw.astype(np.uint32) + np.array([rank << 32], np.uint64)
         target = np.repeat(unfinished * slots, sizes[unfinished]) + slot
         np.minimum.at(signatures.reshape(-1), target, offer)
         unfinished = unfinished[signatures[unfinished].max(axis=1) == empty]
+        if not rank:
+            # Large sets are done by now, so only small ones need room for their shuffles.
+            left = ranges(starts[unfinished], sizes[unfinished])
+            seeds, starts[unfinished] = seeds[left], offsets_of(sizes[unfinished])[:-1]
+            shuffles = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots)), len(left))
+            shuffles[np.arange(len(left)) * slots + slot[left]] = 0
     return signatures
 
 
@@ -130,14 +138,14 @@ def _components(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     buckets = groups.shared_buckets(sets.select(F.explode("buckets").alias("bucket"), "node"))
-    candidates = sets.join(buckets, "node", "semi").select("document", "node")
-    keyed = docs.select(document_key().alias("document"), "text")
+    candidates = store(sets.join(buckets, "node", "semi").select("document", "node"))
+    keyed, _ = sifted(docs.select(document_key().alias("document"), "text"), candidates)
     texts = store(keyed.join(candidates, "document").dropDuplicates(["document"]).drop("document"))
     labels = groups.linked_groups(
         buckets,
         confirm=partial(_confirmed, texts, resemblance),
-        describe=partial(_shared_with_others, texts, resemblance),
-        may_link=lambda a, b: resemblance.reached(F.least(a.shared, b.shared), a.size, b.size),
+        describe=partial(_summaries, texts, resemblance),
+        may_link=partial(_may_link, resemblance),
         components=component_labels,
     )
     linked = store(sets.join(labels, "node").select("digest", "document", "component"))
@@ -189,28 +197,59 @@ def _confirmed(texts: DataFrame, resemblance: Resemblance, pairs: DataFrame) ->
     return sides.where(alike.asNondeterministic()("of_a", "of_b")).select("a", "b")
 
 
-def _shared_with_others(texts: DataFrame, resemblance: Resemblance, nodes: DataFrame) -> DataFrame:
-    """Each set's ``size``, and how many of its shingles are ``shared`` with another component.
+def _summaries(texts: DataFrame, resemblance: Resemblance, nodes: DataFrame) -> DataFrame:
+    """Each set's ``size``, ``parity`` bitmap, and shingles ``shared`` with other components.
 
-    That bounds what it can have in common with any set there. Documents that meet in a bucket
+    The last bounds what it can have in common with any set there. Documents that meet in a bucket
     only for a passage that they all quote drop out here, without being paired.
     """
 
     def as_lists(chunk: Texts) -> pa.Array:
         sets = shingle_sets(chunk, resemblance.shingle_words)
-        offsets = offsets_of([len(shingles) for shingles in sets])
-        return pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+        columns = {"set": [one.view(np.int64) for one in sets], "parity": map(_parity, sets)}
+        arrays = [pa.array(list(lists), pa.list_(pa.int64())) for lists in columns.values()]
+        return pa.StructArray.from_arrays(arrays, list(columns))
 
-    shingles = store(
-        nodes.join(texts, "node")
-        .select("node", "component", map_texts(lambda: as_lists, "ARRAY<BIGINT>").alias("set"))
-    ).select("node", "component", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    lists = map_texts(lambda: as_lists, "set ARRAY<BIGINT>, parity ARRAY<BIGINT>").alias("lists")
+    sets = store(nodes.join(texts, "node").select("node", "component", lists))
+    shingles = sets.select("node", "component", F.explode("lists.set").alias("shingle"))
     spread = (F.min("component") != F.max("component")).alias("spread")
     common = store(shingles.groupBy("shingle").agg(spread).where("spread"))
+    size, shared = F.size("lists.set").cast("long").alias("size"), F.col("shared")
     return (
         shingles.join(common, "shingle", "semi")
-        .groupBy("node", F.col("size").cast("long").alias("size"))
+        .groupBy("node")
         .agg(F.count("*").alias("shared"))
-        .where(resemblance.reached(F.col("shared"), F.col("size"), F.col("shared")))
-        .select("node", F.struct("size", "shared").alias("summary"))
+        .join(sets.select("node", size, "lists.parity"), "node")
+        .where(resemblance.reached(shared, F.col("size"), shared))
+        .select("node", F.struct("size", shared, "parity").alias("summary"))
     )
+
+
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of a power of two bits, at least four per shingle, in which each flips one."""
+    bits = max(64, 2 ** (4 * len(shingles)).bit_length())
+    flips = np.bincount((shingles % np.uint64(bits)).view(np.int64), minlength=bits)
+    return np.packbits(flips % 2).view(np.int64)
+
+
+def _may_link(resemblance: Resemblance, a: Column, b: Column) -> Column:
+    """Whether two :func:`_summaries` leave room for a link. No true link fails this test.
+
+    Every bit in which two bitmaps differ takes a shingle that only one set has (Sandes and others,
+    2017). The wider bitmap is folded onto the narrower.
+    """
+    width = F.least(F.size(a.parity), F.size(b.parity))
+    both = F.concat(a.parity, b.parity)
+    folded = F.aggregate(
+        F.sequence(width + 1, F.size(both), width),
+        F.slice(both, 1, width),
+        lambda so_far, start: F.zip_with(so_far, F.slice(both, start, width), _exclusive_or),
+    )
+    apart = F.aggregate(folded, F.lit(0), lambda count, word: count + F.bit_count(word))
+    bounds = F.least(a.shared, b.shared), (a.size + b.size - apart) / 2
+    return and_(*(resemblance.reached(common, a.size, b.size) for common in bounds))
+
+
+def _exclusive_or(left: Column, right: Column) -> Column:
+    return left.bitwiseXOR(right)
