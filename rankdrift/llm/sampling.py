@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 MAX_CLASSES = 256
 
 # A class is drawn from in this many parts, so that no task sees all rows of a dominant one.
-_PARTS = 16
+_PARTS = 250
 
 
 @dataclass(frozen=True)
