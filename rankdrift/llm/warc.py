@@ -109,22 +109,30 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Unresolved revisits keep their status and headers and have a null payload. Repeated revisits
     are returned repeatedly, and repeated responses count once. An empty payload is a payload.
     """
-    url, date = canonical_url(F.col("target_uri")), F.col("warc_date")
-    is_full = (F.col("warc_type") == "response") & (F.col("status") == 200)
-    not_modified = F.col("profile").rlike("/server-not-modified>?$")
-    # The key tells responses apart even if a record id was used twice.
-    content = F.xxhash64("headers", "payload_digest", "payload").alias("content")
-    key = F.struct(date.alias("date"), F.col("record_id").alias("id"), content)
-    responses = records.where(is_full).select(
-        url.alias("url"), key.alias("key"), "headers", "payload_digest", "payload"
+    kind = F.col("warc_type")
+    is_revisit = (kind == "revisit") & F.col("profile").rlike("/server-not-modified>?$")
+    is_full = (kind == "response") & (F.col("status") == 200)
+    # Records are read once, and only revisits kept whole. A serial number tells repeats apart.
+    serial = F.monotonically_increasing_id().alias("serial")
+    key = F.struct(F.col("warc_date").alias("date"), F.col("record_id").alias("id"), serial)
+    response = F.struct(key.alias("key"), "headers", "payload_digest", "payload")
+    relevant = store(
+        records.where(is_revisit | (kind == "response")).select(
+            canonical_url(F.col("target_uri")).alias("url"),
+            F.when(is_full, response).alias("response"),
+            F.when(kind == "revisit", F.struct("*")).alias("row"),
+        ),
+        compression="zstd",
+    )
+    revisits = relevant.where(F.isnotnull("row.warc_type")).select(
+        "row", "url", F.col("row.warc_date").alias("date")
+    )
+    responses = relevant.select("url", "response.*").where(
+        F.isnotnull("payload") & F.isnotnull("key.id")
     )
-    responses = responses.where(F.isnotnull("payload") & F.isnotnull("key.id"))
-    wanted = records.where((F.col("warc_type") == "revisit") & not_modified)
-    revisits = store(packed(wanted, url=url, date=date))
     latest = _latest_earlier(revisits.select("url", "date"), responses.select("url", "key"))
-    needed = responses.drop("url").join(latest.select("key").distinct(), "key", "semi")
-    originals = store(needed.dropDuplicates(["key"]))
-    joined = revisits.join(latest, ["url", "date"], "left").join(originals, "key", "left")
+    matched = revisits.join(latest, ["url", "date"], "left")
+    joined = matched.join(responses.drop("url"), "key", "left")
 
     own = F.coalesce("row.headers", F.array())
     stored = F.coalesce("headers", F.array())
