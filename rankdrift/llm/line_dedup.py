@@ -1,10 +1,14 @@
 """Removes repeated and nearly repeated lines from a corpus, with built-in Spark functions only."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankdrift.functions import evaluated_once
 from rankdrift.llm import groups
+from rankdrift.llm.anchors import ANCHORS, band, trigram_anchors, word_pair_anchors
 from rankdrift.llm.frames import document_key, packed, sifted, store, unpacked
 from rankdrift.llm.simhash import block_masks, with_simhash
 
@@ -12,6 +16,12 @@ from rankdrift.llm.simhash import block_masks, with_simhash
 _WORD = r"[\p{LD}[\p{M}\p{N}]]+"
 # How far the greedy alignment of two lines looks ahead for the next word.
 _LOOKAHEAD_WORDS = 4
+# Up to this length a few edits can touch most words, so lines are also searched by their letters.
+_SHORT_CHARS = 64
+# SimHashes of unrelated lines differ in about 32 bits, those with a tenth of the words changed in 6.
+_UNRELATED_BITS = 20
+# So many tables of buckets are shuffled at a time, which bounds the disk that the search needs.
+_TABLES_PER_PASS = 8
 
 
 def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.9) -> DataFrame:
@@ -19,9 +29,12 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
 
     Lines end at a line feed. They are compared in normal form: lower case, with one space for
     each run of characters other than letters, marks and digits. Two lines are linked if their
-    SimHashes differ in at most ``max_distance`` bits and their edit similarity, which is one
-    minus the Levenshtein distance over the longer length, is at least ``min_similarity``. A
-    group is all lines that links connect, within and across documents.
+    edit similarity, which is one minus the Levenshtein distance over the longer length, is at
+    least ``min_similarity``. A group is all lines that links connect, within and across documents.
+
+    All lines whose SimHashes differ in at most ``max_distance`` bits are compared. Links beyond
+    that are found through :mod:`~rankdrift.llm.anchors`, which are sized for a similarity of 0.9.
+    They miss a few by chance, and more where small edits touch many words of a long line.
 
     Every input row is returned, with ``text`` cut down to its kept lines as they were written,
     ``n_lines`` before and ``n_removed``. Lines without a letter or digit always stay. A null text
@@ -31,7 +44,7 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
     """
     occurrences = store(_occurrences(docs))
     lines = store(
-        occurrences.groupBy("line_hash", "simhash")
+        occurrences.groupBy("line_hash", "simhash", "chars", "short", "anchors")
         .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -85,55 +98,72 @@ def _words(line: Column | str) -> Column:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """The ``place`` of each line with words; ``line_hash`` and ``simhash`` together identify it."""
+    """The ``place`` of each line with words; ``line_hash`` and ``simhash`` together identify it.
+
+    ``chars`` is the length of its normal form, and ``short`` is that form unless it is long.
+    """
+    normal = F.array_join("words", " ")
     lines = (
         docs.select(document_key().alias("document"), "text")
         .select("document.*", "text")
         .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .withColumn("words", evaluated_once(_words("line")))
         .where(F.size("words") > 0)
-        .withColumn("line_hash", F.xxhash64("words"))
+        .withColumns({"line_hash": F.xxhash64("words"), "chars": F.length(normal)})
+        .withColumn("short", F.when(F.col("chars") <= _SHORT_CHARS, normal))
     )
     place = F.struct(F.struct("doc_id", "text_hash").alias("document"), "number")
-    hashed = with_simhash(lines, "line_hash", "doc_id", "text_hash", "number")
-    return hashed.select(place.alias("place"), "line_hash", "simhash")
+    own = ["line_hash", "chars", "short"]
+    anchors = word_pair_anchors(F.col("words"), F.col("place"))
+    hashed = with_simhash(lines, *own, "doc_id", "text_hash", "number", anchors=anchors)
+    return hashed.select(place.alias("place"), *own, "simhash", "anchors")
 
 
 def _later_variants(
     docs: DataFrame, lines: DataFrame, max_distance: int, min_similarity: float
 ) -> DataFrame:
     """The ``line_hash`` and ``simhash`` of each distinct line that is not first in its group."""
+    summary = F.struct("simhash", "chars", "short").alias("summary")
 
-    def near(a: Column, b: Column) -> Column:
-        return F.bit_count(a.bitwiseXOR(b)) <= max_distance
+    def near(a: Column, b: Column, bits: int = max_distance) -> Column:
+        return F.bit_count(a.simhash.bitwiseXOR(b.simhash)) <= bits
 
-    def bucket(side: str) -> Column:
-        return F.expr(f"xxhash64({side}.simhash & {side}.mask, {side}.mask)")
+    def may_link(a: Column, b: Column) -> Column:
+        longer = F.greatest(a.chars, b.chars)
+        # Never below the allowed edits, and far cheaper than rounding to decimals.
+        edits = (longer * (1 - min_similarity) + 1e-6).cast("int")
+        if_short = F.call_function("levenshtein", a.short, b.short, edits) >= 0
+        related = near(a, b, max(max_distance, _UNRELATED_BITS - 1))
+        both_short = a.short.isNotNull() & b.short.isNotNull()
+        return (F.abs(a.chars - b.chars) <= edits) & F.when(both_short, if_short).otherwise(related)
 
     masks = [F.lit(mask).cast("long") for mask in block_masks(max_distance, lines.count())]
-    tables = lines.select("node", "simhash", F.explode(F.array(*masks)).alias("mask"))
-    has_partner = (
-        (bucket("a") == bucket("b"))
-        & near(F.col("a.simhash"), F.col("b.simhash"))
-        & (F.col("a.node") != F.col("b.node"))
+    blocks = [F.xxhash64(F.col("summary.simhash").bitwiseAND(mask), mask) for mask in masks]
+    bands = [band(F.col("anchors"), number) for number in range(ANCHORS)]
+    by_words = lines.select("node", summary, "anchors")
+    by_letters = store(
+        lines.where(F.isnotnull("short")).select(
+            "node", summary, trigram_anchors(F.col("short")).alias("anchors")
+        )
+    )
+    members = _with_partner(by_words, blocks, near).union(
+        _with_partner(by_words.union(by_letters), bands, may_link)
     )
-    members = tables.alias("a").join(tables.alias("b"), has_partner, "semi")
-    buckets = groups.shared_buckets(store(members.select(bucket("a").alias("bucket"), "node")))
-    candidates = store(_with_words(store(lines.join(buckets, "node", "semi")), docs))
+    buckets = groups.shared_buckets(members)
+    wanted = store(lines.drop("anchors").join(buckets, "node", "semi"))
+    candidates = store(_with_words(wanted, docs))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        sides = candidates.select("node", F.struct("simhash", "words"))
+        sides = candidates.select("node", F.struct(summary, "words"))
         a, b = F.col("of_a"), F.col("of_b")
-        is_link = near(a.simhash, b.simhash) & _similar(a.words, b.words, min_similarity)
+        is_link = may_link(a.summary, b.summary) & _similar(a.words, b.words, min_similarity)
         return groups.with_both_sides(pairs, sides).where(is_link).select("a", "b")
 
     labels = groups.linked_groups(
         buckets,
         confirm=confirm,
-        describe=lambda nodes: nodes.join(candidates, "node").select(
-            "node", F.col("simhash").alias("summary")
-        ),
-        may_link=near,
+        describe=lambda nodes: nodes.join(candidates, "node").select("node", summary),
+        may_link=may_link,
         components=groups.contracted_components,
     )
     linked = labels.join(candidates, "node")
@@ -141,6 +171,25 @@ def _later_variants(
     return linked.join(firsts, "node", "anti").select("line_hash", "simhash")
 
 
+def _with_partner(
+    lines: DataFrame, buckets: list[Column], fits: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """The ``bucket`` and ``node`` of lines whose ``summary`` fits another in that bucket."""
+    has_partner = (
+        (F.col("a.bucket") == F.col("b.bucket"))
+        & (F.col("a.node") != F.col("b.node"))
+        & fits(F.col("a.summary"), F.col("b.summary"))
+    )
+
+    def members(start: int) -> DataFrame:
+        own = F.array(*buckets[start : start + _TABLES_PER_PASS])
+        tables = lines.select("node", "summary", F.explode(own).alias("bucket"))
+        found = tables.alias("a").join(tables.alias("b"), has_partner, "semi")
+        return store(found.select("bucket", "node"))
+
+    return reduce(DataFrame.union, map(members, range(0, len(buckets), _TABLES_PER_PASS)))
+
+
 def _with_words(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Fetch the ``words`` of some distinct lines from their documents."""
     wanted = lines.groupBy("first.document").agg(F.collect_list(F.struct("*")).alias("wanted"))

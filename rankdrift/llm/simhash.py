@@ -11,7 +11,7 @@ import math
 import random
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 64
@@ -27,8 +27,11 @@ _SHORT_WORD_BYTES, _SHORT_WORD_SHARE = 3, 1 / 16
 _COMPARISONS_PER_ROW = 200
 
 
-def with_simhash(lines: DataFrame, *keys: str) -> DataFrame:
-    """Per distinct ``keys``, the ``simhash`` of the row's ``words``, which must not be empty."""
+def with_simhash(lines: DataFrame, *keys: str, **more: Column) -> DataFrame:
+    """Per distinct ``keys``, the ``simhash`` of the row's ``words``, which must not be empty.
+
+    ``more`` are further aggregates, over each ``word`` and its ``place`` among the ``words``.
+    """
     table = F.lit(json.dumps(_ballots(1) + _ballots(_SHORT_WORD_SHARE)))
     # As a subquery the table is neither copied into rows nor spelled out in the plan for each sum.
     ballots = lines.sparkSession.range(1).select(F.from_json(table, "array<double>")).scalar()
@@ -39,14 +42,15 @@ def with_simhash(lines: DataFrame, *keys: str) -> DataFrame:
     votes = [F.sum(F.get(ballots, F.expr(f"int({draw}) | offset"))) for draw in draws]
     bits = [f"(({_signs(f'sum{n} / copies')}) << {n * _LANES})" for n in sums]
     return (
-        lines.select(*keys, F.posexplode_outer("words").alias("place", "word"))
+        lines.select("*", F.posexplode_outer("words").alias("place", "word"))
         .withColumns(hashes | {"offset": offset})
         .groupBy(*keys)
         .agg(
             F.count_if(F.col("place") == 0).alias("copies"),
             *(vote.alias(f"sum{n}") for n, vote in enumerate(votes)),
+            *(aggregate.alias(name) for name, aggregate in more.items()),
         )
-        .select(*keys, F.expr(" | ".join(bits)).alias("simhash"))
+        .select(*keys, F.expr(" | ".join(bits)).alias("simhash"), *more)
     )
 
 

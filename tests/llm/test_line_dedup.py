@@ -2,7 +2,8 @@
 
 import random
 import re
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -15,8 +16,8 @@ from tests.llm import corpus
 
 
 def simhashes(spark, lines) -> dict[str, int]:
-    table = frame(spark, zip(lines, map(str.split, lines)), "key STRING, words ARRAY<STRING>")
-    return {line: value % 2**64 for line, value in rows_of(with_simhash(table, "key"))}
+    table = frame(spark, enumerate(map(str.split, lines)), "key INT, words ARRAY<STRING>")
+    return {lines[key]: value % 2**64 for key, value in rows_of(with_simhash(table, "key"))}
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -38,11 +39,12 @@ def test_one_line_per_group_stays(spark, max_distance):
             lines += [" ".join(words), " ".join(draw.choice([words, draw.sample(words, 20)]))]
             words = corpus.edited(draw, words, 1)
     draw.shuffle(lines)
-    hashes = simhashes(spark, lines)
 
     def linked(a: str, b: str) -> bool:
-        near = (hashes[a] ^ hashes[b]).bit_count() <= max_distance
-        return near and 10 * levenshtein(a, b) <= max(len(a), len(b))
+        # An edit spoils at most two pairs of letters, which settles the unrelated lines.
+        allowed = max(len(a), len(b)) // 10
+        spoiled = (Counter(pairwise(a)) - Counter(pairwise(b))).total()
+        return spoiled <= 2 * allowed and levenshtein(a, b) <= allowed
 
     firsts = set(corpus.lowest_linked(lines, linked))
     assert len(firsts) < len(set(lines)) - 20
@@ -53,6 +55,26 @@ def test_one_line_per_group_stays(spark, max_distance):
     assert_rows(dedup_lines(docs, max_distance), expected)
 
 
+def test_lines_at_the_similarity_threshold_are_removed(spark):
+    draw, pairs = random.Random(1), {}
+    for count in (10, 20, 60, 200):
+        originals = [corpus.invented_words(draw, count) for _ in range(150)]
+        copies = [(words, corpus.edited(draw, words, max(count // 12, 1))) for words in originals]
+        pairs[count] = [
+            (" ".join(a), " ".join(b))
+            for a, b in copies
+            if 10 * sum(max(len(x), len(y)) for x, y in zip(a, b) if x != y) <= len(" ".join(a))
+        ]
+    # Typos made up for the test, one in ten letters, in lines of a single word.
+    for typos in (1, 2, 3):
+        originals = ["".join(corpus.invented_words(draw, 10))[: 10 * typos] for _ in range(100)]
+        pairs[typos] = [(word, word[:5] + "z" * typos + word[5 + typos :]) for word in originals]
+    docs = corpus.with_ids(spark, [(n, "\n".join(pair)) for n in pairs for pair in pairs[n]])
+    removed = dict(rows_of(dedup_lines(docs).groupBy("doc_id").sum("n_removed")))
+    assert min(removed[n] / len(pairs[n]) for n in pairs) >= 0.9
+    assert sum(removed.values()) >= 0.98 * sum(map(len, pairs.values()))
+
+
 def test_the_linear_bound_is_never_below_the_edit_distance(spark):
     draw = random.Random(1)
     lists = [draw.choices(["a", "bb", "ccc", "éd"], k=draw.randint(1, 9)) for _ in range(600)]
