@@ -8,7 +8,6 @@ it is about proportional, so that a small distance catches far more near copies.
 
 import json
 import math
-import random
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +15,9 @@ from pyspark.sql import functions as F
 
 BITS = 64
 
-# The votes on three bits lie side by side in one double, which holds 53 bits exactly, so that one
-# sum adds up all three. A word's hash picks such a ballot from a table for each sum.
-_LANES, _LANE_BITS, _BALLOT_BITS = 3, 17, 9
-_TAIL_POWER, _MAX_WEIGHT = 2, 8_191
+# A word's hash picks its vote on each bit from a table. No vote exceeds 2**18 and no array holds
+# 2**31 words, so a double for each bit adds up the votes of any line exactly.
+_BALLOT_BITS, _TAIL_POWER = 9, 2
 # Words this short are mostly stop words. Full votes would make unrelated lines look alike.
 _SHORT_WORD_BYTES, _SHORT_WORD_SHARE = 3, 1 / 16
 
@@ -35,18 +33,17 @@ def with_simhash(lines: DataFrame, *keys: str, **more: Column) -> DataFrame:
     table = F.lit(json.dumps(_ballots(1) + _ballots(_SHORT_WORD_SHARE)))
     # As a subquery the table is neither copied into rows nor spelled out in the plan for each sum.
     ballots = lines.sparkSession.range(1).select(F.from_json(table, "array<double>")).scalar()
-    sums, per_hash, choices = range(math.ceil(BITS / _LANES)), BITS // _BALLOT_BITS, 2**_BALLOT_BITS
+    sums, per_hash, choices = range(BITS), BITS // _BALLOT_BITS, 2**_BALLOT_BITS
     hashes = {f"hash{n // per_hash}": F.expr(f"xxhash64({n // per_hash}, word)") for n in sums}
     draws = [f"hash{n // per_hash} >> {n % per_hash * _BALLOT_BITS} & {choices - 1}" for n in sums]
     offset = F.expr(f"if(octet_length(word) > {_SHORT_WORD_BYTES}, 0, {choices})")
     votes = [F.sum(F.get(ballots, F.expr(f"int({draw}) | offset"))) for draw in draws]
-    bits = [f"(({_signs(f'sum{n} / copies')}) << {n * _LANES})" for n in sums]
+    bits = [f"(bigint(sum{n} >= 0) << {n})" for n in sums]
     return (
         lines.select("*", F.posexplode_outer("words").alias("place", "word"))
         .withColumns(hashes | {"offset": offset})
         .groupBy(*keys)
         .agg(
-            F.count_if(F.col("place") == 0).alias("copies"),
             *(vote.alias(f"sum{n}") for n, vote in enumerate(votes)),
             *(aggregate.alias(name) for name, aggregate in more.items()),
         )
@@ -74,22 +71,8 @@ def block_masks(max_distance: int, lines: int) -> list[int]:
     return [int.from_bytes(mask.to_bytes(8), signed=True) for mask in masks]
 
 
-def _signs(votes: str) -> str:
-    """SQL for a bit per lane of a sum of ballots, set where the lane is not negative.
-
-    Adding half a lane's range puts that into its top bit. One lane further counts double in the
-    remainder, which moves the bits side by side.
-    """
-    ones, top = sum(1 << lane * _LANE_BITS for lane in range(_LANES)), _LANE_BITS - 1
-    raised = f"ifnull(try_cast({votes} + {ones << top} AS BIGINT), 0)"
-    return f"(({raised} >> {top}) & {ones}) % {2**_LANE_BITS - 2}"
-
-
 def _ballots(share: float) -> list[int]:
-    """Ballots whose lanes each hold the quantiles of a symmetric power law, in a random order."""
+    """The quantiles of a symmetric power law."""
     count = 2 ** (_BALLOT_BITS - 1)
-    quantiles = [(count / (rank + 0.5)) ** _TAIL_POWER for rank in range(count)]
-    weights = [math.ceil(min(share * quantile, _MAX_WEIGHT)) for quantile in quantiles]
-    votes, draw = [*weights, *(-weight for weight in weights)], random.Random(0)
-    lanes = [sorted(votes, key=lambda _: draw.random()) for _ in range(_LANES)]
-    return [sum(vote << n * _LANE_BITS for n, vote in enumerate(ballot)) for ballot in zip(*lanes)]
+    weights = [math.ceil(share * (count / (rank + 0.5)) ** _TAIL_POWER) for rank in range(count)]
+    return [*weights, *(-weight for weight in weights)]
