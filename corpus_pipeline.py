@@ -54,7 +54,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds half of a ``benchmark`` item; null and empty texts stay."""
+    """Drop every row with half or 13 words of a ``benchmark`` item; null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -26,6 +26,8 @@ from rankdrift.llm.words import (
 
 # About this many characters of the benchmark are indexed at a time.
 BLOCK_CHARS = 2**24
+# So many words of an item are a quotation, however long the item is.
+MIN_WORDS = 13
 
 _MATCHES = """ARRAY<STRUCT<item_id: BIGINT, coverage: DOUBLE,
     tiles: ARRAY<STRUCT<start: BIGINT, end: BIGINT>>>>"""
@@ -39,6 +41,7 @@ def find_contamination(
     min_tile: int = 4,
     min_coverage: float = 0.5,
     block_chars: int = BLOCK_CHARS,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """Add ``matches``, the items of ``benchmark`` that a whole text covers, and ``contaminated``.
 
@@ -46,8 +49,8 @@ def find_contamination(
     The longest run of words that a document and an item have in common becomes a tile, then the
     longest among the words left, and so on down to ``min_tile`` words. Ties go to the earliest
     place in the item, then in the document. An item matches if tiles cover ``min_coverage`` of its
-    words. A match has ``item_id``, ``coverage`` and the ``tiles`` as ranges of the document's
-    characters; matches are in the order of their ids.
+    words, or ``min_words`` of them. A match has ``item_id``, ``coverage`` and the ``tiles`` as
+    ranges of the document's characters; matches are in the order of their ids.
 
     Null and empty texts match nothing, and neither do items shorter than a tile. Repeated items
     count once, a null item id is reported as it is, and every row of ``docs`` is returned.
@@ -59,7 +62,7 @@ def find_contamination(
     def matches_in(block: int) -> Column:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).distinct()
         table = rows.select("item_id", F.make_valid_utf8("text").alias("text")).toArrow()
-        index = SeedIndex(*table.to_pydict().values(), min_tile, min_coverage)
+        index = SeedIndex(*table.to_pydict().values(), min_tile, min_coverage, min_words)
         return map_texts(lambda: index.matches, _MATCHES)
 
     # The first block is matched as the rows pass by. Only the hits of any others need a join.
@@ -81,9 +84,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
 class SeedIndex:
     """A block of items, and for each distinct seed the places among their words where it starts."""
 
-    def __init__(self, ids: list[int | None], texts: Texts, min_tile: int, min_coverage: float):
+    def __init__(
+        self,
+        ids: list[int | None],
+        texts: Texts,
+        min_tile: int,
+        min_coverage: float,
+        min_words: float = math.inf,
+    ):
         words = split_words(texts, letters_and_digits)
-        self.ids, self.min_tile, self.min_coverage = ids, min_tile, min_coverage
+        self.ids, self.min_tile = ids, min_tile
+        self.min_coverage, self.min_words = min_coverage, min_words
         self.words, self.offsets = words.hashes(), words.offsets
         places = ranges(words.offsets[:-1], np.maximum(words.counts - min_tile + 1, 0))
         codes, seeds = pd.factorize(window_hashes(self.words, min_tile)[places])
@@ -106,10 +117,10 @@ class SeedIndex:
             for item in self._candidates(seed[hits[first_hit[number] : end_of_hits[number]]]):
                 wanted = self.words[self.offsets[item] : self.offsets[item + 1]]
                 tiles = greedy_tiles(wanted, hashes[own], self.min_tile)
-                coverage = sum(length for _, _, length in tiles) / len(wanted)
-                if coverage >= self.min_coverage:
+                covered = sum(length for _, _, length in tiles)
+                if self._is_enough(covered, len(wanted)):
                     spans = sorted((starts[at], ends[at + length - 1]) for _, at, length in tiles)
-                    found[number].append((self.ids[item], coverage, spans))
+                    found[number].append((self.ids[item], covered / len(wanted), spans))
         return pa.array(found, pa.list_(_MATCH))
 
     def _candidates(self, seeds: np.ndarray) -> np.ndarray:
@@ -121,7 +132,10 @@ class SeedIndex:
         owners = np.searchsorted(self.offsets, places, "right") - 1
         items, firsts = np.unique(owners, return_index=True)
         lengths = self.offsets[items + 1] - self.offsets[items]
-        return items[np.add.reduceat(covered, firsts) / lengths >= self.min_coverage]
+        return items[self._is_enough(np.add.reduceat(covered, firsts), lengths)]
+
+    def _is_enough(self, covered: np.ndarray | int, length: np.ndarray | int) -> np.ndarray | bool:
+        return (covered / length >= self.min_coverage) | (covered >= self.min_words)
 
 
 def greedy_tiles(item: np.ndarray, text: np.ndarray, min_tile: int) -> list[tuple[int, int, int]]:

@@ -90,6 +90,15 @@ def test_reordered_partial_odd_and_long_texts(spark, block_chars):
     corpus.assert_clashes_survive(rows)
 
 
+def test_a_long_passage_matches_however_little_of_its_item_it_is(spark):
+    item = corpus.invented_words(random.Random(1), 100)
+    passages = [item[20:32], item[20:32] * 2, item[20:33], item[60:67] + item[:6], item[:49]]
+    docs = corpus.documents(spark, map(" ".join, passages))
+    rows = corpus.records(find_contamination(docs, frame(spark, [(1, " ".join(item))], ITEMS)))
+    coverages = [[match["coverage"] for match in row["matches"]] for row in rows]
+    assert coverages == [[], [], [0.13], [0.13], [0.49]]
+
+
 def test_dropping_keeps_all_columns_and_copes_with_empty_tables(spark):
     docs = corpus.with_clashes(corpus.documents(spark, ["a b c d", "a b c"]), "contaminated")
     benchmark = frame(spark, [(1, "A, b c d.")], ITEMS)
