@@ -18,26 +18,18 @@ _BAND_STEPS = (0, 1, 3)
 _FACTORS = [int(random.Random(order).random() * 2**31) | 1 for order in range(ANCHORS)]
 
 
-def word_pair_anchors(words: Column, place: Column) -> Column:
-    """An aggregate over all places of a line. The last word is paired with the first."""
-    pair = F.hash(F.get(words, place), F.get(words, (place + 1) % F.size(words)))
-    return F.array(*(_narrow(F.min(_rank(pair, factor))) for factor in _FACTORS))
+def word_pair_anchors(words: Column, places: list[Column]) -> Column:
+    """An aggregate over all places of a line. Past the last word, they start at the first again."""
 
+    def word(place: Column) -> Column:
+        return F.get(words, place % F.size(words))
 
-def trigram_anchors(text: Column) -> Column:
-    """The anchors among the runs of three characters, for a line that has too few words."""
-    padded = F.concat(F.lit("  "), text, F.lit("  "))
-    starts = F.sequence(F.lit(1), F.length(text) + 2)
-    trigrams = F.transform(starts, lambda start: F.hash(F.substr(padded, start, F.lit(3))))
+    return _anchors([F.hash(word(place), word(place + 1)) for place in places])
 
-    def first(hashes: Column, factor: Column) -> Column:
-        return _narrow(F.array_min(F.transform(hashes, lambda value: _rank(value, factor))))
 
-    def firsts(hashes: Column) -> Column:
-        return F.transform(F.lit(_FACTORS), lambda factor: first(hashes, factor))
-
-    # As a function's argument, the trigrams are hashed once for all orders.
-    return F.transform(F.array(trigrams), firsts)[0]
+def trigram_anchors(trigram: Column) -> Column:
+    """An aggregate over the runs of three characters, for a line that has too few words."""
+    return _anchors([F.hash(trigram)])
 
 
 def band(anchors: Column, number: int) -> Column:
@@ -45,9 +37,10 @@ def band(anchors: Column, number: int) -> Column:
     return F.xxhash64(F.lit(number), *(anchors[(number + step) % ANCHORS] for step in _BAND_STEPS))
 
 
-def _rank(feature: Column, factor: Column | int) -> Column:
-    return (feature.cast("long") * factor).bitwiseAND(2**32 - 1)
-
+def _anchors(features: list[Column]) -> Column:
+    def first(factor: int) -> Column:
+        ranks = [(feature.cast("long") * factor).bitwiseAND(2**32 - 1) for feature in features]
+        return F.min(F.least(*ranks) if len(ranks) > 1 else ranks[0])
 
-def _narrow(rank: Column) -> Column:
-    return rank.bitwiseAND(2**15 - 1).cast("short")
+    firsts = F.array(*map(first, _FACTORS))
+    return F.transform(firsts, lambda rank: rank.bitwiseAND(2**15 - 1).cast("short"))

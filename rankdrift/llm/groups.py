@@ -4,6 +4,9 @@ Listing all pairs of a bucket would cost the square of its size, and one bucket
 of all items. So each member is first compared with its bucket's leader, which connects nearly
 all of a group. Only the pairs that could still join two *different* groups are compared after
 that. The groups are exactly those that comparing all pairs of every bucket would give.
+
+In a crowd of items that just fail to link, those remaining comparisons are still quadratic. Each
+is made once, inside a join that spreads the crowd over the tasks, and leaves no row if it fails.
 """
 
 from collections.abc import Callable
@@ -14,6 +17,10 @@ from pyspark.sql import functions as F
 from rankdrift.llm.frames import store
 
 Step = Callable[[DataFrame], DataFrame]
+PairTest = Callable[[Column, Column], Column]
+
+# A bucket gets a slice for each so many items in the side of its square of open pairs.
+_SLICE_ITEMS = 256
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
@@ -35,35 +42,32 @@ def linked_groups(
     *,
     confirm: Step,
     describe: Step,
-    may_link: Callable[[Column, Column], Column],
+    may_link: PairTest,
     components: Step,
+    is_link: PairTest | None = None,
 ) -> DataFrame:
     """The ``component`` of each ``node`` of :func:`shared_buckets` that has a confirmed link.
 
     ``confirm`` keeps the pairs ``a``, ``b`` that are links, and ``components`` labels their nodes.
     ``describe`` gets the ``node`` and ``component`` of members whose bucket the leader left
     divided. It returns a small ``summary`` for each ``node`` that could still link with another
-    component. ``may_link`` must hold for the summaries of every such link.
+    component. ``may_link`` must hold for the summaries of every such link. Where summaries
+    suffice to decide, ``is_link`` does so for those that ``may_link``, in place of ``confirm``.
     """
     followers = buckets.where(F.col("node") != F.col("leader"))
     first = components(confirm(followers.select("node", "leader").toDF("a", "b").distinct()))
     divided = _divided_buckets(_labelled(followers.select("bucket", "node"), first))
     if divided.isEmpty():
         return first
-    nodes = store(divided.select("node", "component").distinct())
-    described = divided.join(store(describe(nodes)), "node")
-    members = store(described.select(F.struct(*described.columns).alias("member")))
-    a, b = F.col("a"), F.col("b")
-    is_open = (a.bucket == b.bucket) & (~b.outsider | (a.component < b.component))
-    # As part of the join's condition, the test rejects a pair before it becomes a row.
-    rivals = (
-        members.where("member.outsider")
-        .toDF("a")
-        .join(members.toDF("b"), is_open & may_link(a.summary, b.summary))
-        .select(F.least(a.node, b.node).alias("a"), F.greatest(a.node, b.node).alias("b"))
-    )
-    merged = components(_relabelled(confirm(rivals.distinct()), nodes))
-    return _composed(first.unionByName(nodes).distinct(), merged)
+    seats = F.sort_array(F.collect_list(F.struct("bucket", "outsider", "slices"))).alias("seats")
+    seated = store(divided.groupBy("node", "component").agg(seats))
+    nodes = seated.drop("seats")
+    rivals = _rivals(store(seated.join(describe(nodes), "node")), may_link, is_link)
+    if is_link:
+        links = rivals.select("a.component", "b.component").toDF("a", "b").distinct()
+    else:
+        links = _relabelled(confirm(rivals.select("a.node", "b.node").toDF("a", "b")), nodes)
+    return _composed(first.unionByName(nodes).distinct(), components(links))
 
 
 def with_both_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -113,15 +117,50 @@ def _composed(labels: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def _divided_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components; an ``outsider`` is not in the largest."""
+    """The members of buckets with several components; an ``outsider`` is not in the largest.
+
+    ``slices`` is the number of parts that the bucket's comparisons are dealt into.
+    """
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    open_pairs = (F.sum("count") - F.max("count")).cast("double") * F.sum("count")
+    slices = F.ceil(F.sqrt(open_pairs) / _SLICE_ITEMS).alias("slices")
     divided = (
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(largest, F.count("*").alias("components"))
-        .where(F.col("components") > 1)
+        .agg(largest, slices)
+        .where(F.col("slices") > 0)
     )
     outsider = (F.col("component") != F.col("largest")).alias("outsider")
     joined = members.join(store(divided), "bucket")
-    return store(joined.select("bucket", "node", "component", outsider))
+    return store(joined.select("bucket", "node", "component", outsider, "slices"))
+
+
+def _rivals(nodes: DataFrame, may_link: PairTest, is_link: PairTest | None) -> DataFrame:
+    """Once each, the nodes ``a``, ``b`` of different components that share a bucket and may link.
+
+    Every member sits in one slice of its bucket, and the outsiders visit all slices.
+    """
+    buckets = F.col("seats.bucket").alias("buckets")
+    members = nodes.select("node", "component", "summary", buckets, F.inline("seats"))
+    member = F.struct("bucket", "slice", "node", "component", "outsider", "buckets", "summary")
+    visitors = members.where("outsider").withColumn(
+        "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    )
+    hosts = members.withColumn("slice", F.pmod(F.xxhash64("node"), F.col("slices")))
+    a, b = F.col("a"), F.col("b")
+    meet = (a.bucket == b.bucket) & (a.slice == b.slice)
+    is_open = ~b.outsider | (a.component < b.component)
+    # Near copies share many buckets. Their hash picks the one in which they are compared.
+    pick = F.xxhash64(a.node.bitwiseXOR(b.node))
+    is_due = F.exists(
+        F.array(F.array_intersect(a.buckets, b.buckets)),
+        lambda shared: shared[F.pmod(pick, F.size(shared)).cast("int")] == a.bucket,
+    )
+    # As part of the join's condition, the tests reject a pair before it becomes a row.
+    passes = meet & is_open & may_link(a.summary, b.summary) & is_due
+    if is_link:
+        passes &= is_link(a.summary, b.summary)
+    return visitors.select(member.alias("a")).join(
+        hosts.select(member.alias("b")).hint("merge"), passes
+    )

@@ -1,12 +1,12 @@
 """Removes repeated and nearly repeated lines from a corpus, with built-in Spark functions only."""
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankdrift.functions import evaluated_once
+from rankdrift.functions import evaluated_once, given
 from rankdrift.llm import groups
 from rankdrift.llm.anchors import ANCHORS, band, trigram_anchors, word_pair_anchors
 from rankdrift.llm.frames import document_key, packed, sifted, store, unpacked
@@ -22,6 +22,16 @@ _SHORT_CHARS = 64
 _UNRELATED_BITS = 20
 # So many tables of buckets are shuffled at a time, which bounds the disk that the search needs.
 _TABLES_PER_PASS = 8
+# From this length on, the edit distance costs far more than trying its bound in both directions.
+_LONG_CHARS = 1_000
+
+# The halves of a short line's bitmap, in which each pair of adjacent characters flips one bit.
+_PARITIES = ("parity0", "parity1")
+# An edit takes at most two such pairs away, and adds at most two.
+_FLIPS_PER_EDIT = 4
+
+# One of two lines that are compared: it gives that line's column of a name.
+Side = Callable[[str], Column]
 
 
 def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.9) -> DataFrame:
@@ -66,6 +76,33 @@ def has_word(text: Column) -> Column:
     return text.rlike(_WORD)
 
 
+def are_similar(line: Column, other: Column, min_similarity: float, bound_from: int = 0) -> Column:
+    """Whether two lines are within the edit distance that ``min_similarity`` allows.
+
+    A common start and end don't change the distance, so only the parts between are compared. If
+    those have ``bound_from`` characters, :func:`edit_bound` is tried before the distance itself.
+    """
+    longer = F.greatest(F.length(line), F.length(other))
+    edits = F.floor(F.round(longer * (1 - min_similarity), 6)).cast("int")
+
+    def bound(a: Column, b: Column) -> Column:
+        return given(F.split(b, " "), partial(edit_bound, F.split(a, " ")))
+
+    def within(a: Column, b: Column, allowed: Column) -> Column:
+        chars = F.greatest(F.length(a), F.length(b))
+        return (
+            (chars <= allowed)
+            | ((chars >= bound_from) & (bound(a, b) <= allowed))
+            | ((chars >= _LONG_CHARS) & (bound(b, a) <= allowed))
+            | (F.call_function("levenshtein", a, b, allowed) >= 0)
+        )
+
+    whole = F.struct(line.alias("a"), other.alias("b"))
+    tails = given(whole, lambda pair: _trimmed(pair, F.left, F.right))
+    middles = given(tails, lambda pair: _trimmed(pair, F.right, F.left))
+    return given(middles, lambda pair: given(edits, partial(within, pair.a, pair.b)))
+
+
 def edit_bound(words: Column, others: Column) -> Column:
     """An upper bound on the edit distance of two lists of words, each joined by spaces.
 
@@ -114,7 +151,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     )
     place = F.struct(F.struct("doc_id", "text_hash").alias("document"), "number")
     own = ["line_hash", "chars", "short"]
-    anchors = word_pair_anchors(F.col("words"), F.col("place"))
+    anchors = word_pair_anchors(F.col("words"), [F.col("place")])
     hashed = with_simhash(lines, *own, "doc_id", "text_hash", "number", anchors=anchors)
     return hashed.select(place.alias("place"), *own, "simhash", "anchors")
 
@@ -123,94 +160,135 @@ def _later_variants(
     docs: DataFrame, lines: DataFrame, max_distance: int, min_similarity: float
 ) -> DataFrame:
     """The ``line_hash`` and ``simhash`` of each distinct line that is not first in its group."""
-    summary = F.struct("simhash", "chars", "short").alias("summary")
-
-    def near(a: Column, b: Column, bits: int = max_distance) -> Column:
-        return F.bit_count(a.simhash.bitwiseXOR(b.simhash)) <= bits
 
-    def may_link(a: Column, b: Column) -> Column:
-        longer = F.greatest(a.chars, b.chars)
+    def edits(a: Side, b: Side) -> Column:
         # Never below the allowed edits, and far cheaper than rounding to decimals.
-        edits = (longer * (1 - min_similarity) + 1e-6).cast("int")
-        if_short = F.call_function("levenshtein", a.short, b.short, edits) >= 0
+        return (F.greatest(a("chars"), b("chars")) * (1 - min_similarity) + 1e-6).cast("int")
+
+    def near(a: Side, b: Side, bits: int = max_distance) -> Column:
+        return _bits_apart(a, b, "simhash") <= bits
+
+    def may_link(a: Side, b: Side, if_short: Column | bool = True) -> Column:
         related = near(a, b, max(max_distance, _UNRELATED_BITS - 1))
-        both_short = a.short.isNotNull() & b.short.isNotNull()
-        return (F.abs(a.chars - b.chars) <= edits) & F.when(both_short, if_short).otherwise(related)
+        both_short = F.greatest(a("chars"), b("chars")) <= _SHORT_CHARS
+        fitting = F.abs(a("chars") - b("chars")) <= edits(a, b)
+        return fitting & F.when(both_short, if_short).otherwise(related)
+
+    def is_partner(a: Side, b: Side) -> Column:
+        flips = sum(_bits_apart(a, b, name) for name in _PARITIES)
+        exactly = F.call_function("levenshtein", a("short"), b("short"), edits(a, b)) >= 0
+        return may_link(a, b, (flips <= _FLIPS_PER_EDIT * edits(a, b)) & exactly)
+
+    def fit(a: Column, b: Column) -> Column:
+        return may_link(a.getField, b.getField)
 
     masks = [F.lit(mask).cast("long") for mask in block_masks(max_distance, lines.count())]
-    blocks = [F.xxhash64(F.col("summary.simhash").bitwiseAND(mask), mask) for mask in masks]
+    blocks = [F.xxhash64(F.col("simhash").bitwiseAND(mask), mask) for mask in masks]
     bands = [band(F.col("anchors"), number) for number in range(ANCHORS)]
-    by_words = lines.select("node", summary, "anchors")
-    by_letters = store(
-        lines.where(F.isnotnull("short")).select(
-            "node", summary, trigram_anchors(F.col("short")).alias("anchors")
-        )
-    )
-    members = _with_partner(by_words, blocks, near).union(
-        _with_partner(by_words.union(by_letters), bands, may_link)
+    members = _with_partner(lines, blocks, near).union(
+        _with_partner(_anchored(lines), bands, is_partner)
     )
     buckets = groups.shared_buckets(members)
-    wanted = store(lines.drop("anchors").join(buckets, "node", "semi"))
-    candidates = store(_with_words(wanted, docs))
+    wanted = store(lines.drop("anchors", "short").join(buckets, "node", "semi"))
+    candidates = store(_with_normal_form(wanted, docs))
+    summaries = candidates.select("node", F.struct("simhash", "chars", "normal").alias("summary"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        sides = candidates.select("node", F.struct(summary, "words"))
         a, b = F.col("of_a"), F.col("of_b")
-        is_link = may_link(a.summary, b.summary) & _similar(a.words, b.words, min_similarity)
-        return groups.with_both_sides(pairs, sides).where(is_link).select("a", "b")
+        is_link = fit(a, b) & are_similar(a.normal, b.normal, min_similarity)
+        return groups.with_both_sides(pairs, summaries).where(is_link).select("a", "b")
 
     labels = groups.linked_groups(
         buckets,
         confirm=confirm,
-        describe=lambda nodes: nodes.join(candidates, "node").select("node", summary),
-        may_link=may_link,
+        describe=lambda nodes: summaries.join(nodes, "node", "semi"),
+        may_link=fit,
         components=groups.contracted_components,
+        # Few of these pairs are links, so the upper bound pays only for long lines.
+        is_link=lambda a, b: are_similar(a.normal, b.normal, min_similarity, _LONG_CHARS),
     )
     linked = labels.join(candidates, "node")
     firsts = linked.groupBy("component").agg(F.min_by("node", "first").alias("node"))
     return linked.join(firsts, "node", "anti").select("line_hash", "simhash")
 
 
+def _bits_apart(a: Side, b: Side, name: str) -> Column:
+    return F.bit_count(a(name).bitwiseXOR(b(name)))
+
+
+def _anchored(lines: DataFrame) -> DataFrame:
+    """A row per line and kind of ``anchors``: by words, and for short lines by letters too.
+
+    Short lines also get their ``_PARITIES``, which tell most unrelated ones apart at a glance.
+    """
+    own = ["node", "simhash", "chars", "short"]
+    padded = F.concat(F.lit("  "), "short", F.lit("  "))
+    pair = F.hash(F.substring("trigram", 1, 2))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), pair.bitwiseAND(63))
+    half = F.shiftright(pair, 6).bitwiseAND(1)
+    parities = (
+        F.bit_xor(F.when(half == number, bit).otherwise(0)).alias(name)
+        for number, name in enumerate(_PARITIES)
+    )
+    short = store(
+        lines.where(F.isnotnull("short"))
+        .withColumn("start", F.explode_outer(F.sequence(F.lit(1), F.col("chars") + 2)))
+        .withColumn("trigram", F.substr(padded, "start", F.lit(3)))
+        .groupBy(*own, "anchors")
+        .agg(trigram_anchors(F.col("trigram")).alias("by_letters"), *parities)
+    )
+    both_kinds = F.explode(F.array("anchors", "by_letters")).alias("anchors")
+    return short.select(*own, *_PARITIES, both_kinds).unionByName(
+        lines.where(F.isnull("short")).select(*own, "anchors"), allowMissingColumns=True
+    )
+
+
 def _with_partner(
-    lines: DataFrame, buckets: list[Column], fits: Callable[[Column, Column], Column]
+    lines: DataFrame, buckets: list[Column], fits: Callable[[Side, Side], Column]
 ) -> DataFrame:
-    """The ``bucket`` and ``node`` of lines whose ``summary`` fits another in that bucket."""
+    """The ``bucket`` and ``node`` of lines that fit another in that bucket."""
     has_partner = (
         (F.col("a.bucket") == F.col("b.bucket"))
         & (F.col("a.node") != F.col("b.node"))
-        & fits(F.col("a.summary"), F.col("b.summary"))
+        & fits(lambda name: F.col(f"a.{name}"), lambda name: F.col(f"b.{name}"))
     )
 
     def members(start: int) -> DataFrame:
         own = F.array(*buckets[start : start + _TABLES_PER_PASS])
-        tables = lines.select("node", "summary", F.explode(own).alias("bucket"))
+        tables = lines.withColumn("bucket", F.explode(own))
         found = tables.alias("a").join(tables.alias("b"), has_partner, "semi")
         return store(found.select("bucket", "node"))
 
     return reduce(DataFrame.union, map(members, range(0, len(buckets), _TABLES_PER_PASS)))
 
 
-def _with_words(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Fetch the ``words`` of some distinct lines from their documents."""
+def _with_normal_form(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Fetch the ``normal`` form of some distinct lines from their documents."""
     wanted = lines.groupBy("first.document").agg(F.collect_list(F.struct("*")).alias("wanted"))
     keyed = docs.select(document_key().alias("document"), "text")
     sources, _ = sifted(keyed, lines.select("first.document"))
+    words = _words(F.get("lines", F.col("first.number")))
     return (
         sources.dropDuplicates(["document"])
         .join(wanted, "document")
         .select("wanted", F.split("text", "\n").alias("lines"))
         .select("lines", F.inline("wanted"))
-        .select(*lines.columns, _words(F.get("lines", F.col("first.number"))).alias("words"))
+        .select(*lines.columns, F.array_join(words, " ").alias("normal"))
     )
 
 
-def _similar(words: Column, others: Column, min_similarity: float) -> Column:
-    """Whether two lines are within the edit distance that ``min_similarity`` allows."""
-    a, b = F.array_join(words, " "), F.array_join(others, " ")
-    longer = F.greatest(F.length(a), F.length(b))
-    allowed = F.floor(F.round(longer * (1 - min_similarity), 6)).cast("int")
-    exactly = F.call_function("levenshtein", a, b, allowed) >= 0
-    return (edit_bound(words, others) <= allowed) | exactly
+def _trimmed(pair: Column, end: Callable, rest: Callable) -> Column:
+    """The texts ``a`` and ``b`` of a pair without what they share at one ``end``, by bisection."""
+    shorter = F.least(F.length(pair.a), F.length(pair.b))
+
+    def widen(shared: Column, power: Column) -> Column:
+        wider = shared + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(end(pair.a, wider) == end(pair.b, wider), wider).otherwise(shared)
+
+    def cut(shared: Column) -> Column:
+        return F.struct(*(rest(pair[n], F.length(pair[n]) - shared).alias(n) for n in "ab"))
+
+    return F.aggregate(F.sequence(F.length(F.bin(shorter)) - 1, F.lit(0)), F.lit(0), widen, cut)
 
 
 def _without_lines(rows: DataFrame, removals: DataFrame) -> DataFrame:

@@ -56,3 +56,31 @@ def test_a_large_group_costs_one_comparison_per_member(spark):
     found, compared = groups_by_distance(spark, values, memberships, component_labels)
     assert found == [0] + [1] * 2_000
     assert compared == 2_000
+
+
+def test_a_crowd_is_compared_once_per_pair_however_many_buckets_it_shares(spark, monkeypatch):
+    monkeypatch.setattr(groups, "_SLICE_ITEMS", 8)
+    values = [0, 1, *range(10, 390, 10)]
+    table = frame(spark, enumerate(values), "node BIGINT, summary BIGINT")
+    members = [(bucket, node) for node in range(len(values)) for bucket in range(6)]
+    listed = []
+
+    def confirm(pairs):
+        listed.append(pairs.count())
+        return pairs.limit(0)
+
+    def labels(**tests):
+        return groups.linked_groups(
+            groups.shared_buckets(frame(spark, members, "bucket BIGINT, node BIGINT")),
+            confirm=confirm,
+            describe=lambda nodes: table,
+            may_link=lambda a, b: a != b,
+            components=component_labels,
+            **tests,
+        )
+
+    labels()
+    assert listed == [39, 39 * 38 // 2]
+    found = dict(rows_of(labels(is_link=lambda a, b: F.abs(a - b) <= 1)))
+    assert partition(found, 40) == [0, 0, *range(2, 40)]
+    assert listed[2:] == [39]

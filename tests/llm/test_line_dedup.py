@@ -7,8 +7,8 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from rankdrift.llm import frames
-from rankdrift.llm.line_dedup import dedup_lines, edit_bound
+from rankdrift.llm import frames, line_dedup
+from rankdrift.llm.line_dedup import are_similar, dedup_lines, edit_bound
 from rankdrift.llm.simhash import block_masks, with_simhash
 from tests.comparison import assert_rows, rows_of
 from tests.feeds import frame
@@ -85,6 +85,33 @@ def test_the_linear_bound_is_never_below_the_edit_distance(spark):
     assert_rows(edits.select(edit_bound(edits.a, edits.b)), [(len("three no "),)])
 
 
+@pytest.mark.parametrize("bound_from", [0, 1_000])
+def test_cutting_common_ends_changes_no_verdict(spark, bound_from):
+    draw, cases = random.Random(1), []
+    for _ in range(600):
+        start, own, other, end = ("".join(draw.choices("aé ", k=draw.randrange(9))) for _ in "1234")
+        a, b = start + own + end, start + other + end
+        cases.append((a, b, levenshtein(a, b) <= max(len(a), len(b)) // 4))
+    pairs = frame(spark, [case[:2] for case in cases], "a STRING, b STRING")
+    assert_rows(pairs.select("*", are_similar(pairs.a, pairs.b, 0.75, bound_from)), cases)
+
+
+def test_parities_part_unrelated_short_lines_and_no_near_copies(spark):
+    draw = random.Random(1)
+    originals = [" ".join(corpus.invented_words(draw, 20))[:50] for _ in range(100)]
+    # Five typos each, made up for the test.
+    copies = ["".join("z" if n % 10 == 5 else c for n, c in enumerate(line)) for line in originals]
+    rows = [(n, 0, len(line), line, [0]) for n, line in enumerate(originals + copies)]
+    schema = "node BIGINT, simhash BIGINT, chars INT, short STRING, anchors ARRAY<SMALLINT>"
+    anchored = line_dedup._anchored(frame(spark, rows, schema))
+    bitmaps = {line: own for line, *own in rows_of(anchored.select("short", "parity0", "parity1"))}
+
+    def flips(a: str, b: str) -> int:
+        return sum(((x ^ y) % 2**64).bit_count() for x, y in zip(bitmaps[a], bitmaps[b]))
+
+    assert max(map(flips, originals, copies)) <= 20 < min(map(flips, originals, originals[1:]))
+
+
 def test_most_typos_in_a_paragraph_stay_within_three_bits(spark):
     draw = random.Random(1)
     originals = [corpus.invented_words(draw, 60) for _ in range(300)]
