@@ -10,7 +10,7 @@ from rankdrift.functions import evaluated_once, given
 from rankdrift.llm import groups
 from rankdrift.llm.anchors import ANCHORS, band, trigram_anchors, word_pair_anchors
 from rankdrift.llm.frames import document_key, packed, sifted, store, unpacked
-from rankdrift.llm.simhash import block_masks, with_simhash
+from rankdrift.llm.simhash import block_masks, with_simhash, word_places
 
 # Letters, marks and digits. The first class holds letters and decimal digits, and is a single test.
 _WORD = r"[\p{LD}[\p{M}\p{N}]]+"
@@ -151,7 +151,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     )
     place = F.struct(F.struct("doc_id", "text_hash").alias("document"), "number")
     own = ["line_hash", "chars", "short"]
-    anchors = word_pair_anchors(F.col("words"), [F.col("place")])
+    anchors = word_pair_anchors(F.col("words"), word_places())
     hashed = with_simhash(lines, *own, "doc_id", "text_hash", "number", anchors=anchors)
     return hashed.select(place.alias("place"), *own, "simhash", "anchors")
 

@@ -20,6 +20,8 @@ BITS = 64
 _BALLOT_BITS, _TAIL_POWER = 9, 2
 # Words this short are mostly stop words. Full votes would make unrelated lines look alike.
 _SHORT_WORD_BYTES, _SHORT_WORD_SHARE = 3, 1 / 16
+# Updating a sum costs far more than looking a vote up, so each row brings the votes of some words.
+_WORDS_PER_ROW = 4
 
 # Shuffling and sorting a row costs about as much as comparing this many SimHashes.
 _COMPARISONS_PER_ROW = 200
@@ -28,29 +30,50 @@ _COMPARISONS_PER_ROW = 200
 def with_simhash(lines: DataFrame, *keys: str, **more: Column) -> DataFrame:
     """Per distinct ``keys``, the ``simhash`` of the row's ``words``, which must not be empty.
 
-    ``more`` are further aggregates, over each ``word`` and its ``place`` among the ``words``.
+    ``more`` are further aggregates, over the ``words`` at the :func:`word_places`.
     """
-    table = F.lit(json.dumps(_ballots(1) + _ballots(_SHORT_WORD_SHARE)))
+    per_hash, choices, seats = BITS // _BALLOT_BITS, 2**_BALLOT_BITS, range(_WORDS_PER_ROW)
+    table = F.lit(json.dumps(_ballots(1) + _ballots(_SHORT_WORD_SHARE) + _ballots(0)))
     # As a subquery the table is neither copied into rows nor spelled out in the plan for each sum.
     ballots = lines.sparkSession.range(1).select(F.from_json(table, "array<double>")).scalar()
-    sums, per_hash, choices = range(BITS), BITS // _BALLOT_BITS, 2**_BALLOT_BITS
-    hashes = {f"hash{n // per_hash}": F.expr(f"xxhash64({n // per_hash}, word)") for n in sums}
-    draws = [f"hash{n // per_hash} >> {n % per_hash * _BALLOT_BITS} & {choices - 1}" for n in sums]
-    offset = F.expr(f"if(octet_length(word) > {_SHORT_WORD_BYTES}, 0, {choices})")
-    votes = [F.sum(F.get(ballots, F.expr(f"int({draw}) | offset"))) for draw in draws]
-    bits = [f"(bigint(sum{n} >= 0) << {n})" for n in sums]
+    words = {f"word{seat}": F.expr(f"get(words, place + {seat})") for seat in seats}
+    hashes = {
+        f"hash{seat}_{number}": F.expr(f"xxhash64({number}, word{seat})")
+        for seat in seats
+        for number in range(math.ceil(BITS / per_hash))
+    }
+    offsets = {
+        f"offset{seat}": F.when(F.isnull(f"word{seat}"), 2 * choices)
+        .when(F.octet_length(f"word{seat}") > _SHORT_WORD_BYTES, 0)
+        .otherwise(choices)
+        for seat in seats
+    }
+
+    def votes(bit: int) -> Column:
+        draw = f"{bit // per_hash} >> {bit % per_hash * _BALLOT_BITS} & {choices - 1}"
+        each = (f"get(ballots, int(hash{seat}_{draw}) | offset{seat})" for seat in seats)
+        return F.sum(F.expr(" + ".join(each)))
+
+    simhash = F.aggregate(
+        F.array(*map(votes, reversed(range(BITS)))),
+        F.lit(0).cast("long"),
+        lambda bits, total: F.shiftleft(bits, 1).bitwiseOR((total >= 0).cast("long")),
+    )
+    starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(_WORDS_PER_ROW))
     return (
-        lines.select("*", F.posexplode_outer("words").alias("place", "word"))
-        .withColumns(hashes | {"offset": offset})
+        lines.withColumn("place", F.explode_outer(starts))
+        .withColumns(words)
+        .withColumns(hashes | offsets | {"ballots": ballots})
         .groupBy(*keys)
-        .agg(
-            *(vote.alias(f"sum{n}") for n, vote in enumerate(votes)),
-            *(aggregate.alias(name) for name, aggregate in more.items()),
-        )
-        .select(*keys, F.expr(" | ".join(bits)).alias("simhash"), *more)
+        .agg(simhash.alias("simhash"), *(column.alias(name) for name, column in more.items()))
     )
 
 
+def word_places() -> list[Column]:
+    """The places that one row of :func:`with_simhash` covers. The last may lie past the end."""
+    return [F.col("place") + seat for seat in range(_WORDS_PER_ROW)]
+
+
 def block_masks(max_distance: int, lines: int) -> list[int]:
     """Bit masks such that SimHashes within ``max_distance`` agree under at least one.
 

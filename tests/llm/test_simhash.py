@@ -3,8 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rankdrift.llm.line_dedup import dedup_lines
+from rankdrift.llm.simhash import with_simhash
+from tests.comparison import assert_rows
+from tests.feeds import frame
 from tests.llm import corpus
 from tests.llm.test_line_dedup import simhashes
 
@@ -15,6 +19,15 @@ def test_repeating_all_words_changes_no_bit(spark):
     assert len(set(hashes.values())) == 1
 
 
+def test_words_vote_several_to_a_row_and_in_any_order(spark):
+    draw = random.Random(1)
+    lists = [corpus.invented_words(draw, count) for count in range(1, 14)]
+    rows = [(len(own), turn, draw.sample(own, len(own))) for own in lists for turn in range(5)]
+    lines = frame(spark, rows, "size INT, turn INT, words ARRAY<STRING>")
+    hashed = with_simhash(lines, "size", "turn", rows=F.count("*")).drop("turn").distinct()
+    assert_rows(hashed.drop("simhash"), [(size, (size + 3) // 4) for size in range(1, 14)])
+
+
 @pytest.mark.parametrize("count", [500, 2_000, 20_000])
 def test_near_copies_of_long_lines_stay_near(spark, count):
     pairs = _near_copies(random.Random(1), count)
