@@ -22,6 +22,9 @@ from rankdrift.sources.feeds import PROTOCOL_RECORD, PROTOCOL_SNAPSHOTS
 
 FILE_BYTES = 32 * 2**20
 
+# A snapshot is shuffled in so many parts, so that it can be split even if one task read all of it.
+_SNAPSHOT_PARTS = 4
+
 
 def land_snapshots(raw: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
     """Add the raw protocol rows that the lake lacks, so that landing them again adds nothing.
@@ -42,11 +45,16 @@ def land_snapshots(raw: DataFrame, folder: str, file_bytes: int = FILE_BYTES) ->
             for array in _json_arrays(map(itemgetter(1), of_snapshot), file_bytes):
                 yield pa.record_batch({"snapshot": [snapshot], "value": pa.array([array], "utf8")})
 
-    # A feed lies in order of arrival, so each task holds few snapshots and writes few files.
+    # Sorting and writing hold all of a task's records, which take many times their size in Parquet.
+    # Rebalancing sizes the tasks by the records themselves, and gives each few snapshots to write.
+    snapshot = F.unix_micros("ingestion_time").alias("snapshot")
+    part = F.pmod(F.xxhash64("id"), _SNAPSHOT_PARTS).alias("part")
     (
-        raw.sortWithinPartitions("ingestion_time")
-        .withColumns(landable)
-        .select(F.unix_micros("ingestion_time").alias("snapshot"), record.alias("record"))
+        raw.withColumns(landable)
+        .select(snapshot, part, record.alias("record"))
+        .hint("rebalance", "snapshot", "part")
+        .drop("part")
+        .sortWithinPartitions("snapshot")
         .mapInArrow(pack, "snapshot BIGINT, value STRING")
         .write.mode("append")
         .partitionBy("snapshot")

@@ -123,6 +123,16 @@ def test_the_lake_holds_arrays_that_restore_the_feed(spark, feeds, target, confi
     assert_rows(read_lake(spark, target), rows_of(raw.withColumns(finite)))
 
 
+def test_one_input_file_is_landed_by_several_tasks(spark, feeds, target, configure):
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    configure({f"spark.sql.adaptive.{size}": "1k" for size in sizes})
+    rows = [protocol(number, at(1)) for number in range(4_000)]
+    land_snapshots(PROTOCOL_SNAPSHOTS.read(spark, feeds.deliver(PROTOCOL_SNAPSHOTS, rows)), target)
+
+    arrays = [json.loads(path.read_bytes()) for path in Path(target).glob("snapshot=*/part-*")]
+    assert max(map(len, arrays)) < sum(map(len, arrays)) == len(rows)
+
+
 def test_a_csv_history_grows_only_by_new_polls(spark, feeds, target):
     def growth(*days: int):
         feeds.deliver(GLOBAL_PAYLOADS, [document(d, at(d), global_body(at(d), 10)) for d in days])
