@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from rankdrift import plans
+from rankdrift.jobs import imports
 from rankdrift.operators import sizing
 from rankdrift.operators.joins import attach
 from rankdrift.plans.protocols import read_protocols
+from rankdrift.sinks.parquet import ParquetWarehouse
+from tests.comparison import assert_rows
+from tests.feeds import at, frame
 
 
 @pytest.fixture
@@ -114,3 +118,18 @@ def test_a_summary_is_broadcast_only_if_its_stored_size_allows(plan_of, configur
     configure({"spark.sql.autoBroadcastJoinThreshold": 10_000})
     assert "BroadcastExchange" in plan_of(with_counts_by("category"))
     assert "BroadcastExchange" not in plan_of(with_counts_by("id", "native_tvl"))
+
+
+def test_an_import_drops_repeated_pieces_without_shuffling_records(spark, target, all_plans_of):
+    # Answers made up for the test.
+    pieces = [("protocols", None, None, at(1), n, f'[{{"id": "{n}"}}]') for n in (0, 1, None)]
+    schema = f"{imports.IMPORTED_ANSWERS.columns}, piece BIGINT, body STRING"
+    warehouse = ParquetWarehouse(spark, target)
+
+    def account(*_):
+        imports.import_answers(warehouse, frame(spark, pieces + pieces[1:], schema))
+        return imports.answer_account(warehouse)
+
+    shuffled = shuffled_columns("".join(all_plans_of(account)))
+    assert shuffled and not any("row#" in columns for columns in shuffled)
+    assert_rows(imports.answer_account(warehouse).select("records"), [(3,)])
