@@ -5,9 +5,12 @@ is the latest earlier full response for the same URL, provided that the validato
 headers of the 304 laid over its own (RFC 9111, sections 3.2 and 4.3.4).
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankdrift.functions import given
 from rankdrift.functions.times import time_slot
 from rankdrift.llm.frames import packed, store, unpacked
 
@@ -30,6 +33,11 @@ RESOLVED, NO_ORIGINAL, MISMATCH, UNVALIDATED = "resolved", "no_original", "misma
 
 # A URL's timeline is sorted in slots of this length, so that a hot URL spreads over the tasks.
 SLOT_SECONDS = 3_600
+# Payloads take far more disk in a shuffle than in a table, so they are joined a part at a time.
+PAYLOAD_PASSES = 4
+
+# Payloads are long and hardly repeat, so a dictionary of them would only cost time.
+_COMPACT = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
 _BLANK_LINE = "\r\n\r\n"
 _URL = r"(?s)^\s*<?([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#>\s]+)([^#>]*)"
@@ -43,9 +51,9 @@ def parse_records(records: DataFrame) -> DataFrame:
     and ``value``, in order) and ``payload``. A part that is missing or malformed is null, and so
     is a payload that was truncated. Payload bytes are kept as they are.
     """
+    start = F.substring_index(F.col("record").cast("string"), _BLANK_LINE, 2).cast("binary")
     # Latin-1 maps bytes to characters one to one, so places in the text are places in the record.
-    text = F.decode("record", "ISO-8859-1")
-    heads = F.split(F.substring_index(text, _BLANK_LINE, 2), _BLANK_LINE)
+    heads = F.split(F.decode(start, "ISO-8859-1"), _BLANK_LINE)
     warc_head, http_head = F.get("heads", 0), F.get("heads", 1)
 
     def field(name: str) -> Column:
@@ -117,12 +125,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     key = F.struct(F.col("warc_date").alias("date"), F.col("record_id").alias("id"), serial)
     response = F.struct(key.alias("key"), "headers", "payload_digest", "payload")
     relevant = store(
-        records.where(is_revisit | (kind == "response")).select(
+        records.where(kind.isin("revisit", "response")).select(
             canonical_url(F.col("target_uri")).alias("url"),
             F.when(is_full, response).alias("response"),
-            F.when(kind == "revisit", F.struct("*")).alias("row"),
+            F.when(is_revisit, F.struct("*")).alias("row"),
         ),
-        compression="zstd",
+        **_COMPACT,
     )
     revisits = relevant.where(F.isnotnull("row.warc_type")).select(
         "row", "url", F.col("row.warc_date").alias("date")
@@ -131,9 +139,23 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.isnotnull("payload") & F.isnotnull("key.id")
     )
     latest = _latest_earlier(revisits.select("url", "date"), responses.select("url", "key"))
-    matched = revisits.join(latest, ["url", "date"], "left")
-    joined = matched.join(responses.drop("url"), "key", "left")
 
+    def one_pass(number: int) -> DataFrame:
+        is_due = F.pmod(F.xxhash64("url"), PAYLOAD_PASSES) == number
+        matched = revisits.where(is_due).join(latest.where(is_due), ["url", "date"], "left")
+        return _as_responses(matched.join(responses.where(is_due).drop("url"), "key", "left"))
+
+    last, *earlier = map(one_pass, range(PAYLOAD_PASSES))
+    return reduce(DataFrame.union, (store(part, **_COMPACT) for part in earlier), last)
+
+
+def header_value(headers: Column, name: str) -> Column:
+    """The value of the first header of that lower-case name."""
+    return F.get(_values(headers, name), 0)
+
+
+def _as_responses(joined: DataFrame) -> DataFrame:
+    """Each revisit's ``row``, completed from the original that was joined to it."""
     own = F.coalesce("row.headers", F.array())
     stored = F.coalesce("headers", F.array())
     resolved = F.col("outcome") == RESOLVED
@@ -149,11 +171,6 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
 
 
-def header_value(headers: Column, name: str) -> Column:
-    """The value of the first header of that lower-case name."""
-    return F.get(_values(headers, name), 0)
-
-
 def _values(headers: Column, name: str) -> Column:
     return F.filter(headers, lambda header: header["name"] == name)["value"]
 
@@ -206,6 +223,9 @@ def _updated(stored: Column, own: Column) -> Column:
     """The stored headers, with the revisit's permitted ones in place of their namesakes."""
     listed = F.split(F.lower(F.array_join(_values(own, "connection"), ",")), r"\s*,\s*")
     barred = F.concat(F.lit([*HOP_BY_HOP_HEADERS, *PAYLOAD_HEADERS]), listed)
-    updates = F.filter(own, lambda header: ~F.array_contains(barred, header["name"]))
-    kept = F.filter(stored, lambda header: ~F.array_contains(updates["name"], header["name"]))
-    return F.concat(kept, updates)
+
+    def without(headers: Column, names: Column) -> Column:
+        return F.filter(headers, lambda header: ~F.array_contains(names, header["name"]))
+
+    permitted = given(barred, lambda names: without(own, names))
+    return given(permitted, lambda updates: F.concat(without(stored, updates["name"]), updates))

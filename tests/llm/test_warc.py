@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from rankdrift.llm import warc
 from rankdrift.llm.warc import canonical_url, parse_records, resolve_revisits
 from tests.comparison import assert_rows
 from tests.feeds import at, frame
@@ -58,6 +59,22 @@ def test_each_revisit_finds_the_latest_earlier_full_response(spark):
     assert_rows(found, expected * 2)
 
 
+def test_payloads_are_joined_a_part_at_a_time(spark, monkeypatch):
+    store, stored = warc.store, []
+
+    def watched(rows, **options):
+        stored.append(store(rows, **options))
+        return stored[-1]
+
+    monkeypatch.setattr(warc, "store", watched)
+    crawl = [response(f"r{n}", f"http://{n}", 0, payload=b"%d" % n) for n in range(200)]
+    crawl += [revisit(f"v{n}", f"http://{n}", 1) for n in range(200)]
+    found = resolved(spark, crawl).select("record_id", "payload")
+    assert_rows(found, [(f"v{n}", b"%d" % n) for n in range(200)])
+    parts = [rows.count() for rows in stored if "payload" in rows.columns]
+    assert max([*parts, 200 - sum(parts)]) < 80
+
+
 def test_validators_decide_the_outcome(spark):
     strong, weak, monday = 'ETag: "1"', 'ETag: W/"1"', "Last-Modified: Monday"
     cases = [
