@@ -6,6 +6,7 @@ a tenth of the words replaced, that index is at least about two thirds for pairs
 """
 
 import random
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ ANCHORS = 24
 _BAND_STEPS = (0, 1, 3)
 # Odd factors permute the 32-bit hashes, and keep the products within 64 bits.
 _FACTORS = [int(random.Random(order).random() * 2**31) | 1 for order in range(ANCHORS)]
+# Tables pay for each element of a list, so several anchors share a long.
+_ANCHOR_BITS, _ANCHORS_PER_LONG = 15, 4
 
 
 def word_pair_anchors(words: Column, places: list[Column]) -> Column:
@@ -34,7 +37,9 @@ def trigram_anchors(trigram: Column) -> Column:
 
 def band(anchors: Column, number: int) -> Column:
     """The bucket of a line in one of the ``ANCHORS`` bands."""
-    return F.xxhash64(F.lit(number), *(anchors[(number + step) % ANCHORS] for step in _BAND_STEPS))
+    places = [divmod((number + step) % ANCHORS, _ANCHORS_PER_LONG) for step in _BAND_STEPS]
+    own = [F.shiftright(anchors[index], seat * _ANCHOR_BITS) for index, seat in places]
+    return _side_by_side([*own, F.lit(number).cast("long")])
 
 
 def _anchors(features: list[Column]) -> Column:
@@ -42,5 +47,14 @@ def _anchors(features: list[Column]) -> Column:
         ranks = [(feature.cast("long") * factor).bitwiseAND(2**32 - 1) for feature in features]
         return F.min(F.least(*ranks) if len(ranks) > 1 else ranks[0])
 
-    firsts = F.array(*map(first, _FACTORS))
-    return F.transform(firsts, lambda rank: rank.bitwiseAND(2**15 - 1).cast("short"))
+    firsts, starts = [first(factor) for factor in _FACTORS], range(0, ANCHORS, _ANCHORS_PER_LONG)
+    return F.array(*(_side_by_side(firsts[start : start + _ANCHORS_PER_LONG]) for start in starts))
+
+
+def _side_by_side(values: list[Column]) -> Column:
+    """The low ``_ANCHOR_BITS`` of some longs in one long, with the first at its low end."""
+    shifted = (
+        F.shiftleft(value.bitwiseAND(2**_ANCHOR_BITS - 1), seat * _ANCHOR_BITS)
+        for seat, value in enumerate(values)
+    )
+    return reduce(Column.bitwiseOR, shifted)

@@ -10,7 +10,7 @@ import json
 import math
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BITS = 64
@@ -33,9 +33,6 @@ def with_simhash(lines: DataFrame, *keys: str, **more: Column) -> DataFrame:
     ``more`` are further aggregates, over the ``words`` at the :func:`word_places`.
     """
     per_hash, choices, seats = BITS // _BALLOT_BITS, 2**_BALLOT_BITS, range(_WORDS_PER_ROW)
-    table = F.lit(json.dumps(_ballots(1) + _ballots(_SHORT_WORD_SHARE) + _ballots(0)))
-    # As a subquery the table is neither copied into rows nor spelled out in the plan for each sum.
-    ballots = lines.sparkSession.range(1).select(F.from_json(table, "array<double>")).scalar()
     words = {f"word{seat}": F.expr(f"get(words, place + {seat})") for seat in seats}
     hashes = {
         f"hash{seat}_{number}": F.expr(f"xxhash64({number}, word{seat})")
@@ -51,7 +48,7 @@ def with_simhash(lines: DataFrame, *keys: str, **more: Column) -> DataFrame:
 
     def votes(bit: int) -> Column:
         draw = f"{bit // per_hash} >> {bit % per_hash * _BALLOT_BITS} & {choices - 1}"
-        each = (f"get(ballots, int(hash{seat}_{draw}) | offset{seat})" for seat in seats)
+        each = (f"ballots[int(hash{seat}_{draw}) | offset{seat}]" for seat in seats)
         return F.sum(F.expr(" + ".join(each)))
 
     simhash = F.aggregate(
@@ -63,7 +60,7 @@ def with_simhash(lines: DataFrame, *keys: str, **more: Column) -> DataFrame:
     return (
         lines.withColumn("place", F.explode_outer(starts))
         .withColumns(words)
-        .withColumns(hashes | offsets | {"ballots": ballots})
+        .withColumns(hashes | offsets | {"ballots": _ballot_table(lines.sparkSession)})
         .groupBy(*keys)
         .agg(simhash.alias("simhash"), *(column.alias(name) for name, column in more.items()))
     )
@@ -94,6 +91,14 @@ def block_masks(max_distance: int, lines: int) -> list[int]:
     return [int.from_bytes(mask.to_bytes(8), signed=True) for mask in masks]
 
 
+def _ballot_table(spark: SparkSession) -> Column:
+    """The votes of long, short and absent words. Its type allows no null, so no lookup checks."""
+    listed = F.lit(json.dumps(_ballots(1) + _ballots(_SHORT_WORD_SHARE) + _ballots(0)))
+    table = F.transform(F.from_json(listed, "array<double>"), lambda v: F.coalesce(v, F.lit(0.0)))
+    # As a subquery the table is neither copied into rows nor spelled out in the plan for each sum.
+    return F.coalesce(spark.range(1).select(table).scalar(), F.array(F.lit(0.0)))
+
+
 def _ballots(share: float) -> list[int]:
     """The quantiles of a symmetric power law."""
     count = 2 ** (_BALLOT_BITS - 1)
