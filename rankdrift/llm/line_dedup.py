@@ -15,7 +15,9 @@ from rankdrift.llm.simhash import block_masks, with_simhash, word_places
 # Letters, marks and digits. The first class holds letters and decimal digits, and is a single test.
 _WORD = r"[\p{LD}[\p{M}\p{N}]]+"
 # How far the greedy alignment of two lines looks ahead for the next word.
-_LOOKAHEAD_WORDS = 4
+_LOOKAHEAD_WORDS = 8
+# These characters are counted one by one for the lower bound, and all others together.
+_COUNTED = " abcdefghijklmnopqrstuvwxyz"
 # Up to this length a few edits can touch most words, so lines are also searched by their letters.
 _SHORT_CHARS = 64
 # SimHashes of unrelated lines differ in about 32 bits, those with a tenth of the words changed in 6.
@@ -85,15 +87,17 @@ def are_similar(line: Column, other: Column, min_similarity: float, bound_from:
     longer = F.greatest(F.length(line), F.length(other))
     edits = F.floor(F.round(longer * (1 - min_similarity), 6)).cast("int")
 
-    def bound(a: Column, b: Column) -> Column:
-        return given(F.split(b, " "), partial(edit_bound, F.split(a, " ")))
+    def aligns(a: Column, b: Column, allowed: Column) -> Column:
+        lists = F.struct(F.split(a, " ").alias("a"), F.split(b, " ").alias("b"))
+        # Gaps up to this length never add up to more work than the distance itself.
+        return given(lists, lambda words: edit_bound(words.a, words.b, 2 * allowed)) <= allowed
 
     def within(a: Column, b: Column, allowed: Column) -> Column:
         chars = F.greatest(F.length(a), F.length(b))
         return (
             (chars <= allowed)
-            | ((chars >= bound_from) & (bound(a, b) <= allowed))
-            | ((chars >= _LONG_CHARS) & (bound(b, a) <= allowed))
+            | ((chars >= bound_from) & aligns(a, b, allowed))
+            | ((chars >= _LONG_CHARS) & aligns(b, a, allowed))
             | (F.call_function("levenshtein", a, b, allowed) >= 0)
         )
 
@@ -103,31 +107,69 @@ def are_similar(line: Column, other: Column, min_similarity: float, bound_from:
     return given(middles, lambda pair: given(edits, partial(within, pair.a, pair.b)))
 
 
-def edit_bound(words: Column, others: Column) -> Column:
+def edit_bound(words: Column, others: Column, exact_chars: Column | int = 0) -> Column:
     """An upper bound on the edit distance of two lists of words, each joined by spaces.
 
-    The words are aligned greedily, and each gap between matches costs its longer side. That
-    settles most near copies in linear time, where the distance itself takes quadratic time.
+    The words are aligned greedily. A gap between matches costs its longer side, or the distance of
+    its two sides if neither exceeds ``exact_chars``. That settles nearly all near copies in about
+    linear time, where the distance itself takes quadratic time.
     """
 
-    def state(place: Column, gap: Column | int, cost: Column) -> Column:
-        return F.struct(place.alias("place"), F.lit(gap).alias("gap"), cost.alias("cost"))
+    def state(start: Column, gap: Column, place: Column, cost: Column) -> Column:
+        # The ``gap`` words from ``start`` on are unmatched, and so are the others from ``place``.
+        fields = {"start": start, "gap": gap, "place": place, "cost": cost}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def spelled(own: Column, start: Column, count: Column) -> Column:
+        return F.concat_ws(" ", F.slice(own, start, count), F.lit(""))
+
+    def gap_cost(sides: Column) -> Column:
+        longer = F.greatest(F.length(sides[0]), F.length(sides[1]))
+        return F.when(longer <= exact_chars, F.levenshtein(sides[0], sides[1])).otherwise(longer)
 
     def closed(now: Column, skipped: Column) -> Column:
-        chars = F.length(F.array_join(F.slice(others, now.place, skipped), "")) + skipped
-        return now.cost + F.greatest(now.gap, chars)
+        sides = F.array(spelled(words, now.start, now.gap), spelled(others, now.place, skipped))
+        return now.cost + given(sides, gap_cost)
 
     def align(now: Column, word: Column) -> Column:
         step = F.array_position(F.slice(others, now.place, _LOOKAHEAD_WORDS), word).cast("int")
-        is_next = F.try_element_at(others, now.place) == word
+        is_next = (now.gap == 0) & (F.try_element_at(others, now.place) == word)
+        start, place = now.start + now.gap + 1, now.place + step
+        # A common word alone is too little reason to shift one line against the other.
+        goes_on = F.try_element_at(words, start).eqNullSafe(F.try_element_at(others, place))
+        is_found = (step > 0) & ((step == now.gap + 1) | goes_on)
         return (
-            F.when(is_next, state(now.place + 1, 0, now.cost + now.gap))
-            .when(step > 0, state(now.place + step, 0, closed(now, step - 1)))
-            .otherwise(state(now.place, now.gap + F.length(word) + 1, now.cost))
+            F.when(is_next, state(now.start + 1, F.lit(0), now.place + 1, now.cost))
+            .when(is_found, state(start, F.lit(0), place, closed(now, step - 1)))
+            .otherwise(state(now.start, now.gap + 1, now.place, now.cost))
         )
 
-    start = state(F.lit(1), 0, F.lit(0))
-    return F.aggregate(words, start, align, lambda end: closed(end, F.size(others) + 1 - end.place))
+    first = state(F.lit(1), F.lit(0), F.lit(1), F.lit(0))
+    return F.aggregate(words, first, align, lambda end: closed(end, F.size(others) + 1 - end.place))
+
+
+def letter_counts(text: Column) -> Column:
+    """How often a text has the space, each of a to z, and any other character."""
+
+    def with_rest(counts: Column) -> Column:
+        rest = F.aggregate(counts, F.length(text), lambda left, count: left - count)
+        return F.array_append(counts, rest)
+
+    each = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c))) for c in _COUNTED)
+    return given(F.array(*each), with_rest)
+
+
+def least_edits(counts: Column, others: Column) -> Column:
+    """A lower bound on the edit distance of two texts with these :func:`letter_counts`.
+
+    An edit takes at most one surplus character away, and adds at most one that is missing.
+    """
+
+    def surplus(own: Column, other: Column) -> Column:
+        each = F.zip_with(own, other, lambda a, b: F.greatest(a - b, F.lit(0)))
+        return F.aggregate(each, F.lit(0), lambda total, count: total + count)
+
+    return F.greatest(surplus(counts, others), surplus(others, counts))
 
 
 def _words(line: Column | str) -> Column:
@@ -198,14 +240,22 @@ def _later_variants(
         is_link = fit(a, b) & are_similar(a.normal, b.normal, min_similarity)
         return groups.with_both_sides(pairs, summaries).where(is_link).select("a", "b")
 
+    def describe(nodes: DataFrame) -> DataFrame:
+        counted = F.col("summary").withField("letters", letter_counts(F.col("summary.normal")))
+        return summaries.join(nodes, "node", "semi").withColumn("summary", counted)
+
+    def joins_groups(a: Column, b: Column) -> Column:
+        in_reach = least_edits(a.letters, b.letters) <= edits(a.getField, b.getField)
+        # Few of these pairs are links, so the upper bound pays only for long lines.
+        return in_reach & are_similar(a.normal, b.normal, min_similarity, _LONG_CHARS)
+
     labels = groups.linked_groups(
         buckets,
         confirm=confirm,
-        describe=lambda nodes: summaries.join(nodes, "node", "semi"),
+        describe=describe,
         may_link=fit,
         components=groups.contracted_components,
-        # Few of these pairs are links, so the upper bound pays only for long lines.
-        is_link=lambda a, b: are_similar(a.normal, b.normal, min_similarity, _LONG_CHARS),
+        is_link=joins_groups,
     )
     linked = labels.join(candidates, "node")
     firsts = linked.groupBy("component").agg(F.min_by("node", "first").alias("node"))

@@ -85,6 +85,32 @@ def test_the_linear_bound_is_never_below_the_edit_distance(spark):
     assert_rows(edits.select(edit_bound(edits.a, edits.b)), [(len("three no "),)])
 
 
+@pytest.mark.parametrize("exact_chars", [4, 99])
+def test_the_edit_distance_lies_between_its_bounds(spark, exact_chars):
+    draw, words = random.Random(1), ["", "a", "ab", "bab", "éd", "è7", "𠀀z"]
+    lines = [" ".join(draw.choices(words, k=draw.randint(1, 14))) for _ in range(600)]
+    rows = [(a, b, a.split(" "), b.split(" ")) for a, b in pairwise(lines)]
+    pairs = frame(spark, rows, "a STRING, b STRING, words ARRAY<STRING>, others ARRAY<STRING>")
+    lower = line_dedup.least_edits(*map(line_dedup.letter_counts, (pairs.a, pairs.b)))
+    upper = edit_bound(pairs.words, pairs.others, exact_chars)
+    for a, b, least, most in rows_of(pairs.select("a", "b", lower, upper)):
+        own, other = (Counter(re.sub("[^ a-z]", "?", line)) for line in (a, b))
+        assert least == max((own - other).total(), (other - own).total())
+        assert least <= levenshtein(a, b) <= most
+
+
+def test_the_linear_bound_settles_typos_and_inserted_words(spark):
+    words = corpus.invented_words(random.Random(1), 600)
+    # Typos made up for the test, in every third word.
+    typos = [word + "z" * (number % 3 == 0) for number, word in enumerate(words)]
+    longer = [*words[:300], *"123456", *words[300:]]
+    # The replaced word comes again soon after, which must not pull the lines apart.
+    lured = ("x the one two the y z".split(), "x she one two the y z".split())
+    cases = [(words, typos), (words, longer), lured]
+    pairs = frame(spark, cases, "a ARRAY<STRING>, b ARRAY<STRING>")
+    assert_rows(pairs.select(edit_bound(pairs.a, pairs.b, 64)), [(200,), (12,), (1,)])
+
+
 @pytest.mark.parametrize("bound_from", [0, 1_000])
 def test_cutting_common_ends_changes_no_verdict(spark, bound_from):
     draw, cases = random.Random(1), []
