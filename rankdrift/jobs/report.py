incremental_warehouse_run: read the history once per update report

Symptom: Each update's report scanned all eleven tables twice, before and after the load, even when a replay changed nothing.
Fix: The report scans each table once and takes its growth from the rows that the run added and replaced. Its eleven rows are stored, so several reports no longer form one large plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2508 -> 2030 s, shuffle 6.51 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 7.85 -> 7.00 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 587 -> 587 MB; at 6 GB of input CPU 8950 -> 6711 s, shuffle 39.56 -> 39.56 GB, spill 0.00 -> 0.00 GB, read 47.72 -> 44.57 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1934 -> 1798 s, shuffle 6.44 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 7.82 -> 7.26 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -1,6 +1,6 @@
-"""What a run did to the warehouse, measured on the stored tables before and after it."""
+"""What a run did to the warehouse, measured on the stored tables and the rows that it changed."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,23 +19,31 @@ REDONE_BY_SNAPSHOT = (
     tables.CHAIN_SPECIFIC_AGG,
 )
 
+TableRows = Mapping[Table, DataFrame]
 
-def load_report(before: Mapping[Table, DataFrame], after: Mapping[Table, DataFrame]) -> DataFrame:
+
+def load_report(
+    after: TableRows, new: Collection[Table], gained: TableRows, lost: TableRows
+) -> DataFrame:
     """Per table: ``table_name``, ``rows_written``, ``total_rows``, ``n_columns``, ``rank_sum``.
 
     Rows are counted by *part*: a snapshot of the ranks and totals, the payload behind the TVL
     series, or else a whole table. A part that was redone counts in full, any other by its growth.
+    A ``new`` table grew by all its rows and any other by those it ``gained`` less those it
+    ``lost``, so the history that the run left alone is read only once, in ``after``.
     """
-    sides = {"before": before, "after": after}
-    marked = (_marked(t, rows, side) for side, state in sides.items() for t, rows in state.items())
-    counts = (F.count(side).alias(side) for side in sides)
+    marked = [
+        *(_marked(t, rows, stored=True, growth=int(t in new)) for t, rows in after.items()),
+        *(_marked(t, rows, stored=False, growth=1) for t, rows in gained.items()),
+        *(_marked(t, rows, stored=False, growth=-1) for t, rows in lost.items()),
+    ]
+    sums = (F.sum(name).alias(name) for name in ("after", "growth", "ranks"))
     parts = stack(marked).groupBy("table_name", "snapshot", "payload")
-    growth = F.col("after") - F.col("before")
+    growth = F.col("growth")
     grew = F.bool_or(growth > 0).over(Window.partitionBy("snapshot", "payload"))
     is_whole_table = F.isnull("snapshot") & F.isnull("payload")
     written = F.when(is_whole_table, growth).when(grew, F.col("after"))
-    ranks = F.sum(F.when(F.col("after"), F.col("ranks"))).alias("ranks")
-    measured = parts.agg(*counts, ranks).withColumn("written", written)
+    measured = parts.agg(*sums).withColumn("written", written)
     declared = one_row_each(
         {"table_name": F.lit(table.name), "columns": F.lit(len(table.column_names))}
         for table in after
@@ -53,12 +61,13 @@ def load_report(before: Mapping[Table, DataFrame], after: Mapping[Table, DataFra
     )
 
 
-def _marked(table: Table, rows: DataFrame, side: str) -> DataFrame:
+def _marked(table: Table, rows: DataFrame, *, stored: bool, growth: int) -> DataFrame:
     ranks = (F.coalesce(name, F.lit(0)) for name in table.column_names if name.startswith("rank"))
     return rows.select(
         F.lit(table.name).alias("table_name"),
         (F.col(SNAPSHOT) if table in REDONE_BY_SNAPSHOT else F.lit(None)).alias("snapshot"),
         (F.col("payload_id") if table is tables.TOTAL_TVL else F.lit(None)).alias("payload"),
-        sum(ranks, F.lit(0)).alias("ranks"),
-        F.lit(True).alias(side),
+        sum(ranks if stored else (), F.lit(0)).alias("ranks"),
+        F.lit(int(stored)).alias("after"),
+        F.lit(growth).alias("growth"),
     )

@@ -156,6 +156,26 @@ class ParquetWarehouse(Warehouse):
         return self.root / "_runs" / f"{number:08d}.json"
 
 
+class PinnedWarehouse(ParquetWarehouse):
+    """A reader that keeps seeing a warehouse as it is now, whatever is loaded later."""
+
+    def __init__(self, warehouse: ParquetWarehouse):
+        super().__init__(warehouse.spark, str(warehouse.root))
+        self._last_seen = warehouse._last_run()
+
+    def read_replaced(self, change: Change) -> DataFrame:
+        """The rows that a change of the next run takes out of its table."""
+        rows, holdings = self.read(change.table, change.replaces), self._holdings(change.table)
+        if change.replaces and (emptied := holdings.keys() - _after(change, holdings).keys()):
+            # A batch that loses its last day takes its rows without a time along.
+            timeless = self._scan(change.table, emptied).where(F.isnull("period"))
+            return rows.union(timeless.drop(*_FILING.names))
+        return rows
+
+    def _last_run(self) -> tuple[int, dict[str, Holdings]]:
+        return self._last_seen
+
+
 def _after(change: Change, before: Holdings) -> Holdings:
     """A table's holdings once a change is applied."""
     after: Holdings = {}

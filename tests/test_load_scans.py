@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from rankdrift import jobs
-from rankdrift.jobs import tables
+from rankdrift.jobs import runs, tables
 from rankdrift.jobs.runs import FEED_LOADS
 from rankdrift.operators import sizing
 from rankdrift.sinks.parquet import ParquetWarehouse
 from rankdrift.sources.feeds import PROTOCOL_SNAPSHOTS
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.feeds import at, frame, protocol
 
 
@@ -89,3 +89,46 @@ def test_an_extent_never_understates_the_largest_scope(spark, scopes):
     extent = sizing.Extent.of(observation)
     assert extent.rows == scopes + 2
     assert extent.largest_scope == 2 if scopes == 3 else extent.largest_scope >= 2
+
+
+def written_by(report: DataFrame) -> dict:
+    return {name: (new, size) for name, new, size, _, _ in rows_of(report) if new or size}
+
+
+def test_a_report_reads_the_history_only_once(spark, deliver, target, monkeypatch):
+    monkeypatch.setattr(runs, "checkpoint", lambda report: report)
+    history, second = [protocol(n, at(1), tvl=n) for n in range(100)], protocol(1, at(2), tvl=1)
+    jobs.warehouse_run(spark, deliver(*history, second), target)
+    folder = deliver(second, protocol(2, at(2), category="A"), protocol("x", at(2)))
+    daily, replay = (jobs.warehouse_update(spark, folder, target) for _ in range(2))
+    assert written_by(daily) == {
+        "clean_protocols": (2, 103),
+        "protocol_ranks": (2, 102),
+        "protocol_chain_ranks": (2, 102),
+        "category_agg": (1, 1),
+    }
+    assert written_by(replay) == {name: (0, size) for name, (_, size) in written_by(daily).items()}
+    assert set(scans_in(replay).values()) == {1}
+
+    daily.collect()
+    plan = daily._jdf.queryExecution().executedPlan().executedPlan()
+    stored = sum(size for _, size in written_by(daily).values())
+    assert stored <= rows_scanned(plan) < 1.1 * stored
+
+
+def rows_scanned(plan) -> int:
+    """The rows that the scans of an executed plan returned."""
+    if plan.nodeName().startswith("Scan"):
+        return plan.metrics().apply("numOutputRows").value()
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_scanned(plan.plan())
+    return sum(rows_scanned(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
+def test_a_report_counts_rows_without_a_time_as_they_are_stored(spark, deliver, target):
+    first = jobs.warehouse_update(spark, deliver(protocol(1, at(1)), protocol(1, None)), target)
+    assert written_by(first)["protocol_ranks"] == (2, 2)
+    assert scans_in(first).total() == 1
+    # The row without a time goes with its batch, which offsets one of the snapshot's two rows.
+    second = jobs.warehouse_update(spark, deliver(protocol(2, at(1))), target)
+    assert written_by(second)["protocol_ranks"] == (1, 2)
