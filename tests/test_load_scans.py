@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from rankdrift import jobs
 from rankdrift.jobs import runs, tables
-from rankdrift.jobs.runs import FEED_LOADS
+from rankdrift.jobs.runs import FEED_LOADS, RUN_LOG
 from rankdrift.operators import sizing
 from rankdrift.sinks.parquet import ParquetWarehouse
+from rankdrift.sources import documents
 from rankdrift.sources.feeds import PROTOCOL_SNAPSHOTS
 from tests.comparison import assert_rows, rows_of
-from tests.feeds import at, frame, protocol
+from tests.feeds import at, document, frame, on, protocol
 
 
 def scans_in(rows: DataFrame) -> Counter:
@@ -132,3 +133,19 @@ def test_a_report_counts_rows_without_a_time_as_they_are_stored(spark, deliver,
     # The row without a time goes with its batch, which offsets one of the snapshot's two rows.
     second = jobs.warehouse_update(spark, deliver(protocol(2, at(1))), target)
     assert written_by(second)["protocol_ranks"] == (1, 2)
+
+
+def test_the_run_log_counts_each_feed_once_and_keeps_earlier_entries(spark, feeds, target, scans):
+    retired = (on(2), "retired_feed", 3, 2, "loaded")
+    with ParquetWarehouse(spark, target).load() as load:
+        load.replace(RUN_LOG, frame(spark, [(*retired, None)], f"{RUN_LOG.columns}, error STRING"))
+    good, empty = document(1, at(1), {"data": {}}), document(2, at(1), None)
+    feeds.deliver(documents.DEFI_PAYLOADS, [good, good, empty, empty, document(3, None, "")])
+
+    log = jobs.independent_feed_run(spark, feeds.path, target)
+    own = [name for name in scans if name != "defi_payloads.parquet"]
+    assert {"rejected_defi_payloads", "run_log"} < set(own) and len(own) == len(set(own))
+
+    found = {(on(1), "defi_payloads"): (2, 1, "loaded"), (None, "defi_payloads"): (1, 0, "failed")}
+    keys = [(day, feed.name) for day in (on(1), on(2), None) for feed in FEED_LOADS]
+    assert_rows(log, [retired, *((*key, *found.get(key, (0, 0, "absent"))) for key in keys)])
